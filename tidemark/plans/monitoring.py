@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import anomalies as an
@@ -231,3 +231,26 @@ def run_all_columns_anomalies(spark: SparkSession, tables_dir: str, as_of=ORDERS
     flagged = _detect(long)
     return flagged.select("column_name", "metric_name", "bucket_end", "metric_value",
                           "anomaly_score", "is_anomalous")
+
+
+def refresh_volume_metrics(df: DataFrame, ts: str, history_path: str,
+                           as_of: _dt.datetime = ORDERS_AS_OF, days_back: int = DAYS_BACK,
+                           backfill_days: int = 2) -> DataFrame:
+    """Incremental volume run against a stored history folder.
+
+    Buckets from the refresh start on (first missing bucket or the backfill
+    window, whichever is earlier) are recomputed and appended with a new
+    ``updated_at``; earlier buckets keep their stored counts.  Returns the
+    resolved window; rerunning with unchanged data changes nothing.
+    """
+    spark = df.sparkSession
+    grid = mx.bucket_grid(as_of, days_back)
+    stored = spark.read.parquet(history_path)
+    latest = (stored.withColumn("_rn", F.row_number().over(
+        Window.partitionBy("bucket_start").orderBy(F.col("updated_at").desc())))
+        .filter("_rn = 1").drop("_rn"))
+    recomputed, resolved = mx.refresh_volume(df, ts, latest, grid, backfill_days)
+    updated_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    recomputed.withColumn("updated_at", F.lit(updated_at).cast("timestamp_ntz")) \
+        .write.mode("append").parquet(history_path)
+    return resolved

@@ -190,3 +190,27 @@ def run_approx_order_total_quantiles(spark: SparkSession, tables_dir: str,
     return (orders.groupBy("truck_id").agg(q.alias("_q"))
             .select("truck_id", F.col("_q")[0].alias("p50_total"),
                     F.col("_q")[1].alias("p95_total")))
+
+
+def order_distances_to_hub(orders: DataFrame, truck: DataFrame, located: DataFrame,
+                           unit: str = "km") -> DataFrame:
+    """Great-circle distance from each order's location to its truck's city hub.
+
+    ``located`` holds ``location_id``, ``city``, ``latitude`` and ``longitude``;
+    a city's hub is its location with the smallest id.  Locations are a
+    fixed-size dimension, so both coordinate lookups are size-checked
+    broadcasts and the order table is never shuffled.
+    """
+    coords = bounded_broadcast(located.select("location_id", "latitude", "longitude"))
+    hubs = (located.groupBy("city").agg(F.min("location_id").alias("hub_location_id"))
+            .join(located.select(F.col("location_id").alias("hub_location_id"),
+                                 F.col("latitude").alias("hub_latitude"),
+                                 F.col("longitude").alias("hub_longitude")), "hub_location_id"))
+    trucks = bounded_broadcast(truck.select("truck_id", F.col("primary_city").alias("city")))
+    rows = (orders.select("order_id", "truck_id",
+                          F.col("location_id").cast("bigint").alias("location_id"))
+            .join(coords, "location_id").join(trucks, "truck_id")
+            .join(bounded_broadcast(hubs), "city"))
+    return enrich.add_distance(rows, "latitude", "longitude", "hub_latitude", "hub_longitude",
+                               unit, name=f"distance_{unit}").select(
+        "order_id", "truck_id", "location_id", "hub_location_id", f"distance_{unit}")
