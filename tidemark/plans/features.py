@@ -144,3 +144,95 @@ def run_terminal_risk_features(spark: SparkSession, tables_dir: str) -> DataFram
 def run_fraud_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     tx = read_table(spark, tables_dir, "card_transactions")
     return publish_table(fraud_feature_table(tx), "fraud_feature_table")
+
+
+# Reference SQL (DuckDB dialect) for the fraud features, written in the dense
+# entity x day grid form: every customer or terminal gets a row for every date
+# of the data, idle days count zero, and trailing windows are sums over the grid.
+TRANSACTION_FEATURES_SQL = """
+SELECT transaction_id, customer_id, terminal_id, tx_datetime, tx_datetime AS event_timestamp,
+       TIMESTAMP '2024-10-01 00:00:00' AS ct_datetime, tx_amount, tx_time_seconds,
+       tx_time_days, tx_fraud, tx_fraud_scenario,
+       CASE WHEN dayofweek(tx_datetime) IN (0, 6) THEN 1 ELSE 0 END AS tx_during_weekend,
+       CASE WHEN hour(tx_datetime) < 6 OR hour(tx_datetime) > 20 THEN 1 ELSE 0 END
+         AS tx_during_night
+FROM card_transactions
+"""
+
+CUSTOMER_SPENDING_FEATURES_SQL = """
+WITH days AS (
+  SELECT CAST(d AS DATE) AS day FROM generate_series(
+    (SELECT MIN(CAST(tx_datetime AS DATE)) FROM card_transactions),
+    (SELECT MAX(CAST(tx_datetime AS DATE)) FROM card_transactions), INTERVAL 1 DAY) g(d)),
+grid AS (
+  SELECT c.customer_id, days.day
+  FROM (SELECT DISTINCT customer_id FROM card_transactions) c CROSS JOIN days),
+daily AS (
+  SELECT g.customer_id, g.day,
+         COUNT(t.transaction_id) FILTER (WHERE t.tx_amount > 0) AS n,
+         COALESCE(SUM(t.tx_amount), 0) AS amt
+  FROM card_transactions t RIGHT JOIN grid g
+    ON t.customer_id = g.customer_id AND CAST(t.tx_datetime AS DATE) = g.day
+  GROUP BY g.customer_id, g.day),
+prior AS (
+  SELECT customer_id, day,
+    SUM(n) OVER w1 AS n1, SUM(amt) OVER w1 AS a1,
+    SUM(n) OVER w7 AS n7, SUM(amt) OVER w7 AS a7,
+    SUM(n) OVER w30 AS n30, SUM(amt) OVER w30 AS a30
+  FROM daily
+  WINDOW w1 AS (PARTITION BY customer_id ORDER BY day ROWS BETWEEN 1 PRECEDING AND 1 PRECEDING),
+         w7 AS (PARTITION BY customer_id ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING),
+         w30 AS (PARTITION BY customer_id ORDER BY day ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)),
+same_day AS (
+  SELECT t.customer_id, t.tx_datetime, CAST(t.tx_datetime AS DATE) AS day,
+    COUNT(*) OVER s AS sn, SUM(COALESCE(t.tx_amount, 0)) OVER s AS sa
+  FROM card_transactions t
+  WINDOW s AS (PARTITION BY t.customer_id, CAST(t.tx_datetime AS DATE) ORDER BY t.tx_datetime
+               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT s.customer_id, s.tx_datetime AS event_timestamp,
+  COALESCE(r.n1, 0) + s.sn AS cust_cnt_tx_1,
+  CAST(COALESCE(r.a1, 0) + s.sa AS DECIMAL(28,2)) AS cust_tot_amount_1,
+  CAST(COALESCE(r.a1, 0) + s.sa AS DOUBLE) / (COALESCE(r.n1, 0) + s.sn) AS cust_avg_amount_1,
+  COALESCE(r.n7, 0) + s.sn AS cust_cnt_tx_7,
+  CAST(COALESCE(r.a7, 0) + s.sa AS DECIMAL(28,2)) AS cust_tot_amount_7,
+  CAST(COALESCE(r.a7, 0) + s.sa AS DOUBLE) / (COALESCE(r.n7, 0) + s.sn) AS cust_avg_amount_7,
+  COALESCE(r.n30, 0) + s.sn AS cust_cnt_tx_30,
+  CAST(COALESCE(r.a30, 0) + s.sa AS DECIMAL(28,2)) AS cust_tot_amount_30,
+  CAST(COALESCE(r.a30, 0) + s.sa AS DOUBLE) / (COALESCE(r.n30, 0) + s.sn) AS cust_avg_amount_30
+FROM same_day s JOIN prior r ON s.customer_id = r.customer_id AND s.day = r.day
+"""
+
+TERMINAL_RISK_FEATURES_SQL = """
+WITH bounds AS (
+  SELECT MIN(CAST(tx_datetime AS DATE)) AS lo, MAX(CAST(tx_datetime AS DATE)) AS hi
+  FROM card_transactions),
+days AS (
+  SELECT CAST(d AS DATE) AS day
+  FROM generate_series((SELECT lo - 37 FROM bounds), (SELECT hi FROM bounds), INTERVAL 1 DAY) g(d)),
+grid AS (
+  SELECT k.terminal_id, days.day
+  FROM (SELECT DISTINCT terminal_id FROM card_transactions) k CROSS JOIN days),
+daily AS (
+  SELECT g.terminal_id, g.day, COUNT(t.transaction_id) AS n, COALESCE(SUM(t.tx_fraud), 0) AS f
+  FROM card_transactions t RIGHT JOIN grid g
+    ON t.terminal_id = g.terminal_id AND CAST(t.tx_datetime AS DATE) = g.day
+  GROUP BY g.terminal_id, g.day),
+w AS (
+  SELECT terminal_id, day,
+    SUM(n) OVER w1 AS n1, SUM(f) OVER w1 AS f1, SUM(n) OVER w7 AS n7, SUM(f) OVER w7 AS f7,
+    SUM(n) OVER w30 AS n30, SUM(f) OVER w30 AS f30
+  FROM daily
+  WINDOW w1 AS (PARTITION BY terminal_id ORDER BY day ROWS BETWEEN 8 PRECEDING AND 8 PRECEDING),
+         w7 AS (PARTITION BY terminal_id ORDER BY day ROWS BETWEEN 14 PRECEDING AND 8 PRECEDING),
+         w30 AS (PARTITION BY terminal_id ORDER BY day ROWS BETWEEN 37 PRECEDING AND 8 PRECEDING))
+SELECT t.terminal_id, t.tx_datetime AS event_timestamp,
+  CASE WHEN w.day = b.lo THEN NULL ELSE w.n1 END AS nb_tx_window_1,
+  CASE WHEN w.f1 > 0 THEN CAST(w.f1 AS DOUBLE) / w.n1 ELSE 0.0 END AS term_risk_1,
+  CASE WHEN w.day = b.lo THEN NULL ELSE w.n7 END AS nb_tx_window_7,
+  CASE WHEN w.f7 > 0 THEN CAST(w.f7 AS DOUBLE) / w.n7 ELSE 0.0 END AS term_risk_7,
+  CASE WHEN w.day = b.lo THEN NULL ELSE w.n30 END AS nb_tx_window_30,
+  CASE WHEN w.f30 > 0 THEN CAST(w.f30 AS DOUBLE) / w.n30 ELSE 0.0 END AS term_risk_30
+FROM card_transactions t
+JOIN w ON t.terminal_id = w.terminal_id AND CAST(t.tx_datetime AS DATE) = w.day
+CROSS JOIN bounds b
+"""

@@ -132,3 +132,52 @@ def run_sales_metrics_by_location(spark: SparkSession, tables_dir: str) -> DataF
     t = Tables(spark, tables_dir)
     return publish_table(sales_metrics_by_location(t.pos_location, t.truck, t.order_header),
                          "sales_metrics_by_location")
+
+
+# Reference SQL (DuckDB dialect, source tables as views) stating each mart's rows.
+ORDERS_MART_SQL = """
+SELECT h.order_id, h.truck_id, h.order_ts, d.order_detail_id, d.line_number,
+       m.truck_brand_name, m.menu_type, t.primary_city, t.region, t.country,
+       t.franchise_flag, t.franchise_id, f.first_name AS franchisee_first_name,
+       f.last_name AS franchisee_last_name, l.location_id, c.customer_id, c.first_name,
+       c.last_name, c.e_mail, c.phone_number, c.children_count, c.gender, c.marital_status,
+       d.menu_item_id, m.menu_item_name, d.quantity, d.unit_price, d.price, h.order_amount,
+       h.order_tax_amount, h.order_discount_amount, h.order_total
+FROM order_detail d
+JOIN order_header h ON d.order_id = h.order_id
+JOIN truck t ON h.truck_id = t.truck_id
+JOIN menu m ON d.menu_item_id = m.menu_item_id
+JOIN franchise f ON t.franchise_id = f.franchise_id
+JOIN pos_location l ON CAST(h.location_id AS BIGINT) = l.location_id
+LEFT JOIN customer_loyalty c ON h.customer_id = c.customer_id
+"""
+
+CUSTOMER_LOYALTY_METRICS_SQL = """
+SELECT c.customer_id, c.city, c.country, c.first_name, c.last_name, c.phone_number, c.e_mail,
+       SUM(h.order_total) AS total_sales,
+       COALESCE(list_sort(list_distinct(list(CAST(h.location_id AS BIGINT))
+                FILTER (WHERE h.location_id IS NOT NULL))), []) AS visited_location_ids_array
+FROM customer_loyalty c
+JOIN order_header h ON c.customer_id = h.customer_id
+GROUP BY c.customer_id, c.city, c.country, c.first_name, c.last_name, c.phone_number, c.e_mail
+"""
+
+LOCATION_TRUCK_COUNTS_SQL = """
+SELECT l.location_id, l.location, l.city, COUNT(*) AS truck_count
+FROM pos_location l JOIN truck t ON l.city = t.primary_city
+GROUP BY l.location_id, l.location, l.city
+"""
+
+SALES_METRICS_BY_LOCATION_SQL = """
+WITH counts AS (""" + LOCATION_TRUCK_COUNTS_SQL + """),
+sales AS (
+  SELECT CAST(location_id AS BIGINT) AS location_id, SUM(order_total) AS s,
+         SUM(order_amount) AS a, SUM(TRY_CAST(order_tax_amount AS DECIMAL(38,4))) AS t
+  FROM order_header GROUP BY 1)
+SELECT c.location_id, c.location, c.city, c.truck_count,
+       COALESCE(s.s, 0)::DECIMAL(38,4) AS total_sales,
+       COALESCE(s.a, 0)::DECIMAL(38,4) AS total_amount,
+       COALESCE(s.t, 0)::DECIMAL(38,4) AS total_tax,
+       c.city || ' (Trucks: ' || CAST(c.truck_count AS VARCHAR) || ')' AS location_description
+FROM counts c LEFT JOIN sales s ON c.location_id = s.location_id
+"""

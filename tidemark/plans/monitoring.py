@@ -254,3 +254,61 @@ def refresh_volume_metrics(df: DataFrame, ts: str, history_path: str,
     recomputed.withColumn("updated_at", F.lit(updated_at).cast("timestamp_ntz")) \
         .write.mode("append").parquet(history_path)
     return resolved
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements (source tables as views) stating what each job returns.
+
+VOLUME_METRICS_SQL = """
+WITH b AS (SELECT TIMESTAMP '2023-12-18 00:00:00' + INTERVAL (i) DAY AS s
+           FROM range(14) r(i))
+SELECT b.s, b.s + INTERVAL 1 DAY, COUNT(o.order_id) FILTER (WHERE o.order_ts IS NOT NULL)
+FROM b LEFT JOIN order_header o ON o.order_ts >= b.s AND o.order_ts < b.s + INTERVAL 1 DAY
+GROUP BY b.s"""
+
+DIMENSION_METRICS_SQL = """
+WITH b AS (SELECT i, TIMESTAMP '2023-12-18 00:00:00' + INTERVAL (i) DAY AS s
+           FROM range(14) r(i)),
+c AS (SELECT COALESCE(CAST(order_channel AS VARCHAR), 'NULL') AS v,
+             CAST(floor(date_diff('second', TIMESTAMP '2023-12-18 00:00:00', order_ts) / 86400)
+                  AS BIGINT) AS i, COUNT(*) AS n
+      FROM order_header
+      WHERE order_ts >= TIMESTAMP '2023-12-18 00:00:00' AND order_ts < TIMESTAMP '2024-01-01'
+      GROUP BY 1, 2),
+f AS (SELECT v, MIN(i) AS first_i FROM c GROUP BY v)
+SELECT b.s, f.v, COALESCE(c.n, 0)
+FROM f JOIN b ON b.i >= f.first_i LEFT JOIN c ON c.v = f.v AND c.i = b.i"""
+
+MERGE_METRIC_HISTORY_SQL = """
+SELECT * FROM data_metrics
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1"""
+
+MONITOR_RUNS_SQL = """
+SELECT full_table_name, column_name, metric_name, metric_properties, MIN(bucket_end),
+       MAX(bucket_end)
+FROM data_metrics GROUP BY ALL"""
+
+METRIC_ANOMALY_SCORES_SQL = """
+WITH latest AS (""" + MERGE_METRIC_HISTORY_SQL + """),
+w AS (SELECT * FROM latest WHERE metric_value IS NOT NULL
+        AND bucket_end > TIMESTAMP '2024-10-01 00:00:00' - INTERVAL 14 DAY
+        AND bucket_end <= TIMESTAMP '2024-10-01 00:00:00'),
+s AS (SELECT id, full_table_name, column_name, metric_name, dimension_value, bucket_end,
+             metric_value, AVG(metric_value) OVER win AS a, stddev_samp(metric_value) OVER win AS sd,
+             COUNT(metric_value) OVER win AS n
+      FROM w
+      WINDOW win AS (PARTITION BY full_table_name, column_name, metric_name, dimension,
+                     dimension_value ORDER BY bucket_end
+                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT id, full_table_name, column_name, metric_name, dimension_value, bucket_end,
+       metric_value, a, sd, n,
+       CASE WHEN sd IS NULL THEN NULL WHEN sd = 0 THEN 0.0 ELSE (metric_value - a) / sd END
+FROM s"""
+
+ORACLE_CASES = [
+    ("volume_metrics", run_volume_metrics, VOLUME_METRICS_SQL),
+    ("dimension_metrics", run_dimension_metrics, DIMENSION_METRICS_SQL),
+    ("merge_metric_history", run_merge_metric_history, MERGE_METRIC_HISTORY_SQL),
+    ("monitor_runs", run_monitor_runs, MONITOR_RUNS_SQL),
+    ("metric_anomaly_scores", run_metric_anomaly_scores, METRIC_ANOMALY_SCORES_SQL),
+]

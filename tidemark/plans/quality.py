@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import aggregate_checks as agg
 from tidemark.operators import check_suite as cs
 from tidemark.operators import keys, reconcile, row_checks, time_checks
-from tidemark.plans.marts import build_orders_mart, customer_loyalty_metrics
+from tidemark.plans.marts import ORDERS_MART_SQL, build_orders_mart, customer_loyalty_metrics
 from tidemark.session import new_run_id
 from tidemark.sources.sinks import append_history, publish_table
 from tidemark.sources.tables import Tables, read_table
@@ -545,3 +545,283 @@ def run_check_alerts(spark: SparkSession, tables_dir: str,
     fresh = time_checks.source_freshness(read_table(spark, tables_dir, "order_header"),
                                          "order_ts", PROJECT_AS_OF, table_name="order_header")
     return alerts(tests, fresh, show_warnings)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements (source tables as views) stating what each check returns.
+
+_MART = "(" + ORDERS_MART_SQL + ")"
+
+DUPLICATE_KEY_VALUES_SQL = """
+SELECT order_id AS key_value, COUNT(*) AS occurrences FROM order_header
+WHERE order_id IS NOT NULL GROUP BY order_id HAVING COUNT(*) > 1"""
+
+DUPLICATE_COMPOSITE_KEYS_SQL = """
+SELECT order_id, line_number, COUNT(*) AS occurrences FROM order_detail
+GROUP BY order_id, line_number HAVING COUNT(*) > 1"""
+
+ORPHAN_FOREIGN_KEYS_SQL = """
+SELECT d.order_detail_id, d.order_id FROM order_detail d
+WHERE d.order_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM order_header h WHERE h.order_id = d.order_id)"""
+
+NULL_VALUE_ROWS_SQL = """
+SELECT order_id, CAST(location_id AS VARCHAR) AS value FROM order_header
+WHERE location_id IS NULL"""
+
+NON_POSITIVE_AMOUNTS_SQL = """
+SELECT order_detail_id, price FROM order_detail WHERE price <= 0"""
+
+OUT_OF_RANGE_VALUES_SQL = """
+SELECT order_id, order_amount FROM order_header WHERE order_amount < 0 OR order_amount > 10"""
+
+FUTURE_ORDER_ROWS_SQL = """
+SELECT order_id, order_ts FROM order_header WHERE order_ts > TIMESTAMP '2024-01-01 00:00:00'"""
+
+VALUES_OUTSIDE_SET_SQL = """
+SELECT order_id, order_currency FROM order_header
+WHERE order_currency IS NULL OR order_currency <> 'USD'"""
+
+FORBIDDEN_VALUES_SQL = """
+SELECT customer_id, gender FROM customer_loyalty WHERE gender IN ('', 'male')"""
+
+EMPTY_STRING_ROWS_SQL = """
+SELECT customer_id, first_name FROM customer_loyalty WHERE trim(first_name, ' ') = ''"""
+
+LENGTH_VIOLATIONS_SQL = """
+SELECT order_detail_id, CAST(length(discount_id) AS INTEGER) AS value_length FROM order_detail
+WHERE length(discount_id) < 1 OR length(discount_id) > 64"""
+
+REGEX_VIOLATIONS_SQL = """
+SELECT customer_id, e_mail FROM customer_loyalty
+WHERE e_mail IS NOT NULL
+  AND NOT regexp_matches(e_mail, '^[^@ ]+@[a-z0-9-]+(\\.[a-z0-9-]+)+$')"""
+
+LIKE_PATTERN_VIOLATIONS_SQL = """
+SELECT location_id, placekey FROM pos_location
+WHERE placekey IS NOT NULL AND placekey NOT LIKE '___-___@___-___-___'"""
+
+COLUMN_PAIR_ORDER_VIOLATIONS_SQL = """
+SELECT order_detail_id, price, unit_price FROM order_detail WHERE price < unit_price"""
+
+COLUMN_PAIR_SET_VIOLATIONS_SQL = """
+SELECT menu_id, item_category, item_subcategory FROM menu
+WHERE NOT ((item_category = 'Main' AND item_subcategory = 'Hot Option')
+        OR (item_category = 'Main' AND item_subcategory = 'Warm Option')
+        OR (item_category = 'Beverage' AND item_subcategory = 'Cold Option')
+        OR (item_category = 'Dessert' AND item_subcategory = 'Warm Option')
+        OR (item_category = 'Snack' AND item_subcategory = 'Warm Option'))"""
+
+REPEATED_VALUES_WITHIN_ROW_SQL = """
+SELECT customer_id, first_name, last_name FROM customer_loyalty
+WHERE (first_name IS NOT NULL OR last_name IS NOT NULL)
+  AND (first_name IS NULL OR last_name IS NULL OR first_name = last_name)"""
+
+STDEV_BOUNDS_SQL = """
+SELECT truck_id, stddev_samp(order_total) AS stdev FROM order_header GROUP BY truck_id
+HAVING stddev_samp(order_total) < 0 OR stddev_samp(order_total) > 40"""
+
+QUANTILE_BOUNDS_SQL = """
+SELECT menu_item_id, quantile_cont(quantity, 0.5) AS quantile_value FROM order_detail
+GROUP BY menu_item_id
+HAVING quantile_cont(quantity, 0.5) < 1 OR quantile_cont(quantity, 0.5) > 3"""
+
+DISTINCT_COUNT_BOUNDS_SQL = """
+SELECT CAST(order_ts AS DATE) AS order_date, COUNT(DISTINCT truck_id) AS distinct_count
+FROM order_header GROUP BY 1
+HAVING COUNT(DISTINCT truck_id) < 50 OR COUNT(DISTINCT truck_id) > 450"""
+
+UNIQUE_SHARE_BOUNDS_SQL = """
+SELECT p AS proportion, p >= 0.99 AND p <= 1 AS passed FROM (
+  SELECT CASE WHEN COUNT(e_mail) = 0 THEN 1.0
+              ELSE COUNT(DISTINCT e_mail) / COUNT(e_mail) END AS p FROM customer_loyalty)"""
+
+ROW_COUNT_BOUNDS_SQL = """
+SELECT truck_id, COUNT(*) AS row_count, COUNT(*) >= 100 AS passed FROM order_header
+GROUP BY truck_id"""
+
+MULTICOLUMN_TOTAL_CHECK_SQL = """
+SELECT l AS left_total, r AS right_total, l - r AS difference, l - r = 0 AS passed FROM (
+  SELECT COALESCE(SUM(order_amount), 0)
+           + COALESCE(SUM(TRY_CAST(trim(order_tax_amount) AS DECIMAL(38,4))), 0) AS l,
+         COALESCE(SUM(order_total), 0)
+           + COALESCE(SUM(TRY_CAST(trim(order_discount_amount) AS DECIMAL(38,4))), 0) AS r
+  FROM order_header)"""
+
+NOT_NULL_SHARE_CHECK_SQL = """
+SELECT order_channel, s AS not_null_share, s >= 0.25 AND s <= 1 AS passed FROM (
+  SELECT order_channel, CAST(COUNT(customer_id) AS DOUBLE) / COUNT(*) AS s
+  FROM order_header GROUP BY order_channel)"""
+
+GROUPS_WITHOUT_VALUES_SQL = """
+SELECT truck_id FROM order_header GROUP BY truck_id HAVING COUNT(customer_id) = 0"""
+
+CONSTANT_GROUPS_SQL = """
+SELECT truck_id, MIN(order_channel) AS only_value FROM order_header GROUP BY truck_id
+HAVING COUNT(DISTINCT order_channel) = 1"""
+
+DISTINCT_VALUES_SET_CHECK_SQL = """
+WITH expected(value) AS (VALUES ('walk-up'), ('app'), ('web'), ('kiosk'), ('phone')),
+observed AS (SELECT DISTINCT order_channel AS value FROM order_header)
+SELECT value, 'unexpected' AS problem FROM observed
+WHERE value IS NULL OR value NOT IN (SELECT value FROM expected)
+UNION ALL
+SELECT value, 'missing' FROM expected
+WHERE value NOT IN (SELECT value FROM observed WHERE value IS NOT NULL)"""
+
+MOST_COMMON_VALUE_CHECK_SQL = """
+SELECT menu_item_id AS value, COUNT(*) AS occurrences, menu_item_id IN (131) AS passed
+FROM order_detail WHERE menu_item_id IS NOT NULL GROUP BY menu_item_id
+ORDER BY COUNT(*) DESC, menu_item_id LIMIT 1"""
+
+INCONSISTENT_CASING_SQL = """
+WITH v AS (SELECT DISTINCT city AS value FROM pos_location WHERE city IS NOT NULL)
+SELECT value, lower(value) AS lower_value FROM v
+WHERE lower(value) IN (SELECT lower(value) FROM v GROUP BY 1 HAVING COUNT(*) > 1)"""
+
+SEQUENTIAL_LINE_GAPS_SQL = """
+SELECT order_id, line_number, previous_line_number FROM (
+  SELECT order_id, line_number,
+         lag(line_number) OVER (PARTITION BY order_id ORDER BY line_number)
+           AS previous_line_number
+  FROM order_detail WHERE line_number IS NOT NULL AND order_id IS NOT NULL)
+WHERE previous_line_number IS NOT NULL AND line_number <> previous_line_number + 1"""
+
+NON_MONOTONIC_VALUES_SQL = """
+SELECT order_id, order_ts, previous_order_id FROM (
+  SELECT order_id, order_ts, lag(order_id) OVER (ORDER BY order_ts, order_id)
+           AS previous_order_id
+  FROM order_header WHERE order_id IS NOT NULL AND order_ts IS NOT NULL)
+WHERE previous_order_id IS NOT NULL AND order_id <= previous_order_id"""
+
+STALE_GROUPS_SQL = """
+SELECT truck_id, MAX(order_ts) AS latest_ts FROM order_header GROUP BY truck_id
+HAVING MAX(order_ts) < TIMESTAMP '2024-01-01 00:00:00' - INTERVAL 30 DAY"""
+
+RECENT_DATA_CHECK_SQL = """
+SELECT terminal_id, MAX(tx_datetime) AS latest_ts FROM card_transactions
+WHERE tx_datetime <= TIMESTAMP '2024-10-01 00:00:00' GROUP BY terminal_id
+HAVING MAX(tx_datetime) < TIMESTAMP '2024-10-01 00:00:00' - INTERVAL 1 DAY"""
+
+MISSING_PERIODS_SQL = """
+SELECT CAST(d AS DATE) AS period_start
+FROM generate_series(DATE '2022-01-01', DATE '2023-12-31', INTERVAL 1 DAY) g(d)
+WHERE CAST(d AS DATE) NOT IN (
+  SELECT DISTINCT CAST(order_ts AS DATE) FROM order_header WHERE order_ts IS NOT NULL)"""
+
+GROUP_SUM_OUTLIERS_SQL = """
+WITH s AS (SELECT truck_id, SUM(order_total) AS group_sum FROM order_header GROUP BY truck_id),
+st AS (SELECT AVG(CAST(group_sum AS DOUBLE)) AS m, stddev_samp(CAST(group_sum AS DOUBLE)) AS sd
+       FROM s)
+SELECT truck_id, group_sum, (CAST(group_sum AS DOUBLE) - m) / sd AS z_score FROM s, st
+WHERE abs((CAST(group_sum AS DOUBLE) - m) / sd) > 3"""
+
+FEWER_ROWS_CHECK_SQL = """
+SELECT a, b, CASE WHEN a < b THEN 0 WHEN a = b THEN 1 ELSE a - b END FROM
+  (SELECT (SELECT COUNT(*) FROM order_header) AS a, (SELECT COUNT(*) FROM order_detail) AS b)"""
+
+DISTINCT_COUNT_EQUALITY_CHECK_SQL = """
+SELECT a, b, a = b FROM (SELECT (SELECT COUNT(DISTINCT order_id) FROM order_detail) AS a,
+                                (SELECT COUNT(DISTINCT order_id) FROM order_header) AS b)"""
+
+AGGREGATE_EQUALITY_CHECK_SQL = """
+SELECT l, r, l - r, l IS NULL OR l <= 0 OR abs(l - r) <= 0.01 * l FROM
+  (SELECT (SELECT SUM(price) FROM order_detail) AS l,
+          (SELECT SUM(order_amount) FROM order_header) AS r)"""
+
+EQUAL_ROWCOUNT_BY_GROUP_SQL = """
+WITH a AS (SELECT menu_item_id, COUNT(*) AS n FROM order_detail GROUP BY 1),
+b AS (SELECT menu_item_id, COUNT(*) AS n FROM """ + _MART + """ GROUP BY 1)
+SELECT COALESCE(a.menu_item_id, b.menu_item_id), COALESCE(a.n, 0), COALESCE(b.n, 0),
+       abs(COALESCE(a.n, 0) - COALESCE(b.n, 0))
+FROM a FULL JOIN b ON a.menu_item_id IS NOT DISTINCT FROM b.menu_item_id
+WHERE COALESCE(a.n, 0) <> COALESCE(b.n, 0)"""
+
+ROW_COUNT_RECONCILIATION_SQL = """
+SELECT s, t FROM (
+  SELECT (SELECT COUNT(*) FROM order_header
+          WHERE CAST(order_ts AS DATE) BETWEEN DATE '2022-06-01' AND DATE '2022-07-01') AS s,
+         (SELECT COUNT(*) FROM """ + _MART + """
+          WHERE CAST(order_ts AS DATE) BETWEEN DATE '2022-06-01' AND DATE '2022-07-01') AS t)
+WHERE s <> t"""
+
+TABLE_EQUALITY_DIFF_SQL = """
+WITH a AS (SELECT order_detail_id, order_id, menu_item_id, line_number, quantity, unit_price,
+                  price FROM order_detail),
+b AS (SELECT order_detail_id, order_id, menu_item_id, line_number, quantity, unit_price, price
+      FROM """ + _MART + """)
+SELECT 'a_minus_b', * FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+UNION ALL
+SELECT 'b_minus_a', * FROM (SELECT * FROM b EXCEPT SELECT * FROM a)"""
+
+CARDINALITY_EQUALITY_CHECK_SQL = """
+WITH a AS (SELECT order_detail_id AS v, COUNT(*) AS n FROM order_detail GROUP BY 1),
+b AS (SELECT order_detail_id AS v, COUNT(*) AS n FROM """ + _MART + """ GROUP BY 1)
+SELECT COALESCE(a.v, b.v), COALESCE(a.n, 0), COALESCE(b.n, 0)
+FROM a FULL JOIN b ON a.v IS NOT DISTINCT FROM b.v
+WHERE COALESCE(a.n, 0) <> COALESCE(b.n, 0)"""
+
+RECONCILE_AGGREGATES_SQL = """
+WITH s AS (SELECT menu_item_id, SUM(CAST(quantity AS DECIMAL(38,4))) AS q, SUM(price) AS p
+           FROM order_detail GROUP BY 1),
+t AS (SELECT menu_item_id, SUM(CAST(quantity AS DECIMAL(38,4))) AS q, SUM(price) AS p
+      FROM """ + _MART + """ GROUP BY 1),
+j AS (SELECT COALESCE(s.menu_item_id, t.menu_item_id) AS menu_item_id,
+             COALESCE(s.q, 0) AS sq, COALESCE(t.q, 0) AS tq,
+             COALESCE(s.p, 0) AS sp, COALESCE(t.p, 0) AS tp
+      FROM s FULL JOIN t ON s.menu_item_id IS NOT DISTINCT FROM t.menu_item_id),
+l AS (SELECT menu_item_id, 'quantity' AS measure_column, sq AS source_sum, tq AS target_sum FROM j
+      UNION ALL
+      SELECT menu_item_id, 'price', sp, tp FROM j)
+SELECT menu_item_id, measure_column, source_sum, target_sum, source_sum - target_sum
+FROM l WHERE NOT (abs(source_sum - target_sum) <= 0.01 * abs(target_sum))"""
+
+ORACLE_CASES = [
+    ("duplicate_key_values", run_duplicate_key_values, DUPLICATE_KEY_VALUES_SQL),
+    ("duplicate_composite_keys", run_duplicate_composite_keys, DUPLICATE_COMPOSITE_KEYS_SQL),
+    ("orphan_foreign_keys", run_orphan_foreign_keys, ORPHAN_FOREIGN_KEYS_SQL),
+    ("null_value_rows", run_null_value_rows, NULL_VALUE_ROWS_SQL),
+    ("non_positive_amounts", run_non_positive_amounts, NON_POSITIVE_AMOUNTS_SQL),
+    ("out_of_range_values", run_out_of_range_values, OUT_OF_RANGE_VALUES_SQL),
+    ("future_order_rows", run_future_order_rows, FUTURE_ORDER_ROWS_SQL),
+    ("values_outside_set", run_values_outside_set, VALUES_OUTSIDE_SET_SQL),
+    ("forbidden_values", run_forbidden_values, FORBIDDEN_VALUES_SQL),
+    ("empty_string_rows", run_empty_string_rows, EMPTY_STRING_ROWS_SQL),
+    ("length_violations", run_length_violations, LENGTH_VIOLATIONS_SQL),
+    ("regex_violations", run_regex_violations, REGEX_VIOLATIONS_SQL),
+    ("like_pattern_violations", run_like_pattern_violations, LIKE_PATTERN_VIOLATIONS_SQL),
+    ("column_pair_order_violations", run_column_pair_order_violations,
+     COLUMN_PAIR_ORDER_VIOLATIONS_SQL),
+    ("column_pair_set_violations", run_column_pair_set_violations,
+     COLUMN_PAIR_SET_VIOLATIONS_SQL),
+    ("repeated_values_within_row", run_repeated_values_within_row,
+     REPEATED_VALUES_WITHIN_ROW_SQL),
+    ("stdev_bounds", run_stdev_bounds, STDEV_BOUNDS_SQL),
+    ("quantile_bounds", run_quantile_bounds, QUANTILE_BOUNDS_SQL),
+    ("distinct_count_bounds", run_distinct_count_bounds, DISTINCT_COUNT_BOUNDS_SQL),
+    ("unique_share_bounds", run_unique_share_bounds, UNIQUE_SHARE_BOUNDS_SQL),
+    ("row_count_bounds", run_row_count_bounds, ROW_COUNT_BOUNDS_SQL),
+    ("multicolumn_total_check", run_multicolumn_total_check, MULTICOLUMN_TOTAL_CHECK_SQL),
+    ("not_null_share_check", run_not_null_share_check, NOT_NULL_SHARE_CHECK_SQL),
+    ("groups_without_values", run_groups_without_values, GROUPS_WITHOUT_VALUES_SQL),
+    ("constant_groups", run_constant_groups, CONSTANT_GROUPS_SQL),
+    ("distinct_values_set_check", run_distinct_values_set_check, DISTINCT_VALUES_SET_CHECK_SQL),
+    ("most_common_value_check", run_most_common_value_check, MOST_COMMON_VALUE_CHECK_SQL),
+    ("inconsistent_casing", run_inconsistent_casing, INCONSISTENT_CASING_SQL),
+    ("sequential_line_gaps", run_sequential_line_gaps, SEQUENTIAL_LINE_GAPS_SQL),
+    ("non_monotonic_values", run_non_monotonic_values, NON_MONOTONIC_VALUES_SQL),
+    ("stale_groups", run_stale_groups, STALE_GROUPS_SQL),
+    ("recent_data_check", run_recent_data_check, RECENT_DATA_CHECK_SQL),
+    ("missing_periods", run_missing_periods, MISSING_PERIODS_SQL),
+    ("group_sum_outliers", run_group_sum_outliers, GROUP_SUM_OUTLIERS_SQL),
+    ("fewer_rows_check", run_fewer_rows_check, FEWER_ROWS_CHECK_SQL),
+    ("distinct_count_equality_check", run_distinct_count_equality_check,
+     DISTINCT_COUNT_EQUALITY_CHECK_SQL),
+    ("aggregate_equality_check", run_aggregate_equality_check, AGGREGATE_EQUALITY_CHECK_SQL),
+    ("equal_rowcount_by_group", run_equal_rowcount_by_group, EQUAL_ROWCOUNT_BY_GROUP_SQL),
+    ("row_count_reconciliation", run_row_count_reconciliation, ROW_COUNT_RECONCILIATION_SQL),
+    ("table_equality_diff", run_table_equality_diff, TABLE_EQUALITY_DIFF_SQL),
+    ("cardinality_equality_check", run_cardinality_equality_check,
+     CARDINALITY_EQUALITY_CHECK_SQL),
+    ("reconcile_aggregates", run_reconcile_aggregates, RECONCILE_AGGREGATES_SQL),
+]

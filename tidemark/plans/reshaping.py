@@ -214,3 +214,149 @@ def order_distances_to_hub(orders: DataFrame, truck: DataFrame, located: DataFra
     return enrich.add_distance(rows, "latitude", "longitude", "hub_latitude", "hub_longitude",
                                unit, name=f"distance_{unit}").select(
         "order_id", "truck_id", "location_id", "hub_location_id", f"distance_{unit}")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements (source tables as views) stating what each job returns.
+
+SELECT_EXCEPT_COLUMNS_SQL = """
+SELECT customer_id AS cust_customer_id, first_name AS cust_first_name,
+       last_name AS cust_last_name, city AS cust_city, country AS cust_country,
+       postal_code AS cust_postal_code, preferred_language AS cust_preferred_language,
+       gender AS cust_gender, favourite_brand AS cust_favourite_brand,
+       marital_status AS cust_marital_status, children_count AS cust_children_count,
+       sign_up_date AS cust_sign_up_date, birthday_date AS cust_birthday_date
+FROM customer_loyalty"""
+
+BLANK_STRINGS_TO_NULL_SQL = """
+SELECT customer_id, nullif(first_name, ''), nullif(last_name, ''), nullif(city, ''),
+       nullif(country, ''), nullif(postal_code, ''), nullif(preferred_language, ''),
+       nullif(gender, ''), nullif(favourite_brand, ''), nullif(marital_status, ''),
+       nullif(children_count, ''), sign_up_date, birthday_date, nullif(e_mail, ''),
+       nullif(phone_number, '')
+FROM customer_loyalty"""
+
+ORDER_LINE_SURROGATE_KEYS_SQL = """
+SELECT order_detail_id,
+       md5(COALESCE(CAST(order_id AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-' ||
+           COALESCE(CAST(line_number AS VARCHAR), '_dbt_utils_surrogate_key_null_'))
+FROM order_detail"""
+
+UNION_CONTACT_TABLES_SQL = """
+SELECT 'customer_loyalty', customer_id, NULL::BIGINT, first_name, last_name, city, country,
+       e_mail, phone_number FROM customer_loyalty
+UNION ALL
+SELECT 'franchise', NULL::BIGINT, franchise_id, first_name, last_name, city, country, e_mail,
+       phone_number FROM franchise"""
+
+PIVOT_LINES_BY_CATEGORY_SQL = """
+SELECT h.truck_id,
+       SUM(CASE WHEN m.item_category = 'Main' THEN 1 ELSE 0 END),
+       SUM(CASE WHEN m.item_category = 'Beverage' THEN 1 ELSE 0 END),
+       SUM(CASE WHEN m.item_category = 'Dessert' THEN 1 ELSE 0 END),
+       SUM(CASE WHEN m.item_category = 'Snack' THEN 1 ELSE 0 END)
+FROM order_detail d JOIN order_header h ON d.order_id = h.order_id
+JOIN menu m ON d.menu_item_id = m.menu_item_id
+GROUP BY h.truck_id"""
+
+UNPIVOT_CUSTOMER_ATTRIBUTES_SQL = """
+SELECT customer_id, 'preferred_language', preferred_language FROM customer_loyalty
+UNION ALL SELECT customer_id, 'gender', gender FROM customer_loyalty
+UNION ALL SELECT customer_id, 'favourite_brand', favourite_brand FROM customer_loyalty
+UNION ALL SELECT customer_id, 'marital_status', marital_status FROM customer_loyalty
+UNION ALL SELECT customer_id, 'children_count', children_count FROM customer_loyalty"""
+
+LATEST_ROW_PER_KEY_SQL = """
+SELECT * FROM order_header
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_ts DESC NULLS LAST) = 1"""
+
+DROP_IDENTICAL_ROWS_SQL = "SELECT DISTINCT * FROM order_detail"
+
+TOP_MENU_ITEMS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY COUNT(*) DESC, menu_item_id NULLS FIRST) AS INTEGER),
+       menu_item_id, COUNT(*)
+FROM order_detail GROUP BY menu_item_id
+ORDER BY COUNT(*) DESC, menu_item_id NULLS FIRST LIMIT 10"""
+
+EXACT_PERCENTILES_SQL = """
+SELECT truck_id, quantile_cont(CAST(order_total AS DOUBLE), 0.5),
+       quantile_cont(CAST(order_total AS DOUBLE), 0.9)
+FROM order_header GROUP BY truck_id"""
+
+ORDER_LINE_MARGINS_SQL = """
+WITH x AS (
+  SELECT d.order_detail_id, d.price,
+         CAST(COALESCE(d.price, 0) - COALESCE(d.quantity, 0) * COALESCE(m.cost_of_goods_usd, 0)
+              AS DOUBLE) AS margin
+  FROM order_detail d LEFT JOIN menu m ON d.menu_item_id = m.menu_item_id)
+SELECT order_detail_id, margin,
+       CASE WHEN price IS NULL OR price = 0 THEN NULL ELSE margin / CAST(price AS DOUBLE) END,
+       CASE WHEN price > 0 THEN ln(CAST(price AS DOUBLE)) END
+FROM x"""
+
+ORDER_TOTAL_HISTOGRAM_SQL = """
+SELECT bin, CASE WHEN bin > 0 THEN (bin - 1) * 10.0 END, COUNT(*) FROM (
+  SELECT CASE WHEN order_total < 0 THEN 0 WHEN order_total >= 200 THEN 21
+              ELSE CAST(floor(CAST(order_total AS DOUBLE) / 10) AS BIGINT) + 1 END AS bin
+  FROM order_header WHERE order_total IS NOT NULL)
+GROUP BY bin"""
+
+URL_BREAKDOWN_SQL = """
+WITH u AS (SELECT page_id, url, regexp_replace(url, '^https?://', '') AS rest FROM pages)
+SELECT page_id, regexp_extract(rest, '^([^/?#]*)', 1),
+       CASE WHEN regexp_matches(rest, '^[^/?#]*/') THEN regexp_extract(rest, '^[^/?#]*/([^?#]*)', 1)
+       END,
+       nullif(regexp_extract(regexp_extract(url, '\\?([^#]*)', 1), '(?:^|&)utm_source=([^&]*)', 1), ''),
+       nullif(regexp_extract(regexp_extract(url, '\\?([^#]*)', 1), '(?:^|&)page=([^&]*)', 1), '')
+FROM u"""
+
+CUSTOMER_TENURE_PERIODS_SQL = """
+SELECT customer_id, date_diff('day', sign_up_date, DATE '2024-01-01'),
+       date_diff('day', date_trunc('week', sign_up_date), DATE '2024-01-01') // 7,
+       (2024 * 12 + 1) - (year(sign_up_date) * 12 + month(sign_up_date))
+FROM customer_loyalty"""
+
+RELATIVE_PERIOD_TAGS_SQL = """
+SELECT order_id, CAST(order_ts AS DATE),
+       CAST(order_ts AS DATE) = DATE '2023-12-31',
+       CAST(order_ts AS DATE) BETWEEN DATE '2023-12-25' AND DATE '2023-12-31',
+       date_trunc('month', CAST(order_ts AS DATE)) = DATE '2023-12-01',
+       CAST((2024 * 12 + 1) - (year(order_ts) * 12 + month(order_ts)) AS INTEGER)
+FROM order_header"""
+
+ORDER_CALENDAR_ATTRIBUTES_SQL = """
+SELECT order_id, CAST(order_ts AS DATE) AS d, dayofweek(order_ts) + 1, isodow(order_ts),
+       dayname(order_ts), dayofyear(order_ts),
+       CAST(order_ts AS DATE) - CAST(dayofweek(order_ts) AS INTEGER),
+       CAST(date_trunc('week', order_ts) AS DATE), strftime(order_ts, '%G-W%V'),
+       quarter(order_ts)
+FROM order_header"""
+
+LOCALIZED_CALENDAR_NAMES_SQL = """
+SELECT order_id, CAST(order_ts AS DATE),
+       ['zondag', 'maandag', 'dinsdag', 'woensdag', 'donderdag', 'vrijdag',
+        'zaterdag'][dayofweek(order_ts) + 1],
+       ['januari', 'februari', 'maart', 'april', 'mei', 'juni', 'juli', 'augustus',
+        'september', 'oktober', 'november', 'december'][month(order_ts)]
+FROM order_header"""
+
+ORACLE_CASES = [
+    ("select_except_columns", run_select_except_columns, SELECT_EXCEPT_COLUMNS_SQL),
+    ("blank_strings_to_null", run_blank_strings_to_null, BLANK_STRINGS_TO_NULL_SQL),
+    ("order_line_surrogate_keys", run_order_line_surrogate_keys, ORDER_LINE_SURROGATE_KEYS_SQL),
+    ("union_contact_tables", run_union_contact_tables, UNION_CONTACT_TABLES_SQL),
+    ("pivot_lines_by_category", run_pivot_lines_by_category, PIVOT_LINES_BY_CATEGORY_SQL),
+    ("unpivot_customer_attributes", run_unpivot_customer_attributes,
+     UNPIVOT_CUSTOMER_ATTRIBUTES_SQL),
+    ("latest_row_per_key", run_latest_row_per_key, LATEST_ROW_PER_KEY_SQL),
+    ("drop_identical_rows", run_drop_identical_rows, DROP_IDENTICAL_ROWS_SQL),
+    ("top_menu_items", run_top_menu_items, TOP_MENU_ITEMS_SQL),
+    ("exact_percentiles", run_exact_percentiles, EXACT_PERCENTILES_SQL),
+    ("order_line_margins", run_order_line_margins, ORDER_LINE_MARGINS_SQL),
+    ("order_total_histogram", run_order_total_histogram, ORDER_TOTAL_HISTOGRAM_SQL),
+    ("url_breakdown", run_url_breakdown, URL_BREAKDOWN_SQL),
+    ("customer_tenure_periods", run_customer_tenure_periods, CUSTOMER_TENURE_PERIODS_SQL),
+    ("relative_period_tags", run_relative_period_tags, RELATIVE_PERIOD_TAGS_SQL),
+    ("order_calendar_attributes", run_order_calendar_attributes, ORDER_CALENDAR_ATTRIBUTES_SQL),
+    ("localized_calendar_names", run_localized_calendar_names, LOCALIZED_CALENDAR_NAMES_SQL),
+]
