@@ -235,23 +235,32 @@ def metric_expression(column: str, metric: str) -> Column:
     """Aggregate expression of one column metric (as a double)."""
     c = F.col(column)
     rows = F.count(F.lit(1))
-    nulls = F.count_if(c.isNull())
-    zeros = F.count_if(c.isNull() | (c == 0))
-    missing = F.count_if(c.isNull() | (F.trim(c) == "") | (F.lower(c) == "null"))
-    exprs = {
-        "null_count": nulls, "null_percent": _pct(nulls, rows),
-        "not_null_percent": F.lit(100.0) - _pct(nulls, rows),
-        "count_true": F.count_if(c), "count_false": F.count_if(c.isNull() | ~c),
-        "min": F.min(c), "max": F.max(c), "average": F.avg(c), "sum": F.sum(c),
-        "standard_deviation": F.stddev_samp(c), "variance": F.var_samp(c),
-        "zero_count": zeros, "zero_percent": _pct(zeros, rows),
-        "not_zero_percent": F.lit(100.0) - _pct(zeros, rows),
-        "min_length": F.min(F.char_length(c)), "max_length": F.max(F.char_length(c)),
-        "average_length": F.avg(F.char_length(c)),
-        "missing_count": missing, "missing_percent": _pct(missing, rows),
-        "not_missing_percent": F.lit(100.0) - _pct(missing, rows),
+
+    def nulls():
+        return F.count_if(c.isNull())
+
+    def zeros():
+        return F.count_if(c.isNull() | (c == 0))
+
+    def missing():
+        return F.count_if(c.isNull() | (F.trim(c) == "") | (F.lower(c) == "null"))
+
+    builders = {
+        "null_count": nulls, "null_percent": lambda: _pct(nulls(), rows),
+        "not_null_percent": lambda: F.lit(100.0) - _pct(nulls(), rows),
+        "count_true": lambda: F.count_if(c), "count_false": lambda: F.count_if(c.isNull() | ~c),
+        "min": lambda: F.min(c), "max": lambda: F.max(c), "average": lambda: F.avg(c),
+        "sum": lambda: F.sum(c), "standard_deviation": lambda: F.stddev_samp(c),
+        "variance": lambda: F.var_samp(c),
+        "zero_count": zeros, "zero_percent": lambda: _pct(zeros(), rows),
+        "not_zero_percent": lambda: F.lit(100.0) - _pct(zeros(), rows),
+        "min_length": lambda: F.min(F.char_length(c)),
+        "max_length": lambda: F.max(F.char_length(c)),
+        "average_length": lambda: F.avg(F.char_length(c)),
+        "missing_count": missing, "missing_percent": lambda: _pct(missing(), rows),
+        "not_missing_percent": lambda: F.lit(100.0) - _pct(missing(), rows),
     }
-    return exprs[metric].cast("double")
+    return builders[metric]().cast("double")
 
 
 def column_metrics(df: DataFrame, columns: dict[str, list[str]], ts: str | None,

@@ -93,8 +93,17 @@ def run_order_source_freshness(spark: SparkSession, tables_dir: str,
 
 # ---------------------------------------------------------------- reconciliation
 
-def resolve_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A source table, or a mart built from the sources when named like one."""
+def resolve_table(spark: SparkSession, tables_dir: str, name: str,
+                  built: dict[str, DataFrame] | None = None) -> DataFrame:
+    """A source table, or a mart built from the sources when named like one.
+
+    ``built`` memoises tables within one job, so rules sharing a mart share
+    one plan (and Spark reuses its shuffles instead of recomputing it).
+    """
+    if built is not None:
+        if name not in built:
+            built[name] = resolve_table(spark, tables_dir, name)
+        return built[name]
     t = Tables(spark, tables_dir)
     if name == "orders_mart":
         return build_orders_mart(t)
@@ -117,11 +126,11 @@ def active_rules(spark: SparkSession, tables_dir: str, test_id: int | None = Non
 
 
 def rule_failures(spark: SparkSession, tables_dir: str, rule, start=None,
-                  end=None) -> DataFrame:
+                  end=None, built: dict[str, DataFrame] | None = None) -> DataFrame:
     """Failing groups of one rule, in the rule-table output shape."""
     groups = json.loads(rule.group_columns)
-    src = resolve_table(spark, tables_dir, rule.source_table)
-    tgt = resolve_table(spark, tables_dir, rule.target_table)
+    src = resolve_table(spark, tables_dir, rule.source_table, built)
+    tgt = resolve_table(spark, tables_dir, rule.target_table, built)
     fails = reconcile.reconcile_aggregates(
         src, tgt, groups, json.loads(rule.tgt_group_columns), json.loads(rule.measure_columns),
         json.loads(rule.tgt_measure_columns), rule.date_column, rule.tgt_date_column,
@@ -153,15 +162,18 @@ def run_reconcile_rule(spark: SparkSession, tables_dir: str, test_id: int = 101,
     rules = active_rules(spark, tables_dir, test_id)
     if not rules:
         raise ValueError(f"no active reconciliation rule with test_id {test_id}")
+    built: dict[str, DataFrame] = {}
     failures = reconcile.union_frames(
-        [rule_failures(spark, tables_dir, r, start, end) for r in rules])
+        [rule_failures(spark, tables_dir, r, start, end, built) for r in rules])
     return _record_rules(failures, [test_id], "reconciliation_failures")
 
 
 def run_reconcile_all_active_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluate every active rule over all rows in one job."""
     rules = active_rules(spark, tables_dir)
-    failures = reconcile.union_frames([rule_failures(spark, tables_dir, r) for r in rules])
+    built: dict[str, DataFrame] = {}
+    failures = reconcile.union_frames(
+        [rule_failures(spark, tables_dir, r, built=built) for r in rules])
     return _record_rules(failures, sorted({r.test_id for r in rules}),
                          "reconciliation_failures_all")
 

@@ -22,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Batch jobs need no per-call Python call-site capture for error messages.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
