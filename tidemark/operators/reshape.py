@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType
 
 from tidemark.operators.row_checks import _where
 
@@ -61,6 +61,13 @@ def union_relations(relations: dict[str, DataFrame], include: list[str] | None =
             order.append(lc)
     if inc is not None:
         order = [c for c in inc if c in order]
+    types: dict[str, set] = {}
+    for df in relations.values():
+        for f in df.schema.fields:
+            types.setdefault(f.name.lower(), set()).add(f.dataType)
+    # Numbers widen to a common number; any other mix becomes text, which fits all.
+    as_text = {c for c, ts in types.items()
+               if len(ts) > 1 and not all(isinstance(t, NumericType) for t in ts)}
     frames = []
     for name, df in relations.items():
         cols = {c.lower(): c for c in df.columns}
@@ -69,6 +76,8 @@ def union_relations(relations: dict[str, DataFrame], include: list[str] | None =
             expr = F.col(cols[c]) if c in cols else F.lit(None)
             if column_override and c in column_override:
                 expr = expr.cast(column_override[c])
+            elif c in as_text:
+                expr = expr.cast("string")
             sel.append(expr.alias(c))
         frames.append(_where(df, where).select(*sel))
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -25,14 +25,19 @@ from tidemark.session import checkpoint_root, warehouse_root
 from tidemark.sources.tables import declared_schema
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str,
+def stream_table(spark: SparkSession, folder: str, name: str, files: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read ``<tables_dir>/<name>.parquet`` files as a stream with the declared schema."""
+    """Stream the Parquet files of table ``name`` (declared schema) from ``folder``.
+
+    ``files`` is a file-name pattern; by default ``<name>.parquet``, the table
+    file of a table folder.  Files arriving later are picked up by the next
+    run.
+    """
     reader = (spark.readStream.schema(declared_schema(name))
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", files or f"{name}.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(folder)
 
 
 def _locations(spark: SparkSession, query: str, source: str) -> tuple[str, str]:
