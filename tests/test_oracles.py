@@ -20,6 +20,8 @@ CASES = [
      features.CUSTOMER_SPENDING_FEATURES_SQL),
     ("terminal_risk_features", features.run_terminal_risk_features,
      features.TERMINAL_RISK_FEATURES_SQL),
+    ("customer_daily_activity", features.run_customer_daily_activity,
+     features.CUSTOMER_DAILY_ACTIVITY_SQL),
 ]
 CASES += [(name, fn, sql) for name, fn, sql in quality.ORACLE_CASES]
 CASES += [(name, fn, sql) for name, fn, sql in reshaping.ORACLE_CASES]

@@ -360,3 +360,10 @@ ORACLE_CASES = [
     ("order_calendar_attributes", run_order_calendar_attributes, ORDER_CALENDAR_ATTRIBUTES_SQL),
     ("localized_calendar_names", run_localized_calendar_names, LOCALIZED_CALENDAR_NAMES_SQL),
 ]
+
+
+def run_fiscal_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retail 4-5-4 fiscal year, week, period and quarter of every order date."""
+    orders = read_table(spark, tables_dir, "order_header")
+    lo, hi = orders.agg(F.min(F.to_date("order_ts")), F.max(F.to_date("order_ts"))).first()
+    return cal.fiscal_periods(cal.days_between(spark, lo, hi))

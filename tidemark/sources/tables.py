@@ -8,6 +8,7 @@ files and makes every downstream type predictable.  Each table lives at
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # Point-of-sale, loyalty, fraud and monitoring tables as declared (Spark DDL).
@@ -113,3 +114,18 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
+
+
+def load_csv(spark: SparkSession, path: str, name: str, header: bool = False) -> DataFrame:
+    """Bulk-load a folder of CSV files into a typed table with the declared schema.
+
+    Malformed rows stop the load (``FAILFAST``) instead of turning into NULLs;
+    the menu's JSON column is parsed into a VARIANT value.  Files are split
+    and parsed by the executors.
+    """
+    df = (spark.read.schema(declared_schema(name)).option("mode", "FAILFAST")
+          .option("header", str(header).lower()).csv(path))
+    if name == "menu":
+        df = df.withColumn("menu_item_health_metrics_obj",
+                           F.try_parse_json("menu_item_health_metrics_obj"))
+    return df
