@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck
+from tests.oracle import duck
 from tidemark.plans import fraud_model, quality, reshaping
 from tidemark.streaming import ingest
 

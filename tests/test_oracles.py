@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from tests.oracle import assert_same_rows, duck
 from tidemark.plans import features, marts, quality, reshaping, monitoring
 
 CASES = [

@@ -75,14 +75,15 @@ def range_violations(df: DataFrame, lower: str, upper: str, partition_by: list[s
     """Ranges that have a NULL bound, are inverted, or clash with the next range.
 
     Within a partition (NULL equal to NULL) ranges are ordered by lower, then
-    upper bound.  ``gaps``: ``allowed`` (upper <= next lower), ``not_allowed``
+    upper bound (then ``id`` when present, so ties report a fixed row).  ``gaps``: ``allowed`` (upper <= next lower), ``not_allowed``
     (upper = next lower) or ``required`` (upper < next lower).  Adds ``problem``.
     """
     lo, hi = F.col(lower), F.col(upper)
     nulls = df.filter(lo.isNull() | hi.isNull()).withColumn("problem", F.lit("null_bound"))
     bounded = df.filter(lo.isNotNull() & hi.isNotNull())
     inverted = bounded.filter((lo >= hi) if not zero_length_range_allowed else (lo > hi))
-    w = Window.partitionBy(*partition_by).orderBy(lower, upper)
+    order = [lower, upper] + (["id"] if "id" in df.columns else [])
+    w = Window.partitionBy(*partition_by).orderBy(*order)
     nxt = F.lead(lower).over(w)
     with_next = bounded.withColumn("_next_lower", nxt)
     n = F.col("_next_lower")

@@ -788,7 +788,33 @@ l AS (SELECT menu_item_id, 'quantity' AS measure_column, sq AS source_sum, tq AS
 SELECT menu_item_id, measure_column, source_sum, target_sum, source_sum - target_sum
 FROM l WHERE NOT (abs(source_sum - target_sum) <= 0.01 * abs(target_sum))"""
 
+MOVING_STDEV_OUTLIERS_SQL = """
+WITH d AS (SELECT date_trunc('day', order_ts) AS p, SUM(order_total) AS t FROM order_header
+           WHERE order_ts IS NOT NULL GROUP BY 1),
+x AS (SELECT p, CASE WHEN t > 0 THEN ln(CAST(t AS DOUBLE)) ELSE 0.0 END AS x FROM d),
+m AS (SELECT p, x - lag(x) OVER (ORDER BY p) AS mv FROM x),
+s AS (SELECT p, mv, avg(mv) OVER w AS a, stddev_samp(mv) OVER w AS sd FROM m
+      WINDOW w AS (ORDER BY p ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+SELECT CAST(p AS DATE), mv, (mv - a) / sd FROM s
+WHERE p >= TIMESTAMP '2023-12-18' AND p < TIMESTAMP '2024-01-01' AND abs((mv - a) / sd) > 3"""
+
+OVERLAPPING_RANGES_SQL = """
+WITH b AS (SELECT * FROM data_metrics),
+o AS (SELECT id, bucket_start, bucket_end,
+             lead(bucket_start) OVER (PARTITION BY full_table_name, column_name, metric_name,
+                                      dimension, dimension_value
+                                      ORDER BY bucket_start, bucket_end, id) AS nx
+      FROM b WHERE bucket_start IS NOT NULL AND bucket_end IS NOT NULL)
+SELECT id, bucket_start, bucket_end, 'null_bound' FROM b
+WHERE bucket_start IS NULL OR bucket_end IS NULL
+UNION ALL
+SELECT id, bucket_start, bucket_end, 'lower_above_upper' FROM b WHERE bucket_start >= bucket_end
+UNION ALL
+SELECT id, bucket_start, bucket_end, 'overlaps_next' FROM o WHERE nx IS NOT NULL AND bucket_end > nx"""
+
 ORACLE_CASES = [
+    ("moving_stdev_outliers", run_moving_stdev_outliers, MOVING_STDEV_OUTLIERS_SQL),
+    ("overlapping_ranges", run_overlapping_ranges, OVERLAPPING_RANGES_SQL),
     ("duplicate_key_values", run_duplicate_key_values, DUPLICATE_KEY_VALUES_SQL),
     ("duplicate_composite_keys", run_duplicate_composite_keys, DUPLICATE_COMPOSITE_KEYS_SQL),
     ("orphan_foreign_keys", run_orphan_foreign_keys, ORPHAN_FOREIGN_KEYS_SQL),
