@@ -21,6 +21,25 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def bounded_broadcasts(frames: dict[str, DataFrame],
+                       max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict[str, DataFrame]:
+    """:func:`bounded_broadcast` for several DataFrames with a single Spark job.
+
+    Each input contributes at most ``max_rows + 1`` rows to one union of
+    counts, so the check costs one small job however many dimensions a
+    query joins.
+    """
+    names = list(frames)
+    counts = None
+    for i, name in enumerate(names):
+        part = frames[name].limit(max_rows + 1).groupBy().agg(
+            F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        counts = part if counts is None else counts.unionByName(part)
+    sizes = {names[r.i]: r.n for r in counts.collect()}
+    return {name: (F.broadcast(df) if sizes[name] <= max_rows else df)
+            for name, df in frames.items()}
+
+
 def left_join_nullable_key(left: DataFrame, right: DataFrame, left_key: str,
                            right_key: str) -> DataFrame:
     """Left join on a key that is often NULL, without a NULL hot spot.

@@ -281,8 +281,8 @@ WITH days AS (
     (SELECT MAX(CAST(tx_datetime AS DATE)) FROM card_transactions), INTERVAL 1 DAY) g(d)),
 grid AS (SELECT c.customer_id, days.day
          FROM (SELECT DISTINCT customer_id FROM card_transactions) c CROSS JOIN days)
-SELECT g.customer_id, g.day, COUNT(t.transaction_id) FILTER (WHERE t.tx_amount > 0),
-       COALESCE(SUM(COALESCE(t.tx_amount, 0)), 0)
+SELECT g.customer_id, g.day, COUNT(t.transaction_id) FILTER (WHERE t.tx_amount > 0) AS tx_count,
+       COALESCE(SUM(COALESCE(t.tx_amount, 0)), 0) AS tx_amount
 FROM grid g LEFT JOIN card_transactions t
   ON t.customer_id = g.customer_id AND CAST(t.tx_datetime AS DATE) = g.day
 GROUP BY g.customer_id, g.day

@@ -262,7 +262,8 @@ def refresh_volume_metrics(df: DataFrame, ts: str, history_path: str,
 VOLUME_METRICS_SQL = """
 WITH b AS (SELECT TIMESTAMP '2023-12-18 00:00:00' + INTERVAL (i) DAY AS s
            FROM range(14) r(i))
-SELECT b.s, b.s + INTERVAL 1 DAY, COUNT(o.order_id) FILTER (WHERE o.order_ts IS NOT NULL)
+SELECT b.s AS bucket_start, b.s + INTERVAL 1 DAY AS bucket_end,
+       COUNT(o.order_id) FILTER (WHERE o.order_ts IS NOT NULL) AS row_count
 FROM b LEFT JOIN order_header o ON o.order_ts >= b.s AND o.order_ts < b.s + INTERVAL 1 DAY
 GROUP BY b.s"""
 
@@ -276,7 +277,7 @@ c AS (SELECT COALESCE(CAST(order_channel AS VARCHAR), 'NULL') AS v,
       WHERE order_ts >= TIMESTAMP '2023-12-18 00:00:00' AND order_ts < TIMESTAMP '2024-01-01'
       GROUP BY 1, 2),
 f AS (SELECT v, MIN(i) AS first_i FROM c GROUP BY v)
-SELECT b.s, f.v, COALESCE(c.n, 0)
+SELECT b.s AS bucket_start, f.v AS dimension_value, COALESCE(c.n, 0) AS row_count
 FROM f JOIN b ON b.i >= f.first_i LEFT JOIN c ON c.v = f.v AND c.i = b.i"""
 
 MERGE_METRIC_HISTORY_SQL = """
@@ -284,8 +285,8 @@ SELECT * FROM data_metrics
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1"""
 
 MONITOR_RUNS_SQL = """
-SELECT full_table_name, column_name, metric_name, metric_properties, MIN(bucket_end),
-       MAX(bucket_end)
+SELECT full_table_name, column_name, metric_name, metric_properties,
+       MIN(bucket_end) AS first_bucket_end, MAX(bucket_end) AS last_bucket_end
 FROM data_metrics GROUP BY ALL"""
 
 METRIC_ANOMALY_SCORES_SQL = """
@@ -301,8 +302,9 @@ s AS (SELECT id, full_table_name, column_name, metric_name, dimension_value, buc
                      dimension_value ORDER BY bucket_end
                      RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 SELECT id, full_table_name, column_name, metric_name, dimension_value, bucket_end,
-       metric_value, a, sd, n,
+       metric_value, a AS training_avg, sd AS training_stddev, n AS training_set_size,
        CASE WHEN sd IS NULL THEN NULL WHEN sd = 0 THEN 0.0 ELSE (metric_value - a) / sd END
+         AS anomaly_score
 FROM s"""
 
 ORACLE_CASES = [

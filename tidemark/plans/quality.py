@@ -729,28 +729,30 @@ SELECT truck_id, group_sum, (CAST(group_sum AS DOUBLE) - m) / sd AS z_score FROM
 WHERE abs((CAST(group_sum AS DOUBLE) - m) / sd) > 3"""
 
 FEWER_ROWS_CHECK_SQL = """
-SELECT a, b, CASE WHEN a < b THEN 0 WHEN a = b THEN 1 ELSE a - b END FROM
+SELECT a AS count_a, b AS count_b,
+       CASE WHEN a < b THEN 0 WHEN a = b THEN 1 ELSE a - b END AS failures FROM
   (SELECT (SELECT COUNT(*) FROM order_header) AS a, (SELECT COUNT(*) FROM order_detail) AS b)"""
 
 DISTINCT_COUNT_EQUALITY_CHECK_SQL = """
-SELECT a, b, a = b FROM (SELECT (SELECT COUNT(DISTINCT order_id) FROM order_detail) AS a,
+SELECT a AS count_a, b AS count_b, a = b AS passed FROM (SELECT (SELECT COUNT(DISTINCT order_id) FROM order_detail) AS a,
                                 (SELECT COUNT(DISTINCT order_id) FROM order_header) AS b)"""
 
 AGGREGATE_EQUALITY_CHECK_SQL = """
-SELECT l, r, l - r, l IS NULL OR l <= 0 OR abs(l - r) <= 0.01 * l FROM
+SELECT l AS left_value, r AS right_value, l - r AS difference,
+       l IS NULL OR l <= 0 OR abs(l - r) <= 0.01 * l AS passed FROM
   (SELECT (SELECT SUM(price) FROM order_detail) AS l,
           (SELECT SUM(order_amount) FROM order_header) AS r)"""
 
 EQUAL_ROWCOUNT_BY_GROUP_SQL = """
 WITH a AS (SELECT menu_item_id, COUNT(*) AS n FROM order_detail GROUP BY 1),
 b AS (SELECT menu_item_id, COUNT(*) AS n FROM """ + _MART + """ GROUP BY 1)
-SELECT COALESCE(a.menu_item_id, b.menu_item_id), COALESCE(a.n, 0), COALESCE(b.n, 0),
-       abs(COALESCE(a.n, 0) - COALESCE(b.n, 0))
+SELECT COALESCE(a.menu_item_id, b.menu_item_id) AS menu_item_id, COALESCE(a.n, 0) AS count_a,
+       COALESCE(b.n, 0) AS count_b, abs(COALESCE(a.n, 0) - COALESCE(b.n, 0)) AS difference
 FROM a FULL JOIN b ON a.menu_item_id IS NOT DISTINCT FROM b.menu_item_id
 WHERE COALESCE(a.n, 0) <> COALESCE(b.n, 0)"""
 
 ROW_COUNT_RECONCILIATION_SQL = """
-SELECT s, t FROM (
+SELECT s AS source_count, t AS target_count FROM (
   SELECT (SELECT COUNT(*) FROM order_header
           WHERE CAST(order_ts AS DATE) BETWEEN DATE '2022-06-01' AND DATE '2022-07-01') AS s,
          (SELECT COUNT(*) FROM """ + _MART + """
@@ -762,14 +764,14 @@ WITH a AS (SELECT order_detail_id, order_id, menu_item_id, line_number, quantity
                   price FROM order_detail),
 b AS (SELECT order_detail_id, order_id, menu_item_id, line_number, quantity, unit_price, price
       FROM """ + _MART + """)
-SELECT 'a_minus_b', * FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+SELECT 'a_minus_b' AS which_diff, * FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
 UNION ALL
 SELECT 'b_minus_a', * FROM (SELECT * FROM b EXCEPT SELECT * FROM a)"""
 
 CARDINALITY_EQUALITY_CHECK_SQL = """
 WITH a AS (SELECT order_detail_id AS v, COUNT(*) AS n FROM order_detail GROUP BY 1),
 b AS (SELECT order_detail_id AS v, COUNT(*) AS n FROM """ + _MART + """ GROUP BY 1)
-SELECT COALESCE(a.v, b.v), COALESCE(a.n, 0), COALESCE(b.n, 0)
+SELECT COALESCE(a.v, b.v) AS value, COALESCE(a.n, 0) AS count_a, COALESCE(b.n, 0) AS count_b
 FROM a FULL JOIN b ON a.v IS NOT DISTINCT FROM b.v
 WHERE COALESCE(a.n, 0) <> COALESCE(b.n, 0)"""
 
@@ -785,7 +787,8 @@ j AS (SELECT COALESCE(s.menu_item_id, t.menu_item_id) AS menu_item_id,
 l AS (SELECT menu_item_id, 'quantity' AS measure_column, sq AS source_sum, tq AS target_sum FROM j
       UNION ALL
       SELECT menu_item_id, 'price', sp, tp FROM j)
-SELECT menu_item_id, measure_column, source_sum, target_sum, source_sum - target_sum
+SELECT menu_item_id, measure_column, source_sum, target_sum,
+       source_sum - target_sum AS difference
 FROM l WHERE NOT (abs(source_sum - target_sum) <= 0.01 * abs(target_sum))"""
 
 MOVING_STDEV_OUTLIERS_SQL = """
@@ -795,7 +798,7 @@ x AS (SELECT p, CASE WHEN t > 0 THEN ln(CAST(t AS DOUBLE)) ELSE 0.0 END AS x FRO
 m AS (SELECT p, x - lag(x) OVER (ORDER BY p) AS mv FROM x),
 s AS (SELECT p, mv, avg(mv) OVER w AS a, stddev_samp(mv) OVER w AS sd FROM m
       WINDOW w AS (ORDER BY p ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
-SELECT CAST(p AS DATE), mv, (mv - a) / sd FROM s
+SELECT CAST(p AS DATE) AS period_date, mv AS metric_value, (mv - a) / sd AS z_score FROM s
 WHERE p >= TIMESTAMP '2023-12-18' AND p < TIMESTAMP '2024-01-01' AND abs((mv - a) / sd) > 3"""
 
 OVERLAPPING_RANGES_SQL = """
@@ -805,7 +808,7 @@ o AS (SELECT id, bucket_start, bucket_end,
                                       dimension, dimension_value
                                       ORDER BY bucket_start, bucket_end, id) AS nx
       FROM b WHERE bucket_start IS NOT NULL AND bucket_end IS NOT NULL)
-SELECT id, bucket_start, bucket_end, 'null_bound' FROM b
+SELECT id, bucket_start, bucket_end, 'null_bound' AS problem FROM b
 WHERE bucket_start IS NULL OR bucket_end IS NULL
 UNION ALL
 SELECT id, bucket_start, bucket_end, 'lower_above_upper' FROM b WHERE bucket_start >= bucket_end

@@ -229,38 +229,42 @@ SELECT customer_id AS cust_customer_id, first_name AS cust_first_name,
 FROM customer_loyalty"""
 
 BLANK_STRINGS_TO_NULL_SQL = """
-SELECT customer_id, nullif(first_name, ''), nullif(last_name, ''), nullif(city, ''),
-       nullif(country, ''), nullif(postal_code, ''), nullif(preferred_language, ''),
-       nullif(gender, ''), nullif(favourite_brand, ''), nullif(marital_status, ''),
-       nullif(children_count, ''), sign_up_date, birthday_date, nullif(e_mail, ''),
-       nullif(phone_number, '')
+SELECT customer_id, nullif(first_name, '') AS first_name, nullif(last_name, '') AS last_name,
+       nullif(city, '') AS city, nullif(country, '') AS country,
+       nullif(postal_code, '') AS postal_code,
+       nullif(preferred_language, '') AS preferred_language, nullif(gender, '') AS gender,
+       nullif(favourite_brand, '') AS favourite_brand,
+       nullif(marital_status, '') AS marital_status,
+       nullif(children_count, '') AS children_count, sign_up_date, birthday_date,
+       nullif(e_mail, '') AS e_mail, nullif(phone_number, '') AS phone_number
 FROM customer_loyalty"""
 
 ORDER_LINE_SURROGATE_KEYS_SQL = """
 SELECT order_detail_id,
        md5(COALESCE(CAST(order_id AS VARCHAR), '_dbt_utils_surrogate_key_null_') || '-' ||
-           COALESCE(CAST(line_number AS VARCHAR), '_dbt_utils_surrogate_key_null_'))
+           COALESCE(CAST(line_number AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS line_key
 FROM order_detail"""
 
 UNION_CONTACT_TABLES_SQL = """
-SELECT 'customer_loyalty', customer_id, NULL::BIGINT, first_name, last_name, city, country,
-       e_mail, phone_number FROM customer_loyalty
+SELECT 'customer_loyalty' AS source_relation, customer_id, NULL::BIGINT AS franchise_id,
+       first_name, last_name, city, country, e_mail, phone_number FROM customer_loyalty
 UNION ALL
 SELECT 'franchise', NULL::BIGINT, franchise_id, first_name, last_name, city, country, e_mail,
        phone_number FROM franchise"""
 
 PIVOT_LINES_BY_CATEGORY_SQL = """
 SELECT h.truck_id,
-       SUM(CASE WHEN m.item_category = 'Main' THEN 1 ELSE 0 END),
-       SUM(CASE WHEN m.item_category = 'Beverage' THEN 1 ELSE 0 END),
-       SUM(CASE WHEN m.item_category = 'Dessert' THEN 1 ELSE 0 END),
-       SUM(CASE WHEN m.item_category = 'Snack' THEN 1 ELSE 0 END)
+       SUM(CASE WHEN m.item_category = 'Main' THEN 1 ELSE 0 END) AS main,
+       SUM(CASE WHEN m.item_category = 'Beverage' THEN 1 ELSE 0 END) AS beverage,
+       SUM(CASE WHEN m.item_category = 'Dessert' THEN 1 ELSE 0 END) AS dessert,
+       SUM(CASE WHEN m.item_category = 'Snack' THEN 1 ELSE 0 END) AS snack
 FROM order_detail d JOIN order_header h ON d.order_id = h.order_id
 JOIN menu m ON d.menu_item_id = m.menu_item_id
 GROUP BY h.truck_id"""
 
 UNPIVOT_CUSTOMER_ATTRIBUTES_SQL = """
-SELECT customer_id, 'preferred_language', preferred_language FROM customer_loyalty
+SELECT customer_id, 'preferred_language' AS field_name, preferred_language AS value
+FROM customer_loyalty
 UNION ALL SELECT customer_id, 'gender', gender FROM customer_loyalty
 UNION ALL SELECT customer_id, 'favourite_brand', favourite_brand FROM customer_loyalty
 UNION ALL SELECT customer_id, 'marital_status', marital_status FROM customer_loyalty
@@ -273,14 +277,14 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_ts DESC NULLS LA
 DROP_IDENTICAL_ROWS_SQL = "SELECT DISTINCT * FROM order_detail"
 
 TOP_MENU_ITEMS_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY COUNT(*) DESC, menu_item_id NULLS FIRST) AS INTEGER),
-       menu_item_id, COUNT(*)
+SELECT CAST(row_number() OVER (ORDER BY COUNT(*) DESC, menu_item_id NULLS FIRST) AS INTEGER)
+         AS rank, menu_item_id, COUNT(*) AS line_count
 FROM order_detail GROUP BY menu_item_id
 ORDER BY COUNT(*) DESC, menu_item_id NULLS FIRST LIMIT 10"""
 
 EXACT_PERCENTILES_SQL = """
-SELECT truck_id, quantile_cont(CAST(order_total AS DOUBLE), 0.5),
-       quantile_cont(CAST(order_total AS DOUBLE), 0.9)
+SELECT truck_id, quantile_cont(CAST(order_total AS DOUBLE), 0.5) AS median_total,
+       quantile_cont(CAST(order_total AS DOUBLE), 0.9) AS p90_total
 FROM order_header GROUP BY truck_id"""
 
 ORDER_LINE_MARGINS_SQL = """
@@ -290,12 +294,14 @@ WITH x AS (
               AS DOUBLE) AS margin
   FROM order_detail d LEFT JOIN menu m ON d.menu_item_id = m.menu_item_id)
 SELECT order_detail_id, margin,
-       CASE WHEN price IS NULL OR price = 0 THEN NULL ELSE margin / CAST(price AS DOUBLE) END,
-       CASE WHEN price > 0 THEN ln(CAST(price AS DOUBLE)) END
+       CASE WHEN price IS NULL OR price = 0 THEN NULL ELSE margin / CAST(price AS DOUBLE) END
+         AS margin_ratio,
+       CASE WHEN price > 0 THEN ln(CAST(price AS DOUBLE)) END AS ln_price
 FROM x"""
 
 ORDER_TOTAL_HISTOGRAM_SQL = """
-SELECT bin, CASE WHEN bin > 0 THEN (bin - 1) * 10.0 END, COUNT(*) FROM (
+SELECT bin, CASE WHEN bin > 0 THEN (bin - 1) * 10.0 END AS lower_edge, COUNT(*) AS row_count
+FROM (
   SELECT CASE WHEN order_total < 0 THEN 0 WHEN order_total >= 200 THEN 21
               ELSE CAST(floor(CAST(order_total AS DOUBLE) / 10) AS BIGINT) + 1 END AS bin
   FROM order_header WHERE order_total IS NOT NULL)
@@ -303,41 +309,45 @@ GROUP BY bin"""
 
 URL_BREAKDOWN_SQL = """
 WITH u AS (SELECT page_id, url, regexp_replace(url, '^https?://', '') AS rest FROM pages)
-SELECT page_id, regexp_extract(rest, '^([^/?#]*)', 1),
+SELECT page_id, regexp_extract(rest, '^([^/?#]*)', 1) AS host,
        CASE WHEN regexp_matches(rest, '^[^/?#]*/') THEN regexp_extract(rest, '^[^/?#]*/([^?#]*)', 1)
-       END,
-       nullif(regexp_extract(regexp_extract(url, '\\?([^#]*)', 1), '(?:^|&)utm_source=([^&]*)', 1), ''),
+       END AS path,
+       nullif(regexp_extract(regexp_extract(url, '\\?([^#]*)', 1), '(?:^|&)utm_source=([^&]*)', 1),
+              '') AS utm_source,
        nullif(regexp_extract(regexp_extract(url, '\\?([^#]*)', 1), '(?:^|&)page=([^&]*)', 1), '')
+         AS page_param
 FROM u"""
 
 CUSTOMER_TENURE_PERIODS_SQL = """
-SELECT customer_id, date_diff('day', sign_up_date, DATE '2024-01-01'),
-       date_diff('day', date_trunc('week', sign_up_date), DATE '2024-01-01') // 7,
-       (2024 * 12 + 1) - (year(sign_up_date) * 12 + month(sign_up_date))
+SELECT customer_id, date_diff('day', sign_up_date, DATE '2024-01-01') AS days_since_signup,
+       date_diff('day', date_trunc('week', sign_up_date), DATE '2024-01-01') // 7
+         AS weeks_since_signup,
+       (2024 * 12 + 1) - (year(sign_up_date) * 12 + month(sign_up_date)) AS months_since_signup
 FROM customer_loyalty"""
 
 RELATIVE_PERIOD_TAGS_SQL = """
-SELECT order_id, CAST(order_ts AS DATE),
-       CAST(order_ts AS DATE) = DATE '2023-12-31',
-       CAST(order_ts AS DATE) BETWEEN DATE '2023-12-25' AND DATE '2023-12-31',
-       date_trunc('month', CAST(order_ts AS DATE)) = DATE '2023-12-01',
-       CAST((2024 * 12 + 1) - (year(order_ts) * 12 + month(order_ts)) AS INTEGER)
+SELECT order_id, CAST(order_ts AS DATE) AS order_date,
+       CAST(order_ts AS DATE) = DATE '2023-12-31' AS is_yesterday,
+       CAST(order_ts AS DATE) BETWEEN DATE '2023-12-25' AND DATE '2023-12-31' AS in_last_week,
+       date_trunc('month', CAST(order_ts AS DATE)) = DATE '2023-12-01' AS in_last_month,
+       CAST((2024 * 12 + 1) - (year(order_ts) * 12 + month(order_ts)) AS INTEGER) AS months_ago
 FROM order_header"""
 
 ORDER_CALENDAR_ATTRIBUTES_SQL = """
-SELECT order_id, CAST(order_ts AS DATE) AS d, dayofweek(order_ts) + 1, isodow(order_ts),
-       dayname(order_ts), dayofyear(order_ts),
-       CAST(order_ts AS DATE) - CAST(dayofweek(order_ts) AS INTEGER),
-       CAST(date_trunc('week', order_ts) AS DATE), strftime(order_ts, '%G-W%V'),
-       quarter(order_ts)
+SELECT order_id, CAST(order_ts AS DATE) AS order_date, dayofweek(order_ts) + 1 AS day_of_week,
+       isodow(order_ts) AS iso_day_of_week, dayname(order_ts) AS day_name,
+       dayofyear(order_ts) AS day_of_year,
+       CAST(order_ts AS DATE) - CAST(dayofweek(order_ts) AS INTEGER) AS week_start,
+       CAST(date_trunc('week', order_ts) AS DATE) AS iso_week_start,
+       strftime(order_ts, '%G-W%V') AS iso_year_week, quarter(order_ts) AS quarter
 FROM order_header"""
 
 LOCALIZED_CALENDAR_NAMES_SQL = """
-SELECT order_id, CAST(order_ts AS DATE),
+SELECT order_id, CAST(order_ts AS DATE) AS order_date,
        ['zondag', 'maandag', 'dinsdag', 'woensdag', 'donderdag', 'vrijdag',
-        'zaterdag'][dayofweek(order_ts) + 1],
+        'zaterdag'][dayofweek(order_ts) + 1] AS day_name_local,
        ['januari', 'februari', 'maart', 'april', 'mei', 'juni', 'juli', 'augustus',
-        'september', 'oktober', 'november', 'december'][month(order_ts)]
+        'september', 'oktober', 'november', 'december'][month(order_ts)] AS month_name_local
 FROM order_header"""
 
 ORACLE_CASES = [
