@@ -253,3 +253,19 @@ def fiscal_periods(dates: DataFrame, year_end_month: int = 12, week_start_day: i
     in_q = F.when(week_in_q <= 4, 1).when(week_in_q <= 9, 2).otherwise(3)
     return fy.select("*", quarter.alias("fiscal_quarter_number"),
                      ((quarter - 1) * 3 + in_q).cast("int").alias("fiscal_period_number"))
+
+
+def base_dates(spark: SparkSession, as_of: _dt.date, n_dateparts: int,
+               datepart: str = "day") -> DataFrame:
+    """Period starts from ``n_dateparts`` periods before ``as_of`` up to tomorrow
+    (end exclusive), one row per period."""
+    unit = {"day": 1, "week": 7}
+    tomorrow = as_of + _dt.timedelta(days=1)
+    if datepart in unit:
+        start = as_of - _dt.timedelta(days=unit[datepart] * n_dateparts)
+    elif datepart == "month":
+        m = as_of.year * 12 + as_of.month - 1 - n_dateparts
+        start = _dt.date(m // 12, m % 12 + 1, 1)
+    else:
+        raise ValueError(f"unsupported datepart {datepart!r}")
+    return date_spine(spark, datepart, start, tomorrow)

@@ -11,6 +11,7 @@ aggregation, i.e. one scan, and are unpivoted into the long metric layout.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -303,23 +304,32 @@ def metric_id(*parts: Column) -> Column:
 def collect_metrics(df: DataFrame, table_name: str, ts: str | None, grid: BucketGrid | None,
                     columns: list[str] | str = "*", metrics: dict[str, list[str]] | None = None,
                     exclude_prefix: str | None = None, exclude_regexp: str | None = None,
-                    where=None) -> DataFrame:
+                    where=None, dimensions: list[str] | None = None) -> DataFrame:
     """Profile named columns (or ``*``) into the long metric layout, choosing
-    metrics by column type; one scan for all columns."""
-    import re
+    metrics by column type; one scan for all columns.  With ``dimensions``
+    every metric is computed per dimension value (column ``dimension_value``)."""
     names = df.columns if columns == "*" else list(columns)
     if exclude_prefix:
         names = [c for c in names if not c.startswith(exclude_prefix)]
     if exclude_regexp:
         names = [c for c in names if not re.search(exclude_regexp, c)]
     chosen = metrics or {c: default_metrics(df.schema[c].dataType) for c in names}
-    long = column_metrics(df, chosen, ts, grid, where)
+    by = []
+    if dimensions:
+        df = df.withColumn("dimension_value", dimension_value(dimensions))
+        by = ["dimension_value"]
+    long = column_metrics(df, chosen, ts, grid, where, by)
+    if ts is None or grid is None:
+        long = long.select("*", F.lit(None).cast("timestamp_ntz").alias("bucket_start"),
+                           F.lit(None).cast("timestamp_ntz").alias("bucket_end"))
     settings = f"{grid.period}:{grid.count}" if grid else "table"
+    dim = F.col("dimension_value") if dimensions else F.lit(None).cast("string")
     return long.select(
-        metric_id(F.lit(table_name), F.col("column_name"), F.col("metric_name"),
+        metric_id(F.lit(table_name), F.col("column_name"), F.col("metric_name"), dim,
                   F.col("bucket_end"), F.lit(settings)).alias("id"),
         F.lit(table_name).alias("full_table_name"), "column_name", "metric_name",
-        "bucket_start", "bucket_end", "metric_value")
+        "bucket_start", "bucket_end", "metric_value",
+        *([dim.alias("dimension_value")] if dimensions else []))
 
 
 # ---------------------------------------------------------------- history

@@ -314,3 +314,36 @@ ORACLE_CASES = [
     ("monitor_runs", run_monitor_runs, MONITOR_RUNS_SQL),
     ("metric_anomaly_scores", run_metric_anomaly_scores, METRIC_ANOMALY_SCORES_SQL),
 ]
+
+
+# ---------------------------------------------------------------- general forms
+
+TABLE_METRICS = ("row_count", "freshness")
+
+
+def table_anomalies(df: DataFrame, table_name: str, ts: str, as_of: _dt.datetime,
+                    days_back: int = DAYS_BACK, metrics: tuple[str, ...] = TABLE_METRICS,
+                    sensitivity: float = 3.0, direction: str = "both") -> DataFrame:
+    """Anomalies of table-level metrics (row count, freshness) in the detection period."""
+    grid = mx.bucket_grid(as_of, days_back)
+    parts = []
+    if "row_count" in metrics:
+        parts.append(_series(mx.volume_metric(df, ts, grid), table_name, "row_count",
+                             "row_count"))
+    if "freshness" in metrics:
+        parts.append(_series(mx.freshness_metric(df, ts, grid), table_name, "freshness",
+                             "freshness_seconds"))
+    series = parts[0]
+    for p in parts[1:]:
+        series = series.unionByName(p)
+    return _detect(series, sensitivity, direction)
+
+
+def column_anomalies(df: DataFrame, table_name: str, column: str, ts: str, as_of: _dt.datetime,
+                     metrics: list[str] | None = None, dimensions: list[str] | None = None,
+                     days_back: int = DAYS_BACK, sensitivity: float = 3.0) -> DataFrame:
+    """Anomalies of one column's metrics, optionally per dimension value."""
+    chosen = {column: metrics or mx.default_metrics(df.schema[column].dataType)}
+    long = mx.collect_metrics(df, table_name, ts, mx.bucket_grid(as_of, days_back),
+                              metrics=chosen, dimensions=dimensions)
+    return _detect(long, sensitivity)

@@ -791,6 +791,65 @@ SELECT menu_item_id, measure_column, source_sum, target_sum,
        source_sum - target_sum AS difference
 FROM l WHERE NOT (abs(source_sum - target_sum) <= 0.01 * abs(target_sum))"""
 
+SOURCE_CHECKS_SQL = """
+SELECT table_name, column_name, check_name, failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (
+SELECT 'country' AS table_name, 'country_id' AS column_name, 'not_null' AS check_name,
+       COUNT(*) FILTER (WHERE country_id IS NULL) AS failures FROM country
+UNION ALL SELECT 'country', 'country', 'not_null', COUNT(*) FILTER (WHERE country IS NULL) FROM country
+UNION ALL SELECT 'country', 'iso_country', 'not_null', COUNT(*) FILTER (WHERE iso_country IS NULL) FROM country
+UNION ALL SELECT 'franchise', 'franchise_id', 'not_null', COUNT(*) FILTER (WHERE franchise_id IS NULL) FROM franchise
+UNION ALL SELECT 'franchise', 'first_name', 'not_null', COUNT(*) FILTER (WHERE first_name IS NULL) FROM franchise
+UNION ALL SELECT 'franchise', 'last_name', 'not_null', COUNT(*) FILTER (WHERE last_name IS NULL) FROM franchise
+UNION ALL SELECT 'franchise', 'e_mail', 'not_null', COUNT(*) FILTER (WHERE e_mail IS NULL) FROM franchise
+UNION ALL SELECT 'pos_location', 'location_id', 'not_null', COUNT(*) FILTER (WHERE location_id IS NULL) FROM pos_location
+UNION ALL SELECT 'pos_location', 'location', 'not_null', COUNT(*) FILTER (WHERE location IS NULL) FROM pos_location
+UNION ALL SELECT 'pos_location', 'city', 'not_null', COUNT(*) FILTER (WHERE city IS NULL) FROM pos_location
+UNION ALL SELECT 'pos_location', 'iso_country_code', 'not_null', COUNT(*) FILTER (WHERE iso_country_code IS NULL) FROM pos_location
+UNION ALL SELECT 'pos_location', 'country', 'not_null', COUNT(*) FILTER (WHERE country IS NULL) FROM pos_location
+UNION ALL SELECT 'menu', 'menu_id', 'not_null', COUNT(*) FILTER (WHERE menu_id IS NULL) FROM menu
+UNION ALL SELECT 'menu', 'menu_type_id', 'not_null', COUNT(*) FILTER (WHERE menu_type_id IS NULL) FROM menu
+UNION ALL SELECT 'menu', 'menu_item_id', 'not_null', COUNT(*) FILTER (WHERE menu_item_id IS NULL) FROM menu
+UNION ALL SELECT 'menu', 'menu_item_name', 'not_null', COUNT(*) FILTER (WHERE menu_item_name IS NULL) FROM menu
+UNION ALL SELECT 'order_detail', 'order_detail_id', 'not_null', COUNT(*) FILTER (WHERE order_detail_id IS NULL) FROM order_detail
+UNION ALL SELECT 'order_detail', 'order_id', 'not_null', COUNT(*) FILTER (WHERE order_id IS NULL) FROM order_detail
+UNION ALL SELECT 'order_detail', 'menu_item_id', 'not_null', COUNT(*) FILTER (WHERE menu_item_id IS NULL) FROM order_detail
+UNION ALL SELECT 'order_detail', 'line_number', 'not_null', COUNT(*) FILTER (WHERE line_number IS NULL) FROM order_detail
+UNION ALL SELECT 'order_detail', 'quantity', 'not_null', COUNT(*) FILTER (WHERE quantity IS NULL) FROM order_detail
+UNION ALL SELECT 'order_header', 'order_id', 'not_null', COUNT(*) FILTER (WHERE order_id IS NULL) FROM order_header
+UNION ALL SELECT 'order_header', 'truck_id', 'not_null', COUNT(*) FILTER (WHERE truck_id IS NULL) FROM order_header
+UNION ALL SELECT 'order_header', 'location_id', 'not_null', COUNT(*) FILTER (WHERE location_id IS NULL) FROM order_header
+UNION ALL SELECT 'order_header', 'order_ts', 'not_null', COUNT(*) FILTER (WHERE order_ts IS NULL) FROM order_header
+UNION ALL SELECT 'order_header', 'order_currency', 'not_null', COUNT(*) FILTER (WHERE order_currency IS NULL) FROM order_header
+UNION ALL SELECT 'order_header', 'order_amount', 'not_null', COUNT(*) FILTER (WHERE order_amount IS NULL) FROM order_header
+UNION ALL SELECT 'order_header', 'order_total', 'not_null', COUNT(*) FILTER (WHERE order_total IS NULL) FROM order_header
+UNION ALL SELECT 'truck', 'truck_id', 'not_null', COUNT(*) FILTER (WHERE truck_id IS NULL) FROM truck
+UNION ALL SELECT 'truck', 'menu_type_id', 'not_null', COUNT(*) FILTER (WHERE menu_type_id IS NULL) FROM truck
+UNION ALL SELECT 'truck', 'primary_city', 'not_null', COUNT(*) FILTER (WHERE primary_city IS NULL) FROM truck
+UNION ALL SELECT 'truck', 'country', 'not_null', COUNT(*) FILTER (WHERE country IS NULL) FROM truck
+UNION ALL SELECT 'truck', 'year', 'not_null', COUNT(*) FILTER (WHERE year IS NULL) FROM truck
+UNION ALL SELECT 'truck', 'truck_opening_date', 'not_null', COUNT(*) FILTER (WHERE truck_opening_date IS NULL) FROM truck
+UNION ALL SELECT 'pos_location', 'location_id', 'unique', COUNT(*) FROM (SELECT location_id FROM pos_location WHERE location_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)
+UNION ALL SELECT 'pos_location', 'placekey', 'unique', COUNT(*) FROM (SELECT placekey FROM pos_location WHERE placekey IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)
+UNION ALL SELECT 'menu', 'menu_id', 'unique', COUNT(*) FROM (SELECT menu_id FROM menu WHERE menu_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)
+UNION ALL SELECT 'truck', 'truck_id', 'unique', COUNT(*) FROM (SELECT truck_id FROM truck WHERE truck_id IS NOT NULL GROUP BY 1 HAVING COUNT(*) > 1)
+UNION ALL SELECT 'country', 'city_population', 'is_positive_amount', COUNT(*) FILTER (WHERE city_population IS NOT NULL AND NOT COALESCE(TRY_CAST(city_population AS DECIMAL(38,4)) > 0, false)) FROM country
+UNION ALL SELECT 'menu', 'cost_of_goods_usd', 'is_positive_amount', COUNT(*) FILTER (WHERE cost_of_goods_usd <= 0) FROM menu
+UNION ALL SELECT 'menu', 'sale_price_usd', 'is_positive_amount', COUNT(*) FILTER (WHERE sale_price_usd <= 0) FROM menu
+UNION ALL SELECT 'order_detail', 'quantity', 'is_positive_amount', COUNT(*) FILTER (WHERE quantity <= 0) FROM order_detail
+UNION ALL SELECT 'order_detail', 'unit_price', 'is_positive_amount', COUNT(*) FILTER (WHERE unit_price <= 0) FROM order_detail
+UNION ALL SELECT 'order_detail', 'price', 'is_positive_amount', COUNT(*) FILTER (WHERE price <= 0) FROM order_detail
+UNION ALL SELECT 'order_header', 'order_amount', 'is_positive_amount', COUNT(*) FILTER (WHERE order_amount <= 0) FROM order_header
+UNION ALL SELECT 'order_header', 'order_total', 'is_positive_amount', COUNT(*) FILTER (WHERE order_total <= 0) FROM order_header
+UNION ALL SELECT 'country', 'country_id', 'accepted_range', COUNT(*) FILTER (WHERE country_id < 1 OR country_id > 1000) FROM country
+UNION ALL SELECT 'order_header', 'order_amount', 'accepted_range', COUNT(*) FILTER (WHERE order_amount < 0 OR order_amount > 10) FROM order_header
+UNION ALL SELECT 'order_detail', 'order_id', 'relationships', COUNT(*) FROM order_detail c WHERE c.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM order_header p WHERE p.order_id = c.order_id)
+UNION ALL SELECT 'order_header', 'truck_id', 'relationships', COUNT(*) FROM order_header c WHERE c.truck_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM truck p WHERE p.truck_id = c.truck_id)
+UNION ALL SELECT 'order_header', 'location_id', 'relationships', COUNT(*) FROM order_header c WHERE c.location_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM pos_location p WHERE p.location_id = c.location_id)
+UNION ALL SELECT 'truck', 'franchise_id', 'relationships', COUNT(*) FROM truck c WHERE c.franchise_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM franchise p WHERE p.franchise_id = c.franchise_id)
+UNION ALL SELECT 'order_header', 'order_ts', 'expression_is_true', COUNT(*) FILTER (WHERE order_ts > TIMESTAMP '2024-01-01 00:00:00') FROM order_header
+)"""
+
 MOVING_STDEV_OUTLIERS_SQL = """
 WITH d AS (SELECT date_trunc('day', order_ts) AS p, SUM(order_total) AS t FROM order_header
            WHERE order_ts IS NOT NULL GROUP BY 1),
@@ -816,6 +875,7 @@ UNION ALL
 SELECT id, bucket_start, bucket_end, 'overlaps_next' FROM o WHERE nx IS NOT NULL AND bucket_end > nx"""
 
 ORACLE_CASES = [
+    ("source_checks", run_source_checks, SOURCE_CHECKS_SQL),
     ("moving_stdev_outliers", run_moving_stdev_outliers, MOVING_STDEV_OUTLIERS_SQL),
     ("overlapping_ranges", run_overlapping_ranges, OVERLAPPING_RANGES_SQL),
     ("duplicate_key_values", run_duplicate_key_values, DUPLICATE_KEY_VALUES_SQL),
