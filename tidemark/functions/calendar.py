@@ -12,6 +12,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.literals import ntz
+
 # Full weekday names, Monday to Sunday, and month names, January to December.
 DAY_NAMES = {
     "en": "Monday Tuesday Wednesday Thursday Friday Saturday Sunday",
@@ -67,12 +69,12 @@ def date_spine(spark: SparkSession, datepart: str, start, end) -> DataFrame:
         else start
     end_ts = _dt.datetime.combine(end, _dt.time()) if not isinstance(end, _dt.datetime) else end
     unit = datepart.upper()
-    n = spark.range(1).select(F.timestamp_diff(unit, F.lit(start_ts).cast("timestamp_ntz"),
-                                               F.lit(end_ts).cast("timestamp_ntz"))).first()[0]
+    n = spark.range(1).select(F.timestamp_diff(unit, ntz(start_ts),
+                                               ntz(end_ts))).first()[0]
     spine = spark.range(0, n + 1).select(
-        F.timestamp_add(unit, F.col("id"), F.lit(start_ts).cast("timestamp_ntz"))
+        F.timestamp_add(unit, F.col("id"), ntz(start_ts))
         .alias(f"date_{datepart}"))
-    spine = spine.filter(F.col(f"date_{datepart}") < F.lit(end_ts).cast("timestamp_ntz"))
+    spine = spine.filter(F.col(f"date_{datepart}") < ntz(end_ts))
     if datepart in ("day", "week", "month", "quarter", "year"):
         spine = spine.select(F.to_date(f"date_{datepart}").alias(f"date_{datepart}"))
     return spine

@@ -12,6 +12,8 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.literals import ntz
+
 
 def _c(x) -> Column:
     return F.col(x) if isinstance(x, str) else x
@@ -143,7 +145,7 @@ def convert_timezone(ts, source_tz: str, target_tz: str) -> Column:
 def to_epoch_seconds(ts, source_tz: str = "UTC") -> Column:
     """Whole seconds since 1970-01-01 UTC of a zone-less timestamp read in ``source_tz``."""
     utc = convert_timezone(ts, source_tz, "UTC") if source_tz != "UTC" else _c(ts)
-    return F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), utc)
+    return F.timestamp_diff("SECOND", ntz(EPOCH), utc)
 
 
 def from_epoch(value, unit: str = "s") -> Column:
@@ -151,7 +153,7 @@ def from_epoch(value, unit: str = "s") -> Column:
     v = _c(value)
     micros = {"s": v * 1_000_000, "ms": v * 1000, "us": v}[unit]
     return F.timestamp_add("MICROSECOND", micros.cast("bigint"),
-                           F.lit(EPOCH).cast("timestamp_ntz"))
+                           ntz(EPOCH))
 
 
 def round_to_day(ts) -> Column:
@@ -181,7 +183,7 @@ def boundaries_crossed(start, end, unit: str) -> Column:
 def add_age(df: DataFrame, ts: str, as_of, units: tuple[str, ...] = ("day", "week", "month"),
             prefix: str = "age_") -> DataFrame:
     """Boundaries crossed from ``ts`` to ``as_of`` for each unit."""
-    ref = F.lit(as_of)
+    ref = ntz(as_of) if isinstance(as_of, _dt.datetime) else F.lit(as_of)
     return df.select("*", *[boundaries_crossed(F.col(ts), ref, u).alias(f"{prefix}{u}s")
                             for u in units])
 

@@ -15,6 +15,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.literals import ntz
+
 SERIES = ["full_table_name", "column_name", "metric_name", "dimension", "dimension_value"]
 # Metrics whose expected range may go below zero.
 SIGNED_METRICS = ["min", "max", "average", "standard_deviation", "variance", "sum"]
@@ -52,8 +54,8 @@ def anomaly_scores(metrics: DataFrame, as_of: _dt.datetime | None = None,
         rows = rows.filter(~F.coalesce(exclude, F.lit(False)))
     if as_of is not None and training_days is not None:
         days = training_days * (SEASONALITY[seasonality][1] if seasonality else 1)
-        end = F.lit(as_of).cast("timestamp_ntz")
-        start = F.lit(as_of - _dt.timedelta(days=days)).cast("timestamp_ntz")
+        end = ntz(as_of)
+        start = ntz(as_of - _dt.timedelta(days=days))
         rows = rows.filter((F.col("bucket_end") > start) & (F.col("bucket_end") <= end))
     part = list(series)
     if seasonality:

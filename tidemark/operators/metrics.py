@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DateType, DecimalType, NumericType, StringType,
                                TimestampNTZType, TimestampType)
 
+from tidemark.functions.literals import ntz
 from tidemark.operators.ordering import with_previous_in_order
 from tidemark.operators.reshape import deduplicate
 from tidemark.operators.row_checks import _where
@@ -61,22 +62,22 @@ class BucketGrid:
 
     def index(self, ts: Column) -> Column:
         """Bucket number of ``ts`` (negative before the grid)."""
-        start = F.lit(self.start).cast("timestamp_ntz")
+        start = ntz(self.start)
         if self.period == "month":
             return F.floor(F.timestamp_diff("MONTH", start, ts) / self.count).cast("bigint")
         micros = _UNIT_HOURS[self.period] * self.count * 3600 * 1_000_000
         return F.floor(F.timestamp_diff("MICROSECOND", start, ts) / micros).cast("bigint")
 
     def start_of(self, idx: Column) -> Column:
-        return F.timestamp_add(self.unit, idx * self.count, F.lit(self.start).cast("timestamp_ntz"))
+        return F.timestamp_add(self.unit, idx * self.count, ntz(self.start))
 
     def end_of(self, idx: Column) -> Column:
         return self.start_of(idx + 1)
 
     def within(self, ts: Column, lead: _dt.timedelta = _dt.timedelta(0)) -> Column:
         """Literal bounds ``[start - lead, end)``, so Parquet can skip row groups."""
-        return ((ts >= F.lit(self.start - lead).cast("timestamp_ntz"))
-                & (ts < F.lit(self.end).cast("timestamp_ntz")))
+        return ((ts >= ntz(self.start - lead))
+                & (ts < ntz(self.end)))
 
     def spine(self, spark: SparkSession) -> DataFrame:
         return spark.range(0, self.size).select(
@@ -103,8 +104,8 @@ def volume_metric(df: DataFrame, ts: str | None, grid: BucketGrid | None,
     """``row_count`` per bucket, 0 for empty buckets; one whole-table row without ``ts``."""
     if ts is None or grid is None:
         return _where(df, where).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(None).cast("timestamp_ntz").alias("bucket_start"),
-            F.lit(None).cast("timestamp_ntz").alias("bucket_end"), "row_count")
+            ntz(None).alias("bucket_start"),
+            ntz(None).alias("bucket_end"), "row_count")
     counts = _bucketed(df, ts, grid, where).groupBy("_bucket").agg(
         F.count(F.lit(1)).alias("row_count"))
     return (grid.spine(df.sparkSession).join(counts, "_bucket", "left")
@@ -139,8 +140,8 @@ def freshness_metric(df: DataFrame, ts: str, grid: BucketGrid, where=None) -> Da
                   .agg(F.max(_seconds(F.col("previous__u"), F.col("_u"))).alias("_gap"),
                        F.max("_u").alias("_last")))
     history = spark.range(1).select(F.lit(-1).cast("bigint").alias("_bucket"),
-                                    F.lit(None).cast("timestamp_ntz").alias("bucket_start"),
-                                    F.lit(None).cast("timestamp_ntz").alias("bucket_end"))
+                                    ntz(None).alias("bucket_start"),
+                                    ntz(None).alias("bucket_end"))
     table = history.unionByName(grid.spine(spark)).join(per_bucket, "_bucket", "left")
     carried = F.last("_last", ignorenulls=True).over(
         Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -158,9 +159,9 @@ def event_freshness_metric(df: DataFrame, event_ts: str, update_ts: str | Column
     rows = _where(df, where)
     if update_ts is None:
         latest = rows.agg(F.max(event_ts).alias("_m"))
-        return latest.select(F.lit(None).cast("timestamp_ntz").alias("bucket_start"),
-                             F.lit(grid.as_of).cast("timestamp_ntz").alias("bucket_end"),
-                             _seconds(F.col("_m"), F.lit(grid.as_of).cast("timestamp_ntz"))
+        return latest.select(ntz(None).alias("bucket_start"),
+                             ntz(grid.as_of).alias("bucket_end"),
+                             _seconds(F.col("_m"), ntz(grid.as_of))
                              .alias("event_freshness_seconds"))
     upd = F.col(update_ts) if isinstance(update_ts, str) else update_ts
     lags = (rows.withColumn("_upd", upd)
@@ -320,8 +321,8 @@ def collect_metrics(df: DataFrame, table_name: str, ts: str | None, grid: Bucket
         by = ["dimension_value"]
     long = column_metrics(df, chosen, ts, grid, where, by)
     if ts is None or grid is None:
-        long = long.select("*", F.lit(None).cast("timestamp_ntz").alias("bucket_start"),
-                           F.lit(None).cast("timestamp_ntz").alias("bucket_end"))
+        long = long.select("*", ntz(None).alias("bucket_start"),
+                           ntz(None).alias("bucket_end"))
     settings = f"{grid.period}:{grid.count}" if grid else "table"
     dim = F.col("dimension_value") if dimensions else F.lit(None).cast("string")
     return long.select(
@@ -337,8 +338,7 @@ def collect_metrics(df: DataFrame, table_name: str, ts: str | None, grid: Bucket
 def merge_metrics(history: DataFrame, full_refresh_at: _dt.datetime | None = None) -> DataFrame:
     """Latest version (greatest ``updated_at``) of each metric id."""
     if full_refresh_at is not None:
-        history = history.filter(F.col("updated_at") >= F.lit(full_refresh_at)
-                                 .cast("timestamp_ntz"))
+        history = history.filter(F.col("updated_at") >= ntz(full_refresh_at))
     return deduplicate(history, ["id"], [F.col("updated_at").desc_nulls_last()])
 
 
@@ -374,11 +374,11 @@ def refresh_volume(df: DataFrame, ts: str, history: DataFrame, grid: BucketGrid,
     """
     start = refresh_start(history, grid, backfill_days)
     fresh_grid = BucketGrid(grid.start, grid.as_of, grid.period, grid.count)
-    recomputed = volume_metric(df.filter(F.col(ts) >= F.lit(start).cast("timestamp_ntz")),
+    recomputed = volume_metric(df.filter(F.col(ts) >= ntz(start)),
                                ts, fresh_grid, where).filter(
-        F.col("bucket_start") >= F.lit(start).cast("timestamp_ntz"))
+        F.col("bucket_start") >= ntz(start))
     spine = grid.spine(df.sparkSession)
-    kept = (history.filter(F.col("bucket_start") < F.lit(start).cast("timestamp_ntz"))
+    kept = (history.filter(F.col("bucket_start") < ntz(start))
             .join(spine.select("bucket_start", "bucket_end"), ["bucket_start", "bucket_end"])
             .select("bucket_start", "bucket_end", F.col("row_count").cast("bigint")))
     return recomputed, kept.unionByName(recomputed)

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DateType, DecimalType, DoubleType, FloatType, TimestampNTZType,
                                TimestampType)
 
+from tidemark.functions.literals import ntz
+
 MONEY = "decimal(38,4)"
 
 
@@ -40,12 +42,13 @@ def date_window(df: DataFrame, column: str | None, start=None, end=None) -> Data
     c = F.col(column)
     cond = F.lit(True)
     if isinstance(dtype, (TimestampNTZType, TimestampType)):
-        cast = "timestamp_ntz" if isinstance(dtype, TimestampNTZType) else "timestamp"
+        def bound(d: _dt.date) -> Column:
+            text = ntz(d)
+            return text if isinstance(dtype, TimestampNTZType) else text.cast("timestamp")
         if start is not None:
-            cond = cond & (c >= F.lit(_dt.datetime.combine(start, _dt.time())).cast(cast))
+            cond = cond & (c >= bound(start))
         if end is not None:
-            nxt = _dt.datetime.combine(end + _dt.timedelta(days=1), _dt.time())
-            cond = cond & (c < F.lit(nxt).cast(cast))
+            cond = cond & (c < bound(end + _dt.timedelta(days=1)))
     else:
         d = c if isinstance(dtype, DateType) else F.to_date(c)
         if start is not None:

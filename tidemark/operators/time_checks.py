@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.literals import ntz
 from tidemark.operators.ordering import with_previous_in_order
 from tidemark.operators.row_checks import _where
 
@@ -97,7 +98,7 @@ def range_violations(df: DataFrame, lower: str, upper: str, partition_by: list[s
 
 
 def _cutoff(as_of: _dt.datetime, datepart: str, interval: int) -> Column:
-    return F.timestamp_add(UNITS[datepart], F.lit(-interval), F.lit(as_of).cast("timestamp_ntz"))
+    return F.timestamp_add(UNITS[datepart], F.lit(-interval), ntz(as_of))
 
 
 def stale_groups(df: DataFrame, field: str, as_of: _dt.datetime, datepart: str = "day",
@@ -120,7 +121,7 @@ def recent_data_violations(df: DataFrame, column: str, as_of: _dt.datetime,
 
     Ungrouped, an empty (or all-future) table fails with one NULL row.
     """
-    rows = _where(df, where).filter(F.col(column) <= F.lit(as_of).cast("timestamp_ntz"))
+    rows = _where(df, where).filter(F.col(column) <= ntz(as_of))
     latest = rows.groupBy(*(by or [])).agg(F.max(column).alias("latest_ts"))
     cutoff = _cutoff(as_of, datepart, interval)
     return latest.filter(F.coalesce(F.col("latest_ts") < cutoff, F.lit(True)))
@@ -157,8 +158,8 @@ def missing_periods(df: DataFrame, date_column: str, date_part: str = "day", int
             return spark.createDataFrame([], "period_start date")
         start = start or lo
         end = end or hi
-    lo_ts = F.lit(_dt.datetime.combine(start, _dt.time())).cast("timestamp_ntz")
-    hi_ts = F.lit(_dt.datetime.combine(end, _dt.time())).cast("timestamp_ntz")
+    lo_ts = ntz(_dt.datetime.combine(start, _dt.time()))
+    hi_ts = ntz(_dt.datetime.combine(end, _dt.time()))
     dtype = df.schema[date_column].dataType.simpleString()
     if dtype.startswith("timestamp"):
         rows = rows.filter((F.col(date_column) >= lo_ts) & (F.col(date_column) < hi_ts))
@@ -220,7 +221,7 @@ def moving_stdev_outliers(df: DataFrame, column: str, date_column: str, as_of: _
     series = (series.withColumn("_mean", F.avg("metric_value").over(trend))
               .withColumn("_sd", F.stddev_samp("metric_value").over(trend)))
     series = series.withColumn("z_score", (F.col("metric_value") - F.col("_mean")) / F.col("_sd"))
-    as_of_ts = F.lit(as_of).cast("timestamp_ntz")
+    as_of_ts = ntz(as_of)
     first_tested = F.timestamp_add(UNITS[period], F.lit(-test_periods), as_of_ts)
     period_end = F.timestamp_add(UNITS[period], F.lit(1), F.col("_period"))
     tested = series.filter((F.col("_period") >= first_tested) & (period_end <= as_of_ts))
@@ -241,7 +242,7 @@ def source_freshness(df: DataFrame, loaded_at: str, as_of: _dt.datetime,
     ``warn_after``, else ``pass``; an empty table is an error.
     """
     latest = _where(df, where).agg(F.max(loaded_at).alias("max_loaded_at"))
-    age = F.timestamp_diff("SECOND", F.col("max_loaded_at"), F.lit(as_of).cast("timestamp_ntz"))
+    age = F.timestamp_diff("SECOND", F.col("max_loaded_at"), ntz(as_of))
     status = F.when(F.col("max_loaded_at").isNull(), F.lit("error"))
     if error_after_seconds is not None:
         status = status.when(F.col("age_seconds") > error_after_seconds, F.lit("error"))

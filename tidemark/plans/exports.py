@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.literals import ntz
 from tidemark.operators.reshape import deduplicate
 from tidemark.operators.row_checks import _where
 from tidemark.sources.sinks import export_csv
@@ -20,8 +21,8 @@ def recent_rows(df: DataFrame, ts: str, until: _dt.datetime, days_back: int = 7,
     optionally only the latest row per key, without deprecated columns."""
     since = since or until - _dt.timedelta(days=days_back)
     rows = _where(df, where).filter(
-        (F.col(ts) > F.lit(since).cast("timestamp_ntz"))
-        & (F.col(ts) <= F.lit(until).cast("timestamp_ntz")))
+        (F.col(ts) > ntz(since))
+        & (F.col(ts) <= ntz(until)))
     if dedup_key:
         rows = deduplicate(rows, dedup_key, [F.col(ts).desc()])
     return rows.drop(*(deprecated_columns or []))

@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.literals import ntz
 from tidemark.sources.sinks import publish_table
 from tidemark.sources.tables import read_table
 
@@ -33,7 +34,7 @@ def transaction_features(tx: DataFrame, as_of: _dt.datetime = DEFAULT_LOAD_TIME)
     return tx.select(
         "transaction_id", "customer_id", "terminal_id", "tx_datetime",
         F.col("tx_datetime").alias("event_timestamp"),
-        F.lit(as_of).cast("timestamp_ntz").alias("ct_datetime"),
+        ntz(as_of).alias("ct_datetime"),
         "tx_amount", "tx_time_seconds", "tx_time_days", "tx_fraud", "tx_fraud_scenario",
         F.when(F.dayofweek("tx_datetime").isin(1, 7), 1).otherwise(0).alias("tx_during_weekend"),
         F.when((hour < 6) | (hour > 20), 1).otherwise(0).alias("tx_during_night"))

@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.literals import ntz
 from tidemark.plans.features import CUSTOMER_FEATURES, TERMINAL_FEATURES, fraud_feature_table
 from tidemark.session import new_run_id, warehouse_root
 from tidemark.sources.sinks import publish_table
@@ -69,9 +70,9 @@ def run_fraud_classifier(spark: SparkSession, tables_dir: str,
     run_id = new_run_id()
     table = publish_table(model_inputs(fraud_feature_table(
         read_table(spark, tables_dir, "card_transactions"))), "fraud_model_inputs", run_id)
-    cut = F.lit(train_before).cast("timestamp_ntz")
+    cut = ntz(train_before)
     model = train(table.filter((F.col("tx_datetime") < cut) & F.col("tx_fraud").isNotNull()))
     model.write().save(f"{warehouse_root(spark)}/models/fraud_classifier/{run_id}")
-    later = (table.filter(F.col("tx_datetime") >= F.lit(score_from).cast("timestamp_ntz"))
+    later = (table.filter(F.col("tx_datetime") >= ntz(score_from))
              .dropDuplicates(["transaction_id"]))
     return score(model, later).select("transaction_id", "fraud_score")

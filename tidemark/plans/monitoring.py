@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.literals import ntz, parse_ntz
 from tidemark.operators import anomalies as an
 from tidemark.operators import metrics as mx
 from tidemark.sources.sinks import append_history
@@ -20,7 +21,7 @@ DETECTION_DAYS = 2
 
 
 def _served_at() -> F.Column:
-    return F.try_to_timestamp(F.col("served_ts"), F.lit(SERVED_TS_FORMAT)).cast("timestamp_ntz")
+    return parse_ntz("served_ts", SERVED_TS_FORMAT)
 
 
 def order_grid(as_of: _dt.datetime = ORDERS_AS_OF, days_back: int = DAYS_BACK) -> mx.BucketGrid:
@@ -90,9 +91,9 @@ def run_collect_column_metrics(spark: SparkSession, tables_dir: str,
     """Profile every order-header column and append the points to the metric history."""
     long = order_column_metrics(spark, tables_dir, as_of)
     stamped = long.withColumn("metric_type", F.lit("column")).withColumn(
-        "updated_at", F.lit(as_of).cast("timestamp_ntz")).withColumn(
+        "updated_at", ntz(as_of)).withColumn(
         "bucket_duration_hours", F.lit(24)).withColumn(
-        "created_at", F.lit(as_of).cast("timestamp_ntz"))
+        "created_at", ntz(as_of))
     written = append_history(stamped, "metric_history")
     return written.select("id", "full_table_name", "column_name", "metric_name", "bucket_start",
                           "bucket_end", "metric_value")
@@ -149,8 +150,7 @@ def run_expected_metric_ranges(spark: SparkSession, tables_dir: str, as_of=METRI
 def run_score_sensitivity_table(spark: SparkSession, tables_dir: str,
                                 as_of=METRICS_AS_OF) -> DataFrame:
     scores = stored_scores(spark, tables_dir, as_of)
-    week = scores.filter(F.col("bucket_end") > F.lit(as_of - _dt.timedelta(days=7))
-                         .cast("timestamp_ntz"))
+    week = scores.filter(F.col("bucket_end") > ntz(as_of - _dt.timedelta(days=7)))
     flagged = an.sensitivity_flags(week)
     return flagged.select("id", "anomaly_score",
                           *[c for c in flagged.columns if c.startswith("is_anomalous_")])
@@ -251,7 +251,7 @@ def refresh_volume_metrics(df: DataFrame, ts: str, history_path: str,
         .filter("_rn = 1").drop("_rn"))
     recomputed, resolved = mx.refresh_volume(df, ts, latest, grid, backfill_days)
     updated_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    recomputed.withColumn("updated_at", F.lit(updated_at).cast("timestamp_ntz")) \
+    recomputed.withColumn("updated_at", ntz(updated_at)) \
         .write.mode("append").parquet(history_path)
     return resolved
 

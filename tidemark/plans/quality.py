@@ -13,6 +13,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.literals import ntz
 from tidemark.operators import aggregate_checks as agg
 from tidemark.operators import check_suite as cs
 from tidemark.operators import keys, reconcile, row_checks, time_checks
@@ -61,7 +62,7 @@ def project_source_checks(as_of: _dt.datetime = PROJECT_AS_OF) -> list[cs.Check]
                cs.relationship("order_header", "location_id", "pos_location", "location_id"),
                cs.relationship("truck", "franchise_id", "franchise", "franchise_id")]
     checks.append(cs.expression_is_true(
-        "order_header", "order_ts", F.col("order_ts") <= F.lit(as_of).cast("timestamp_ntz")))
+        "order_header", "order_ts", F.col("order_ts") <= ntz(as_of)))
     return checks
 
 
@@ -287,7 +288,7 @@ def run_out_of_range_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def future_order_rows(t: Tables, as_of: _dt.datetime = PROJECT_AS_OF) -> DataFrame:
     return row_checks.expression_violations(
-        t.order_header, F.col("order_ts") <= F.lit(as_of).cast("timestamp_ntz")).select(
+        t.order_header, F.col("order_ts") <= ntz(as_of)).select(
         "order_id", "order_ts")
 
 

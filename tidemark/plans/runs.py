@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.literals import ntz
 from tidemark.operators import anomalies as an
 from tidemark.operators import history
 from tidemark.operators import metrics as mx
@@ -87,7 +88,7 @@ def run_daily_monitoring_run(spark: SparkSession, tables_dir: str,
             F.lit("row_count").alias("metric_name"), "bucket_start", "bucket_end",
             F.col("row_count").cast("double").alias("metric_value"))
         fresh.append(cols.unionByName(vol).withColumn("updated_at",
-                                                      F.lit(as_of).cast("timestamp_ntz")))
+                                                      ntz(as_of)))
     collected = fresh[0]
     for f in fresh[1:]:
         collected = collected.unionByName(f)

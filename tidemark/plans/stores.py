@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.literals import ntz
 from tidemark.operators.metrics import merge_metrics
 from tidemark.sources import sinks
 
@@ -33,7 +34,7 @@ def append_metric_rows(spark: SparkSession, target_path: str, rows: DataFrame,
     """Append metric rows stamped with ``created_at``; report the new row count
     and the stamp of the appended rows."""
     merged = sinks.append_rows(target_path, rows, created_at)
-    stamp = F.lit(created_at).cast("timestamp_ntz")
+    stamp = ntz(created_at)
     return merged.agg(F.count(F.lit(1)).alias("row_count"),
                       F.max(F.when(F.col("created_at") == stamp, F.col("created_at")))
                       .alias("new_rows_created_at"))

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.literals import ntz
 from tidemark.session import new_run_id, warehouse_root
 
 
@@ -52,7 +53,7 @@ def append_history(df: DataFrame, name: str, run_id: str | None = None,
     run_id = run_id or new_run_id()
     recorded_at = recorded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     path = history_path(spark, name)
-    stamped = (df.withColumn("recorded_at", F.lit(recorded_at).cast("timestamp_ntz"))
+    stamped = (df.withColumn("recorded_at", ntz(recorded_at))
                  .withColumn("run_id", F.lit(run_id)))
     stamped.write.mode("append").partitionBy("run_id").parquet(path)
     written = (spark.read.option("mergeSchema", "true").parquet(path)
@@ -72,7 +73,7 @@ def append_rows(target_path: str, rows: DataFrame, created_at: _dt.datetime,
     ``mergeSchema`` pads older rows with NULL.  Earlier files are untouched.
     """
     spark = rows.sparkSession
-    stamped = rows.withColumn(created_at_column, F.lit(created_at).cast("timestamp_ntz"))
+    stamped = rows.withColumn(created_at_column, ntz(created_at))
     stamped.write.mode("append").parquet(target_path)
     return spark.read.option("mergeSchema", "true").parquet(target_path)
 

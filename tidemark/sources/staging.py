@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.literals import parse_ntz
 from tidemark.session import new_run_id
 from tidemark.sources.sinks import append_history, publish_table
 from tidemark.sources.tables import POS_SOURCES, read_table, verify_schema
@@ -41,9 +42,7 @@ def stage_order_header(header: DataFrame) -> DataFrame:
               .withColumn("order_currency", F.upper(F.trim("order_currency")))
               .withColumn("tax_amount", parse_decimal_text("order_tax_amount"))
               .withColumn("discount_amount", parse_decimal_text("order_discount_amount"))
-              .withColumn("served_at", F.try_to_timestamp(F.col("served_ts"),
-                                                          F.lit(SERVED_TS_FORMAT))
-                          .cast("timestamp_ntz")))
+              .withColumn("served_at", parse_ntz("served_ts", SERVED_TS_FORMAT)))
     valid = F.lit(True)
     for c in required:
         valid = valid & F.col(c).isNotNull()
