@@ -17,13 +17,21 @@ UNITS = {"second": "SECOND", "minute": "MINUTE", "hour": "HOUR", "day": "DAY",
 
 def _previous(df: DataFrame, order_cols: list[str], value_cols: list[str],
               by: list[str] | None) -> DataFrame:
-    """Previous values within each ``by`` group, or along the global order."""
-    if by:
-        w = Window.partitionBy(*by).orderBy(*order_cols)
-        for c in value_cols:
-            df = df.withColumn(f"previous_{c}", F.lag(c).over(w))
-        return df
-    return with_previous_in_order(df, order_cols, value_cols)
+    """Previous values within each ``by`` group, or along the global order.
+
+    Groups are handled by ordering globally on (group, sort keys) over range
+    partitions and blanking the previous value where the group changes, so
+    even a group holding a third of the table is spread over many tasks.
+    """
+    by = list(by or [])
+    carried = value_cols + [b for b in by if b not in value_cols]
+    prev = with_previous_in_order(df, by + order_cols, carried, prefix="_prev_")
+    same_group = F.lit(True)
+    for b in by:
+        same_group = same_group & F.col(b).eqNullSafe(F.col(f"_prev_{b}"))
+    for c in value_cols:
+        prev = prev.withColumn(f"previous_{c}", F.when(same_group, F.col(f"_prev_{c}")))
+    return prev.drop(*[f"_prev_{c}" for c in carried])
 
 
 def _add_interval(c: Column, amount: int, datepart: str | None) -> Column:

@@ -40,6 +40,37 @@ def transaction_features(tx: DataFrame, as_of: _dt.datetime = DEFAULT_LOAD_TIME)
         F.when((hour < 6) | (hour > 20), 1).otherwise(0).alias("tx_during_night"))
 
 
+_MINUTE = "_minute_of_day"
+
+
+def same_day_running(tx: DataFrame, entity: str, ts: str, amount: F.Column) -> DataFrame:
+    """Add ``_scnt`` and ``_samt``: rows and amount of the entity's day up to and
+    including each row's timestamp (rows at the same instant see each other).
+
+    A running window over a whole entity-day would put a hot entity's day in
+    one task.  The day is cut into minutes instead: a RANGE window runs inside
+    each minute, and the totals of the earlier minutes come from a per-minute
+    table of at most 1,440 rows per entity and day.
+    """
+    rows = tx.withColumn(_MINUTE, (F.hour(ts) * 60 + F.minute(ts)).cast("int"))
+    within = (Window.partitionBy(entity, _DAY, _MINUTE).orderBy(ts)
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = (rows.withColumn("_mcnt", F.count(F.lit(1)).over(within))
+            .withColumn("_mamt", F.sum(amount).over(within)))
+    minutes = (tx.groupBy(entity, _day_number(ts).alias(_DAY),
+                          (F.hour(ts) * 60 + F.minute(ts)).cast("int").alias(_MINUTE))
+               .agg(F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_a")))
+    before = (Window.partitionBy(entity, _DAY).orderBy(_MINUTE)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    minutes = minutes.select(entity, _DAY, _MINUTE,
+                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pcnt"),
+                             F.coalesce(F.sum("_a").over(before), F.lit(0)).alias("_pamt"))
+    return (rows.join(minutes, [entity, _DAY, _MINUTE], "left")
+            .withColumn("_scnt", F.col("_pcnt") + F.col("_mcnt"))
+            .withColumn("_samt", F.col("_pamt") + F.col("_mamt"))
+            .drop(_MINUTE, "_mcnt", "_mamt", "_pcnt", "_pamt"))
+
+
 def add_customer_spending_features(tx: DataFrame, windows: tuple[int, ...] = (1, 7, 30),
                                    entity: str = "customer_id", ts: str = "tx_datetime",
                                    amount: str = "tx_amount") -> DataFrame:
@@ -59,11 +90,7 @@ def add_customer_spending_features(tx: DataFrame, windows: tuple[int, ...] = (1,
         trailing += [F.sum("_pos").over(w).alias(f"_ecnt_{n}"),
                      F.sum("_amt").over(w).alias(f"_eamt_{n}")]
     daily = daily.select(*trailing)
-    same_day = (Window.partitionBy(entity, _DAY).orderBy(ts)
-                .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    out = (tx.withColumn(_DAY, _day_number(ts))
-           .withColumn("_scnt", F.count(F.lit(1)).over(same_day))
-           .withColumn("_samt", F.sum(amt).over(same_day))
+    out = (same_day_running(tx.withColumn(_DAY, _day_number(ts)), entity, ts, amt)
            .join(daily, [entity, _DAY], "left"))
     features = []
     for n in windows:
