@@ -57,9 +57,9 @@ def same_day_running(tx: DataFrame, entity: str, ts: str, amount: F.Column) -> D
               .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     rows = (rows.withColumn("_mcnt", F.count(F.lit(1)).over(within))
             .withColumn("_mamt", F.sum(amount).over(within)))
-    minutes = (tx.groupBy(entity, _day_number(ts).alias(_DAY),
-                          (F.hour(ts) * 60 + F.minute(ts)).cast("int").alias(_MINUTE))
-               .agg(F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_a")))
+    # Grouping by the window's own partition keys needs no further shuffle.
+    minutes = rows.groupBy(entity, _DAY, _MINUTE).agg(F.count(F.lit(1)).alias("_n"),
+                                                      F.sum(amount).alias("_a"))
     before = (Window.partitionBy(entity, _DAY).orderBy(_MINUTE)
               .rowsBetween(Window.unboundedPreceding, -1))
     minutes = minutes.select(entity, _DAY, _MINUTE,
