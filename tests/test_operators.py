@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import random
 from decimal import Decimal
 
@@ -178,3 +177,45 @@ def test_sequential_gap_checks(spark):
     order = spark.createDataFrame([(1, 10), (2, 11), (3, 11), (4, 9)], "t int, v int")
     bad = [(r.t, r.v) for r in monotonic_violations(order, "v", "t").collect()]
     assert sorted(bad) == [(3, 11), (4, 9)]
+
+
+def test_hub_distances_match_python_haversine(spark):
+    import math
+    from tidemark.plans.reshaping import order_distances_to_hub
+    located = spark.createDataFrame(
+        [(1, "A", 48.864716, 2.349014), (2, "A", 52.379189, 4.899431), (3, "B", 0.0, 0.0)],
+        "location_id bigint, city string, latitude double, longitude double")
+    trucks = spark.createDataFrame([(10, "A"), (11, "B"), (12, None)],
+                                   "truck_id bigint, primary_city string")
+    orders = spark.createDataFrame([(100, 10, 2.0), (101, 10, 1.0), (102, 11, 3.0),
+                                    (103, 12, 1.0), (104, 10, None)],
+                                   "order_id bigint, truck_id bigint, location_id double")
+
+    def miles(a, b, c, d):
+        a, b, c, d = map(math.radians, (a, b, c, d))
+        h = math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2
+        return 2 * 3961 * math.asin(math.sqrt(h))
+    got = {r.order_id: (r.hub_location_id, r.distance_km)
+           for r in order_distances_to_hub(orders, trucks, located).collect()}
+    assert set(got) == {100, 101, 102}
+    assert got[100][0] == 1
+    assert math.isclose(got[100][1], miles(52.379189, 4.899431, 48.864716, 2.349014) * 1.60934)
+    assert got[101][1] == 0.0 and got[102] == (3, 0.0)
+
+
+def test_model_runs_are_ranked_and_flagged_per_day(spark):
+    from tidemark.operators.history import job_run_results, model_run_results
+    t = dt.datetime
+    runs = spark.createDataFrame(
+        [("r1", "m", t(2024, 1, 1, 1)), ("r2", "m", t(2024, 1, 1, 5)), ("r3", "m", t(2024, 1, 2, 3)),
+         ("r4", "n", t(2024, 1, 1, 2))], "run_id string, model_id string, started_at timestamp_ntz")
+    models = spark.createDataFrame([("m", "orders"), ("n", "menu")], "model_id string, name string")
+    out = {r.run_id: r for r in model_run_results(runs, models).collect()}
+    assert [out[k].recency_rank for k in ("r3", "r2", "r1", "r4")] == [1, 2, 3, 1]
+    assert out["r1"].is_the_first_invocation_of_the_day and not out["r1"].is_the_last_invocation_of_the_day
+    assert out["r2"].is_the_last_invocation_of_the_day and out["r3"].is_the_first_invocation_of_the_day
+    steps = spark.createDataFrame([("j", t(2024, 1, 1, 1), t(2024, 1, 1, 1, 30)),
+                                   ("j", t(2024, 1, 1, 2), t(2024, 1, 1, 3))],
+                                  "job_run_id string, started_at timestamp_ntz, finished_at timestamp_ntz")
+    job = job_run_results(steps).first()
+    assert job.job_run_execution_time == 7200.0 and job.steps == 2

@@ -19,8 +19,6 @@ from tidemark.sources.sinks import publish_table
 from tidemark.sources.tables import read_table
 
 DEFAULT_LOAD_TIME = _dt.datetime(2024, 10, 1)
-TX_COLUMNS = ["transaction_id", "customer_id", "terminal_id", "tx_datetime", "tx_amount",
-              "tx_time_seconds", "tx_time_days", "tx_fraud", "tx_fraud_scenario"]
 _DAY = "_day_no"
 
 
