@@ -364,15 +364,17 @@ def refresh_start(history: DataFrame, grid: BucketGrid, backfill_days: int) -> _
 
 
 def refresh_volume(df: DataFrame, ts: str, history: DataFrame, grid: BucketGrid,
-                   backfill_days: int = 2, where=None) -> tuple[DataFrame, DataFrame]:
+                   backfill_days: int = 2, where=None,
+                   incremental: bool = True) -> tuple[DataFrame, DataFrame]:
     """Incremental volume run.  Returns ``(recomputed, resolved)``.
 
     ``recomputed`` holds fresh counts for buckets starting at or after the
     refresh start (late rows are absorbed); ``resolved`` is the full window:
     recomputed buckets plus stored counts for earlier buckets.  Stored
-    buckets off the current grid are ignored.
+    buckets off the current grid are ignored.  A table that is not
+    incremental (rows may change anywhere) recomputes the whole window.
     """
-    start = refresh_start(history, grid, backfill_days)
+    start = refresh_start(history, grid, backfill_days) if incremental else grid.start
     fresh_grid = BucketGrid(grid.start, grid.as_of, grid.period, grid.count)
     recomputed = volume_metric(df.filter(F.col(ts) >= ntz(start)),
                                ts, fresh_grid, where).filter(

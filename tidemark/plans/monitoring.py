@@ -235,7 +235,7 @@ def run_all_columns_anomalies(spark: SparkSession, tables_dir: str, as_of=ORDERS
 
 def refresh_volume_metrics(df: DataFrame, ts: str, history_path: str,
                            as_of: _dt.datetime = ORDERS_AS_OF, days_back: int = DAYS_BACK,
-                           backfill_days: int = 2) -> DataFrame:
+                           backfill_days: int = 2, incremental: bool = True) -> DataFrame:
     """Incremental volume run against a stored history folder.
 
     Buckets from the refresh start on (first missing bucket or the backfill
@@ -249,7 +249,8 @@ def refresh_volume_metrics(df: DataFrame, ts: str, history_path: str,
     latest = (stored.withColumn("_rn", F.row_number().over(
         Window.partitionBy("bucket_start").orderBy(F.col("updated_at").desc())))
         .filter("_rn = 1").drop("_rn"))
-    recomputed, resolved = mx.refresh_volume(df, ts, latest, grid, backfill_days)
+    recomputed, resolved = mx.refresh_volume(df, ts, latest, grid, backfill_days,
+                                             incremental=incremental)
     updated_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     recomputed.withColumn("updated_at", ntz(updated_at)) \
         .write.mode("append").parquet(history_path)

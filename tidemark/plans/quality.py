@@ -537,6 +537,29 @@ def run_failure_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
 
 
+ALERT_COLUMNS = ["alert_kind", "table_name", "column_name", "check_name", "status", "failures"]
+
+
+def result_alerts(results: DataFrame, kind: str, show_warnings: bool = True,
+                  show_skipped: bool = False, failing: tuple[str, ...] = ("fail", "error"),
+                  ) -> DataFrame:
+    """Non-passing result rows of any kind as alerts in one common layout.
+
+    ``results`` carries ``status`` and whichever of ``table_name``,
+    ``column_name``, ``check_name`` and ``failures`` it has.  Warnings alert
+    when ``show_warnings``; skipped results only with ``show_skipped``.
+    """
+    bad = list(failing) + (["warn"] if show_warnings else []) + (
+        ["skipped"] if show_skipped else [])
+    cols = {"table_name": "string", "column_name": "string", "check_name": "string",
+            "failures": "bigint"}
+    picked = [F.lit(kind).alias("alert_kind")]
+    for c, t in cols.items():
+        picked.append((F.col(c) if c in results.columns else F.lit(None)).cast(t).alias(c))
+    return (results.filter(F.lower(F.col("status")).isin(bad))
+            .select(*picked, F.col("status")).select(*ALERT_COLUMNS))
+
+
 def alerts(test_results: DataFrame, freshness_results: DataFrame,
            show_warnings: bool = True) -> DataFrame:
     """Non-passing results as alerts; skipped results never alert."""

@@ -97,21 +97,22 @@ def run_daily_monitoring_run(spark: SparkSession, tables_dir: str,
     stored = mx.merge_metrics(read_table(spark, tables_dir, "data_metrics"))
     stored_flags = an.flag_anomalies(an.anomaly_scores(stored, metrics_as_of, days_back),
                                      backfill_days=2)
-    anomalies = (fresh_flags.select("full_table_name", "column_name", "metric_name",
-                                    "bucket_end", "metric_value", "anomaly_score",
-                                    "is_anomalous")
-                 .unionByName(stored_flags.select("full_table_name", "column_name",
-                                                  "metric_name", "bucket_end", "metric_value",
-                                                  "anomaly_score", "is_anomalous"))
-                 .filter("is_anomalous")
-                 .select(F.lit("anomaly").alias("alert_kind"), "full_table_name", "column_name",
-                         F.col("metric_name").alias("subject"),
-                         F.col("bucket_end").alias("detected_at"),
-                         F.format_string("value %.4f scored %.2f", "metric_value",
-                                         "anomaly_score").alias("description")))
-    changes = history.schema_changes(read_table(spark, tables_dir, "column_snapshots")).select(
-        F.lit("schema_change").alias("alert_kind"), "full_table_name", "column_name",
-        F.col("change_type").alias("subject"), "detected_at",
-        F.concat_ws(" -> ", F.coalesce("pre_data_type", F.lit("none")),
-                    F.coalesce("post_data_type", F.lit("none"))).alias("description"))
-    return append_history(anomalies.unionByName(changes), "monitoring_alerts", run_id)
+    flagged = (fresh_flags.select("full_table_name", "column_name", "metric_name",
+                                  "is_anomalous")
+               .unionByName(stored_flags.select("full_table_name", "column_name",
+                                                "metric_name", "is_anomalous")))
+    anomaly_results = (flagged.groupBy("full_table_name", "column_name", "metric_name")
+                       .agg(F.count_if("is_anomalous").alias("failures"))
+                       .select(F.col("full_table_name").alias("table_name"), "column_name",
+                               F.col("metric_name").alias("check_name"), "failures",
+                               F.when(F.col("failures") > 0, "fail").otherwise("pass")
+                               .alias("status")))
+    changes = history.schema_changes(read_table(spark, tables_dir, "column_snapshots"))
+    change_results = (changes.groupBy("full_table_name", "column_name", "change_type")
+                      .agg(F.count(F.lit(1)).alias("failures"))
+                      .select(F.col("full_table_name").alias("table_name"), "column_name",
+                              F.col("change_type").alias("check_name"), "failures",
+                              F.lit("warn").alias("status")))
+    alerts = (quality.result_alerts(anomaly_results, "anomaly_detection")
+              .unionByName(quality.result_alerts(change_results, "schema_change")))
+    return append_history(alerts, "monitoring_alerts", run_id)
