@@ -59,7 +59,7 @@ def test_terminal_windows_skip_the_label_delay(spark, compat, expected_7):
             (2, 5, dt.datetime(2024, 1, 2, 9), "1", 0),
             (3, 5, dt.datetime(2024, 1, 10, 9), "1", 0)]
     out = {r.tx_datetime.day: r for r in
-           add_terminal_risk_features(tx_rows(spark, rows), reference_compat=compat).collect()}
+           add_terminal_risk_features(tx_rows(spark, rows), seven_day_uses_one_day_frame=compat).collect()}
     assert out[1].nb_tx_window_1 is None and out[1].term_risk_30 == 0.0
     assert (out[10].nb_tx_window_1, out[10].term_risk_1) == (1, 0.0)
     assert (out[10].nb_tx_window_30, out[10].term_risk_30) == (2, 0.5)

@@ -105,13 +105,13 @@ def add_terminal_risk_features(tx: DataFrame, delay: int = 7,
                                windows: tuple[int, ...] = (1, 7, 30),
                                entity: str = "terminal_id", ts: str = "tx_datetime",
                                label: str = "tx_fraud",
-                               reference_compat: bool = False) -> DataFrame:
+                               seven_day_uses_one_day_frame: bool = False) -> DataFrame:
     """Per transaction: the terminal's volume and fraud rate over days
     ``d-(delay+N)`` to ``d-(delay+1)``, because fraud labels arrive late.
 
     The rate is 0 without fraud.  On the first date of the data every volume
-    is NULL.  ``reference_compat`` reuses the 1-day frame for the 7-day
-    features, as the original project did.
+    is NULL.  ``seven_day_uses_one_day_frame`` reproduces an earlier
+    definition in which the 7-day features reused the 1-day frame.
     """
     day = _day_number(ts)
     first_day = tx.select(F.min(day)).scalar()
@@ -119,7 +119,7 @@ def add_terminal_risk_features(tx: DataFrame, delay: int = 7,
              .agg(F.count(F.lit(1)).alias("_n"), F.sum(label).alias("_f")))
     cols = [daily[entity], daily[_DAY]]
     for n in windows:
-        frame_n = 1 if (reference_compat and n == 7) else n
+        frame_n = 1 if (seven_day_uses_one_day_frame and n == 7) else n
         w = Window.partitionBy(entity).orderBy(_DAY).rangeBetween(-(delay + frame_n),
                                                                    -(delay + 1))
         nb = F.coalesce(F.sum("_n").over(w), F.lit(0))
