@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows, duck
-from tidemark.plans import features, marts, quality, reshaping, monitoring
+from tidemark.plans import features, governance, marts, monitoring, quality, reshaping
 
 CASES = [
     ("orders_mart", marts.run_orders_mart, marts.ORDERS_MART_SQL),
@@ -26,6 +26,7 @@ CASES = [
 CASES += [(name, fn, sql) for name, fn, sql in quality.ORACLE_CASES]
 CASES += [(name, fn, sql) for name, fn, sql in reshaping.ORACLE_CASES]
 CASES += [(name, fn, sql) for name, fn, sql in monitoring.ORACLE_CASES]
+CASES += [(name, fn, sql) for name, fn, sql in governance.ORACLE_CASES]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

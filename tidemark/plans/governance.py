@@ -63,3 +63,33 @@ def run_custom_python_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the user-written price check over all order lines as a failure count."""
     return json_checks.python_check(read_table(spark, tables_dir, "order_detail"),
                                     price_mismatches, "order_line_price_matches_quantity")
+
+
+# Reference SQL (DuckDB dialect) for the schema drift between consecutive snapshots.
+SCHEMA_CHANGES_SQL = """
+WITH c AS (SELECT DISTINCT full_table_name, detected_at, lower(column_name) AS column_name,
+                  data_type FROM column_snapshots),
+t AS (SELECT DISTINCT full_table_name, detected_at FROM c),
+p AS (SELECT full_table_name, detected_at,
+             lag(detected_at) OVER (PARTITION BY full_table_name ORDER BY detected_at) AS prev
+      FROM t),
+pairs AS (SELECT * FROM p WHERE prev IS NOT NULL),
+cur AS (SELECT c.* FROM c JOIN pairs USING (full_table_name, detected_at)),
+old AS (SELECT pairs.full_table_name, pairs.detected_at, c.column_name, c.data_type
+        FROM pairs JOIN c ON c.full_table_name = pairs.full_table_name
+                         AND c.detected_at = pairs.prev),
+j AS (SELECT COALESCE(cur.full_table_name, old.full_table_name) AS full_table_name,
+             COALESCE(cur.column_name, old.column_name) AS column_name,
+             CASE WHEN old.column_name IS NULL THEN 'column_added'
+                  WHEN cur.column_name IS NULL THEN 'column_removed'
+                  WHEN old.data_type IS NOT NULL AND cur.data_type IS NOT NULL
+                       AND old.data_type <> cur.data_type THEN 'type_changed' END
+               AS change_type,
+             old.data_type AS pre_data_type, cur.data_type AS post_data_type,
+             COALESCE(cur.detected_at, old.detected_at) AS detected_at
+      FROM cur FULL JOIN old ON cur.full_table_name = old.full_table_name
+                            AND cur.detected_at = old.detected_at
+                            AND cur.column_name = old.column_name)
+SELECT * FROM j WHERE change_type IS NOT NULL"""
+
+ORACLE_CASES = [("schema_changes", run_schema_changes, SCHEMA_CHANGES_SQL)]

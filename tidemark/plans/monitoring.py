@@ -348,3 +348,195 @@ def column_anomalies(df: DataFrame, table_name: str, column: str, ts: str, as_of
     long = mx.collect_metrics(df, table_name, ts, mx.bucket_grid(as_of, days_back),
                               metrics=chosen, dimensions=dimensions)
     return _detect(long, sensitivity)
+
+
+_BUCKETS = """b AS (SELECT i, TIMESTAMP '2023-12-18 00:00:00' + INTERVAL (i) DAY AS bucket_start,
+                  TIMESTAMP '2023-12-18 00:00:00' + INTERVAL (i + 1) DAY AS bucket_end
+           FROM range(14) r(i))"""
+
+_WINDOW_ROWS = """r AS (SELECT *, CAST(floor(date_diff('microsecond', TIMESTAMP '2023-12-18 00:00:00',
+                                                   order_ts) / 86400000000.0) AS BIGINT) AS i
+           FROM order_header
+           WHERE order_ts >= TIMESTAMP '2023-12-18 00:00:00'
+             AND order_ts < TIMESTAMP '2024-01-01 00:00:00')"""
+
+FRESHNESS_METRICS_SQL = """
+WITH """ + _BUCKETS + """,
+u AS (SELECT DISTINCT order_ts AS u FROM order_header
+      WHERE order_ts >= TIMESTAMP '2023-12-11 00:00:00' AND order_ts < TIMESTAMP '2024-01-01'),
+g AS (SELECT u, lag(u) OVER (ORDER BY u) AS p FROM u)
+SELECT b.bucket_start, b.bucket_end,
+       greatest((SELECT MAX(date_diff('microsecond', g.p, g.u)) FROM g
+                 WHERE g.u >= b.bucket_start AND g.u < b.bucket_end AND g.p IS NOT NULL),
+                (SELECT date_diff('microsecond', MAX(u.u), b.bucket_end) FROM u
+                 WHERE u.u < b.bucket_end)) / 1e6 AS freshness_seconds
+FROM b"""
+
+EVENT_FRESHNESS_METRICS_SQL = """
+WITH """ + _BUCKETS + """,
+s AS (SELECT order_ts, try_strptime(served_ts, '%Y-%m-%d %H:%M:%S.%g') AS sv FROM order_header)
+SELECT b.bucket_start, b.bucket_end,
+       COALESCE(MAX(date_diff('microsecond', s.order_ts, s.sv)) / 1e6, 86400.0)
+         AS event_freshness_seconds
+FROM b LEFT JOIN s ON s.sv >= b.bucket_start AND s.sv < b.bucket_end AND s.order_ts IS NOT NULL
+GROUP BY b.bucket_start, b.bucket_end"""
+
+
+def _long_metrics(columns: dict[str, dict[str, str]]) -> str:
+    """Long-form metric rows (bucket_start, column_name, metric_name, metric_value)."""
+    parts = []
+    for col, metrics in columns.items():
+        for metric, expr in metrics.items():
+            parts.append(f"SELECT TIMESTAMP '2023-12-18 00:00:00' + INTERVAL (i) DAY AS bucket_start, "
+                         f"'{col}' AS column_name, '{metric}' AS metric_name, "
+                         f"CAST({expr.format(c=col)} AS DOUBLE) AS metric_value FROM r GROUP BY i")
+    body = "\nUNION ALL\n".join(parts)
+    return ("WITH " + _WINDOW_ROWS + "\nSELECT * FROM (\n" + body +
+            ")\nWHERE metric_value IS NOT NULL")
+
+
+_NULLS = "COUNT(*) FILTER (WHERE {c} IS NULL)"
+_ZEROS = "COUNT(*) FILTER (WHERE {c} IS NULL OR {c} = 0)"
+_MISSING = "COUNT(*) FILTER (WHERE {c} IS NULL OR trim({c}, ' ') = '' OR lower({c}) = 'null')"
+_COMPLETENESS = {"null_count": _NULLS, "null_percent": f"round(100.0 * {_NULLS} / COUNT(*), 3)",
+                 "not_null_percent": f"100 - round(100.0 * {_NULLS} / COUNT(*), 3)"}
+_NUMERIC = {"min": "MIN({c})", "max": "MAX({c})", "average": "AVG({c})", "sum": "SUM({c})",
+            "standard_deviation": "stddev_samp({c})", "variance": "var_samp({c})",
+            "zero_count": _ZEROS, "zero_percent": f"round(100.0 * {_ZEROS} / COUNT(*), 3)",
+            "not_zero_percent": f"100 - round(100.0 * {_ZEROS} / COUNT(*), 3)"}
+_STRING = {"min_length": "MIN(length({c}))", "max_length": "MAX(length({c}))",
+           "average_length": "AVG(length({c}))", "missing_count": _MISSING,
+           "missing_percent": f"round(100.0 * {_MISSING} / COUNT(*), 3)",
+           "not_missing_percent": f"100 - round(100.0 * {_MISSING} / COUNT(*), 3)"}
+
+COMPLETENESS_METRICS_SQL = _long_metrics(
+    {c: _COMPLETENESS for c in ("customer_id", "location_id", "order_channel")})
+NUMERIC_METRICS_SQL = _long_metrics({c: _NUMERIC for c in ("order_amount", "order_total")})
+STRING_METRICS_SQL = _long_metrics({c: _STRING for c in ("order_channel", "order_currency")})
+
+_STORED_SCORES = """latest AS (SELECT * FROM data_metrics
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1),
+w AS (SELECT * FROM latest WHERE metric_value IS NOT NULL
+        AND bucket_end > TIMESTAMP '2024-10-01 00:00:00' - INTERVAL 14 DAY
+        AND bucket_end <= TIMESTAMP '2024-10-01 00:00:00'),
+s AS (SELECT *, AVG(metric_value) OVER win AS a, stddev_samp(metric_value) OVER win AS sd
+      FROM w
+      WINDOW win AS (PARTITION BY full_table_name, column_name, metric_name, dimension,
+                     dimension_value ORDER BY bucket_end
+                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+z AS (SELECT *, CASE WHEN sd IS NULL THEN NULL WHEN sd = 0 THEN 0.0
+                     ELSE (metric_value - a) / sd END AS score FROM s)"""
+
+FLAG_ANOMALIES_SQL = """
+WITH """ + _STORED_SCORES + """
+SELECT id, bucket_end, metric_name, score AS anomaly_score,
+       COALESCE(score > 3 OR (score < -3 AND metric_name NOT IN ('freshness',
+                                                                  'event_freshness')),
+                false) AS is_anomalous
+FROM z WHERE bucket_end > (SELECT MAX(bucket_end) FROM z) - INTERVAL 2 DAY"""
+
+EXPECTED_METRIC_RANGES_SQL = """
+WITH """ + _STORED_SCORES + """
+SELECT id,
+       CASE WHEN sd IS NULL THEN NULL
+            WHEN a - 3 * sd > 0 OR metric_name IN ('min', 'max', 'average',
+                 'standard_deviation', 'variance', 'sum') THEN a - 3 * sd
+            ELSE 0.0 END AS min_metric_value,
+       CASE WHEN sd IS NULL THEN NULL ELSE a + 3 * sd END AS max_metric_value
+FROM z"""
+
+SCORE_SENSITIVITY_TABLE_SQL = """
+WITH """ + _STORED_SCORES + """
+SELECT id, score AS anomaly_score,
+       COALESCE(abs(score) >= 1.5, false) AS is_anomalous_1_5,
+       COALESCE(abs(score) >= 2.0, false) AS is_anomalous_2_0,
+       COALESCE(abs(score) >= 2.5, false) AS is_anomalous_2_5,
+       COALESCE(abs(score) >= 3.0, false) AS is_anomalous_3_0,
+       COALESCE(abs(score) >= 3.5, false) AS is_anomalous_3_5,
+       COALESCE(abs(score) >= 4.0, false) AS is_anomalous_4_0,
+       COALESCE(abs(score) >= 4.5, false) AS is_anomalous_4_5
+FROM z WHERE bucket_end > TIMESTAMP '2024-10-01 00:00:00' - INTERVAL 7 DAY"""
+
+SEASONAL_ANOMALY_SCORES_SQL = """
+WITH latest AS (SELECT * FROM data_metrics
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC) = 1),
+w AS (SELECT *, dayofweek(bucket_end) + 1 AS bucket_seasonality FROM latest
+      WHERE metric_value IS NOT NULL
+        AND bucket_end > TIMESTAMP '2024-10-01 00:00:00' - INTERVAL 98 DAY
+        AND bucket_end <= TIMESTAMP '2024-10-01 00:00:00'),
+s AS (SELECT *, AVG(metric_value) OVER win AS a, stddev_samp(metric_value) OVER win AS sd,
+             COUNT(metric_value) OVER win AS n
+      FROM w
+      WINDOW win AS (PARTITION BY full_table_name, column_name, metric_name, dimension,
+                     dimension_value, bucket_seasonality ORDER BY bucket_end
+                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT id, bucket_end, CAST(bucket_seasonality AS INTEGER) AS bucket_seasonality, metric_value,
+       a AS training_avg, sd AS training_stddev, n AS training_set_size,
+       CASE WHEN sd IS NULL THEN NULL WHEN sd = 0 THEN 0.0 ELSE (metric_value - a) / sd END
+         AS anomaly_score
+FROM s"""
+
+VOLUME_ANOMALIES_SQL = """
+WITH b AS (SELECT TIMESTAMP '2024-09-15 00:00:00' + INTERVAL (i) DAY AS s FROM range(16) r(i)),
+v AS (SELECT b.s + INTERVAL 1 DAY AS bucket_end, COUNT(t.transaction_id) AS row_count
+      FROM b LEFT JOIN card_transactions t
+        ON t.tx_datetime >= b.s AND t.tx_datetime < b.s + INTERVAL 1 DAY
+      GROUP BY b.s),
+z AS (SELECT *, AVG(row_count) OVER win AS a, stddev_samp(row_count) OVER win AS sd FROM v
+      WINDOW win AS (ORDER BY bucket_end RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+f AS (SELECT bucket_end, row_count,
+             CASE WHEN sd IS NULL THEN NULL WHEN sd = 0 THEN 0.0
+                  ELSE (row_count - a) / sd END AS anomaly_score FROM z)
+SELECT bucket_end, row_count, anomaly_score, COALESCE(abs(anomaly_score) > 3, false)
+         AS is_anomalous
+FROM f WHERE bucket_end > TIMESTAMP '2024-10-01 00:00:00' - INTERVAL 2 DAY"""
+
+ORACLE_CASES += [
+    ("freshness_metrics", run_freshness_metrics, FRESHNESS_METRICS_SQL),
+    ("event_freshness_metrics", run_event_freshness_metrics, EVENT_FRESHNESS_METRICS_SQL),
+    ("completeness_metrics", run_completeness_metrics, COMPLETENESS_METRICS_SQL),
+    ("numeric_metrics", run_numeric_metrics, NUMERIC_METRICS_SQL),
+    ("string_metrics", run_string_metrics, STRING_METRICS_SQL),
+    ("flag_anomalies", run_flag_anomalies, FLAG_ANOMALIES_SQL),
+    ("expected_metric_ranges", run_expected_metric_ranges, EXPECTED_METRIC_RANGES_SQL),
+    ("score_sensitivity_table", run_score_sensitivity_table, SCORE_SENSITIVITY_TABLE_SQL),
+    ("seasonal_anomaly_scores", run_seasonal_anomaly_scores, SEASONAL_ANOMALY_SCORES_SQL),
+    ("volume_anomalies", run_volume_anomalies, VOLUME_ANOMALIES_SQL),
+]
+
+
+def _scored(metric_sql: str, value: str, partition: str = "") -> str:
+    """Expanding-baseline scores over a metric query's rows (bucket_end, value)."""
+    over = f"PARTITION BY {partition} " if partition else ""
+    return f"""m AS ({metric_sql}),
+z AS (SELECT *, AVG({value}) OVER win AS a, stddev_samp({value}) OVER win AS sd FROM m
+      WHERE {value} IS NOT NULL
+      WINDOW win AS ({over}ORDER BY bucket_end
+                     RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+f AS (SELECT *, CASE WHEN sd IS NULL THEN NULL WHEN sd = 0 THEN 0.0
+                     ELSE ({value} - a) / sd END AS anomaly_score FROM z)"""
+
+
+FRESHNESS_ANOMALIES_SQL = ("WITH " + _scored(FRESHNESS_METRICS_SQL, "freshness_seconds") + """
+SELECT bucket_end, freshness_seconds, anomaly_score,
+       COALESCE(anomaly_score > 3, false) AS is_anomalous
+FROM f WHERE bucket_end > (SELECT MAX(bucket_end) FROM f) - INTERVAL 2 DAY""")
+
+EVENT_FRESHNESS_ANOMALIES_SQL = ("WITH " + _scored(EVENT_FRESHNESS_METRICS_SQL,
+                                                   "event_freshness_seconds") + """
+SELECT bucket_end, event_freshness_seconds, anomaly_score,
+       COALESCE(anomaly_score > 3, false) AS is_anomalous
+FROM f WHERE bucket_end > (SELECT MAX(bucket_end) FROM f) - INTERVAL 2 DAY""")
+
+DIMENSION_ANOMALIES_SQL = ("WITH " + _scored(
+    "SELECT dimension_value, bucket_start + INTERVAL 1 DAY AS bucket_end, row_count "
+    "FROM (" + DIMENSION_METRICS_SQL + ")", "row_count", "dimension_value") + """
+SELECT dimension_value, bucket_end, row_count, anomaly_score,
+       COALESCE(abs(anomaly_score) > 3, false) AS is_anomalous
+FROM f WHERE bucket_end > (SELECT MAX(bucket_end) FROM f) - INTERVAL 2 DAY""")
+
+ORACLE_CASES += [
+    ("freshness_anomalies", run_freshness_anomalies, FRESHNESS_ANOMALIES_SQL),
+    ("event_freshness_anomalies", run_event_freshness_anomalies, EVENT_FRESHNESS_ANOMALIES_SQL),
+    ("dimension_anomalies", run_dimension_anomalies, DIMENSION_ANOMALIES_SQL),
+]
