@@ -5,7 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows, duck
-from tidemark.plans import features, governance, marts, monitoring, quality, reshaping
+from tidemark.plans import (exports, features, governance, marts, monitoring, quality,
+                            reshaping, runs)
+from tidemark.sources import staging
+from tidemark.streaming import ingest
 
 CASES = [
     ("orders_mart", marts.run_orders_mart, marts.ORDERS_MART_SQL),
@@ -27,10 +30,22 @@ CASES += [(name, fn, sql) for name, fn, sql in quality.ORACLE_CASES]
 CASES += [(name, fn, sql) for name, fn, sql in reshaping.ORACLE_CASES]
 CASES += [(name, fn, sql) for name, fn, sql in monitoring.ORACLE_CASES]
 CASES += [(name, fn, sql) for name, fn, sql in governance.ORACLE_CASES]
+CASES += [(name, fn, sql) for name, fn, sql in exports.ORACLE_CASES]
+CASES += [(name, fn, sql) for name, fn, sql in ingest.ORACLE_CASES]
+CASES += [(name, fn, sql) for name, fn, sql in runs.ORACLE_CASES]
+CASES += [("stage_pos_sources", staging.run_stage_pos_sources, staging.STAGE_POS_SOURCES_SQL),
+          ("stage_order_header", staging.run_stage_order_header, staging.STAGE_ORDER_HEADER_SQL)]
+
+
+# The reference SQL of these queries spells out the rules of the sample rule
+# table; the odd-rows copy carries a different rule set.
+RULE_TABLE_SPECIFIC = {"reconcile_all_active_rules"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+    if folder == "odd" and name in RULE_TABLE_SPECIFIC:
+        pytest.skip("reference SQL names the sample rule table's rules")
     tables = f"{data_root}/{folder}"
     assert_same_rows(job(spark, tables), duck(tables), sql)

@@ -37,3 +37,13 @@ def run_export_recent_transactions(spark: SparkSession, tables_dir: str,
                        until, days_back, dedup_key=["transaction_id"])
     _, exported = export_csv(rows, "recent_transactions")
     return exported
+
+
+# Reference SQL (DuckDB dialect) of the exported rows.
+EXPORT_RECENT_TRANSACTIONS_SQL = """
+SELECT * FROM card_transactions
+WHERE tx_datetime > TIMESTAMP '2024-09-24 00:00:00' AND tx_datetime <= TIMESTAMP '2024-10-01'
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY tx_datetime DESC) = 1"""
+
+ORACLE_CASES = [("export_recent_transactions", run_export_recent_transactions,
+                 EXPORT_RECENT_TRANSACTIONS_SQL)]

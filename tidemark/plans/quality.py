@@ -898,8 +898,76 @@ SELECT id, bucket_start, bucket_end, 'lower_above_upper' FROM b WHERE bucket_sta
 UNION ALL
 SELECT id, bucket_start, bucket_end, 'overlaps_next' FROM o WHERE nx IS NOT NULL AND bucket_end > nx"""
 
+ORDER_SOURCE_FRESHNESS_SQL = """
+SELECT 'order_header' AS table_name, m AS max_loaded_at, age AS age_seconds,
+       CASE WHEN m IS NULL OR age > 86400 THEN 'error' WHEN age > 43200 THEN 'warn'
+            ELSE 'pass' END AS status
+FROM (SELECT m, CAST(trunc((epoch_us(TIMESTAMP '2024-01-01 00:00:00') - epoch_us(m)) / 1e6)
+                     AS BIGINT) AS age
+      FROM (SELECT MAX(order_ts) AS m FROM order_header))"""
+
+CHECK_ALERTS_SQL = """
+SELECT 'test' AS alert_kind, table_name, column_name, check_name, status, failures
+FROM (""" + SOURCE_CHECKS_SQL + """) WHERE status = 'fail'
+UNION ALL
+SELECT 'source_freshness', table_name, NULL, 'freshness', status, NULL
+FROM (""" + ORDER_SOURCE_FRESHNESS_SQL + """) WHERE status IN ('error', 'warn')"""
+
+
+def _rule_sql(test_id: int, source: str, target: str, keys: list[tuple[str, str]],
+              measures: list[tuple[str, str]], threshold: float) -> str:
+    """Reference SQL of one reconciliation rule; keys are (source, target) text expressions."""
+    s_keys = ", ".join(f"{a} AS k{i}" for i, (a, _) in enumerate(keys))
+    t_keys = ", ".join(f"{b} AS k{i}" for i, (_, b) in enumerate(keys))
+    s_sums = ", ".join(f"SUM(CAST({a} AS DECIMAL(38,4))) AS v{j}" for j, (a, _) in enumerate(measures))
+    t_sums = ", ".join(f"SUM(CAST({b} AS DECIMAL(38,4))) AS v{j}" for j, (_, b) in enumerate(measures))
+    n = len(keys)
+    group_by = ", ".join(str(i + 1) for i in range(n))
+    on = " AND ".join(f"s.k{i} IS NOT DISTINCT FROM t.k{i}" for i in range(n))
+    pick = ", ".join(f"COALESCE(s.k{i}, t.k{i}) AS k{i}" for i in range(n))
+    vals = ", ".join(f"COALESCE(s.v{j}, 0) AS s{j}, COALESCE(t.v{j}, 0) AS t{j}"
+                     for j in range(len(measures)))
+    rows = "\n  UNION ALL\n".join(
+        f"  SELECT [{', '.join(f'k{i}' for i in range(n))}] AS g, '{a}' AS m, '{b}' AS tm, "
+        f"s{j} AS sv, t{j} AS tv FROM j" for j, (a, b) in enumerate(measures))
+    return f"""
+SELECT {test_id} AS test_id, g AS group_values, m AS measure_column,
+       tm AS target_measure_column, sv AS source_sum, tv AS target_sum, sv - tv AS difference
+FROM (WITH s AS (SELECT {s_keys}, {s_sums} FROM {source} GROUP BY {group_by}),
+      t AS (SELECT {t_keys}, {t_sums} FROM {target} GROUP BY {group_by}),
+      j AS (SELECT {pick}, {vals} FROM s FULL JOIN t ON {on})
+{rows})
+WHERE NOT (abs(sv - tv) <= {threshold} * abs(tv))"""
+
+
+_TEXT_DOUBLE = ("CASE WHEN {c} = floor({c}) THEN CAST(CAST(floor({c}) AS BIGINT) AS VARCHAR) "
+                "ELSE CAST({c} AS VARCHAR) END")
+
+RECONCILE_RULE_SQL = _rule_sql(101, "order_detail", "order_header",
+                               [("CAST(order_id AS VARCHAR)", "CAST(order_id AS VARCHAR)")],
+                               [("price", "order_amount")], 0.0)
+
+RECONCILE_ALL_ACTIVE_RULES_SQL = "\nUNION ALL\n".join([
+    RECONCILE_RULE_SQL,
+    _rule_sql(102, "order_header", _MART,
+              [("CAST(truck_id AS VARCHAR)", "CAST(truck_id AS VARCHAR)"),
+               (_TEXT_DOUBLE.format(c="location_id"), "CAST(location_id AS VARCHAR)")],
+              [("order_total", "order_total")], 0.05),
+    _rule_sql(103, "order_detail", _MART,
+              [("CAST(menu_item_id AS VARCHAR)", "CAST(menu_item_id AS VARCHAR)")],
+              [("quantity", "quantity"), ("price", "price")], 0.01),
+    _rule_sql(105, "card_transactions", "card_transactions",
+              [("CAST(terminal_id AS VARCHAR)", "CAST(terminal_id AS VARCHAR)")],
+              [("tx_amount", "tx_amount")], 0.001),
+])
+
 ORACLE_CASES = [
     ("source_checks", run_source_checks, SOURCE_CHECKS_SQL),
+    ("order_source_freshness", run_order_source_freshness, ORDER_SOURCE_FRESHNESS_SQL),
+    ("check_alerts", run_check_alerts, CHECK_ALERTS_SQL),
+    ("reconcile_rule", run_reconcile_rule, RECONCILE_RULE_SQL),
+    ("reconcile_all_active_rules", run_reconcile_all_active_rules,
+     RECONCILE_ALL_ACTIVE_RULES_SQL),
     ("moving_stdev_outliers", run_moving_stdev_outliers, MOVING_STDEV_OUTLIERS_SQL),
     ("overlapping_ranges", run_overlapping_ranges, OVERLAPPING_RANGES_SQL),
     ("duplicate_key_values", run_duplicate_key_values, DUPLICATE_KEY_VALUES_SQL),

@@ -350,7 +350,15 @@ SELECT order_id, CAST(order_ts AS DATE) AS order_date,
         'september', 'oktober', 'november', 'december'][month(order_ts)] AS month_name_local
 FROM order_header"""
 
+LOCALIZE_ORDER_TIMES_SQL = """
+SELECT order_id, timezone('America/Los_Angeles', order_ts AT TIME ZONE 'UTC') AS local_ts,
+       CAST(trunc(epoch_us(order_ts) / 1e6) AS BIGINT) AS epoch_seconds,
+       CAST(timezone('America/Los_Angeles', order_ts AT TIME ZONE 'UTC') + INTERVAL 12 HOUR
+            AS DATE) AS rounded_local_day
+FROM order_header"""
+
 ORACLE_CASES = [
+    ("localize_order_times", run_localize_order_times, LOCALIZE_ORDER_TIMES_SQL),
     ("select_except_columns", run_select_except_columns, SELECT_EXCEPT_COLUMNS_SQL),
     ("blank_strings_to_null", run_blank_strings_to_null, BLANK_STRINGS_TO_NULL_SQL),
     ("order_line_surrogate_keys", run_order_line_surrogate_keys, ORDER_LINE_SURROGATE_KEYS_SQL),

@@ -116,3 +116,17 @@ def run_daily_monitoring_run(spark: SparkSession, tables_dir: str,
     alerts = (quality.result_alerts(anomaly_results, "anomaly_detection")
               .unionByName(quality.result_alerts(change_results, "schema_change")))
     return append_history(alerts, "monitoring_alerts", run_id)
+
+
+# Reference SQL (DuckDB dialect): rows of each table the nightly refresh rebuilds.
+NIGHTLY_MART_REFRESH_SQL = """
+SELECT 'orders_mart' AS table_name, COUNT(*) AS row_count FROM (""" + marts.ORDERS_MART_SQL + """)
+UNION ALL SELECT 'customer_loyalty_metrics', COUNT(*)
+  FROM (""" + marts.CUSTOMER_LOYALTY_METRICS_SQL + """)
+UNION ALL SELECT 'sales_metrics_by_location', COUNT(*)
+  FROM (""" + marts.SALES_METRICS_BY_LOCATION_SQL + """)
+UNION ALL SELECT 'transaction_features', COUNT(*) FROM card_transactions
+UNION ALL SELECT 'customer_spending_features', COUNT(*) FROM card_transactions
+UNION ALL SELECT 'terminal_risk_features', COUNT(*) FROM card_transactions"""
+
+ORACLE_CASES = [("nightly_mart_refresh", run_nightly_mart_refresh, NIGHTLY_MART_REFRESH_SQL)]

@@ -142,10 +142,16 @@ def export_csv(df: DataFrame, folder_name: str, run_id: str | None = None) -> tu
     """
     spark = df.sparkSession
     path = f"{warehouse_root(spark)}/exports/{folder_name}/{run_id or new_run_id()}"
-    df.write.mode("errorifexists").option("header", "true").csv(path)
-    back = spark.read.schema(df.schema).option("header", "true").csv(path)
+    options = {"header": "true", "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
+               "timestampFormat": CSV_TIMESTAMP_FORMAT + "XXX"}
+    df.write.mode("errorifexists").options(**options).csv(path)
+    back = spark.read.schema(df.schema).options(**options).csv(path)
     return path, back
 
 
+# Microsecond timestamps, so exported times keep their full precision.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

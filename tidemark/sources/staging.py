@@ -76,3 +76,22 @@ def run_stage_order_header(spark: SparkSession, tables_dir: str) -> DataFrame:
     append_history(invalid.withColumn("table_name", F.lit("order_header")),
                    "staging_reports")
     return staged
+
+
+# Reference SQL (DuckDB dialect, source tables as views).
+STAGE_POS_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS rows_read, COUNT(*) AS rows_written FROM {name}"
+    for name in POS_SOURCES)
+
+STAGE_ORDER_HEADER_SQL = """
+SELECT order_id, truck_id, CAST(location_id AS BIGINT) AS location_id, customer_id, discount_id,
+       shift_id, shift_start_time, shift_end_time, order_channel, order_ts, served_ts,
+       upper(trim(order_currency, ' ')) AS order_currency, order_amount, order_tax_amount,
+       order_discount_amount, order_total,
+       TRY_CAST(trim(order_tax_amount, ' ') AS DECIMAL(38,4)) AS tax_amount,
+       TRY_CAST(trim(order_discount_amount, ' ') AS DECIMAL(38,4)) AS discount_amount,
+       try_strptime(served_ts, '%Y-%m-%d %H:%M:%S.%g') AS served_at,
+       order_id IS NOT NULL AND truck_id IS NOT NULL AND location_id IS NOT NULL
+         AND order_ts IS NOT NULL AND order_currency IS NOT NULL AND order_amount IS NOT NULL
+         AND order_total IS NOT NULL AS is_valid
+FROM order_header"""

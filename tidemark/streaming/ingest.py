@@ -129,3 +129,25 @@ def run_stream_dedup_transactions(spark: SparkSession, tables_dir: str) -> DataF
               .start(output))
     stream.awaitTermination()
     return spark.read.schema(declared_schema("card_transactions")).parquet(output)
+
+
+# Reference SQL (DuckDB dialect) of each stream's final result over the whole input.
+STREAM_HOURLY_TRUCK_ORDERS_SQL = """
+SELECT truck_id, date_trunc('hour', order_ts) AS window_start,
+       date_trunc('hour', order_ts) + INTERVAL 1 HOUR AS window_end, COUNT(*) AS orders,
+       SUM(order_total) AS sales
+FROM order_header WHERE order_ts IS NOT NULL GROUP BY 1, 2, 3"""
+
+STREAM_DEDUP_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM card_transactions"
+
+STREAM_TERMINAL_DAILY_FRAUD_SQL = """
+SELECT terminal_id, CAST(tx_datetime AS DATE) AS tx_date, COUNT(*) AS tx_count,
+       SUM(tx_fraud) AS fraud_count
+FROM card_transactions GROUP BY 1, 2"""
+
+ORACLE_CASES = [
+    ("stream_hourly_truck_orders", run_stream_hourly_truck_orders, STREAM_HOURLY_TRUCK_ORDERS_SQL),
+    ("stream_dedup_transactions", run_stream_dedup_transactions, STREAM_DEDUP_TRANSACTIONS_SQL),
+    ("stream_terminal_daily_fraud", run_stream_terminal_daily_fraud,
+     STREAM_TERMINAL_DAILY_FRAUD_SQL),
+]
