@@ -45,7 +45,7 @@ FEATURES = BASE_FEATURES + CUSTOMER_FEATURES + TERMINAL_FEATURES
 
 def train(rows: DataFrame, seed: int = 7) -> GBTClassificationModel:
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=5,
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=25, maxDepth=5,
                         stepSize=0.1, subsamplingRate=0.8, seed=seed)
     return gbt.fit(assembled.withColumn("label", F.col("tx_fraud").cast("double")))
 
