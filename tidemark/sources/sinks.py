@@ -56,8 +56,8 @@ def append_history(df: DataFrame, name: str, run_id: str | None = None,
     stamped = (df.withColumn("recorded_at", ntz(recorded_at))
                  .withColumn("run_id", F.lit(run_id)))
     stamped.write.mode("append").partitionBy("run_id").parquet(path)
-    written = (spark.read.option("mergeSchema", "true").parquet(path)
-               .filter(F.col("run_id") == run_id))
+    # Only this run's partition is listed and read, however long the history.
+    written = spark.read.option("basePath", path).parquet(f"{path}/run_id={run_id}")
     return written.select(*df.columns)
 
 
