@@ -251,7 +251,8 @@ def metric_expression(column: str, metric: str) -> Column:
         "null_count": nulls, "null_percent": lambda: _pct(nulls(), rows),
         "not_null_percent": lambda: F.lit(100.0) - _pct(nulls(), rows),
         "count_true": lambda: F.count_if(c), "count_false": lambda: F.count_if(c.isNull() | ~c),
-        "min": lambda: F.min(c), "max": lambda: F.max(c), "average": lambda: F.avg(c),
+        "min": lambda: F.min(c), "max": lambda: F.max(c),
+        "average": lambda: F.avg(c.cast("double")),
         "sum": lambda: F.sum(c), "standard_deviation": lambda: F.stddev_samp(c),
         "variance": lambda: F.var_samp(c),
         "zero_count": zeros, "zero_percent": lambda: _pct(zeros(), rows),
