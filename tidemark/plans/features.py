@@ -313,3 +313,26 @@ FROM grid g LEFT JOIN card_transactions t
   ON t.customer_id = g.customer_id AND CAST(t.tx_datetime AS DATE) = g.day
 GROUP BY g.customer_id, g.day
 """
+
+
+FRAUD_FEATURE_TABLE_SQL = """
+WITH t AS (SELECT *, row_number() OVER () AS rid FROM card_transactions),
+cust AS (""" + CUSTOMER_SPENDING_FEATURES_SQL.replace(
+    "FROM card_transactions t\n  WINDOW s", "FROM t\n  WINDOW s").replace(
+    "SELECT t.customer_id, t.tx_datetime,", "SELECT t.rid, t.customer_id, t.tx_datetime,").replace(
+    "SELECT s.customer_id, s.tx_datetime AS event_timestamp,",
+    "SELECT s.rid, s.customer_id, s.tx_datetime AS event_timestamp,") + """),
+term AS (""" + TERMINAL_RISK_FEATURES_SQL.replace(
+    "SELECT t.terminal_id, t.tx_datetime AS event_timestamp,",
+    "SELECT t.rid, t.terminal_id, t.tx_datetime AS event_timestamp,").replace(
+    "FROM card_transactions t\nJOIN w", "FROM t\nJOIN w") + """)
+SELECT t.transaction_id, t.customer_id, t.terminal_id, t.tx_datetime, t.tx_amount, t.tx_fraud,
+       CASE WHEN dayofweek(t.tx_datetime) IN (0, 6) THEN 1 ELSE 0 END AS tx_during_weekend,
+       CASE WHEN hour(t.tx_datetime) < 6 OR hour(t.tx_datetime) > 20 THEN 1 ELSE 0 END
+         AS tx_during_night,
+       cust.cust_cnt_tx_1, cust.cust_tot_amount_1, cust.cust_avg_amount_1,
+       cust.cust_cnt_tx_7, cust.cust_tot_amount_7, cust.cust_avg_amount_7,
+       cust.cust_cnt_tx_30, cust.cust_tot_amount_30, cust.cust_avg_amount_30,
+       term.nb_tx_window_1, term.term_risk_1, term.nb_tx_window_7, term.term_risk_7,
+       term.nb_tx_window_30, term.term_risk_30
+FROM t JOIN cust USING (rid) JOIN term USING (rid)"""

@@ -92,4 +92,11 @@ j AS (SELECT COALESCE(cur.full_table_name, old.full_table_name) AS full_table_na
                             AND cur.column_name = old.column_name)
 SELECT * FROM j WHERE change_type IS NOT NULL"""
 
-ORACLE_CASES = [("schema_changes", run_schema_changes, SCHEMA_CHANGES_SQL)]
+CUSTOM_PYTHON_CHECK_SQL = """
+SELECT 'order_line_price_matches_quantity' AS check_name, n AS failures,
+       CASE WHEN n > 0 THEN 'fail' ELSE 'pass' END AS status
+FROM (SELECT COUNT(*) FILTER (WHERE quantity IS NOT NULL AND price <> quantity * unit_price) AS n
+      FROM order_detail)"""
+
+ORACLE_CASES = [("schema_changes", run_schema_changes, SCHEMA_CHANGES_SQL),
+                ("custom_python_check", run_custom_python_check, CUSTOM_PYTHON_CHECK_SQL)]

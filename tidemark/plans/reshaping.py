@@ -357,7 +357,13 @@ SELECT order_id, timezone('America/Los_Angeles', order_ts AT TIME ZONE 'UTC') AS
             AS DATE) AS rounded_local_day
 FROM order_header"""
 
+UNION_TABLE_SHARDS_SQL = """
+SELECT 'order_detail' AS source_relation, * FROM order_detail
+UNION ALL BY NAME
+SELECT 'order_header' AS source_relation, * FROM order_header"""
+
 ORACLE_CASES = [
+    ("union_table_shards", run_union_table_shards, UNION_TABLE_SHARDS_SQL),
     ("localize_order_times", run_localize_order_times, LOCALIZE_ORDER_TIMES_SQL),
     ("select_except_columns", run_select_except_columns, SELECT_EXCEPT_COLUMNS_SQL),
     ("blank_strings_to_null", run_blank_strings_to_null, BLANK_STRINGS_TO_NULL_SQL),
