@@ -168,3 +168,31 @@ def test_fiscal_years_have_52_or_53_weeks(spark):
     full = [n for y, n in lengths.items() if y not in (min(lengths), max(lengths))]
     assert full and all(n in (364, 371) for n in full)
     assert fy.agg(F.max("fiscal_period_number")).first()[0] == 12
+
+
+def test_contiguous_ranges_and_even_steps(spark):
+    from tidemark.operators.time_checks import range_violations, sequential_gaps
+    ranges = spark.createDataFrame([(1, 0, 1), (1, 1, 2), (1, 2, 4), (2, 5, 3), (2, None, 9),
+                                    (3, 0, 5), (3, 4, 6)], "g int, lower_bound int, upper_bound int")
+    for gaps in ("allowed", "not_allowed"):
+        bad = range_violations(ranges, "lower_bound", "upper_bound", ["g"], gaps)
+        assert sorted((r.g, r.problem) for r in bad.collect()) == [
+            (2, "lower_above_upper"), (2, "null_bound"),
+            (3, "overlaps_next" if gaps == "allowed" else "not_adjacent_to_next")]
+    evens = spark.createDataFrame([(1, 2), (1, 4), (1, 6), (2, 2), (2, 5)], "g int, v int")
+    assert [(r.g, r.v) for r in sequential_gaps(evens, "v", 2, by=["g"]).collect()] == [(2, 5)]
+
+
+def test_volume_drop_on_the_last_two_days_is_flagged(spark):
+    from tidemark.plans.monitoring import table_anomalies
+    as_of = dt.datetime(2024, 2, 1)
+    # One row at midday on each of the 31 days before as_of.
+    days = [as_of - dt.timedelta(days=d) + dt.timedelta(hours=12) for d in range(1, 32)]
+    steady = spark.createDataFrame([(t,) for t in days], "updated_at timestamp_ntz")
+    flags = table_anomalies(steady, "t", "updated_at", as_of, days_back=30,
+                            metrics=("row_count",)).collect()
+    assert flags and not any(r.is_anomalous for r in flags)
+    gap = spark.createDataFrame([(t,) for t in days[2:]], "updated_at timestamp_ntz")
+    flags = table_anomalies(gap, "t", "updated_at", as_of, days_back=30,
+                            metrics=("row_count",)).collect()
+    assert any(r.is_anomalous for r in flags)
