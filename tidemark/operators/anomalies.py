@@ -22,8 +22,9 @@ SERIES = ["full_table_name", "column_name", "metric_name", "dimension", "dimensi
 SIGNED_METRICS = ["min", "max", "average", "standard_deviation", "variance", "sum"]
 # Metrics for which only an increase is an anomaly.
 SPIKE_ONLY_METRICS = ["freshness", "event_freshness"]
-SEASONALITY = {"day_of_week": ("dayofweek", 7), "hour_of_day": ("hour", 1),
-               "hour_of_week": ("hour_of_week", 7)}
+# Seasonal baselines compare like with like, so the training window is multiplied
+# to keep the same number of points per season: weekly patterns need 7x the days.
+SEASONAL_TRAINING_MULTIPLIER = {"day_of_week": 7, "hour_of_day": 1, "hour_of_week": 7}
 
 
 def seasonality_of(bucket_end: Column, seasonality: str) -> Column:
@@ -45,7 +46,8 @@ def anomaly_scores(metrics: DataFrame, as_of: _dt.datetime | None = None,
 
     Points with NULL values, outside ``(as_of - training_days, as_of]``
     (weekly seasonality multiplies the days by 7), or matching ``exclude``
-    are neither trained on nor scored.  The score is NULL when the deviation
+    are neither trained on nor scored.  ``day_of_week`` seasonality expects
+    daily buckets and the hour seasonalities hourly ones.  The score is NULL when the deviation
     is NULL and 0 when it is 0.
     """
     series = [c for c in (series or SERIES) if c in metrics.columns]
@@ -53,7 +55,7 @@ def anomaly_scores(metrics: DataFrame, as_of: _dt.datetime | None = None,
     if exclude is not None:
         rows = rows.filter(~F.coalesce(exclude, F.lit(False)))
     if as_of is not None and training_days is not None:
-        days = training_days * (SEASONALITY[seasonality][1] if seasonality else 1)
+        days = training_days * (SEASONAL_TRAINING_MULTIPLIER[seasonality] if seasonality else 1)
         end = ntz(as_of)
         start = ntz(as_of - _dt.timedelta(days=days))
         rows = rows.filter((F.col("bucket_end") > start) & (F.col("bucket_end") <= end))
