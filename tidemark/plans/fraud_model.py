@@ -1,7 +1,7 @@
 """Fraud classifier trained on the transaction, customer and terminal features.
 
-The feature table is published first, so model training (many passes over
-the data) reads stored Parquet instead of recomputing the windowed
+The feature table is checkpointed first, so model training (many passes
+over the data) reads the checkpoint instead of recomputing the windowed
 features; gradient-boosted trees train distributed in Spark ML.
 """
 
@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.literals import ntz
 from tidemark.plans.features import CUSTOMER_FEATURES, TERMINAL_FEATURES, fraud_feature_table
 from tidemark.session import new_run_id, warehouse_root
-from tidemark.sources.sinks import publish_table
 from tidemark.sources.tables import read_table
 
 TRAIN_BEFORE = _dt.datetime(2024, 8, 25)
@@ -68,8 +67,10 @@ def run_fraud_classifier(spark: SparkSession, tables_dir: str,
     """Train on labelled transactions before ``train_before``, keep the model,
     and score one row per transaction id from ``score_from`` on."""
     run_id = new_run_id()
-    table = publish_table(model_inputs(fraud_feature_table(
-        read_table(spark, tables_dir, "card_transactions"))), "fraud_model_inputs", run_id)
+    # Training makes many passes; a reliable checkpoint (in the cluster's shared
+    # checkpoint folder) keeps them from recomputing the windowed features.
+    table = model_inputs(fraud_feature_table(
+        read_table(spark, tables_dir, "card_transactions"))).checkpoint(eager=True)
     cut = ntz(train_before)
     model = train(table.filter((F.col("tx_datetime") < cut) & F.col("tx_fraud").isNotNull()))
     model.write().save(f"{warehouse_root(spark)}/models/fraud_classifier/{run_id}")

@@ -135,9 +135,12 @@ def rule_failures(spark: SparkSession, tables_dir: str, rule, start=None,
     fails = reconcile.reconcile_aggregates(
         src, tgt, groups, json.loads(rule.tgt_group_columns), json.loads(rule.measure_columns),
         json.loads(rule.tgt_measure_columns), rule.date_column, rule.tgt_date_column,
-        start, end, rule.threshold or 0.0, text_keys=True)
+        start, end, rule.threshold or 0.0)
+    # Keys are grouped in their own type (text only when the two sides differ)
+    # and rendered as text on the few failing rows.
+    rendered = [reconcile.render_key(F.col(g), fails.schema[g].dataType) for g in groups]
     return fails.select(F.lit(rule.test_id).cast("int").alias("test_id"),
-                        F.array(*[F.col(g) for g in groups]).alias("group_values"),
+                        F.array(*rendered).alias("group_values"),
                         "measure_column", "target_measure_column", "source_sum", "target_sum",
                         "difference")
 

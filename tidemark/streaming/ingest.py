@@ -18,10 +18,11 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import checkpoint_root, warehouse_root
+from tidemark.session import checkpoint_root, new_run_id, warehouse_root
 from tidemark.sources.tables import declared_schema
 
 
@@ -40,16 +41,33 @@ def stream_table(spark: SparkSession, folder: str, name: str, files: str | None
     return reader.parquet(folder)
 
 
+def _generation(spark: SparkSession, output: str) -> str:
+    """Identifier of the current incarnation of a stream's output.
+
+    It is stored beside the output; when the output is lost with it, a new
+    identifier (and so a new checkpoint) makes the stream start again from
+    the beginning of its input instead of resuming past data it no longer has.
+    """
+    marker = f"{output}_generation"
+    try:
+        return spark.read.parquet(marker).first()[0]
+    except AnalysisException:
+        generation = new_run_id()
+        spark.createDataFrame([(generation,)], "generation string").write.mode(
+            "errorifexists").parquet(marker)
+        return spark.read.parquet(marker).first()[0]
+
+
 def _locations(spark: SparkSession, query: str, source: str) -> tuple[str, str]:
     """Checkpoint and output folders of one query over one source folder.
 
-    The checkpoint key covers the output location too: progress is only
-    meaningful together with the output it was written to, so a new output
-    location starts from the beginning of the input.
+    Progress is only meaningful together with the output it was written to, so
+    the checkpoint key covers the output location and its generation.
     """
     key = hashlib.sha1(source.encode()).hexdigest()[:12]
     output = f"{warehouse_root(spark)}/streams/{query}/{key}"
-    progress = hashlib.sha1(f"{source}|{output}".encode()).hexdigest()[:16]
+    generation = _generation(spark, output)
+    progress = hashlib.sha1(f"{source}|{output}|{generation}".encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/streams/{query}/{progress}", output
 
 
