@@ -87,6 +87,12 @@ def _status(failures: Column, check: Check) -> Column:
 def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     """One result row per check: table_name, column_name, check_name,
     failures, status and quality dimension."""
+    def labelled(c: Check, failures: Column) -> list[Column]:
+        return [F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"),
+                F.lit(c.name).alias("check_name"), failures.cast("bigint").alias("failures"),
+                _status(failures, c).alias("status"),
+                F.lit(c.dimension).alias("quality_dimension")]
+
     parts = []
     row_checks: dict[str, list[tuple[int, Check]]] = {}
     for i, c in enumerate(checks):
@@ -94,29 +100,18 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
             row_checks.setdefault(c.table, []).append((i, c))
     for table, items in row_checks.items():
         counts = tables[table].agg(*[F.count_if(c.violation).alias(f"_c{i}") for i, c in items])
-        rows = F.array(*[F.struct(F.lit(i).alias("_i"), F.col(f"_c{i}").cast("bigint")
-                                  .alias("failures")) for i, _ in items])
+        rows = F.array(*[F.struct(*labelled(c, F.col(f"_c{i}"))) for i, c in items])
         parts.append(counts.select(F.inline(rows)))
-    for i, c in enumerate(checks):
+    for c in checks:
         if c.kind == "unique":
             df = tables[c.table]
-            n = (df.filter(F.col(c.column).isNotNull()).groupBy(c.column)
-                 .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-                 .agg(F.count(F.lit(1)).cast("bigint").alias("failures")))
-            parts.append(n.select(F.lit(i).alias("_i"), "failures"))
+            found = (df.filter(F.col(c.column).isNotNull()).groupBy(c.column)
+                     .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+                     .agg(F.count(F.lit(1)).alias("_f")))
+            parts.append(found.select(*labelled(c, F.col("_f"))))
         elif c.kind == "relationship":
             ptable, pfield = c.parent
-            n = (orphans(tables[c.table], c.column, tables[ptable], pfield)
-                 .agg(F.count(F.lit(1)).cast("bigint").alias("failures")))
-            parts.append(n.select(F.lit(i).alias("_i"), "failures"))
-    results = union_frames(parts)
-    meta = results.sparkSession.createDataFrame(
-        [(i, c.table, c.column, c.name, c.dimension) for i, c in enumerate(checks)],
-        "_i int, table_name string, column_name string, check_name string, "
-        "quality_dimension string")
-    status = F.lit("pass")
-    for i, c in enumerate(checks):
-        status = F.when(F.col("_i") == i, _status(F.col("failures"), c)).otherwise(status)
-    return (results.join(F.broadcast(meta), "_i")
-            .select("table_name", "column_name", "check_name", "failures",
-                    status.alias("status"), "quality_dimension"))
+            found = (orphans(tables[c.table], c.column, tables[ptable], pfield)
+                     .agg(F.count(F.lit(1)).alias("_f")))
+            parts.append(found.select(*labelled(c, F.col("_f"))))
+    return union_frames(parts)
