@@ -540,3 +540,28 @@ ORACLE_CASES += [
     ("event_freshness_anomalies", run_event_freshness_anomalies, EVENT_FRESHNESS_ANOMALIES_SQL),
     ("dimension_anomalies", run_dimension_anomalies, DIMENSION_ANOMALIES_SQL),
 ]
+
+
+_ANY_DEFAULT = {"null_count": _NULLS, "null_percent": f"round(100.0 * {_NULLS} / COUNT(*), 3)"}
+_NUMERIC_DEFAULT = {**_ANY_DEFAULT, **{k: v for k, v in _NUMERIC.items()
+                                      if k not in ("sum", "not_zero_percent")}}
+_STRING_DEFAULT = {**_ANY_DEFAULT, **{k: v for k, v in _STRING.items()
+                                     if k != "not_missing_percent"}}
+_ORDER_HEADER_PROFILE = {
+    **{c: _NUMERIC_DEFAULT for c in ("order_id", "truck_id", "location_id", "customer_id",
+                                     "shift_id", "order_amount", "order_total")},
+    **{c: _STRING_DEFAULT for c in ("discount_id", "shift_start_time", "shift_end_time",
+                                    "order_channel", "served_ts", "order_currency",
+                                    "order_tax_amount", "order_discount_amount")},
+    "order_ts": _ANY_DEFAULT,
+}
+
+ALL_COLUMNS_ANOMALIES_SQL = ("WITH " + _scored(
+    "SELECT column_name, metric_name, bucket_start + INTERVAL 1 DAY AS bucket_end, metric_value "
+    "FROM (" + _long_metrics(_ORDER_HEADER_PROFILE) + ")", "metric_value",
+    "column_name, metric_name") + """
+SELECT column_name, metric_name, bucket_end, metric_value, anomaly_score,
+       COALESCE(abs(anomaly_score) > 3, false) AS is_anomalous
+FROM f WHERE bucket_end > (SELECT MAX(bucket_end) FROM f) - INTERVAL 2 DAY""")
+
+ORACLE_CASES += [("all_columns_anomalies", run_all_columns_anomalies, ALL_COLUMNS_ANOMALIES_SQL)]
