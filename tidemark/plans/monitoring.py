@@ -556,9 +556,12 @@ _ORDER_HEADER_PROFILE = {
     "order_ts": _ANY_DEFAULT,
 }
 
+# Whole-table column profile of order_header (collect_column_metrics without ids).
+ORDER_HEADER_PROFILE_SQL = _long_metrics(_ORDER_HEADER_PROFILE)
+
 ALL_COLUMNS_ANOMALIES_SQL = ("WITH " + _scored(
     "SELECT column_name, metric_name, bucket_start + INTERVAL 1 DAY AS bucket_end, metric_value "
-    "FROM (" + _long_metrics(_ORDER_HEADER_PROFILE) + ")", "metric_value",
+    "FROM (" + ORDER_HEADER_PROFILE_SQL + ")", "metric_value",
     "column_name, metric_name") + """
 SELECT column_name, metric_name, bucket_end, metric_value, anomaly_score,
        COALESCE(abs(anomaly_score) > 3, false) AS is_anomalous
