@@ -208,3 +208,19 @@ def test_relative_dates_snap_to_period_starts(spark):
     assert tuple(row) == (dt.date(2024, 1, 7), dt.date(2024, 1, 11), dt.date(2024, 1, 1),
                           dt.date(2024, 1, 15), dt.date(2023, 12, 1), dt.date(2024, 3, 1),
                           "December", 2, "Dec")
+
+
+def test_expression_between_and_date_filter(spark):
+    from tidemark.operators.row_checks import date_filter, expression_between
+    from tidemark.operators.time_checks import missing_periods
+    df = spark.createDataFrame([(1, 5), (1, 7), (2, 50), (3, None)], "g int, v int")
+    assert [r.g for r in expression_between(df, "sum(v)", 0, 20, by=["g"]).collect()] == [2]
+    assert [r.v for r in expression_between(df, F.col("v") * 2, 0, 12).collect()] == [7, 50]
+    ts = spark.createDataFrame([(dt.datetime(2024, 1, 1, 0, 0),), (dt.datetime(2024, 1, 2, 0, 0),),
+                                (dt.datetime(2024, 1, 2, 5, 0),)], "t timestamp_ntz")
+    assert date_filter(ts, "t", dt.date(2024, 1, 1), dt.date(2024, 1, 2)).count() == 2
+    assert date_filter(ts, "t", dt.date(2024, 1, 1)).count() == 1
+    days = spark.createDataFrame([(dt.date(2024, 1, 1),), (dt.date(2024, 1, 4),)], "d date")
+    gaps = missing_periods(days, "d", start=dt.date(2024, 1, 1), end=dt.date(2024, 1, 8),
+                           exclusion_condition="dayofweek(period_start) IN (1, 7)")
+    assert sorted(r.period_start.day for r in gaps.collect()) == [2, 3, 5]

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.literals import ntz
+
 
 def _as_col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -171,3 +173,41 @@ def repeated_within_row(df: DataFrame, columns: list[str],
         raise ValueError(f"unknown ignore_row_if {ignore_row_if!r}")
     distinct_filled = F.size(F.array_distinct(F.array_compact(F.array(*cols))))
     return df.filter(keep & (distinct_filled < len(columns)))
+
+
+def expression_between(df: DataFrame, expression: str | Column, min_value=None,
+                       max_value=None, by: list[str] | None = None, strictly: bool = False,
+                       where=None) -> DataFrame:
+    """Rows (or, with ``by``, groups of an aggregate expression) whose
+    ``expression`` lies outside bounds; adds ``expression_value``.  NULL passes."""
+    expr = F.expr(expression) if isinstance(expression, str) else expression
+    rows = _where(df, where)
+    if by:
+        rows = rows.groupBy(*by).agg(expr.alias("expression_value"))
+    else:
+        rows = rows.withColumn("expression_value", expr)
+    v = F.col("expression_value")
+    bad = F.lit(False)
+    if min_value is not None:
+        bad = bad | ((v <= min_value) if strictly else (v < min_value))
+    if max_value is not None:
+        bad = bad | ((v >= max_value) if strictly else (v > max_value))
+    return rows.filter(F.coalesce(bad, F.lit(False)))
+
+
+def date_filter(df: DataFrame, column: str, start, end=None) -> DataFrame:
+    """Rows with ``column`` from ``start`` to ``end`` inclusive, or equal to
+    ``start`` when no end is given.  On a timestamp column the bounds are the
+    dates' midnights, so the end date itself contributes only its first instant."""
+    dtype = df.schema[column].dataType.simpleString()
+    c = F.col(column)
+    if dtype.startswith("timestamp"):
+        lo, hi = ntz(start), (ntz(end) if end is not None else None)
+        if dtype == "timestamp":
+            lo = lo.cast("timestamp")
+            hi = hi.cast("timestamp") if hi is not None else None
+    else:
+        lo, hi = F.lit(start), (F.lit(end) if end is not None else None)
+    if hi is None:
+        return df.filter(c == lo)
+    return df.filter((c >= lo) & (c <= hi))

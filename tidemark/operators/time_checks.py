@@ -152,11 +152,13 @@ def period_index(ts: Column, start: _dt.date, date_part: str, interval: int) ->
 
 def missing_periods(df: DataFrame, date_column: str, date_part: str = "day", interval: int = 1,
                     start: _dt.date | None = None, end: _dt.date | None = None,
-                    where=None) -> DataFrame:
+                    where=None, exclusion_condition: str | Column | None = None) -> DataFrame:
     """Period starts in ``[start, end)`` with no row (``period_start``).
 
-    Bounds default to the data's first and last dates.  The spine has one row
-    per period, so it is bounded by the calendar, not by the data.
+    Bounds default to the data's first and last dates.  Periods matching
+    ``exclusion_condition`` (an expression over ``period_start``, such as
+    weekends) are not required to have rows.  The spine has one row per
+    period, so it is bounded by the calendar, not by the data.
     """
     spark = df.sparkSession
     rows = _where(df, where).filter(F.col(date_column).isNotNull())
@@ -183,8 +185,13 @@ def missing_periods(df: DataFrame, date_column: str, date_part: str = "day", int
         n = -(-(end - start).days // days)
         starts = F.date_add(F.lit(start), (F.col("_p") * days).cast("int"))
     spine = spark.range(0, n).select(F.col("id").alias("_p"))
-    return (spine.join(seen, "_p", "left_anti").select(starts.alias("period_start"))
-            .filter(F.col("period_start") < F.lit(end)))
+    missing = (spine.join(seen, "_p", "left_anti").select(starts.alias("period_start"))
+               .filter(F.col("period_start") < F.lit(end)))
+    if exclusion_condition is not None:
+        excluded = (F.expr(exclusion_condition) if isinstance(exclusion_condition, str)
+                    else exclusion_condition)
+        missing = missing.filter(~F.coalesce(excluded, F.lit(False)))
+    return missing
 
 
 def group_sum_outliers(df: DataFrame, column: str, by: list[str],
