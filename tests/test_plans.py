@@ -61,3 +61,32 @@ def test_column_profile_is_one_aggregation(spark, sf001):
     text = plan_text(mx.collect_metrics(t.order_header, "order_header", "order_ts",
                                         mx.bucket_grid(monitoring.ORDERS_AS_OF, 14)))
     assert scans(text) == 1
+
+
+def test_bucketed_order_tables_join_without_shuffling_lines(spark, sf001):
+    from tidemark.sources import staging
+    from tidemark.sources.sinks import publish_table
+    from tidemark.sources.tables import read_table
+
+    def mart_plan(bucketed: bool) -> str:
+        staged = {}
+        for name in ["order_header", "order_detail", "truck", "menu", "franchise",
+                     "pos_location", "customer_loyalty"]:
+            by = ["order_id"] if bucketed and name in ("order_header", "order_detail") else None
+            staged[name] = publish_table(
+                staging.stage_source(name, read_table(spark, sf001, name)),
+                f"plan_test_{name}", bucket_by=by)
+        return plan_text(marts.orders_mart(
+            staged["order_detail"], staged["order_header"], staged["truck"], staged["menu"],
+            staged["franchise"], staged["pos_location"], staged["customer_loyalty"]))
+
+    # Plan the line/header join as a shuffle join, as it would be at scale.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plain, bucketed = mart_plan(False), mart_plan(True)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    on_order = r"hashpartitioning\(order_id"
+    assert len(re.findall(on_order, plain)) == 2
+    # Only the header side is shuffled to the buckets of the line table.
+    assert len(re.findall(on_order, bucketed)) == 1

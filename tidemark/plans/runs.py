@@ -30,8 +30,11 @@ def run_nightly_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_id = new_run_id()
     for name in POS_SOURCES:
         verify_schema(spark, tables_dir, name)
+    # Order headers and lines are bucketed on the order id, so the largest join of
+    # the marts reads both sides co-partitioned instead of shuffling the lines.
+    by_order = {"order_header": ["order_id"], "order_detail": ["order_id"]}
     staged = {name: publish_table(staging.stage_source(name, read_table(spark, tables_dir, name)),
-                                  f"staged_{name}", run_id)
+                                  f"staged_{name}", run_id, bucket_by=by_order.get(name))
               for name in POS_SOURCES}
     checks = quality.source_check_results(spark, tables_dir)
     append_history(checks, "check_results", run_id)

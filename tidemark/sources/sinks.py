@@ -23,16 +23,25 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def publish_table(df: DataFrame, name: str, run_id: str | None = None) -> DataFrame:
+def publish_table(df: DataFrame, name: str, run_id: str | None = None,
+                  bucket_by: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Write ``df`` as the new version of table ``name`` and return it read back.
 
     Reading the written files back cuts the lineage: later stages start from
-    storage instead of recomputing the plan after a lost executor.
+    storage instead of recomputing the plan after a lost executor.  With
+    ``bucket_by`` the table is hash-bucketed (and sorted) on those columns, so
+    later joins on them with a table bucketed the same way need no shuffle of
+    this side.
     """
     spark = df.sparkSession
     path = f"{warehouse_root(spark)}/{name}/{run_id or new_run_id()}"
-    df.write.mode("errorifexists").parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    if bucket_by:
+        n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (df.write.mode("errorifexists").bucketBy(n, *bucket_by).sortBy(*bucket_by)
+         .option("path", path).format("parquet").saveAsTable(name))
+        return spark.table(name)
+    df.write.mode("errorifexists").parquet(path)
     spark.catalog.createTable(name, path=path, source="parquet")
     return spark.read.parquet(path)
 
