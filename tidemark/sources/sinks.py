@@ -34,14 +34,20 @@ def publish_table(df: DataFrame, name: str, run_id: str | None = None,
     this side.
     """
     spark = df.sparkSession
-    path = f"{warehouse_root(spark)}/{name}/{run_id or new_run_id()}"
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    version = run_id or new_run_id()
+    path = f"{warehouse_root(spark)}/{name}/{version}"
+    # The new version is complete before the catalog entry moves to it, so a
+    # failed run leaves the previous version in place.
     if bucket_by:
         n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        staging_name = f"{name}__{version.replace('-', '_')}"
         (df.write.mode("errorifexists").bucketBy(n, *bucket_by).sortBy(*bucket_by)
-         .option("path", path).format("parquet").saveAsTable(name))
+         .option("path", path).format("parquet").saveAsTable(staging_name))
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        spark.sql(f"ALTER TABLE {_quote(staging_name)} RENAME TO {_quote(name)}")
         return spark.table(name)
     df.write.mode("errorifexists").parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.catalog.createTable(name, path=path, source="parquet")
     return spark.read.parquet(path)
 
