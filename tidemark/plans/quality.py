@@ -98,8 +98,8 @@ def resolve_table(spark: SparkSession, tables_dir: str, name: str,
                   built: dict[str, DataFrame] | None = None) -> DataFrame:
     """A source table, or a mart built from the sources when named like one.
 
-    ``built`` memoises tables within one job, so rules sharing a mart share
-    one plan (and Spark reuses its shuffles instead of recomputing it).
+    ``built`` memoises tables within one job, so rules sharing a mart build it
+    from one plan; each rule then prunes it to the columns it compares.
     """
     if built is not None:
         if name not in built:
