@@ -362,7 +362,45 @@ SELECT 'order_detail' AS source_relation, * FROM order_detail
 UNION ALL BY NAME
 SELECT 'order_header' AS source_relation, * FROM order_header"""
 
+DATE_DIMENSION_SQL = """
+WITH bounds AS (SELECT MIN(CAST(order_ts AS DATE)) AS lo, MAX(CAST(order_ts AS DATE)) AS hi
+                FROM order_header),
+days AS (SELECT CAST(g AS DATE) AS d,
+                CAST(CAST(g AS DATE) - INTERVAL 1 YEAR AS DATE) AS py,
+                CAST(g AS DATE) - 364 AS yoy
+         FROM bounds, generate_series(bounds.lo, bounds.hi, INTERVAL 1 DAY) t(g))
+SELECT d AS date_day, d - 1 AS prior_date_day, d + 1 AS next_date_day,
+       py AS prior_year_date_day, yoy AS prior_year_over_year_date_day,
+       dayofweek(d) + 1 AS day_of_week, isodow(d) AS day_of_week_iso,
+       dayname(d) AS day_of_week_name, strftime(d, '%a') AS day_of_week_name_short,
+       day(d) AS day_of_month, dayofyear(d) AS day_of_year,
+       d - CAST(dayofweek(d) AS INTEGER) AS week_start_date,
+       d - CAST(dayofweek(d) AS INTEGER) + 6 AS week_end_date,
+       yoy - CAST(dayofweek(yoy) AS INTEGER) AS prior_year_week_start_date,
+       yoy - CAST(dayofweek(yoy) AS INTEGER) + 6 AS prior_year_week_end_date,
+       weekofyear(d) AS week_of_year,
+       CAST(date_trunc('week', d) AS DATE) AS iso_week_start_date,
+       CAST(date_trunc('week', d) AS DATE) + 6 AS iso_week_end_date,
+       CAST(date_trunc('week', yoy) AS DATE) AS prior_year_iso_week_start_date,
+       CAST(date_trunc('week', yoy) AS DATE) + 6 AS prior_year_iso_week_end_date,
+       weekofyear(d) AS iso_week_of_year, strftime(d, '%G-W%V') AS iso_year_week,
+       weekofyear(yoy) AS prior_year_week_of_year, weekofyear(yoy) AS prior_year_iso_week_of_year,
+       month(d) AS month_of_year, monthname(d) AS month_name,
+       strftime(d, '%b') AS month_name_short,
+       CAST(date_trunc('month', d) AS DATE) AS month_start_date,
+       CAST(last_day(d) AS DATE) AS month_end_date,
+       CAST(date_trunc('month', py) AS DATE) AS prior_year_month_start_date,
+       CAST(last_day(py) AS DATE) AS prior_year_month_end_date,
+       quarter(d) AS quarter_of_year,
+       CAST(date_trunc('quarter', d) AS DATE) AS quarter_start_date,
+       CAST(date_trunc('quarter', d) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE)
+         AS quarter_end_date,
+       year(d) AS year_number, CAST(date_trunc('year', d) AS DATE) AS year_start_date,
+       CAST(date_trunc('year', d) + INTERVAL 1 YEAR - INTERVAL 1 DAY AS DATE) AS year_end_date
+FROM days"""
+
 ORACLE_CASES = [
+    ("date_dimension", run_date_dimension, DATE_DIMENSION_SQL),
     ("union_table_shards", run_union_table_shards, UNION_TABLE_SHARDS_SQL),
     ("localize_order_times", run_localize_order_times, LOCALIZE_ORDER_TIMES_SQL),
     ("select_except_columns", run_select_except_columns, SELECT_EXCEPT_COLUMNS_SQL),
