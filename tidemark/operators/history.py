@@ -112,9 +112,11 @@ def model_run_results(runs: DataFrame, models: DataFrame, model_key: str = "mode
     one model's runs.
     """
     joined = runs.join(models, model_key, "left")
-    by_model = Window.partitionBy(model_key).orderBy(F.col(started).desc())
-    day = Window.partitionBy(model_key, F.to_date(started)).orderBy(started).rowsBetween(
-        Window.unboundedPreceding, Window.unboundedFollowing)
+    # Runs starting at the same instant are ordered by run id, so ranks are stable.
+    by_model = Window.partitionBy(model_key).orderBy(F.col(started).desc(),
+                                                     F.col("run_id").desc())
+    day = (Window.partitionBy(model_key, F.to_date(started)).orderBy(started, "run_id")
+           .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     first_of_day = F.first("run_id").over(day)
     last_of_day = F.last("run_id").over(day)
     return (joined.withColumn("recency_rank", F.row_number().over(by_model))
