@@ -219,3 +219,18 @@ def test_model_runs_are_ranked_and_flagged_per_day(spark):
                                   "job_run_id string, started_at timestamp_ntz, finished_at timestamp_ntz")
     job = job_run_results(steps).first()
     assert job.job_run_execution_time == 7200.0 and job.steps == 2
+
+
+def test_aggregate_checks_on_null_and_empty_input(spark):
+    from tidemark.operators import aggregate_checks as agg
+    nulls = spark.createDataFrame([(1, None), (1, None), (2, "a"), (2, "a"), (3, "a"), (3, "b")],
+                                  "g int, v string")
+    assert agg.unique_share(nulls.filter("v is null"), "v").first().proportion == 1.0
+    assert [r.g for r in agg.groups_without_values(nulls, "v", ["g"]).collect()] == [1]
+    assert agg.groups_without_values(nulls.filter("v is null"), "v").count() == 1
+    assert agg.groups_without_values(nulls.filter("g > 9"), "v").count() == 1
+    assert [(r.g, r.only_value) for r in agg.constant_groups(nulls, "v", ["g"]).collect()] == \
+        [(2, "a")]
+    stats = agg.statistic_out_of_bounds(
+        spark.createDataFrame([(1, None), (2, 5.0)], "g int, x double"), "x", "mean", ["g"], 6)
+    assert [r.g for r in stats.collect()] == [2]
