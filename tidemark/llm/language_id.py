@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.llm.words import LOWER, _byte_set, find_words, mix, text_slices
+from tidemark.llm.words import LOWER, byte_set, find_words, mix, text_slices
 from tidemark.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -32,7 +32,7 @@ LONGEST_PIECE = 10
 # Longer words are cut at this many bytes.
 LONGEST_WORD = 32
 BATCH_BYTES = 4 << 20
-LETTERS = _byte_set((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
+LETTERS = byte_set((0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 _CODES = np.random.Generator(np.random.PCG64(5)).integers(1, 2 ** 63, 256, dtype=np.uint64)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 

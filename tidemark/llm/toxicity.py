@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.llm.words import ALPHANUMERIC, Words, _hashes, _LOWER_CODES, mix, text_words
+from tidemark.llm.words import (ALPHANUMERIC, LOWER_CODES, Words, hash_spans, mix,
+                                text_words)
 from tidemark.sources.tables import read_table
 
 # Labelled texts of each class that the fit uses, about.
@@ -39,7 +40,7 @@ def features(words: Words, stem: int) -> tuple[np.ndarray, np.ndarray]:
         return words.hash, np.ones(len(words.hash), dtype=bool)
     long = words.end - words.start > stem
     start = words.start[long]
-    return mix(_hashes(words.data, start, start + stem, _LOWER_CODES) + np.uint64(stem)), long
+    return mix(hash_spans(words.data, start, start + stem, LOWER_CODES) + np.uint64(stem)), long
 
 
 @dataclass

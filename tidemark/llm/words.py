@@ -17,7 +17,7 @@ SLICE_BYTES = 1 << 18
 _U64 = np.uint64
 
 
-def _byte_set(*ranges: tuple[int, int]) -> np.ndarray:
+def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
     table = np.zeros(256, dtype=bool)
     for first, last in ranges:
         table[first:last + 1] = True
@@ -25,16 +25,16 @@ def _byte_set(*ranges: tuple[int, int]) -> np.ndarray:
 
 
 # Bytes that words consist of: everything but white space ...
-SPACED = ~_byte_set((0x09, 0x0D), (0x20, 0x20))
+SPACED = ~byte_set((0x09, 0x0D), (0x20, 0x20))
 # ... or digits, ASCII letters and all characters beyond ASCII.
-ALPHANUMERIC = _byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
+ALPHANUMERIC = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[0x41:0x5B] += 0x20
 
 _RANDOM = np.random.Generator(np.random.PCG64(7))
 _BYTE_CODES = _RANDOM.integers(1, 2 ** 63, 256, dtype=_U64)
-_LOWER_CODES = _BYTE_CODES[LOWER]
+LOWER_CODES = _BYTE_CODES[LOWER]
 # Odd multipliers for the words of an n-gram, and a constant for each n.
 _PLACES = _RANDOM.integers(1, 2 ** 62, 64, dtype=_U64) * _U64(2) + _U64(1)
 _LENGTHS = _RANDOM.integers(1, 2 ** 63, 64, dtype=_U64)
@@ -116,7 +116,7 @@ class Words:
                          for s, e in zip(self.start[at:at + n], self.end[at:at + n]))
 
 
-def _hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray,
+def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray,
             codes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word, from running sums over pieces of the bytes."""
     out = np.empty(len(start), dtype=_U64)
@@ -152,8 +152,8 @@ def find_words(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray,
     opens[edges] = inside[1:-1][edges]
     closes[edges - 1] = inside[1:-1][edges - 1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    codes = _LOWER_CODES if fold_case else _BYTE_CODES
-    return Words(data, start, end, _hashes(data, start, end, codes),
+    codes = LOWER_CODES if fold_case else _BYTE_CODES
+    return Words(data, start, end, hash_spans(data, start, end, codes),
                  np.searchsorted(start, bounds))
 
 
