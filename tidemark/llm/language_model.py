@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import LOWER, Words, text_words
 from tidemark.sources.tables import read_table
 
-DEPTH = 6
+DEPTH = 5
 # Entries of the broadcast tree; a corpus with more n-grams gets shorter contexts.
 MAX_GRAMS = 2_500_000
 # Words whose counts are broadcast; counts of rarer ones are joined.
 MAX_WORDS = 1_000_000
 SPACE, END = 0x20, 0x0A
-END_KEY = 0
-HELD_COUNTS = 4_000_000
+# Words have keys with the highest bit set, n-grams of up to seven bytes have not.
+WORD_KEY = np.uint64(1 << 63)
+END_KEY = WORD_KEY
+# Counts that a task holds before it passes them on.
+HELD_COUNTS = 2_500_000
 
 
 def byte_stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -176,44 +179,39 @@ def merge_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray
 
 
 def corpus_counts(docs: DataFrame, depth: int) -> DataFrame:
-    """kind (`gram` or `word`), key and n of all byte n-grams and words of ``docs``.
+    """Key and n of all byte n-grams (key >= 0) and words (key < 0) of ``docs``.
 
-    The end of a text counts as the word with key END_KEY.
+    The end of a text counts as the word END_KEY.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list] = {"gram": [], "word": []}
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
         size = 0
-
-        def give() -> Iterator[pa.RecordBatch]:
-            for kind, parts in held.items():
-                if parts:
-                    keys, n = merge_counts(parts)
-                    parts.clear()
-                    for i in range(0, len(keys), 100_000):
-                        part = keys[i:i + 100_000].view(np.int64)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([kind] * len(part)), pa.array(part),
-                             pa.array(n[i:i + 100_000])], names=["kind", "key", "n"])
-
         for batch in batches:
             for _, words in text_words(batch.column("text")):
                 stream, bounds = byte_stream(words)
-                held["gram"].append(np.unique(byte_grams(stream, bounds, depth),
-                                              return_counts=True))
-                held["word"].append(np.unique(words.hash, return_counts=True))
-                held["word"].append((np.array([END_KEY], np.uint64),
-                                     np.array([len(bounds) - 1])))
-                size += len(held["gram"][-1][0]) + len(held["word"][-2][0])
+                parts += [np.unique(byte_grams(stream, bounds, depth), return_counts=True),
+                          np.unique(words.hash | WORD_KEY, return_counts=True),
+                          (np.array([END_KEY]), np.array([len(bounds) - 1]))]
+                size += len(parts[-3][0]) + len(parts[-2][0])
                 if size > HELD_COUNTS:
-                    held = {kind: [merge_counts(parts)] for kind, parts in held.items()}
-                    size = sum(len(parts[0][0]) for parts in held.values())
-                    if size > HELD_COUNTS // 2:
-                        yield from give()
-                        size = 0
-        yield from give()
+                    parts = [merge_counts(parts)]
+                    size = len(parts[0][0])
+                    if size > 0.8 * HELD_COUNTS:
+                        yield from _count_batches(parts)
+                        parts, size = [], 0
+        yield from _count_batches(parts)
+
+    return (docs.select("text").mapInArrow(count, "key bigint, n bigint")
+            .groupBy("key").agg(F.sum("n").alias("n")))
 
-    return (docs.select("text").mapInArrow(count, "kind string, key bigint, n bigint")
-            .groupBy("kind", "key").agg(F.sum("n").alias("n")))
+
+def _count_batches(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    if parts:
+        keys, n = merge_counts(parts)
+        for i in range(0, len(keys), 100_000):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[i:i + 100_000].view(np.int64)), pa.array(n[i:i + 100_000])],
+                names=["key", "n"])
 
 
 def build_tree(grams: DataFrame, depth: int, max_grams: int = MAX_GRAMS) -> ContextTree:
@@ -270,16 +268,16 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH,
     learn from all of ``training``.  A null or empty text is its end mark alone.
     """
     counts = corpus_counts(training, depth).checkpoint()
-    words = counts.filter("kind = 'word'").select("key", "n")
+    words = counts.filter("key < 0")
     known = WordCounts(words, max_words)
-    tree = build_tree(counts.filter("kind = 'gram'").select("key", "n"), depth, max_grams)
+    tree = build_tree(counts.filter("key >= 0"), depth, max_grams)
     depth = len(tree.grams) - 1
     shared = docs.sparkSession.sparkContext.broadcast((tree, known))
     total = math.log10(known.tokens + 0.1 * (known.distinct + 1)) if known.tokens else -1.0
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, known = shared.value
-        end = int(known.of(np.array([END_KEY], np.uint64))[0])
+        end = int(known.of(np.array([END_KEY]))[0])
         for batch in batches:
             parts = []
             rare: list[np.ndarray] = []
@@ -287,7 +285,7 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH,
                 stream, bounds = byte_stream(words)
                 logs = tree.log_probabilities(byte_grams(stream, bounds, depth))
                 n = np.diff(words.first)
-                keys, back = np.unique(words.hash, return_inverse=True)
+                keys, back = np.unique(words.hash | WORD_KEY, return_inverse=True)
                 count = known.of(keys)[back]
                 common = np.concatenate([[0.0], np.cumsum(
                     np.where(count > 0, np.log10(count + 0.1), 0.0))])
@@ -297,7 +295,7 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH,
                     n + 1, held[first[1:]] - held[first[:-1]] + (end > 0),
                     common[first[1:]] - common[first[:-1]] + math.log10(end + 0.1),
                     np.add.reduceat(logs, bounds[:-1]) / math.log(10), np.diff(bounds)))
-                keys = words.hash.view(np.int64)
+                keys = (words.hash | WORD_KEY).view(np.int64)
                 rare += [keys[a:b][count[a:b] == 0] for a, b in zip(first, first[1:])]
             columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0)] * 5
             yield pa.RecordBatch.from_arrays(
