@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import put_back, set_aside
 from tidemark.llm.components import connected_components, with_least
 from tidemark.llm.words import mix, text_words
 from tidemark.sources.tables import read_table
@@ -200,10 +201,12 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     classes = similar_components(docs, percent)
     first = (classes.filter("class IS NOT NULL").groupBy("class")
              .agg(F.min(F.struct("doc_id", "row_id"))["row_id"].alias("row_id")).select("row_id"))
-    rows = row_identity(docs)
     empty = classes.filter("class IS NULL").select("row_id").distinct()
+    used = ["doc_id", "text"]
+    rows = row_identity(set_aside(docs, used))
     kept = rows.join(first, "row_id", "left_semi").dropDuplicates(["row_id"])
-    return kept.unionByName(rows.join(empty, "row_id", "left_semi")).drop("row_id")
+    kept = kept.unionByName(rows.join(empty, "row_id", "left_semi"))
+    return put_back(kept, docs.columns, used)
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

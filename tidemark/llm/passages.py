@@ -20,8 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tidemark.llm.columns import put_back, set_aside
 from tidemark.llm.components import with_least
 from tidemark.llm.near_duplicates import SHINGLE, row_identity
 from tidemark.llm.words import Words, mix, text_words
@@ -200,8 +200,10 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """
     spans = passages.groupBy("row_id").agg(F.collect_set(
         F.struct("first_word", "n_words")).alias("spans"))
+    used, names = ["doc_id", "text"], docs.columns
+    docs = set_aside(docs, used)
     joined = row_identity(docs).join(spans, "row_id", "left")
-    schema = StructType([*docs.schema.fields])
+    schema = docs.schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -221,7 +223,8 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
                        for name in schema.names]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names).filter(pa.array(keep))
 
-    return joined.select(*docs.columns, "spans").mapInArrow(cut, schema)
+    cut_docs = joined.select(*docs.columns, "spans").mapInArrow(cut, schema)
+    return put_back(cut_docs, names, used)
 
 
 def run_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
