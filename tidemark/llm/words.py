@@ -117,7 +117,7 @@ class Words:
 
 
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray,
-            codes: np.ndarray) -> np.ndarray:
+               codes: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word, from running sums over pieces of the bytes."""
     out = np.empty(len(start), dtype=_U64)
     i = 0
@@ -125,11 +125,11 @@ def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray,
         origin = start[i]
         j = int(np.searchsorted(end, origin + _PIECE, side="right"))
         if j <= i:  # one word longer than a piece
-            h = _U64(0)
+            h = np.zeros(1, dtype=_U64)
             for at in range(origin, end[i], _PIECE):
                 part = codes[data[at:min(at + _PIECE, end[i])]]
-                h = mix(np.array([h + np.sum(part * _UP[:len(part)], dtype=_U64)]))[0]
-            out[i] = h
+                h = mix(h + np.sum(part * _UP[:len(part)], dtype=_U64, keepdims=True))
+            out[i] = h[0]
             i += 1
             continue
         sums = np.zeros(end[j - 1] - origin + 1, dtype=_U64)
