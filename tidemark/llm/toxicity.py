@@ -148,24 +148,25 @@ def logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, f
     return float(beta[0]), float(max(beta[1], 0.0))
 
 
-def fit_toxicity(labelled: DataFrame, max_texts: int = MAX_TEXTS) -> ToxicWords:
-    """Learn weights and calibration from ``labelled`` (text, toxic 0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> ToxicWords:
+    """Learn weights and calibration from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
-    About ``max_texts`` texts of each class are drawn by a hash of the text;
-    rows with a null are left out.  Without texts of both classes, no word is
-    toxic.
+    About ``max_texts`` labels of each class, 0 and 1, are drawn by a hash of the
+    doc_id.  They are few enough to be sent to the documents, which stay where
+    they are.  Rows with a null are left out.  Without texts of both classes, no
+    word is toxic.
     """
-    labelled = labelled.filter("toxic IN (0, 1) AND text IS NOT NULL").select("text", "toxic")
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    labels = labels.filter("toxic IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", "toxic")
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     model = ToxicWords(np.empty(0, np.uint64), np.empty(0))
     if len(sizes) < 2:
         return model
     share = F.when(F.col("toxic") == 1, min(1.0, max_texts / sizes[1])).otherwise(
         min(1.0, max_texts / sizes[0]))
-    spark = labelled.sparkSession
-    sample = (labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-              .repartition(2 * spark.sparkContext.defaultParallelism, F.xxhash64("text"))
-              .checkpoint())
+    spark = docs.sparkSession
+    drawn_labels = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    sample = (docs.filter("text IS NOT NULL").select("doc_id", "text")
+              .join(F.broadcast(drawn_labels), "doc_id").select("text", "toxic").checkpoint())
     # A third of the texts takes no part in the weights and tells what they are worth.
     spare = F.pmod(F.xxhash64("text", F.lit("spare")), F.lit(3)) == 0
     drawn = {r["toxic"]: r["count"] for r in
@@ -275,10 +276,9 @@ def score_toxicity(docs: DataFrame, model: ToxicWords) -> DataFrame:
 def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from three quarters of the labels."""
     bucket = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
-    docs = (read_table(spark, tables_dir, "documents").select("doc_id", "text")
-            .withColumn("held_out", F.coalesce(bucket == 2, F.lit(False))))
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
-    model = fit_toxicity(docs.filter("NOT held_out").join(labels, "doc_id"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = fit_toxicity(docs, read_table(spark, tables_dir, "labels").filter(bucket != 2))
+    docs = docs.withColumn("held_out", F.coalesce(bucket == 2, F.lit(False)))
     return score_toxicity(docs, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
         "passages")
