@@ -231,7 +231,7 @@ def build_tree(grams: DataFrame, depth: int, max_grams: int = MAX_GRAMS) -> Cont
 
 
 class WordCounts:
-    """Counts of the frequent words of the corpus, and its totals."""
+    """Counts of the corpus's frequent words and of the end of a text, and its totals."""
 
     def __init__(self, words: DataFrame, max_words: int):
         size = F.floor(F.log2("n"))
@@ -245,7 +245,8 @@ class WordCounts:
             if held > max_words:
                 self.least = 2 ** (r["size"] + 1)
                 break
-        table = words.filter(F.col("n") >= self.least).select("key", "n").toArrow()
+        end = F.lit(int(END_KEY.view(np.int64)))
+        table = words.filter((F.col("n") >= self.least) | (F.col("key") == end)).toArrow()
         keys = table["key"].to_numpy().view(np.uint64)
         order = np.argsort(keys)
         self.keys, self.counts = keys[order], table["n"].to_numpy()[order]
