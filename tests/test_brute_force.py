@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 
 from tidemark.functions import calendar as cal
 from tidemark.plans import governance, quality, reshaping
+from tidemark.sources.tables import read_table
 
 FLAGS = ["is_dairy_free_flag", "is_gluten_free_flag", "is_healthy_flag", "is_nut_free_flag"]
 
@@ -148,3 +149,24 @@ def test_order_date_dimension_covers_first_to_last_order(spark, sf001):
           if r["order_ts"] is not None]
     lo, hi = min(ts).date(), max(ts).date()
     assert min(days) == lo and max(days) == hi and len(days) == (hi - lo).days + 1
+
+
+def test_previous_row_does_not_depend_on_columns_read_or_reuse(spark, data_root):
+    """Differences along transaction time, over 64 ranges, against a plain sort."""
+    from tidemark.operators.time_checks import monotonic_violations
+    tx = read_table(spark, f"{data_root}/sf0.1", "card_transactions").filter(
+        "transaction_id IS NOT NULL AND tx_datetime IS NOT NULL")
+    rows = sorted((r.tx_datetime, r.transaction_id) for r in
+                  tx.select("tx_datetime", "transaction_id").collect())
+    expected = sum(b[1] <= a[1] for a, b in zip(rows, rows[1:]))
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                           "spark.sql.exchange.reuse")}
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        bad = monotonic_violations(tx, "transaction_id", "tx_datetime")
+        assert bad.count() == expected
+        assert len(bad.select("tx_amount", "terminal_id", "transaction_id").collect()) == expected
+    finally:
+        for k, v in kept.items():
+            spark.conf.set(k, v)

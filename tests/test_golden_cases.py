@@ -201,10 +201,11 @@ def test_volume_drop_on_the_last_two_days_is_flagged(spark):
 def test_relative_dates_snap_to_period_starts(spark):
     as_of = dt.date(2024, 1, 10)
     row = spark.range(1).select(
-        enrich.n_days_ago(3, as_of), enrich.tomorrow(as_of), enrich.last_week(as_of),
-        enrich.next_week(as_of), enrich.last_month(as_of), enrich.n_months_away(2, as_of),
-        enrich.last_month_name(as_of), enrich.next_month_number(as_of),
-        enrich.last_month_name(as_of, short=True)).first()
+        *[enrich.period_start(unit, offset, as_of) for unit, offset in (
+            ("day", -3), ("day", 1), ("week", -1), ("week", 1), ("month", -1), ("month", 2))],
+        cal.month_name(enrich.period_start("month", -1, as_of)),
+        F.month(enrich.period_start("month", 1, as_of)),
+        cal.month_name(enrich.period_start("month", -1, as_of), short=True)).first()
     assert tuple(row) == (dt.date(2024, 1, 7), dt.date(2024, 1, 11), dt.date(2024, 1, 1),
                           dt.date(2024, 1, 15), dt.date(2023, 12, 1), dt.date(2024, 3, 1),
                           "December", 2, "Dec")

@@ -90,17 +90,3 @@ def test_bucketed_order_tables_join_without_shuffling_lines(spark, sf001):
     assert len(re.findall(on_order, plain)) == 2
     # Only the header side is shuffled to the buckets of the line table.
     assert len(re.findall(on_order, bucketed)) == 1
-
-
-def test_broadcast_only_below_the_proven_bound(spark):
-    from tidemark.operators.joins import bounded_broadcasts
-    facts = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(5).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = bounded_broadcasts({"d": small}, max_rows=10)["d"]
-        assert "BroadcastExchange" in plan_text(facts.join(hinted, "k"))
-        refused = bounded_broadcasts({"d": small}, max_rows=3)["d"]
-        assert "BroadcastExchange" not in plan_text(facts.join(refused, "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -211,15 +211,16 @@ def fiscal_year_dates(dates: DataFrame, year_end_month: int = 12, week_start_day
 
     A fiscal year closes on the last day of the week (weeks start on
     ``week_start_day``, Sunday 1 .. Saturday 7) that ends nearest the end of
-    ``year_end_month``.  Returns ``fiscal_year_number``, ``fiscal_year_start_date``,
-    ``fiscal_year_end_date``, ``week_of_year`` and ``fiscal_week_of_year``.
-    Dates before the first computable year end are dropped.  The table of
-    year ends has one row per calendar year, so joining it is a broadcast.
+    ``year_end_month``, and its number is that calendar year less ``shift_year``.
+    Adds ``fiscal_year_number``, ``fiscal_year_start_date``,
+    ``fiscal_year_end_date`` and ``fiscal_week_of_year``; every date has its year.
+    The table of year ends has one row per calendar year, so joining it is a
+    broadcast.
     """
     spark = dates.sparkSession
     d = F.col(column)
     lo, hi = dates.agg(F.min(d), F.max(d)).first()
-    years = spark.range(lo.year - 1, hi.year + 2).select(F.col("id").cast("int").alias("y"))
+    years = spark.range(lo.year - 2, hi.year + 2).select(F.col("id").cast("int").alias("y"))
     month_end = F.last_day(F.make_date(F.col("y"), F.lit(year_end_month), F.lit(1)))
     # last day of the week containing month_end, and the one before it
     week_end_day = (week_start_day + 5) % 7 + 1
@@ -227,7 +228,7 @@ def fiscal_year_dates(dates: DataFrame, year_end_month: int = 12, week_start_day
     before = F.date_sub(after, 7)
     nearest = F.when(F.datediff(after, month_end) <= F.datediff(month_end, before), after) \
         .otherwise(before)
-    ends = years.select((F.col("y") + F.lit(shift_year - 1)).alias("fiscal_year_number"),
+    ends = years.select((F.col("y") + F.lit(-shift_year)).alias("fiscal_year_number"),
                         nearest.alias("fiscal_year_end_date"))
     w = Window.orderBy("fiscal_year_end_date")
     ends = ends.withColumn("fiscal_year_start_date",
@@ -246,15 +247,21 @@ def fiscal_periods(dates: DataFrame, year_end_month: int = 12, week_start_day: i
     """Retail 4-5-4 periods and quarters on top of :func:`fiscal_year_dates`.
 
     Weeks 1-4 form period 1, 5-9 period 2, 10-13 period 3, and so on per
-    quarter; week 53 belongs to period 12.
+    quarter; week 53 belongs to period 12.  Adds ``fiscal_quarter_number``,
+    ``fiscal_period_number``, ``fiscal_period_of_quarter`` and
+    ``fiscal_week_of_period``.
     """
     fy = fiscal_year_dates(dates, year_end_month, week_start_day, shift_year, column)
     wk = F.least(F.col("fiscal_week_of_year"), F.lit(52))
     quarter = ((wk - 1) / 13).cast("int") + 1
     week_in_q = wk - (quarter - 1) * 13
     in_q = F.when(week_in_q <= 4, 1).when(week_in_q <= 9, 2).otherwise(3)
+    before = F.when(in_q == 1, 0).when(in_q == 2, 4).otherwise(9)
+    week_of_period = F.col("fiscal_week_of_year") - (quarter - 1) * 13 - before
     return fy.select("*", quarter.alias("fiscal_quarter_number"),
-                     ((quarter - 1) * 3 + in_q).cast("int").alias("fiscal_period_number"))
+                     ((quarter - 1) * 3 + in_q).cast("int").alias("fiscal_period_number"),
+                     in_q.alias("fiscal_period_of_quarter"),
+                     week_of_period.cast("int").alias("fiscal_week_of_period"))
 
 
 def base_dates(spark: SparkSession, as_of: _dt.date, n_dateparts: int,

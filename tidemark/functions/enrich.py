@@ -122,7 +122,7 @@ def url_path(url) -> Column:
 
 def url_parameter(url, name: str) -> Column:
     """Value of the query parameter with exactly this name; NULL when absent or empty."""
-    query = F.regexp_extract(_c(url), r"\?([^#]*)", 1)
+    query = F.regexp_extract(_c(url), r"^[^?#]*\?([^#]*)", 1)
     value = F.regexp_extract(query, r"(?:^|&)" + re.escape(name) + r"=([^&]*)", 1)
     return F.nullif(value, F.lit(""))
 
@@ -203,77 +203,14 @@ def relative_period_tags(d, as_of: _dt.date) -> dict[str, Column]:
     }
 
 
-def n_days_ago(n: int, as_of: _dt.date) -> Column:
-    return F.date_sub(F.lit(as_of), n)
-
-
-def n_months_ago(n: int, as_of: _dt.date) -> Column:
-    """First day of the month ``n`` months before ``as_of``'s month."""
-    return F.add_months(F.trunc(F.lit(as_of), "month"), -n)
-
-
-def n_weeks_ago(n: int, as_of: _dt.date) -> Column:
-    """Monday of the week ``n`` weeks before ``as_of``'s week."""
-    return F.date_sub(F.trunc(F.lit(as_of), "week"), 7 * n)
-
-
-def n_days_away(n: int, as_of: _dt.date) -> Column:
-    return F.date_add(F.lit(as_of), n)
-
-
-def n_weeks_away(n: int, as_of: _dt.date) -> Column:
-    """Monday of the week ``n`` weeks after ``as_of``'s week."""
-    return F.date_add(F.trunc(F.lit(as_of), "week"), 7 * n)
-
-
-def n_months_away(n: int, as_of: _dt.date) -> Column:
-    """First day of the month ``n`` months after ``as_of``'s month."""
-    return F.add_months(F.trunc(F.lit(as_of), "month"), n)
-
-
-def yesterday(as_of: _dt.date) -> Column:
-    return n_days_ago(1, as_of)
-
-
-def tomorrow(as_of: _dt.date) -> Column:
-    return n_days_away(1, as_of)
-
-
-def last_week(as_of: _dt.date) -> Column:
-    return n_weeks_ago(1, as_of)
-
-
-def next_week(as_of: _dt.date) -> Column:
-    return n_weeks_away(1, as_of)
-
-
-def last_month(as_of: _dt.date) -> Column:
-    return n_months_ago(1, as_of)
-
-
-def next_month(as_of: _dt.date) -> Column:
-    return n_months_away(1, as_of)
-
-
-def month_number(d: Column) -> Column:
-    return F.month(d)
-
-
-def month_name(d: Column, short: bool = False) -> Column:
-    return F.date_format(d, "MMM" if short else "MMMM")
-
-
-def last_month_number(as_of: _dt.date) -> Column:
-    return month_number(last_month(as_of))
-
-
-def next_month_number(as_of: _dt.date) -> Column:
-    return month_number(next_month(as_of))
-
-
-def last_month_name(as_of: _dt.date, short: bool = False) -> Column:
-    return month_name(last_month(as_of), short)
-
-
-def next_month_name(as_of: _dt.date, short: bool = False) -> Column:
-    return month_name(next_month(as_of), short)
+def period_start(unit: str, offset: int, as_of: _dt.date) -> Column:
+    """First day of the day, week (from Monday) or month ``offset`` units from that of
+    ``as_of``; a negative offset lies in the past."""
+    day = F.lit(as_of)
+    if unit == "day":
+        return F.date_add(day, offset)
+    if unit == "week":
+        return F.date_add(F.trunc(day, "week"), 7 * offset)
+    if unit == "month":
+        return F.add_months(F.trunc(day, "month"), offset)
+    raise ValueError(f"unknown unit {unit!r}")

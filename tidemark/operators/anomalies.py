@@ -86,16 +86,22 @@ def flag_anomalies(scores: DataFrame, sensitivity: float = 3.0, direction: str =
                    backfill_days: int = 2, fail_on_zero: bool = False,
                    spike_failure_percent_threshold: float | None = None,
                    drop_failure_percent_threshold: float | None = None,
-                   spike_only: list[str] | None = None) -> DataFrame:
+                   spike_only: list[str] | None = None,
+                   window_end: Column | None = None) -> DataFrame:
     """Points of the detection period with ``is_anomalous``.
 
+    The period is the last ``backfill_days`` before ``window_end``, which may
+    differ from row to row; without it, before the newest bucket of all scores.
+
     A point is anomalous when scored and beyond ``sensitivity`` in the
     monitored direction (spike-only metrics never flag drops), or when it is
     0 with ``fail_on_zero``.  Percentage thresholds additionally require the
     change from the baseline mean to exceed them.
     """
     spike_only = SPIKE_ONLY_METRICS if spike_only is None else spike_only
-    recent = scores.filter(F.col("bucket_end") > detection_start(scores, backfill_days))
+    start = (detection_start(scores, backfill_days) if window_end is None
+             else F.timestamp_add("DAY", F.lit(-backfill_days), window_end))
+    recent = scores.filter(F.col("bucket_end") > start)
     z, v, avg = F.col("anomaly_score"), F.col("metric_value"), F.col("training_avg")
     spike_ok = F.lit(direction in ("both", "spike"))
     drop_ok = F.lit(direction in ("both", "drop")) & ~F.col("metric_name").isin(spike_only)

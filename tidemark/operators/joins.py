@@ -1,59 +1,27 @@
-"""Join helpers: size-checked broadcasts and skew-safe outer joins."""
+"""Skew-safe outer joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension we are willing to ship to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast ``df`` only when it is proven to hold at most ``max_rows`` rows.
-
-    The row count of a plain Parquet scan comes from file footers, so the
-    check is cheap.  Above the bound the DataFrame is returned unchanged and
-    Spark plans a shuffle join (AQE may still broadcast it at run time).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def bounded_broadcasts(frames: dict[str, DataFrame],
-                       max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict[str, DataFrame]:
-    """:func:`bounded_broadcast` for several DataFrames with a single Spark job.
-
-    Each input contributes at most ``max_rows + 1`` rows to one union of
-    counts, so the check costs one small job however many dimensions a
-    query joins.
-    """
-    names = list(frames)
-    counts = None
-    for i, name in enumerate(names):
-        part = frames[name].limit(max_rows + 1).groupBy().agg(
-            F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-        counts = part if counts is None else counts.unionByName(part)
-    sizes = {names[r.i]: r.n for r in counts.collect()}
-    return {name: (F.broadcast(df) if sizes[name] <= max_rows else df)
-            for name, df in frames.items()}
-
 
 def left_join_nullable_key(left: DataFrame, right: DataFrame, left_key: str,
                            right_key: str) -> DataFrame:
-    """Left join on a key that is often NULL, without a NULL hot spot.
+    """Left join on an integer key that is often NULL, without a NULL hot spot.
 
-    A shuffle join sends every NULL key to one reduce task.  Rows with a NULL
-    key can never match, so they skip the join and receive NULL columns; only
-    keyed rows are shuffled.  ``right`` must already carry just the wanted
-    columns, named apart from ``left``'s; ``right_key`` is dropped.
+    A shuffle join sends every NULL key to one reduce task.  Here such a row is
+    joined on a hash of itself instead, which spreads these rows, and on a mark
+    that no row of ``right`` has, so they match nothing.  ``right`` must already
+    carry just the wanted columns, named apart from ``left``'s; ``right_key`` is
+    dropped.
     """
-    right_cols = [c for c in right.columns if c != right_key]
-    keyed = left.filter(F.col(left_key).isNotNull())
-    joined = keyed.join(right, keyed[left_key] == right[right_key], "left").select(
-        *[keyed[c] for c in left.columns], *[right[c] for c in right_cols])
-    anonymous = left.filter(F.col(left_key).isNull()).select(
-        *left.columns,
-        *[F.lit(None).cast(right.schema[c].dataType).alias(c) for c in right_cols])
-    return joined.unionByName(anonymous)
+    anonymous = F.col(left_key).isNull()
+    marked = left.withColumns({
+        "_key": F.when(anonymous, F.xxhash64(*left.columns)).otherwise(
+            F.col(left_key).cast("bigint")),
+        "_anonymous": anonymous})
+    keyed = right.filter(F.col(right_key).isNotNull()).withColumns({
+        "_key": F.col(right_key).cast("bigint"), "_anonymous": F.lit(False)})
+    return marked.join(keyed, ["_key", "_anonymous"], "left").drop(
+        "_key", "_anonymous", right_key)

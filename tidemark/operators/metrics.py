@@ -10,6 +10,7 @@ aggregation, i.e. one scan, and are unpivoted into the long metric layout.
 
 from __future__ import annotations
 
+import calendar
 import datetime as _dt
 import re
 from dataclasses import dataclass
@@ -42,7 +43,9 @@ class BucketGrid:
     def bucket_end(self, i: int) -> _dt.datetime:
         if self.period == "month":
             m = self.start.month - 1 + (i + 1) * self.count
-            return self.start.replace(year=self.start.year + m // 12, month=m % 12 + 1)
+            year, month = self.start.year + m // 12, m % 12 + 1
+            day = min(self.start.day, calendar.monthrange(year, month)[1])
+            return self.start.replace(year=year, month=month, day=day)
         return self.start + _dt.timedelta(hours=_UNIT_HOURS[self.period] * self.count * (i + 1))
 
     @property
@@ -64,7 +67,10 @@ class BucketGrid:
         """Bucket number of ``ts`` (negative before the grid)."""
         start = ntz(self.start)
         if self.period == "month":
-            return F.floor(F.timestamp_diff("MONTH", start, ts) / self.count).cast("bigint")
+            # Buckets start on the month's last day where it lacks the grid's day.
+            months = (F.year(ts) - self.start.year) * 12 + F.month(ts) - self.start.month
+            begun = months - (ts < F.timestamp_add("MONTH", months, start)).cast("int")
+            return F.floor(begun / self.count).cast("bigint")
         micros = _UNIT_HOURS[self.period] * self.count * 3600 * 1_000_000
         return F.floor(F.timestamp_diff("MICROSECOND", start, ts) / micros).cast("bigint")
 

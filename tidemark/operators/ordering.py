@@ -1,20 +1,62 @@
 """Previous-row lookups along a global order without a single-task sort.
 
 An unpartitioned window (``lag`` over the whole table) pulls every row into
-one task.  Instead the table is range-partitioned on the sort key, ``lag``
-runs inside each range, and the first row of each range takes its previous
-value from the last row of the nearest non-empty range before it.  The
-per-range edge table holds at most one row per partition, so broadcasting it
-is bounded by the partition count, not by the data.
+one task.  Instead boundaries are drawn once from a bounded sample of the sort
+keys, each row gets the number of its range from them, and ``lag`` runs inside
+each range.  The first row of a range takes its previous value from the last row
+of the nearest range before it.  Rows and range ends use the same boundaries,
+whatever columns are read and however the stages are scheduled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, TimestampNTZType
+
+from tidemark.functions.literals import ntz
 
 _PART = "_range_part"
 _POS = "_range_pos"
+# Sampled keys per range.
+SAMPLE_PER_RANGE = 20
+
+
+def range_number(df: DataFrame, order_cols: list[str], n_ranges: int) -> Column:
+    """Number of each row's range, from boundaries between sampled keys of ``df``.
+
+    Distinct keys are drawn by hash, so the draw is the same in every run.  The
+    boundaries lie in blocks, and a row is compared with the first of each block
+    and then with one block.
+    """
+    key = F.struct(*[F.col(c).alias(c) for c in order_cols])
+    sample = (df.select(key.alias("key")).distinct().orderBy(F.xxhash64("key"))
+              .limit(n_ranges * SAMPLE_PER_RANGE).orderBy("key").toArrow().column("key"))
+    step = max(1, math.ceil(len(sample) / n_ranges))
+    bounds = [key.as_py() for key in sample[step::step]] if len(sample) > step else []
+    if not bounds:
+        return F.lit(0)
+    fields = df.select(*order_cols).schema.fields
+    # One literal each: the optimiser folds the arrays into constants.
+    bounds = [F.struct(*[_literal(bound[f.name], f).alias(f.name) for f in fields])
+              for bound in bounds]
+    size = math.ceil(math.sqrt(len(bounds)))
+    blocks = [bounds[i:i + size] for i in range(0, len(bounds), size)]
+
+    def passed(keys: Column) -> Column:
+        return F.size(F.filter(keys, lambda bound: bound <= key))
+
+    block = passed(F.array(*[b[0] for b in blocks]))
+    return F.when(block == 0, 0).otherwise((block - 1) * size + passed(
+        F.get(F.array(*[F.array(*b) for b in blocks]), block - 1)))
+
+
+def _literal(value, field: StructField) -> Column:
+    if isinstance(field.dataType, TimestampNTZType):
+        return ntz(value)
+    return F.lit(value).cast(field.dataType)
 
 
 def with_previous_in_order(df: DataFrame, order_cols: list[str], value_cols: list[str],
@@ -28,10 +70,8 @@ def with_previous_in_order(df: DataFrame, order_cols: list[str], value_cols: lis
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in order_cols])
-              .withColumn(_PART, F.spark_partition_id()))
-    order = [F.col(c).asc_nulls_first() for c in order_cols]
-    w = Window.partitionBy(_PART).orderBy(*order)
+    ranged = df.withColumn(_PART, range_number(df, order_cols, n))
+    w = Window.partitionBy(_PART).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     inner = ranged.withColumn(_POS, F.row_number().over(w))
     for c in value_cols:
         inner = inner.withColumn(prefix + c, F.lag(c).over(w))
@@ -40,7 +80,7 @@ def with_previous_in_order(df: DataFrame, order_cols: list[str], value_cols: lis
                            F.struct(*order_cols)).alias("_last")))
     edges = edges.select(
         _PART, F.lag("_last").over(Window.orderBy(_PART)).alias("_edge_prev"))
-    out = inner.join(F.broadcast(edges), _PART, "left")
+    out = inner.join(edges, _PART, "left")
     for c in value_cols:
         out = out.withColumn(prefix + c, F.when(F.col(_POS) == 1, F.col("_edge_prev")[c])
                              .otherwise(F.col(prefix + c)))

@@ -204,7 +204,7 @@ def group_sum_outliers(df: DataFrame, column: str, by: list[str],
     sums = df.groupBy(*by).agg(F.sum(column).alias("group_sum"))
     stats = sums.select(F.struct(F.avg("group_sum").cast("double").alias("m"),
                                  F.stddev_samp("group_sum").alias("s"))).scalar()
-    z = (F.col("group_sum").cast("double") - stats["m"]) / stats["s"]
+    z = F.try_divide(F.col("group_sum").cast("double") - stats["m"], stats["s"])
     return sums.withColumn("z_score", z).filter(F.abs(F.col("z_score")) > sigma_threshold)
 
 
@@ -235,7 +235,8 @@ def moving_stdev_outliers(df: DataFrame, column: str, date_column: str, as_of: _
     trend = order.rowsBetween(-trend_periods, -1)
     series = (series.withColumn("_mean", F.avg("metric_value").over(trend))
               .withColumn("_sd", F.stddev_samp("metric_value").over(trend)))
-    series = series.withColumn("z_score", (F.col("metric_value") - F.col("_mean")) / F.col("_sd"))
+    series = series.withColumn("z_score", F.try_divide(
+        F.col("metric_value") - F.col("_mean"), F.col("_sd")))
     as_of_ts = ntz(as_of)
     first_tested = F.timestamp_add(UNITS[period], F.lit(-test_periods), as_of_ts)
     period_end = F.timestamp_add(UNITS[period], F.lit(1), F.col("_period"))

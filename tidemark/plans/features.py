@@ -264,36 +264,16 @@ CROSS JOIN bounds b
 """
 
 
-def entity_day_grid(df: DataFrame, entity: str, ts: str) -> DataFrame:
-    """Every entity with every date from the data's first to its last date.
-
-    Each distinct entity expands its own date sequence, so the grid is
-    built without a cross join; its size is entities x days by definition,
-    which is why the trailing-window features above do not use it.
-    """
-    span = df.select(F.struct(F.min(F.to_date(ts)).alias("lo"),
-                              F.max(F.to_date(ts)).alias("hi"))).scalar()
-    return (df.select(entity).distinct()
-            .select(entity, F.explode(F.sequence(span["lo"], span["hi"])).alias("day")))
-
-
 def daily_activity(df: DataFrame, entity: str, ts: str,
                    measures: dict[str, F.Column]) -> DataFrame:
-    """Daily aggregates per entity on the dense grid, zero for idle days.
-
-    Events are aggregated per (entity, day) first, so only the small daily
-    table meets the grid.
-    """
-    daily = (df.groupBy(entity, F.to_date(ts).alias("day"))
-             .agg(*[expr.alias(name) for name, expr in measures.items()]))
-    grid = entity_day_grid(df, entity, ts)
-    return grid.join(daily, [entity, "day"], "left").select(
-        entity, "day", *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in measures])
+    """Daily aggregates per entity, one row for each day with a row of ``df``."""
+    return (df.groupBy(entity, F.to_date(ts).alias("day"))
+            .agg(*[expr.alias(name) for name, expr in measures.items()]))
 
 
 def run_customer_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per card customer and calendar day: transactions with a positive amount
-    and the amount spent, zero on idle days."""
+    """Per card customer and active day: transactions with a positive amount and
+    the amount spent."""
     tx = read_table(spark, tables_dir, "card_transactions")
     return daily_activity(tx, "customer_id", "tx_datetime", {
         "tx_count": F.count_if(F.col("tx_amount") > 0),
@@ -301,17 +281,10 @@ def run_customer_daily_activity(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 CUSTOMER_DAILY_ACTIVITY_SQL = """
-WITH days AS (
-  SELECT CAST(d AS DATE) AS day FROM generate_series(
-    (SELECT MIN(CAST(tx_datetime AS DATE)) FROM card_transactions),
-    (SELECT MAX(CAST(tx_datetime AS DATE)) FROM card_transactions), INTERVAL 1 DAY) g(d)),
-grid AS (SELECT c.customer_id, days.day
-         FROM (SELECT DISTINCT customer_id FROM card_transactions) c CROSS JOIN days)
-SELECT g.customer_id, g.day, COUNT(t.transaction_id) FILTER (WHERE t.tx_amount > 0) AS tx_count,
-       COALESCE(SUM(COALESCE(t.tx_amount, 0)), 0) AS tx_amount
-FROM grid g LEFT JOIN card_transactions t
-  ON t.customer_id = g.customer_id AND CAST(t.tx_datetime AS DATE) = g.day
-GROUP BY g.customer_id, g.day
+SELECT customer_id, CAST(tx_datetime AS DATE) AS day,
+       COUNT(*) FILTER (WHERE tx_amount > 0) AS tx_count,
+       SUM(COALESCE(tx_amount, 0)) AS tx_amount
+FROM card_transactions GROUP BY 1, 2
 """
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import bounded_broadcasts, left_join_nullable_key
+from tidemark.operators.joins import left_join_nullable_key
 from tidemark.sources.sinks import publish_table
 from tidemark.sources.tables import Tables
 
@@ -28,34 +28,29 @@ def orders_mart(detail: DataFrame, header: DataFrame, truck: DataFrame, menu: Da
     """One row per order line with its header, truck, menu item, franchisee,
     location and (when known) loyalty customer.
 
-    The fixed-size dimensions are broadcast after a size check.  Headers are
-    enriched before meeting the far larger line table, and the loyalty join
-    skips anonymous orders (about two thirds) instead of shuffling their NULL
-    keys into one task.
+    Headers are enriched before meeting the far larger line table, and the
+    loyalty join spreads anonymous orders (about two thirds) over all tasks.
+    Spark broadcasts the dimensions that are small enough.
     """
-    dims = bounded_broadcasts({
-        "franchise": franchise.select(
-            "franchise_id", F.col("first_name").alias("franchisee_first_name"),
-            F.col("last_name").alias("franchisee_last_name")),
-        "truck": truck.select("truck_id", "primary_city", "region", "country", "franchise_flag",
-                              "franchise_id"),
-        "location": location.select("location_id"),
-        "menu": menu.select("menu_item_id", "truck_brand_name", "menu_type", "menu_item_name"),
-    })
-    trucks = dims["truck"].join(dims["franchise"], "franchise_id")
+    franchisees = franchise.select(
+        "franchise_id", F.col("first_name").alias("franchisee_first_name"),
+        F.col("last_name").alias("franchisee_last_name"))
+    trucks = truck.select("truck_id", "primary_city", "region", "country", "franchise_flag",
+                          "franchise_id").join(franchisees, "franchise_id")
     headers = (header.select(
         "order_id", "truck_id", F.col("location_id").cast("bigint").alias("location_id"),
         F.col("customer_id").alias("order_customer_id"), "order_ts", "order_amount",
         "order_tax_amount", "order_discount_amount", "order_total")
         .join(trucks, "truck_id")
-        .join(dims["location"], "location_id"))
+        .join(location.select("location_id"), "location_id"))
     customers = loyalty.select(
         F.col("customer_id").alias("loyalty_key"), "customer_id", "first_name", "last_name",
         "e_mail", "phone_number", "children_count", "gender", "marital_status")
     headers = left_join_nullable_key(headers, customers, "order_customer_id", "loyalty_key")
     lines = (detail.select("order_detail_id", "order_id", "menu_item_id", "line_number",
                            "quantity", "unit_price", "price")
-             .join(dims["menu"], "menu_item_id"))
+             .join(menu.select("menu_item_id", "truck_brand_name", "menu_type",
+                               "menu_item_name"), "menu_item_id"))
     return lines.join(headers, "order_id").select(*ORDERS_MART_COLUMNS)
 
 

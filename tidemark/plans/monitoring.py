@@ -175,11 +175,13 @@ def _series(long: DataFrame, table: str, metric: str, value: str) -> DataFrame:
                        "bucket_end", F.col(value).cast("double").alias("metric_value"))
 
 
-def _detect(series: DataFrame, sensitivity: float = 3.0, direction: str = "both",
-            extra: list[str] | None = None) -> DataFrame:
+def _detect(series: DataFrame, as_of: _dt.datetime, sensitivity: float = 3.0,
+            direction: str = "both") -> DataFrame:
+    """Score the series and flag the last days before ``as_of``."""
     scores = an.anomaly_scores(series, series=["full_table_name", "column_name", "metric_name",
                                                "dimension_value"])
-    return an.flag_anomalies(scores, sensitivity, direction, DETECTION_DAYS)
+    return an.flag_anomalies(scores, sensitivity, direction, DETECTION_DAYS,
+                             window_end=ntz(as_of))
 
 
 def run_volume_anomalies(spark: SparkSession, tables_dir: str, as_of=METRICS_AS_OF,
@@ -187,7 +189,7 @@ def run_volume_anomalies(spark: SparkSession, tables_dir: str, as_of=METRICS_AS_
     grid = mx.bucket_grid(as_of, training_days + DETECTION_DAYS)
     vol = mx.volume_metric(read_table(spark, tables_dir, "card_transactions"), "tx_datetime",
                            grid)
-    flagged = _detect(_series(vol, "card_transactions", "row_count", "row_count"))
+    flagged = _detect(_series(vol, "card_transactions", "row_count", "row_count"), as_of)
     return flagged.select("bucket_end", F.col("metric_value").cast("bigint").alias("row_count"),
                           "anomaly_score", "is_anomalous")
 
@@ -195,7 +197,7 @@ def run_volume_anomalies(spark: SparkSession, tables_dir: str, as_of=METRICS_AS_
 def run_freshness_anomalies(spark: SparkSession, tables_dir: str, as_of=ORDERS_AS_OF) -> DataFrame:
     fresh = mx.freshness_metric(read_table(spark, tables_dir, "order_header"), "order_ts",
                                 order_grid(as_of))
-    flagged = _detect(_series(fresh, "order_header", "freshness", "freshness_seconds"),
+    flagged = _detect(_series(fresh, "order_header", "freshness", "freshness_seconds"), as_of,
                       direction="spike")
     return flagged.select("bucket_end", F.col("metric_value").alias("freshness_seconds"),
                           "anomaly_score", "is_anomalous")
@@ -206,7 +208,7 @@ def run_event_freshness_anomalies(spark: SparkSession, tables_dir: str,
     lag = mx.event_freshness_metric(read_table(spark, tables_dir, "order_header"), "order_ts",
                                     _served_at(), order_grid(as_of))
     flagged = _detect(_series(lag, "order_header", "event_freshness",
-                              "event_freshness_seconds"), direction="spike")
+                              "event_freshness_seconds"), as_of, direction="spike")
     return flagged.select("bucket_end", F.col("metric_value").alias("event_freshness_seconds"),
                           "anomaly_score", "is_anomalous")
 
@@ -217,7 +219,7 @@ def run_dimension_anomalies(spark: SparkSession, tables_dir: str, as_of=ORDERS_A
     series = dims.select(F.lit("order_header").alias("full_table_name"),
                          F.lit("dimension").alias("metric_name"), "dimension_value",
                          "bucket_end", F.col("row_count").cast("double").alias("metric_value"))
-    flagged = _detect(series)
+    flagged = _detect(series, as_of)
     return flagged.select("dimension_value", "bucket_end",
                           F.col("metric_value").cast("bigint").alias("row_count"),
                           "anomaly_score", "is_anomalous")
@@ -228,7 +230,7 @@ def run_all_columns_anomalies(spark: SparkSession, tables_dir: str, as_of=ORDERS
                               exclude_regexp: str | None = None) -> DataFrame:
     """Profile every order-header column per day and flag anomalous metrics, one scan."""
     long = order_column_metrics(spark, tables_dir, as_of, exclude_prefix, exclude_regexp)
-    flagged = _detect(long)
+    flagged = _detect(long, as_of)
     return flagged.select("column_name", "metric_name", "bucket_end", "metric_value",
                           "anomaly_score", "is_anomalous")
 
@@ -337,7 +339,7 @@ def table_anomalies(df: DataFrame, table_name: str, ts: str, as_of: _dt.datetime
     series = parts[0]
     for p in parts[1:]:
         series = series.unionByName(p)
-    return _detect(series, sensitivity, direction)
+    return _detect(series, as_of, sensitivity, direction)
 
 
 def column_anomalies(df: DataFrame, table_name: str, column: str, ts: str, as_of: _dt.datetime,
@@ -347,7 +349,7 @@ def column_anomalies(df: DataFrame, table_name: str, column: str, ts: str, as_of
     chosen = {column: metrics or mx.default_metrics(df.schema[column].dataType)}
     long = mx.collect_metrics(df, table_name, ts, mx.bucket_grid(as_of, days_back),
                               metrics=chosen, dimensions=dimensions)
-    return _detect(long, sensitivity)
+    return _detect(long, as_of, sensitivity)
 
 
 _BUCKETS = """b AS (SELECT i, TIMESTAMP '2023-12-18 00:00:00' + INTERVAL (i) DAY AS bucket_start,

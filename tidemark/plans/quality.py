@@ -126,6 +126,11 @@ def active_rules(spark: SparkSession, tables_dir: str, test_id: int | None = Non
     return rules.orderBy("test_id").collect()
 
 
+RULE_FAILURES = ("test_id int, group_values array<string>, measure_column string, "
+                 "target_measure_column string, source_sum decimal(38,4), "
+                 "target_sum decimal(38,4), difference decimal(38,4)")
+
+
 def rule_failures(spark: SparkSession, tables_dir: str, rule, start=None,
                   end=None, built: dict[str, DataFrame] | None = None) -> DataFrame:
     """Failing groups of one rule, in the rule-table output shape."""
@@ -173,9 +178,11 @@ def run_reconcile_rule(spark: SparkSession, tables_dir: str, test_id: int = 101,
 
 
 def run_reconcile_all_active_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Evaluate every active rule over all rows in one job."""
+    """Evaluate every active rule over all rows in one job; no rule, no rows."""
     rules = active_rules(spark, tables_dir)
     built: dict[str, DataFrame] = {}
+    if not rules:
+        return spark.createDataFrame([], RULE_FAILURES)
     failures = reconcile.union_frames(
         [rule_failures(spark, tables_dir, r, built=built) for r in rules])
     return _record_rules(failures, sorted({r.test_id for r in rules}),

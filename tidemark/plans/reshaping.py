@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tidemark.functions import calendar as cal
 from tidemark.functions import enrich
 from tidemark.operators import reshape
-from tidemark.operators.joins import bounded_broadcast
 from tidemark.sources.tables import Tables, read_table
 
 REFERENCE_DATE = _dt.date(2024, 1, 1)
@@ -51,7 +50,7 @@ def run_union_table_shards(spark: SparkSession, tables_dir: str,
 
 def run_pivot_lines_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    menu = bounded_broadcast(t.menu.select("menu_item_id", "item_category"))
+    menu = t.menu.select("menu_item_id", "item_category")
     lines = (t.order_detail.select("order_id", "menu_item_id")
              .join(t.order_header.select("order_id", "truck_id"), "order_id")
              .join(menu, "menu_item_id"))
@@ -89,7 +88,7 @@ def run_exact_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_order_line_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    costs = bounded_broadcast(t.menu.select("menu_item_id", "cost_of_goods_usd"))
+    costs = t.menu.select("menu_item_id", "cost_of_goods_usd")
     lines = t.order_detail.join(costs, "menu_item_id", "left")
     margin = enrich.safe_subtract(
         "price", enrich.safe_multiply("quantity", "cost_of_goods_usd")).cast("double")
@@ -201,16 +200,16 @@ def order_distances_to_hub(orders: DataFrame, truck: DataFrame, located: DataFra
     fixed-size dimension, so both coordinate lookups are size-checked
     broadcasts and the order table is never shuffled.
     """
-    coords = bounded_broadcast(located.select("location_id", "latitude", "longitude"))
+    coords = located.select("location_id", "latitude", "longitude")
     hubs = (located.groupBy("city").agg(F.min("location_id").alias("hub_location_id"))
             .join(located.select(F.col("location_id").alias("hub_location_id"),
                                  F.col("latitude").alias("hub_latitude"),
                                  F.col("longitude").alias("hub_longitude")), "hub_location_id"))
-    trucks = bounded_broadcast(truck.select("truck_id", F.col("primary_city").alias("city")))
+    trucks = truck.select("truck_id", F.col("primary_city").alias("city"))
     rows = (orders.select("order_id", "truck_id",
                           F.col("location_id").cast("bigint").alias("location_id"))
             .join(coords, "location_id").join(trucks, "truck_id")
-            .join(bounded_broadcast(hubs), "city"))
+            .join(hubs, "city"))
     return enrich.add_distance(rows, "latitude", "longitude", "hub_latitude", "hub_longitude",
                                unit, name=f"distance_{unit}").select(
         "order_id", "truck_id", "location_id", "hub_location_id", f"distance_{unit}")
@@ -425,7 +424,8 @@ ORACLE_CASES = [
 
 
 def run_fiscal_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Retail 4-5-4 fiscal year, week, period and quarter of every order date."""
+    """Retail 4-5-4 fiscal year (ending in January), week, period and quarter of
+    every order date."""
     orders = read_table(spark, tables_dir, "order_header")
     lo, hi = orders.agg(F.min(F.to_date("order_ts")), F.max(F.to_date("order_ts"))).first()
-    return cal.fiscal_periods(cal.days_between(spark, lo, hi))
+    return cal.fiscal_periods(cal.days_between(spark, lo, hi), year_end_month=1)

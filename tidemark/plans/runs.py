@@ -66,11 +66,22 @@ def run_nightly_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 MONITORED = [
     # table, timestamp column, run time of its daily metrics
     ("order_header", "order_ts", _dt.datetime(2024, 1, 1)),
+    ("order_detail", "order_ts", _dt.datetime(2024, 1, 1)),
     ("card_transactions", "tx_datetime", _dt.datetime(2024, 10, 1)),
     ("customer_loyalty", "sign_up_date", _dt.datetime(2024, 1, 1)),
 ]
 
 
+def monitored_table(spark: SparkSession, tables_dir: str, name: str, ts: str) -> DataFrame:
+    """A monitored table with its time column; order lines take that of their order."""
+    df = read_table(spark, tables_dir, name)
+    if name == "order_detail":
+        times = read_table(spark, tables_dir, "order_header").groupBy("order_id").agg(
+            F.min(ts).alias(ts))
+        df = df.join(times, "order_id")
+    return df.withColumn(ts, F.col(ts).cast("timestamp_ntz"))
+
+
 def run_daily_monitoring_run(spark: SparkSession, tables_dir: str,
                              metrics_as_of: _dt.datetime = _dt.datetime(2024, 10, 1),
                              days_back: int = 14) -> DataFrame:
@@ -80,9 +91,7 @@ def run_daily_monitoring_run(spark: SparkSession, tables_dir: str,
     run_id = new_run_id()
     fresh = []
     for table, ts, as_of in MONITORED:
-        df = read_table(spark, tables_dir, table)
-        if not df.schema[ts].dataType.simpleString().startswith("timestamp"):
-            df = df.withColumn(ts, F.col(ts).cast("timestamp_ntz"))
+        df = monitored_table(spark, tables_dir, table, ts)
         grid = mx.bucket_grid(as_of, days_back)
         cols = mx.collect_metrics(df, table, ts, grid)
         vol = mx.volume_metric(df, ts, grid).select(
@@ -96,10 +105,14 @@ def run_daily_monitoring_run(spark: SparkSession, tables_dir: str,
     for f in fresh[1:]:
         collected = collected.unionByName(f)
     stored_fresh = append_history(collected, "metric_history", run_id)
-    fresh_flags = an.flag_anomalies(an.anomaly_scores(stored_fresh), backfill_days=2)
+    # Each table is judged over the last days before its own run time.
+    window_end = F.coalesce(*[F.when(F.col("full_table_name") == table, ntz(as_of))
+                              for table, _, as_of in MONITORED])
+    fresh_flags = an.flag_anomalies(an.anomaly_scores(stored_fresh), backfill_days=2,
+                                    window_end=window_end)
     stored = mx.merge_metrics(read_table(spark, tables_dir, "data_metrics"))
     stored_flags = an.flag_anomalies(an.anomaly_scores(stored, metrics_as_of, days_back),
-                                     backfill_days=2)
+                                     backfill_days=2, window_end=ntz(metrics_as_of))
     flagged = (fresh_flags.select("full_table_name", "column_name", "metric_name",
                                   "is_anomalous")
                .unionByName(stored_flags.select("full_table_name", "column_name",

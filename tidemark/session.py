@@ -8,6 +8,7 @@ under ``spark.checkpoint.dir``.  On a cluster both point at shared storage.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -67,8 +68,15 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
 
 
 def warehouse_root(spark: SparkSession) -> str:
-    """The folder under which published tables and histories are stored."""
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    """The folder under which published tables and histories are stored.
+
+    Spark's default warehouse lies in the driver's working directory, which other
+    machines do not see; it is replaced by a folder beside the checkpoints.
+    """
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if root.removeprefix("file:").replace("//", "/") == f"{os.getcwd()}/spark-warehouse":
+        root = f"{checkpoint_root(spark).rstrip('/')}/warehouse"
+    return root
 
 
 def new_run_id() -> str:

@@ -2,7 +2,7 @@
 
 Plain Parquet has no MERGE and no atomic replace, so a table is published as a
 new immutable version folder ``<warehouse>/<table>/<run id>`` and the catalog
-entry is repointed to it.  Nothing is ever deleted or written over its own
+entry is repointed to it (or made anew when the columns or buckets change).  Nothing is ever deleted or written over its own
 input: a job stopped half way leaves an unreferenced folder behind, and the
 rerun publishes a complete new version.
 """
@@ -47,9 +47,14 @@ def publish_table(df: DataFrame, name: str, run_id: str | None = None,
         spark.sql(f"ALTER TABLE {_quote(staging_name)} RENAME TO {_quote(name)}")
         return spark.table(name)
     df.write.mode("errorifexists").parquet(path)
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == written.schema:
+        # The table exists at every moment: its entry moves in one step.
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        spark.catalog.createTable(name, path=path, source="parquet")
+    return written
 
 
 def history_path(spark: SparkSession, name: str) -> str:

@@ -7,6 +7,8 @@ files and makes every downstream type predictable.  Each table lives at
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -62,6 +64,8 @@ DECLARED_SCHEMAS = {
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 
+FOOTER_THREADS = 16
+
 POS_SOURCES = ["country", "franchise", "pos_location", "menu", "truck",
                "order_header", "order_detail", "customer_loyalty"]
 
@@ -87,17 +91,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def verify_schema(spark: SparkSession, tables_dir: str, name: str) -> None:
-    """Fail when the stored schema differs from the declared one.
+    """Fail when the schema of any of a table's files differs from the declared one.
 
-    Only file footers are read; names compare case-insensitively as in Spark.
+    A merged schema would hide a column that one file lacks, so each file is
+    looked at, several at a time.  Only footers are read; names compare
+    case-insensitively as in Spark.
     """
-    stored = spark.read.parquet(table_path(tables_dir, name)).schema
-    expected = declared_schema(name)
-    got = [(f.name.lower(), f.dataType.simpleString()) for f in stored.fields]
-    want = [(f.name.lower(), f.dataType.simpleString()) for f in expected.fields]
-    if got != want:
-        raise SchemaMismatchError(
-            f"{name}: stored schema {got} differs from declared {want}")
+    def columns(schema: StructType) -> list[tuple[str, str]]:
+        return [(f.name.lower(), f.dataType.simpleString()) for f in schema.fields]
+
+    files = spark.read.schema(declared_schema(name)).parquet(
+        table_path(tables_dir, name)).inputFiles()
+    want = columns(declared_schema(name))
+    with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+        for file, schema in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files)):
+            if columns(schema) != want:
+                raise SchemaMismatchError(f"{name}: schema {columns(schema)} of {file} "
+                                          f"differs from declared {want}")
 
 
 class Tables:

@@ -23,22 +23,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import checkpoint_root, new_run_id, warehouse_root
-from tidemark.sources.tables import declared_schema
+from tidemark.sources.tables import declared_schema, table_path
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` (declared schema) from ``folder``.
 
-    ``files`` is a file-name pattern; by default ``<name>.parquet``, the table
-    file of a table folder.  Files arriving later are picked up by the next
-    run.
+    A table is one file ``<name>.parquet`` or a folder of that name with part
+    files; ``files``, a file-name pattern, picks files of ``folder`` itself
+    instead.  Files arriving later are picked up by the next run.
     """
-    reader = (spark.readStream.schema(declared_schema(name))
-              .option("pathGlobFilter", files or f"{name}.parquet"))
+    reader = spark.readStream.schema(declared_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    path = table_path(folder, name)
+    if files is None and _is_folder(spark, path, name):
+        return reader.parquet(path)
+    # A single file cannot be streamed by its own path.
+    return reader.option("pathGlobFilter", files or f"{name}.parquet").parquet(folder)
+
+
+def _is_folder(spark: SparkSession, path: str, name: str) -> bool:
+    files = spark.read.schema(declared_schema(name)).parquet(path).inputFiles()
+    return [f.rsplit("/", 1)[-1] for f in files] != [path.rsplit("/", 1)[-1]]
 
 
 def _generation(spark: SparkSession, output: str) -> str:
