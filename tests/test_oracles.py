@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import assert_same_rows, duck
 from tidemark.plans import (exports, features, governance, marts, monitoring, quality,
-                            reshaping, runs)
+                            reshaping, run_history, runs, sales)
 from tidemark.sources import staging
 from tidemark.streaming import ingest
 
@@ -31,6 +31,7 @@ CASES += [(name, fn, sql) for name, fn, sql in quality.ORACLE_CASES]
 CASES += [(name, fn, sql) for name, fn, sql in reshaping.ORACLE_CASES]
 CASES += [(name, fn, sql) for name, fn, sql in monitoring.ORACLE_CASES]
 CASES += [(name, fn, sql) for name, fn, sql in governance.ORACLE_CASES]
+CASES += [*run_history.ORACLE_CASES, *sales.ORACLE_CASES]
 CASES += [(name, fn, sql) for name, fn, sql in exports.ORACLE_CASES]
 CASES += [(name, fn, sql) for name, fn, sql in ingest.ORACLE_CASES]
 CASES += [(name, fn, sql) for name, fn, sql in runs.ORACLE_CASES]
