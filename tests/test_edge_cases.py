@@ -89,3 +89,35 @@ def test_a_spike_in_any_monitored_table_raises_an_alert(spark, data_root, tmp_pa
     alerts = runs.run_daily_monitoring_run(spark, str(tmp_path)).filter(
         "check_name = 'row_count'").collect()
     assert {table for table, _, _ in runs.MONITORED} <= {r.table_name for r in alerts}
+
+
+def test_scorecard_counts_every_row_of_a_repeated_value(spark):
+    from tidemark.operators import check_suite as cs
+    t = spark.createDataFrame([(1,), (1,), (1,), (2,), (2,), (3,), (None,), (-4,)], "k int")
+    rows = cs.run_checks({"t": t}, [cs.unique("t", "k"), cs.not_null("t", "k"),
+                                    cs.positive("t", "k")]).collect()
+    assert {r.check_name: (r.failures, r.failed_rows, r.quality_dimension) for r in rows} == {
+        "unique": (2, 5, "uniqueness"), "not_null": (1, 1, "completeness"),
+        "is_positive_amount": (1, 1, None)}
+    whole = cs.run_checks({"t": t.limit(0)}, [cs.unique("t", "k")]).first()
+    assert (whole.failures, whole.failed_rows) == (0, 0)
+
+
+def test_scorecard_covers_all_declared_checks(spark, data_root):
+    rows = quality.run_quality_scorecard(spark, f"{data_root}/sf0.001").collect()
+    assert sum(r.checks for r in rows) == 53
+    assert all(0 <= r.failed_checks <= r.checks and r.failed_rows >= r.failed_checks for r in rows)
+
+
+def test_alert_queues_are_numbered_from_the_most_suspicious(spark):
+    from tidemark.plans.fraud_model import alert_queues
+    day = dt.datetime(2024, 9, 2, 8)
+    tx = spark.createDataFrame([(i, i % 2, day, None) for i in range(8)] * 2,
+                               "transaction_id bigint, terminal_id bigint, "
+                               "tx_datetime timestamp_ntz, tx_amount decimal(18,2)")
+    scored = spark.createDataFrame([(i, s) for i, s in enumerate(
+        [0.9, 0.5, 0.95, 0.7, 0.9, 0.6, 0.1, 0.7])], "transaction_id bigint, fraud_score double")
+    got = {(r.terminal_id, r.queue_position): r.transaction_id
+           for r in alert_queues(scored, tx).collect()}
+    assert got == {(0, 1): 2, (0, 2): 0, (0, 3): 4, (1, 1): 3, (1, 2): 7, (1, 3): 5}
+    assert alert_queues(scored, tx, 0.9).count() == 1

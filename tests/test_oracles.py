@@ -25,6 +25,8 @@ CASES = [
      features.TERMINAL_RISK_FEATURES_SQL),
     ("customer_daily_activity", features.run_customer_daily_activity,
      features.CUSTOMER_DAILY_ACTIVITY_SQL),
+    ("card_amount_vs_median", features.run_card_amount_vs_median,
+     features.CARD_AMOUNT_VS_MEDIAN_SQL),
     ("fraud_feature_table", features.run_fraud_feature_table, features.FRAUD_FEATURE_TABLE_SQL),
 ]
 CASES += [(name, fn, sql) for name, fn, sql in quality.ORACLE_CASES]

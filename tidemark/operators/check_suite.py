@@ -8,7 +8,7 @@ The whole suite is one union plan; Spark runs the branches in parallel.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ class Check:
     severity: str = "error"
     warn_after: int = 0
     error_after: int = 0
-    dimension: str = field(default="validity")
+    dimension: str | None = "validity"
 
 
 def not_null(table: str, column: str) -> Check:
@@ -51,7 +51,7 @@ def positive(table: str, column: str, as_number: str | None = None) -> Check:
     (unparseable text fails)."""
     value = F.col(column).try_cast(as_number) if as_number else F.col(column)
     violation = F.col(column).isNotNull() & ~F.coalesce(value > 0, F.lit(False))
-    return Check(table, column, "is_positive_amount", violation=violation)
+    return Check(table, column, "is_positive_amount", violation=violation, dimension=None)
 
 
 def accepted_range(table: str, column: str, min_value=None, max_value=None,
@@ -72,7 +72,7 @@ def relationship(table: str, column: str, parent_table: str, parent_field: str)
 
 def expression_is_true(table: str, column: str, expression: Column) -> Check:
     return Check(table, column, "expression_is_true",
-                 violation=~F.coalesce(expression, F.lit(True)))
+                 violation=~F.coalesce(expression, F.lit(True)), dimension="accuracy")
 
 
 def _status(failures: Column, check: Check) -> Column:
@@ -86,12 +86,18 @@ def _status(failures: Column, check: Check) -> Column:
 
 def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
     """One result row per check: table_name, column_name, check_name,
-    failures, status and quality dimension."""
-    def labelled(c: Check, failures: Column) -> list[Column]:
+    failures, status, quality dimension and failed_rows.
+
+    ``failed_rows`` counts the rows behind the failures: for a unique check, all
+    rows of each value that occurs more than once.
+    """
+    def labelled(c: Check, failures: Column, rows: Column | None = None) -> list[Column]:
         return [F.lit(c.table).alias("table_name"), F.lit(c.column).alias("column_name"),
                 F.lit(c.name).alias("check_name"), failures.cast("bigint").alias("failures"),
                 _status(failures, c).alias("status"),
-                F.lit(c.dimension).alias("quality_dimension")]
+                F.lit(c.dimension).cast("string").alias("quality_dimension"),
+                F.coalesce(failures if rows is None else rows, F.lit(0)).cast("bigint")
+                .alias("failed_rows")]
 
     parts = []
     row_checks: dict[str, list[tuple[int, Check]]] = {}
@@ -107,8 +113,8 @@ def run_checks(tables: dict[str, DataFrame], checks: list[Check]) -> DataFrame:
             df = tables[c.table]
             found = (df.filter(F.col(c.column).isNotNull()).groupBy(c.column)
                      .agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-                     .agg(F.count(F.lit(1)).alias("_f")))
-            parts.append(found.select(*labelled(c, F.col("_f"))))
+                     .agg(F.count(F.lit(1)).alias("_f"), F.sum("_n").alias("_r")))
+            parts.append(found.select(*labelled(c, F.col("_f"), F.col("_r"))))
         elif c.kind == "relationship":
             ptable, pfield = c.parent
             found = (orphans(tables[c.table], c.column, tables[ptable], pfield)

@@ -134,3 +134,36 @@ def job_run_results(invocations: DataFrame, job_key: str = "job_run_id",
             .withColumn("job_run_execution_time",
                         F.timestamp_diff("MICROSECOND", F.col("job_run_started_at"),
                                          F.col("job_run_completed_at")).cast("double") / 1e6))
+
+
+# Types allowed by the end of a column's name.
+ALLOWED_TYPES = {"_id": ["NUMBER"], "_ts": ["TIMESTAMP_NTZ"], "_date": ["DATE"],
+                 "_flag": ["NUMBER", "BOOLEAN"]}
+
+
+def schema_policy_violations(snapshots: DataFrame,
+                             forbidden: tuple[str, ...] = ("legacy_", "batch_"),
+                             allowed_types: dict[str, list[str]] | None = None,
+                             min_columns: int = 6, max_columns: int = 12) -> DataFrame:
+    """Rules that each table's latest snapshot breaks, one row per column and rule.
+
+    ``forbidden`` lists beginnings of column names; ``allowed_types`` maps ends of
+    names to types.  A missing type is allowed.  A table with fewer or more columns
+    than allowed gives one row without a column name.
+    """
+    newest = snapshots.groupBy("full_table_name").agg(F.max("detected_at").alias("detected_at"))
+    latest = snapshots.join(newest, ["full_table_name", "detected_at"]).select(
+        "full_table_name", F.lower("column_name").alias("column_name"),
+        F.upper("data_type").alias("data_type"))
+    name = F.col("column_name")
+    banned = F.greatest(F.lit(False), F.lit(False), *[name.startswith(p) for p in forbidden])
+    wrong = F.greatest(F.lit(False), F.lit(False), *[
+        name.endswith(end) & ~F.coalesce(F.col("data_type").isin(types), F.lit(True))
+        for end, types in (allowed_types or ALLOWED_TYPES).items()])
+    columns = latest.select("full_table_name", name, F.explode(F.array_compact(F.array(
+        F.when(banned, "forbidden_column"), F.when(wrong, "type_not_allowed")))).alias("problem"))
+    counts = latest.groupBy("full_table_name").agg(F.count_distinct(name).alias("n"))
+    counts = counts.filter(~F.col("n").between(min_columns, max_columns)).select(
+        "full_table_name", F.lit(None).cast("string").alias("column_name"),
+        F.lit("column_count").alias("problem"))
+    return columns.distinct().unionByName(counts)

@@ -264,6 +264,43 @@ CROSS JOIN bounds b
 """
 
 
+def amounts_beside_median(transactions: DataFrame) -> DataFrame:
+    """Each transaction with its customer's exact median amount and its ratio to it.
+
+    Amounts are counted per customer and distinct value, and the middle is found by
+    running totals over the sorted values, so a customer's amounts need not fit in
+    memory.  Copies of a transaction count once.
+    """
+    rows = transactions.dropDuplicates(["transaction_id"]).select(
+        "transaction_id", "customer_id", "tx_amount")
+    values = rows.filter("tx_amount IS NOT NULL").groupBy("customer_id", "tx_amount").agg(
+        F.count("*").alias("n"))
+    customer = Window.partitionBy("customer_id")
+    ranked = values.withColumns({"upto": F.sum("n").over(customer.orderBy("tx_amount")),
+                                 "total": F.sum("n").over(customer)})
+    # The middle value, or both middle ones of an even number.
+    low, high = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    amount = F.col("tx_amount").cast("double")
+    medians = ranked.groupBy(F.col("customer_id").alias("of")).agg(
+        ((F.min(F.when(F.col("upto") >= low, amount))
+          + F.min(F.when(F.col("upto") >= high, amount))) / 2).alias("customer_median"))
+    return rows.join(medians, F.col("customer_id").eqNullSafe(F.col("of")), "left").select(
+        "transaction_id", "customer_id", "tx_amount", "customer_median",
+        F.try_divide(amount, F.col("customer_median")).alias("amount_ratio"))
+
+
+def run_card_amount_vs_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return amounts_beside_median(read_table(spark, tables_dir, "card_transactions"))
+
+
+CARD_AMOUNT_VS_MEDIAN_SQL = """
+WITH t AS (SELECT DISTINCT ON (transaction_id) * FROM card_transactions),
+m AS (SELECT customer_id, median(CAST(tx_amount AS DOUBLE)) AS med FROM t GROUP BY 1)
+SELECT transaction_id, t.customer_id, tx_amount, med,
+       CASE WHEN med <> 0 THEN CAST(tx_amount AS DOUBLE) / med END
+FROM t JOIN m ON t.customer_id IS NOT DISTINCT FROM m.customer_id"""
+
+
 def daily_activity(df: DataFrame, entity: str, ts: str,
                    measures: dict[str, F.Column]) -> DataFrame:
     """Daily aggregates per entity, one row for each day with a row of ``df``."""

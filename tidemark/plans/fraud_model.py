@@ -13,7 +13,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.literals import ntz
@@ -77,3 +77,20 @@ def run_fraud_classifier(spark: SparkSession, tables_dir: str,
     later = (table.filter(F.col("tx_datetime") >= ntz(score_from))
              .dropDuplicates(["transaction_id"]))
     return score(model, later).select("transaction_id", "fraud_score")
+
+
+def alert_queues(scored: DataFrame, transactions: DataFrame, min_score: float = 0.5) -> DataFrame:
+    """Transactions scored above ``min_score``, numbered per terminal and day from the
+    most suspicious on."""
+    details = transactions.dropDuplicates(["transaction_id"]).select(
+        "transaction_id", "terminal_id", F.to_date("tx_datetime").alias("tx_date"), "tx_amount")
+    queue = Window.partitionBy("terminal_id", "tx_date").orderBy(
+        F.col("fraud_score").desc(), "transaction_id")
+    return scored.filter(F.col("fraud_score") > min_score).join(details, "transaction_id").select(
+        "terminal_id", "tx_date", F.row_number().over(queue).alias("queue_position"),
+        "transaction_id", "tx_amount", "fraud_score")
+
+
+def run_fraud_alerts(spark: SparkSession, tables_dir: str, min_score: float = 0.5) -> DataFrame:
+    return alert_queues(run_fraud_classifier(spark, tables_dir),
+                        read_table(spark, tables_dir, "card_transactions"), min_score)

@@ -42,6 +42,10 @@ def run_schema_baseline_audit(spark: SparkSession, tables_dir: str,
                                          fail_on_added)
 
 
+def run_schema_policy_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.schema_policy_violations(read_table(spark, tables_dir, "column_snapshots"))
+
+
 def run_menu_health_json_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = json_checks.json_schema_violations(read_table(spark, tables_dir, "menu"),
                                              "menu_item_health_metrics_obj", MENU_HEALTH_SCHEMA)
@@ -98,5 +102,21 @@ SELECT 'order_line_price_matches_quantity' AS check_name, n AS failures,
 FROM (SELECT COUNT(*) FILTER (WHERE quantity IS NOT NULL AND price <> quantity * unit_price) AS n
       FROM order_detail)"""
 
-ORACLE_CASES = [("schema_changes", run_schema_changes, SCHEMA_CHANGES_SQL),
+SCHEMA_POLICY_VIOLATIONS_SQL = """
+WITH l AS (SELECT DISTINCT full_table_name AS t, lower(column_name) AS c, upper(data_type) AS d
+           FROM column_snapshots s WHERE detected_at = (SELECT MAX(detected_at)
+             FROM column_snapshots m WHERE m.full_table_name = s.full_table_name))
+SELECT DISTINCT t, c, 'forbidden_column' FROM l
+WHERE starts_with(c, 'legacy_') OR starts_with(c, 'batch_')
+UNION ALL
+SELECT DISTINCT t, c, 'type_not_allowed' FROM l
+WHERE (ends_with(c, '_id') AND d <> 'NUMBER') OR (ends_with(c, '_ts') AND d <> 'TIMESTAMP_NTZ')
+   OR (ends_with(c, '_date') AND d <> 'DATE')
+   OR (ends_with(c, '_flag') AND d NOT IN ('NUMBER', 'BOOLEAN'))
+UNION ALL
+SELECT t, NULL, 'column_count' FROM l GROUP BY t HAVING COUNT(DISTINCT c) NOT BETWEEN 6 AND 12"""
+
+ORACLE_CASES = [("schema_policy_violations", run_schema_policy_violations,
+                 SCHEMA_POLICY_VIOLATIONS_SQL),
+                ("schema_changes", run_schema_changes, SCHEMA_CHANGES_SQL),
                 ("custom_python_check", run_custom_python_check, CUSTOM_PYTHON_CHECK_SQL)]

@@ -168,6 +168,38 @@ def run_anomaly_summary(spark: SparkSession, tables_dir: str, as_of=METRICS_AS_O
                           "anomaly_test_results")
 
 
+def volume_drops(scores: DataFrame, sensitivity: float = 3.0, drop_percent: float = 10.0,
+                 backfill_days: int = 2, min_average: float = 3.0) -> DataFrame:
+    """Points of volume series with the band to draw and whether they dropped out of it.
+
+    The band's lower edge leaves room for both the deviation and ``drop_percent``
+    of the mean.  Rises aren't judged, so the upper edge is the value itself.  An
+    anomalous point is drawn with the band of the point before it, which it did not
+    widen.  Points with a mean up to ``min_average`` are left out at the end.
+    """
+    points = scores.filter(F.col("metric_name").isin("row_count", "dimension"))
+    avg, sd, value = F.col("training_avg"), F.col("training_stddev"), F.col("metric_value")
+    floor = avg * (1 - drop_percent / 100)
+    low = F.when(sd.isNotNull(), F.greatest(F.lit(0.0), F.least(avg - sensitivity * sd, floor)))
+    dropped = ((F.col("anomaly_score") < -sensitivity) & (value < floor)
+               & (F.col("bucket_end") > an.detection_start(points, backfill_days)))
+    before = Window.partitionBy(*[c for c in an.SERIES if c in scores.columns]).orderBy(
+        "bucket_end")
+    drawn = points.withColumns({"low": low, "is_anomalous": F.coalesce(dropped, F.lit(False))})
+    drawn = drawn.withColumns({"last_low": F.lag("low").over(before),
+                               "last_value": F.lag("metric_value").over(before)})
+    odd = F.col("is_anomalous")
+    return drawn.filter(avg > min_average).select(
+        "id", "full_table_name", "bucket_end", "metric_value", avg.alias("average"),
+        F.when(odd, F.col("last_low")).otherwise(F.col("low")).alias("min_value"),
+        F.when(odd, F.col("last_value")).otherwise(value).alias("max_value"), "is_anomalous")
+
+
+def run_volume_drop_report(spark: SparkSession, tables_dir: str,
+                           as_of=METRICS_AS_OF) -> DataFrame:
+    return volume_drops(stored_scores(spark, tables_dir, as_of))
+
+
 # ---------------------------------------------------------------- detection over raw tables
 
 def _series(long: DataFrame, table: str, metric: str, value: str) -> DataFrame:
@@ -310,7 +342,24 @@ SELECT id, full_table_name, column_name, metric_name, dimension_value, bucket_en
          AS anomaly_score
 FROM s"""
 
+VOLUME_DROP_REPORT_SQL = """
+WITH s AS (""" + METRIC_ANOMALY_SCORES_SQL + """),
+d AS (SELECT * FROM s WHERE metric_name IN ('row_count', 'dimension')),
+l AS (SELECT *, CASE WHEN training_stddev IS NOT NULL THEN greatest(0, least(
+          training_avg - 3 * training_stddev, 0.9 * training_avg)) END AS low,
+        COALESCE(anomaly_score < -3 AND metric_value < 0.9 * training_avg
+          AND bucket_end > (SELECT MAX(bucket_end) FROM d) - INTERVAL 2 DAY, FALSE) AS odd
+      FROM d),
+p AS (SELECT *, lag(low) OVER w AS last_low, lag(metric_value) OVER w AS last_value FROM l
+      WINDOW w AS (PARTITION BY full_table_name, column_name, metric_name, dimension_value
+                   ORDER BY bucket_end))
+SELECT id, full_table_name, bucket_end, metric_value, training_avg,
+       CASE WHEN odd THEN last_low ELSE low END,
+       CASE WHEN odd THEN last_value ELSE metric_value END, odd
+FROM p WHERE training_avg > 3"""
+
 ORACLE_CASES = [
+    ("volume_drop_report", run_volume_drop_report, VOLUME_DROP_REPORT_SQL),
     ("volume_metrics", run_volume_metrics, VOLUME_METRICS_SQL),
     ("dimension_metrics", run_dimension_metrics, DIMENSION_METRICS_SQL),
     ("merge_metric_history", run_merge_metric_history, MERGE_METRIC_HISTORY_SQL),

@@ -84,6 +84,15 @@ def run_source_checks(spark: SparkSession, tables_dir: str,
     return written.select("table_name", "column_name", "check_name", "failures", "status")
 
 
+def run_quality_scorecard(spark: SparkSession, tables_dir: str,
+                          as_of: _dt.datetime = PROJECT_AS_OF) -> DataFrame:
+    """Checks run, checks failed and rows failing per source table and quality dimension."""
+    results = append_history(source_check_results(spark, tables_dir, as_of), "check_results")
+    return results.groupBy("table_name", "quality_dimension").agg(
+        F.count("*").alias("checks"), F.count_if(F.col("failures") > 0).alias("failed_checks"),
+        F.sum("failed_rows").alias("failed_rows"))
+
+
 def run_order_source_freshness(spark: SparkSession, tables_dir: str,
                                as_of: _dt.datetime = PROJECT_AS_OF) -> DataFrame:
     """Freshness of order headers at ``as_of``, appended to the freshness history."""
