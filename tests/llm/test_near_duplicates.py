@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import documents, odd_documents, prose
 from tidemark.llm import near_duplicates
-from tidemark.llm.components import connected_components
 from tidemark.llm.near_duplicates import drop_near_duplicates, link_sets, similar_components
+from tidemark.operators.graph import connected_components
 
 
 def roots(n: int, links: list[tuple[int, int]]) -> list[int]:

@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.columns import put_back, set_aside
-from tidemark.llm.components import with_least
 from tidemark.llm.near_duplicates import SHINGLE, row_identity
 from tidemark.llm.words import Words, mix, text_words
+from tidemark.operators.graph import with_least
 from tidemark.sources.tables import read_table
 
 MIN_WORDS = 50
