@@ -121,3 +121,17 @@ def test_alert_queues_are_numbered_from_the_most_suspicious(spark):
            for r in alert_queues(scored, tx).collect()}
     assert got == {(0, 1): 2, (0, 2): 0, (0, 3): 4, (1, 1): 3, (1, 2): 7, (1, 3): 5}
     assert alert_queues(scored, tx, 0.9).count() == 1
+
+
+def test_percentiles_interpolate_and_stand_beside_rows(spark):
+    import numpy as np
+    from tidemark.operators.reshape import with_percentiles
+    groups = {"a": [5.0, 1.0, 1.0, 9.0], "b": [2.0], None: [3.0, 4.0, None], "none": [None]}
+    rows = [(g, v) for g, values in groups.items() for v in values]
+    table = spark.createDataFrame(rows, "g string, v double")
+    got = with_percentiles(table, "v", [0.5, 0.9], ["g"]).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        values = [v for v in groups[r.g] if v is not None]
+        want = np.quantile(values, [0.5, 0.9]).tolist() if values else [None, None]
+        assert [r.p50, r.p90] == want

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.reshape import percentiles
 from tidemark.operators.row_checks import _where
 
 
@@ -49,13 +50,8 @@ def stdev_out_of_bounds(df: DataFrame, column: str, by: list[str] | None = None,
 def quantile_out_of_bounds(df: DataFrame, column: str, quantile: float = 0.5,
                            by: list[str] | None = None, min_value=None, max_value=None,
                            strictly: bool = False, where=None) -> DataFrame:
-    """Groups whose exact, linearly interpolated quantile is outside bounds.
-
-    Spark's exact percentile keeps a count per distinct value and merges
-    partial maps, so memory follows distinct values rather than rows.
-    """
-    stats = _grouped(_where(df, where), by,
-                     F.percentile(F.col(column), F.lit(quantile)).alias("quantile_value"))
+    """Groups whose exact, linearly interpolated quantile is outside bounds."""
+    stats = percentiles(_where(df, where), column, [quantile], by, ["quantile_value"])
     return stats.filter(outside_bounds(F.col("quantile_value"), min_value, max_value, strictly))
 
 

@@ -192,9 +192,32 @@ def column_values(df: DataFrame, column: str, max_records: int | None = None,
 def percentiles(df: DataFrame, field: str, quantiles: list[float],
                 partition_by: list[str] | None = None,
                 names: list[str] | None = None) -> DataFrame:
-    """Exact, linearly interpolated quantiles per group."""
-    names = names or [f"p{int(q * 100)}" for q in quantiles]
-    p = F.percentile(F.col(field), F.array(*[F.lit(q) for q in quantiles]))
-    out = df.groupBy(*(partition_by or [])).agg(p.alias("_p"))
-    return out.select(*(partition_by or []),
-                      *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+    """Exact, linearly interpolated quantiles per group; NULL for a group without values.
+
+    Rows are counted per group and distinct value, and running totals over the
+    sorted values find each rank, so the values of a large group can spill to disk.
+    """
+    names, by = names or [f"p{int(q * 100)}" for q in quantiles], partition_by or []
+    value = F.col("_value")
+    counts = df.groupBy(*by, F.col(field).cast("double").alias("_value")).agg(
+        F.count(field).alias("_n"))
+    group = Window.partitionBy(*by)
+    ranked = counts.withColumns({
+        "_upto": F.sum("_n").over(group.orderBy(value.asc_nulls_first())),
+        "_last": F.sum("_n").over(group) - 1})
+    found = []
+    for q, name in zip(quantiles, names):
+        rank = F.lit(float(q)) * F.col("_last")
+        low = F.min(F.when(F.col("_upto") > F.floor(rank), value))
+        high = F.min(F.when(F.col("_upto") > F.ceil(rank), value))
+        found.append((low + F.max(rank - F.floor(rank)) * (high - low)).alias(name))
+    return ranked.groupBy(*by).agg(*found)
+
+
+def with_percentiles(df: DataFrame, field: str, quantiles: list[float],
+                     partition_by: list[str], names: list[str] | None = None) -> DataFrame:
+    """``df`` with its group's quantiles beside each row."""
+    found = percentiles(df, field, quantiles, partition_by, names)
+    found = found.toDF(*[f"_of_{c}" for c in partition_by], *found.columns[len(partition_by):])
+    same = [df[c].eqNullSafe(found[f"_of_{c}"]) for c in partition_by]
+    return df.join(found, same, "left").drop(*[f"_of_{c}" for c in partition_by])

@@ -41,34 +41,6 @@ def transaction_features(tx: DataFrame, as_of: _dt.datetime = DEFAULT_LOAD_TIME)
 _MINUTE = "_minute_of_day"
 
 
-def same_day_running(tx: DataFrame, entity: str, ts: str, amount: F.Column) -> DataFrame:
-    """Add ``_scnt`` and ``_samt``: rows and amount of the entity's day up to and
-    including each row's timestamp (rows at the same instant see each other).
-
-    A running window over a whole entity-day would put a hot entity's day in
-    one task.  The day is cut into minutes instead: a RANGE window runs inside
-    each minute, and the totals of the earlier minutes come from a per-minute
-    table of at most 1,440 rows per entity and day.
-    """
-    rows = tx.withColumn(_MINUTE, (F.hour(ts) * 60 + F.minute(ts)).cast("int"))
-    within = (Window.partitionBy(entity, _DAY, _MINUTE).orderBy(ts)
-              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = (rows.withColumn("_mcnt", F.count(F.lit(1)).over(within))
-            .withColumn("_mamt", F.sum(amount).over(within)))
-    # Grouping by the window's own partition keys needs no further shuffle.
-    minutes = rows.groupBy(entity, _DAY, _MINUTE).agg(F.count(F.lit(1)).alias("_n"),
-                                                      F.sum(amount).alias("_a"))
-    before = (Window.partitionBy(entity, _DAY).orderBy(_MINUTE)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    minutes = minutes.select(entity, _DAY, _MINUTE,
-                             F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pcnt"),
-                             F.coalesce(F.sum("_a").over(before), F.lit(0)).alias("_pamt"))
-    return (rows.join(minutes, [entity, _DAY, _MINUTE], "left")
-            .withColumn("_scnt", F.col("_pcnt") + F.col("_mcnt"))
-            .withColumn("_samt", F.col("_pamt") + F.col("_mamt"))
-            .drop(_MINUTE, "_mcnt", "_mamt", "_pcnt", "_pamt"))
-
-
 def add_customer_spending_features(tx: DataFrame, windows: tuple[int, ...] = (1, 7, 30),
                                    entity: str = "customer_id", ts: str = "tx_datetime",
                                    amount: str = "tx_amount") -> DataFrame:
@@ -78,22 +50,37 @@ def add_customer_spending_features(tx: DataFrame, windows: tuple[int, ...] = (1,
     Earlier days count only positive amounts while the same day counts every
     row; rows at the same instant see each other (RANGE frame).  NULL amounts
     add 0.
+
+    A running window over a whole entity-day would put a hot entity's day in one
+    task.  Rows see each other only within their minute; all earlier minutes and
+    days come from one per-minute table, at most 1,440 rows per entity and day.
     """
     amt = F.coalesce(F.col(amount), F.lit(0))
-    daily = (tx.groupBy(entity, _day_number(ts).alias(_DAY))
-             .agg(F.count_if(F.col(amount) > 0).alias("_pos"), F.sum(amt).alias("_amt")))
-    trailing = [daily[entity], daily[_DAY]]
+    keys = [entity, _DAY, _MINUTE]
+    rows = tx.withColumns({_DAY: _day_number(ts),
+                           _MINUTE: (F.hour(ts) * 60 + F.minute(ts)).cast("int")})
+    minutes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.sum(amt).alias("_a"),
+                                      F.count_if(F.col(amount) > 0).alias("_pos"))
+    today = (Window.partitionBy(entity, _DAY).orderBy(_MINUTE)
+             .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = [F.sum("_n").over(today).alias("_cnt_0"), F.sum("_a").over(today).alias("_amt_0")]
     for n in windows:
-        w = Window.partitionBy(entity).orderBy(_DAY).rangeBetween(-n, -1)
-        trailing += [F.sum("_pos").over(w).alias(f"_ecnt_{n}"),
-                     F.sum("_amt").over(w).alias(f"_eamt_{n}")]
-    daily = daily.select(*trailing)
-    out = (same_day_running(tx.withColumn(_DAY, _day_number(ts)), entity, ts, amt)
-           .join(daily, [entity, _DAY], "left"))
+        days = Window.partitionBy(entity).orderBy(_DAY).rangeBetween(-n, -1)
+        earlier += [F.sum("_pos").over(days).alias(f"_cnt_{n}"),
+                    F.sum("_a").over(days).alias(f"_amt_{n}")]
+    minutes = minutes.select(*keys, *earlier)
+    within = Window.partitionBy(*keys).orderBy(ts).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    out = rows.withColumns({"_cnt": F.count(F.lit(1)).over(within),
+                            "_amt": F.sum(amt).over(within)}).join(minutes, keys, "left")
+
+    def total(kind: str, n: int) -> F.Column:
+        return (F.coalesce(F.col(f"_{kind}_{n}"), F.lit(0))
+                + F.coalesce(F.col(f"_{kind}_0"), F.lit(0)) + F.col(f"_{kind}"))
+
     features = []
     for n in windows:
-        cnt = F.coalesce(F.col(f"_ecnt_{n}"), F.lit(0)) + F.col("_scnt")
-        tot = (F.coalesce(F.col(f"_eamt_{n}"), F.lit(0)) + F.col("_samt")).cast("decimal(28,2)")
+        cnt, tot = total("cnt", n), total("amt", n).cast("decimal(28,2)")
         features += [cnt.cast("bigint").alias(f"cust_cnt_tx_{n}"),
                      tot.alias(f"cust_tot_amount_{n}"),
                      F.try_divide(tot.cast("double"), cnt.cast("double"))

@@ -47,11 +47,12 @@ def orders_mart(detail: DataFrame, header: DataFrame, truck: DataFrame, menu: Da
         F.col("customer_id").alias("loyalty_key"), "customer_id", "first_name", "last_name",
         "e_mail", "phone_number", "children_count", "gender", "marital_status")
     headers = left_join_nullable_key(headers, customers, "order_customer_id", "loyalty_key")
-    lines = (detail.select("order_detail_id", "order_id", "menu_item_id", "line_number",
-                           "quantity", "unit_price", "price")
-             .join(menu.select("menu_item_id", "truck_brand_name", "menu_type",
-                               "menu_item_name"), "menu_item_id"))
-    return lines.join(headers, "order_id").select(*ORDERS_MART_COLUMNS)
+    lines = detail.select("order_detail_id", "order_id", "menu_item_id", "line_number",
+                          "quantity", "unit_price", "price")
+    items = menu.select("menu_item_id", "truck_brand_name", "menu_type", "menu_item_name")
+    # Lines meet their headers first, so lines bucketed by order stay where they are.
+    return lines.join(headers, "order_id").join(items, "menu_item_id").select(
+        *ORDERS_MART_COLUMNS)
 
 
 def customer_loyalty_metrics(loyalty: DataFrame, header: DataFrame) -> DataFrame:

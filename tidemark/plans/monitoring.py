@@ -24,6 +24,11 @@ def _served_at() -> F.Column:
     return parse_ntz("served_ts", SERVED_TS_FORMAT)
 
 
+def _served_within(grid: mx.BucketGrid) -> F.Column:
+    """Bounds on the serve time's text, which sorts by time, so Parquet can skip row groups."""
+    return (F.col("served_ts") >= str(grid.start)) & (F.col("served_ts") < str(grid.end))
+
+
 def order_grid(as_of: _dt.datetime = ORDERS_AS_OF, days_back: int = DAYS_BACK) -> mx.BucketGrid:
     return mx.bucket_grid(as_of, days_back)
 
@@ -69,7 +74,8 @@ def run_freshness_metrics(spark: SparkSession, tables_dir: str, as_of=ORDERS_AS_
 def run_event_freshness_metrics(spark: SparkSession, tables_dir: str,
                                 as_of=ORDERS_AS_OF) -> DataFrame:
     return mx.event_freshness_metric(read_table(spark, tables_dir, "order_header"), "order_ts",
-                                     _served_at(), order_grid(as_of))
+                                     _served_at(), order_grid(as_of),
+                                     _served_within(order_grid(as_of)))
 
 
 def run_dimension_metrics(spark: SparkSession, tables_dir: str, as_of=ORDERS_AS_OF) -> DataFrame:
@@ -238,7 +244,8 @@ def run_freshness_anomalies(spark: SparkSession, tables_dir: str, as_of=ORDERS_A
 def run_event_freshness_anomalies(spark: SparkSession, tables_dir: str,
                                   as_of=ORDERS_AS_OF) -> DataFrame:
     lag = mx.event_freshness_metric(read_table(spark, tables_dir, "order_header"), "order_ts",
-                                    _served_at(), order_grid(as_of))
+                                    _served_at(), order_grid(as_of),
+                                     _served_within(order_grid(as_of)))
     flagged = _detect(_series(lag, "order_header", "event_freshness",
                               "event_freshness_seconds"), as_of, direction="spike")
     return flagged.select("bucket_end", F.col("metric_value").alias("event_freshness_seconds"),

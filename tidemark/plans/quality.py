@@ -20,7 +20,7 @@ from tidemark.operators import keys, reconcile, row_checks, time_checks
 from tidemark.plans.marts import ORDERS_MART_SQL, build_orders_mart, customer_loyalty_metrics
 from tidemark.session import new_run_id
 from tidemark.sources.sinks import append_history, publish_table
-from tidemark.sources.tables import Tables, read_table
+from tidemark.sources.tables import DECLARED_SCHEMAS, Tables, read_table
 
 PROJECT_AS_OF = _dt.datetime(2024, 1, 1)
 FRAUD_AS_OF = _dt.datetime(2024, 10, 1)
@@ -186,12 +186,26 @@ def run_reconcile_rule(spark: SparkSession, tables_dir: str, test_id: int = 101,
     return _record_rules(failures, [test_id], "reconciliation_failures")
 
 
+def compared_marts(spark: SparkSession, tables_dir: str, rules: list) -> dict[str, DataFrame]:
+    """The marts that rules name, built and written once with just the columns compared."""
+    columns: dict[str, set[str]] = {}
+    for r in rules:
+        for table, lists, date in (
+                (r.source_table, (r.group_columns, r.measure_columns), r.date_column),
+                (r.target_table, (r.tgt_group_columns, r.tgt_measure_columns),
+                 r.tgt_date_column)):
+            named = [c for names in lists for c in json.loads(names)] + ([date] if date else [])
+            columns.setdefault(table, set()).update(named)
+    return {name: resolve_table(spark, tables_dir, name).select(*sorted(used)).checkpoint()
+            for name, used in columns.items() if name not in DECLARED_SCHEMAS}
+
+
 def run_reconcile_all_active_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluate every active rule over all rows in one job; no rule, no rows."""
     rules = active_rules(spark, tables_dir)
-    built: dict[str, DataFrame] = {}
     if not rules:
         return spark.createDataFrame([], RULE_FAILURES)
+    built = compared_marts(spark, tables_dir, rules)
     failures = reconcile.union_frames(
         [rule_failures(spark, tables_dir, r, built=built) for r in rules])
     return _record_rules(failures, sorted({r.test_id for r in rules}),
