@@ -5,19 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators import history
 from tidemark.sources.sinks import publish_table
 from tidemark.sources.tables import read_table
 
 CHECK = ["project_id", "table_name", "column_name", "check_name"]
 
 
-def check_result_trends(history: DataFrame) -> DataFrame:
+def check_result_trends(results: DataFrame) -> DataFrame:
     """Failures of each check per run, beside those of its last run that counted any.
 
     A check that ran again within a run counts with its latest result.
     """
     latest = F.max(F.struct("detected_at", "result_id", "failures"))
-    results = history.groupBy(*CHECK, "run_id").agg(latest.alias("r")).select(
+    results = results.groupBy(*CHECK, "run_id").agg(latest.alias("r")).select(
         *CHECK, "run_id", "r.detected_at", "r.failures")
     earlier = (Window.partitionBy(*CHECK).orderBy("detected_at", "run_id")
                .rowsBetween(Window.unboundedPreceding, -1))
@@ -61,9 +62,9 @@ def source_freshness_history(runs: DataFrame, loads: DataFrame, warn_after: int
 
 
 def run_order_source_freshness_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    history = source_freshness_history(read_table(spark, tables_dir, "run_log"),
-                                       read_table(spark, tables_dir, "source_loads"))
-    return publish_table(history, "source_freshness_history")
+    ages = source_freshness_history(read_table(spark, tables_dir, "run_log"),
+                                    read_table(spark, tables_dir, "source_loads"))
+    return publish_table(ages, "source_freshness_history")
 
 
 def _owners() -> Column:
@@ -91,7 +92,47 @@ def run_owner_alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
                         read_table(spark, tables_dir, "run_log"))
 
 
+def run_model_run_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every model run with its rank by recency, each day's first and last run marked,
+    and the model's current owners and tags."""
+    log = read_table(spark, tables_dir, "run_log").dropDuplicates(["model_run_id"])
+    log = log.withColumn("model_id", F.concat_ws(".", "project_id", "model_name"))
+    models = log.groupBy("model_id").agg(F.max_by(
+        F.struct("owners", "tags"), F.struct("started_at", "model_run_id")).alias("m"))
+    runs = log.select("model_id", F.col("model_run_id").alias("run_id"), F.lower("status")
+                      .alias("status"), "started_at", "ended_at")
+    return history.model_run_results(runs, models.select("model_id", "m.owners", "m.tags"))
+
+
+def run_job_run_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start, end, steps and duration in seconds of every nightly run of a project."""
+    log = read_table(spark, tables_dir, "run_log").dropDuplicates(["model_run_id"])
+    job = F.concat_ws("-", "project_id", "run_id").alias("job_run_id")
+    return history.job_run_results(log.select(job, "started_at",
+                                              F.col("ended_at").alias("finished_at")))
+
+
 # Reference SQL (DuckDB dialect).
+JOB_RUN_RESULTS_SQL = """
+SELECT project_id || '-' || run_id, MIN(started_at), MAX(ended_at), COUNT(*),
+       (epoch_us(MAX(ended_at)) - epoch_us(MIN(started_at))) / 1e6
+FROM (SELECT DISTINCT ON (model_run_id) * FROM run_log) GROUP BY 1"""
+
+MODEL_RUN_RESULTS_SQL = """
+WITH r AS (SELECT DISTINCT ON (model_run_id) *, project_id || '.' || model_name AS model_id
+           FROM run_log),
+m AS (SELECT * FROM r QUALIFY row_number() OVER (
+        PARTITION BY model_id ORDER BY started_at DESC NULLS LAST, model_run_id DESC) = 1)
+SELECT r.model_id, r.model_run_id, lower(r.status), r.started_at, r.ended_at, m.owners, m.tags,
+       row_number() OVER (PARTITION BY r.model_id
+                          ORDER BY r.started_at DESC NULLS LAST, r.model_run_id DESC),
+       r.model_run_id = first_value(r.model_run_id) OVER d,
+       r.model_run_id = last_value(r.model_run_id) OVER d
+FROM r JOIN m USING (model_id)
+WINDOW d AS (PARTITION BY r.model_id, CAST(r.started_at AS DATE)
+             ORDER BY r.started_at NULLS FIRST, r.model_run_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+
 CHECK_RESULT_TRENDS_SQL = """
 WITH r AS (SELECT * FROM check_history QUALIFY row_number() OVER (
              PARTITION BY project_id, table_name, column_name, check_name, run_id
@@ -129,6 +170,8 @@ SELECT kind, id, owner, run_id, subject, status, detected_at, tags
 FROM bad LEFT JOIN o USING (kind, id)"""
 
 ORACLE_CASES = [
+    ("model_run_results", run_model_run_results, MODEL_RUN_RESULTS_SQL),
+    ("job_run_results", run_job_run_results, JOB_RUN_RESULTS_SQL),
     ("check_result_trends", run_check_result_trends, CHECK_RESULT_TRENDS_SQL),
     ("order_source_freshness_history", run_order_source_freshness_history,
      ORDER_SOURCE_FRESHNESS_HISTORY_SQL),
