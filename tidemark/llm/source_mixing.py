@@ -20,6 +20,8 @@ from tidemark.llm.columns import uniform, word_count
 from tidemark.sources.tables import read_table
 
 SLICES = 4096
+# Sources whose budgets are sent to every task; with more, budgets are joined by a shuffle.
+MAX_SENT_SOURCES = 100_000
 
 
 def text_quality(text: Column) -> Column:
@@ -78,7 +80,9 @@ def mix_sources(docs: DataFrame, weights: list[float], max_epochs: int = 3,
     sized = (docs.select("source", rank.alias("rank"), word_count(F.col("text")).alias("size"))
              .groupBy("source", "rank").agg(F.sum("size").alias("size"))
              .withColumn("slice", F.floor(F.col("rank.key") * SLICES)).checkpoint())
-    cuts = budget_cuts(sized, weights, max_epochs)
+    cuts = budget_cuts(sized, weights, max_epochs).checkpoint()
+    if cuts.count() <= MAX_SENT_SOURCES:
+        cuts = F.broadcast(cuts)
     drawn = F.coalesce(F.col("_rank") <= F.col("last"), F.lit(False)) | F.coalesce(
         F.col("_rank.id") == F.col("fitting"), F.lit(False))
     return (docs.withColumns({"size": word_count(F.col("text")), "_rank": rank})
