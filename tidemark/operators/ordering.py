@@ -27,13 +27,15 @@ SAMPLE_PER_RANGE = 20
 def range_number(df: DataFrame, order_cols: list[str], n_ranges: int) -> Column:
     """Number of each row's range, from boundaries between sampled keys of ``df``.
 
-    Distinct keys are drawn by hash, so the draw is the same in every run.  The
+    Keys are drawn by hash, so the draw is the same in every run.  Keys that repeat
+    often may leave fewer ranges, never wrong ones.  The
     boundaries lie in blocks, and a row is compared with the first of each block
     and then with one block.
     """
     key = F.struct(*[F.col(c).alias(c) for c in order_cols])
-    sample = (df.select(key.alias("key")).distinct().orderBy(F.xxhash64("key"))
-              .limit(n_ranges * SAMPLE_PER_RANGE).orderBy("key").toArrow().column("key"))
+    drawn = (df.select(key.alias("key")).orderBy(F.xxhash64("key"))
+             .limit(n_ranges * SAMPLE_PER_RANGE))
+    sample = drawn.distinct().orderBy("key").toArrow().column("key")
     step = max(1, math.ceil(len(sample) / n_ranges))
     bounds = [key.as_py() for key in sample[step::step]] if len(sample) > step else []
     if not bounds:
