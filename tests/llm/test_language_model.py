@@ -106,6 +106,20 @@ def test_scores(spark, max_words):
     assert all(r.score < 0 and r.train_tokens == total for r in found)
 
 
+@pytest.mark.parametrize("max_grams", [250_000, 500])
+def test_contexts_keep_their_length_in_a_large_corpus(spark, max_grams):
+    """Scores equal those of one whole tree, however few n-grams a part of it holds."""
+    texts = [prose(i, 60) for i in range(30)] + ["Unseen, WORDS: été", None]
+    docs = documents(spark, texts).selectExpr("doc_id", "text", "doc_id >= 25 AS held_out")
+    (_, words), = text_words(pa.array(texts))
+    stream, bounds = byte_stream(words)
+    grams = byte_grams(stream, bounds, 5)
+    tree = ContextTree(*np.unique(grams[:bounds[25]], return_counts=True), 5)
+    expected = np.add.reduceat(tree.log_probabilities(grams), bounds[:-1]) / math.log(10)
+    rows = score_texts(docs, docs.filter("NOT held_out"), max_grams=max_grams).collect()
+    assert [r.score for r in sorted(rows, key=lambda r: r.doc_id)] == pytest.approx(expected)
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, ["a b", None]).selectExpr("doc_id", "text", "true AS held_out")
     rows = score_texts(docs, docs.limit(0)).collect()

@@ -5,7 +5,12 @@ The next byte is coded bit by bit; for every context of the last bytes, from non
 to the longest, Krichevsky-Trofimov estimates come from the counts of its bits.
 Context-tree weighting mixes the estimates of all depths by how well each explains
 the whole corpus.  Those weights depend on counts alone, so Spark counts byte
-n-grams over all texts, the tree is built once and then scores every text.
+n-grams over all texts.
+
+The tree grows with the corpus, so only its contexts of up to two bytes are held in
+one place; valid text has few of them, however long it is.  The longer ones lie in
+parts that tasks build side by side, each with all contexts that share their latest
+three bytes.  The n-grams of a run of texts are looked up once for the whole run.
 """
 
 from __future__ import annotations
@@ -15,15 +20,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import LOWER, Words, text_words
+from tidemark.llm.words import LOWER, Words, text_slices, text_words
 from tidemark.sources.tables import read_table
 
 DEPTH = 5
-# Entries of the broadcast tree; a corpus with more n-grams gets shorter contexts.
-MAX_GRAMS = 2_500_000
+# Longest contexts of the part of the tree that every task has.
+UPPER_DEPTH = 2
+# N-grams of each other part, about; a corpus with more of them has more parts.
+MAX_GRAMS = 250_000
+# Bytes of the texts that look up their n-grams together, about.
+RUN_BYTES = 16 << 20
 # Words whose counts are broadcast; counts of rarer ones are joined.
 MAX_WORDS = 1_000_000
 SPACE, END = 0x20, 0x0A
@@ -83,60 +93,104 @@ def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
             - math.log(math.pi))
 
 
+def node_keys(grams: np.ndarray, bit: int) -> np.ndarray:
+    """For each n-gram its context and the first ``bit`` bits of its last byte, as one number."""
+    first = (grams & np.uint64(255)) >> np.uint64(8 - bit)
+    return ((grams >> np.uint64(8)) << np.uint64(8)) | np.uint64(1 << bit) | first
+
+
+class Levels:
+    """Counted n-grams with contexts of ``least`` to ``depth`` bytes."""
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, depth: int, least: int = 0):
+        order = np.argsort(grams)
+        self.levels = [(grams[order], counts[order].astype(float))]
+        self.ups: list[np.ndarray] = []
+        for _ in range(depth - least):
+            keys, up = np.unique(shorter(self.levels[0][0]), return_inverse=True)
+            self.levels.insert(0, (keys, np.bincount(up, self.levels[0][1], len(keys))))
+            self.ups.insert(0, up)
+
+    def weigh(self, bit: int, below: tuple[np.ndarray, np.ndarray] | None = None) -> None:
+        """Estimate one bit at every node, and weigh each node against the longer contexts.
+
+        ``below`` has the keys of the deepest nodes, sorted, and the summed weights
+        of the contexts one byte longer.
+        """
+        self.nodes, self.first, self.ones, kt = [], [], [], []
+        for keys, counts in self.levels:
+            path = keys >> np.uint64(8 - bit)
+            opens = np.concatenate([[True], path[1:] != path[:-1]])
+            node = np.cumsum(opens) - 1
+            one = np.bincount(node, counts * ((keys >> np.uint64(7 - bit)) & np.uint64(1)))
+            n = np.bincount(node, counts)
+            self.nodes.append(node)
+            self.first.append(np.flatnonzero(opens))
+            kt.append(log_kt(n - one, one))
+            self.ones.append((one + 0.5) / (n + 1))
+        self.weighted, self.own_share = kt[-1], [np.ones(len(kt[-1]))]
+        if below is not None:
+            longer = below[1][np.searchsorted(below[0], self.node_keys(-1, bit))]
+            self.weighted = np.logaddexp(kt[-1], longer) - math.log(2)
+            self.own_share = [np.exp(kt[-1] - np.logaddexp(kt[-1], longer))]
+        self.parents: list[np.ndarray] = []
+        for d in range(len(self.levels) - 2, -1, -1):
+            parent = self.nodes[d][self.ups[d][self.first[d + 1]]]
+            longer = np.bincount(parent, self.weighted, len(kt[d]))
+            self.weighted = np.logaddexp(kt[d], longer) - math.log(2)
+            self.own_share.insert(0, np.exp(kt[d] - np.logaddexp(kt[d], longer)))
+            self.parents.insert(0, parent)
+
+    def node_keys(self, level: int, bit: int) -> np.ndarray:
+        return node_keys(self.levels[level][0][self.first[level]], bit)
+
+    def parent_keys(self, bit: int) -> np.ndarray:
+        """For the nodes of the least depth, the keys of those with a context one byte shorter."""
+        return node_keys(shorter(self.levels[0][0][self.first[0]]), bit)
+
+
 class ContextTree:
     """Log-probabilities of the next byte, for every n-gram seen and every depth.
 
     An n-gram that was not seen takes its probability from the context one byte
     shorter, scaled so that all bytes after a context sum to one.
+
+    A tree may be built in parts: ``above`` is the one with the shorter contexts,
+    which was itself built with the weights ``below`` it.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, depth: int):
-        order = np.argsort(grams)
-        levels = [(grams[order], counts[order].astype(float))]
-        ups = []
-        for _ in range(depth):
-            keys, up, = np.unique(shorter(levels[0][0]), return_inverse=True)
-            levels.insert(0, (keys, np.bincount(up, levels[0][1], len(keys))))
-            ups.insert(0, up)
-        self.logs = [np.zeros(len(keys)) for keys, _ in levels]
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, depth: int,
+                 above: ContextTree | None = None,
+                 below: tuple[np.ndarray, np.ndarray] | None = None):
+        self.depth, self.above = depth, above
+        tree = Levels(grams, counts, depth, above.depth + 1 if above else 0)
+        self.grams = [keys for keys, _ in tree.levels]
+        self.logs = [np.zeros(len(keys)) for keys in self.grams]
+        # For each bit, the deepest nodes with what longer contexts add to.
+        self.open: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         for bit in range(8):
-            self._add_bit(levels, ups, bit)
-        self.grams = [keys for keys, _ in levels]
-        self._scale_unseen(ups)
-        self.logs = [x.astype(np.float32) for x in self.logs]
+            tree.weigh(bit, below)
+            self._add_bit(tree, bit, below is not None)
+        self._scale_unseen(tree.ups)
 
-    def _add_bit(self, levels: list, ups: list[np.ndarray], bit: int) -> None:
+    def _add_bit(self, tree: Levels, bit: int, is_open: bool) -> None:
         """Mix the estimates of one bit over all depths and add them to the logs."""
-        nodes, first, kt, ones = [], [], [], []
-        for keys, counts in levels:
-            path = keys >> np.uint64(8 - bit)
-            opens = np.concatenate([[True], path[1:] != path[:-1]])
-            node = np.cumsum(opens) - 1
-            one = np.bincount(node, counts * ((keys >> np.uint64(7 - bit)) & np.uint64(1)))
-            n = np.bincount(node, counts)
-            nodes.append(node)
-            first.append(np.flatnonzero(opens))
-            kt.append(log_kt(n - one, one))
-            ones.append((one + 0.5) / (n + 1))
-        weighted, own_share = kt[-1], [np.ones(len(kt[-1]))]
-        parents = []
-        for d in range(len(levels) - 2, -1, -1):
-            parent = nodes[d][ups[d][first[d + 1]]]
-            below = np.bincount(parent, weighted, len(kt[d]))
-            weighted = np.logaddexp(kt[d], below) - math.log(2)
-            own_share.insert(0, np.exp(kt[d] - np.logaddexp(kt[d], below)))
-            parents.insert(0, parent)
-        mixed, left = np.zeros(1), np.ones(1)
-        for d, (keys, _) in enumerate(levels):
+        if self.above:
+            nodes, mixed, left = self.above.open[bit]
+            at = np.searchsorted(nodes, tree.parent_keys(bit))
+            mixed, left = mixed[at], left[at]
+        else:
+            mixed, left = np.zeros(len(tree.ones[0])), np.ones(len(tree.ones[0]))
+        for d, keys in enumerate(self.grams):
             if d:
-                mixed, left = mixed[parents[d - 1]], left[parents[d - 1]]
-            elif len(kt[0]) > 1:
-                mixed, left = np.zeros(len(kt[0])), np.ones(len(kt[0]))
-            one = (mixed + left * ones[d])[nodes[d]]
+                mixed, left = mixed[tree.parents[d - 1]], left[tree.parents[d - 1]]
+            one = (mixed + left * tree.ones[d])[tree.nodes[d]]
             is_one = (keys >> np.uint64(7 - bit)) & np.uint64(1) == 1
             self.logs[d] += np.log(np.where(is_one, one, 1 - one))
-            mixed = mixed + left * own_share[d] * ones[d]
-            left = left * (1 - own_share[d])
+            mixed = mixed + left * tree.own_share[d] * tree.ones[d]
+            left = left * (1 - tree.own_share[d])
+        if is_open:
+            self.open.append((tree.node_keys(-1, bit), mixed, left))
 
     def _scale_unseen(self, ups: list[np.ndarray]) -> None:
         self.contexts, self.unseen = [], []
@@ -145,11 +199,14 @@ class ContextTree:
             rest = 1 - np.bincount(of, np.exp(self.logs[d]))
             if d:
                 shorter_rest = 1 - np.bincount(of, np.exp(self.logs[d - 1][ups[d - 1]]))
+            elif self.above:
+                at = np.searchsorted(self.above.grams[-1], shorter(keys))
+                shorter_rest = 1 - np.bincount(of, np.exp(self.above.logs[-1][at]))
             else:
                 shorter_rest = np.array([max(1.0, 256.0 - len(keys))])
             self.contexts.append(contexts)
-            self.unseen.append((np.log(np.maximum(rest, 1e-12))
-                                - np.log(np.maximum(shorter_rest, 1e-12))).astype(np.float32))
+            self.unseen.append(np.log(np.maximum(rest, 1e-12))
+                               - np.log(np.maximum(shorter_rest, 1e-12)))
 
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """Natural log of the probability of each n-gram's last byte."""
@@ -170,6 +227,8 @@ class ContextTree:
             keys = shorter(keys)
             if not len(keys):
                 break
+        if self.above and len(keys):
+            out[open_] += self.above.log_probabilities(keys)
         return out[back]
 
 
@@ -214,20 +273,91 @@ def _count_batches(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.Re
                 names=["key", "n"])
 
 
-def build_tree(grams: DataFrame, depth: int, max_grams: int = MAX_GRAMS) -> ContextTree:
-    """The tree for counted n-grams, as deep as ``max_grams`` entries allow."""
-    while depth and grams.count() > max_grams:
-        depth -= 1
-        key = F.shiftleft(F.shiftrightunsigned("key", 16), 8).bitwiseOR(
-            F.col("key").bitwiseAND(F.lit(255)))
-        grams = grams.groupBy(key.alias("key")).agg(F.sum("n").alias("n"))
-    table = grams.select("key", "n").toArrow()
-    keys, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    if not len(keys):  # an empty corpus: one end mark keeps the tree well formed
-        keys, n = np.array([END], np.uint64), np.array([1])
-        for i in range(depth):
-            keys |= np.uint64(END << (8 * (i + 1)))
-    return ContextTree(keys, n, depth)
+def _part(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """All keys and counts of a task."""
+    keys, n = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for batch in batches:
+        keys.append(batch.column("key").to_numpy())
+        n.append(batch.column("n").to_numpy())
+    return np.concatenate(keys).view(np.uint64), np.concatenate(n)
+
+
+def gram_logs(grams: DataFrame, depth: int, max_grams: int = MAX_GRAMS) -> DataFrame:
+    """Natural log of the probability of each n-gram's last byte (key, log).
+
+    ``grams`` has distinct keys and their counts n; those with n = 0 are looked up
+    in the tree of the others.
+    """
+    grams = grams.checkpoint()
+    upper = min(UPPER_DEPTH, depth - 1)
+    n_parts = max(grams.sparkSession.sparkContext.defaultParallelism,
+                  -(-grams.count() // max_grams))
+    parts = grams.repartition(n_parts, F.shiftright("key", 8 * (depth - upper)))
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n = _part(batches)
+        if n.any():
+            tree = Levels(keys[n > 0], n[n > 0], depth, upper + 1)
+            for bit in range(8):
+                tree.weigh(bit)
+                nodes, at = np.unique(tree.parent_keys(bit), return_inverse=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes.view(np.int64)), pa.array(np.bincount(at, tree.weighted))],
+                    names=["node", "weight"])
+
+    below = (parts.mapInArrow(weigh, "node bigint, weight double")
+             .groupBy("node").agg(F.sum("weight").alias("weight")).sort("node").toArrow())
+    key = F.shiftleft(F.shiftright("key", 8 * (depth - upper + 1)), 8).bitwiseOR(
+        F.col("key").bitwiseAND(F.lit(255)))
+    short = grams.filter("n > 0").groupBy(key.alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    if short.num_rows:
+        top = ContextTree(short["key"].to_numpy().view(np.uint64), short["n"].to_numpy(), upper,
+                          below=(below["node"].to_numpy().view(np.uint64),
+                                 below["weight"].to_numpy()))
+    else:  # an empty corpus: one end mark keeps the tree well formed
+        end = sum(END << (8 * i) for i in range(upper + 1))
+        top = ContextTree(np.array([end], np.uint64), np.array([1]), upper)
+    shared = grams.sparkSession.sparkContext.broadcast(top)
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, n = _part(batches)
+        if n.any():
+            tree, asked = ContextTree(keys[n > 0], n[n > 0], depth, above=shared.value), keys
+        else:
+            tree, asked = shared.value, keys
+            for _ in range(depth - upper):
+                asked = shorter(asked)
+        logs = tree.log_probabilities(asked).astype(np.float32)
+        for i in range(0, len(keys), 100_000):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys[i:i + 100_000].view(np.int64)), pa.array(logs[i:i + 100_000])],
+                names=["key", "log"])
+
+    return parts.mapInArrow(predict, "key bigint, log float")
+
+
+def text_runs(docs: DataFrame, depth: int) -> DataFrame:
+    """Runs of rows of ``docs``: number, packed rows and the sorted distinct n-grams of each."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for row, _, bounds in text_slices(batch.column("text"), RUN_BYTES):
+                part = batch.slice(row, len(bounds) - 1)
+                grams = np.unique(np.concatenate([
+                    np.unique(byte_grams(*byte_stream(words), depth))
+                    for _, words in text_words(part.column("text"))])).view(np.int64)
+                packed = pa.BufferOutputStream()
+                with pa.ipc.new_stream(packed, part.schema, options=pa.ipc.IpcWriteOptions(
+                        compression="zstd")) as writer:
+                    writer.write_batch(part)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([run]), pa.array([packed.getvalue().to_pybytes()], pa.binary()),
+                     pa.ListArray.from_arrays(pa.array([0, len(grams)], pa.int32()),
+                                              pa.array(grams))],
+                    names=["run", "packed", "grams"])
+                run += 1
+
+    return docs.mapInArrow(split, "run bigint, packed binary, grams array<bigint>")
 
 
 class WordCounts:
@@ -271,48 +401,59 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH,
     counts = corpus_counts(training, depth).checkpoint()
     words = counts.filter("key < 0")
     known = WordCounts(words, max_words)
-    tree = build_tree(counts.filter("key >= 0"), depth, max_grams)
-    depth = len(tree.grams) - 1
-    shared = docs.sparkSession.sparkContext.broadcast((tree, known))
+    shared = docs.sparkSession.sparkContext.broadcast(known)
     total = math.log10(known.tokens + 0.1 * (known.distinct + 1)) if known.tokens else -1.0
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known = shared.value
+    runs = text_runs(docs.select("doc_id", "held_out", F.xxhash64("doc_id", "text").alias("row_id"),
+                                 "text"), depth).checkpoint()
+    asked = runs.select(F.col("run").alias("asked_by"), F.posexplode("grams").alias("place", "key"))
+    grams = (counts.filter("key >= 0").unionByName(asked.select("key", F.lit(0).alias("n")))
+             .groupBy("key").agg(F.sum("n").alias("n")))
+    logs = asked.join(gram_logs(grams, depth, max_grams), "key").drop("key")
+
+    def score(run: pa.Table, logs: pa.Table) -> pa.Table:
+        known = shared.value
         end = int(known.of(np.array([END_KEY]))[0])
-        for batch in batches:
-            parts = []
-            rare: list[np.ndarray] = []
-            for _, words in text_words(batch.column("text")):
-                stream, bounds = byte_stream(words)
-                logs = tree.log_probabilities(byte_grams(stream, bounds, depth))
-                n = np.diff(words.first)
-                keys, back = np.unique(words.hash | WORD_KEY, return_inverse=True)
-                count = known.of(keys)[back]
-                common = np.concatenate([[0.0], np.cumsum(
-                    np.where(count > 0, np.log10(count + 0.1), 0.0))])
-                held = np.concatenate([[0], np.cumsum(count > 0)])
-                first = words.first
-                parts.append((
-                    n + 1, held[first[1:]] - held[first[:-1]] + (end > 0),
-                    common[first[1:]] - common[first[:-1]] + math.log10(end + 0.1),
-                    np.add.reduceat(logs, bounds[:-1]) / math.log(10), np.diff(bounds)))
-                keys = (words.hash | WORD_KEY).view(np.int64)
-                rare += [keys[a:b][count[a:b] == 0] for a, b in zip(first, first[1:])]
-            columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.empty(0)] * 5
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("held_out"), batch.column("row_id"),
-                 *[pa.array(c, t) for c, t in zip(columns, (
-                     pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()))],
-                 pa.array(rare, pa.list_(pa.int64()))],
-                names=["doc_id", "held_out", "row_id", "n_tokens", "n_common", "common",
-                       "score", "n_bytes", "rare"])
+        texts = pa.ipc.open_stream(run["packed"][0].as_buffer()).read_all()
+        slices = []
+        for _, words in text_words(texts["text"]):
+            stream, bounds = byte_stream(words)
+            slices.append((words, bounds, *np.unique(byte_grams(stream, bounds, depth),
+                                                     return_inverse=True)))
+        grams = np.unique(np.concatenate([own for _, _, own, _ in slices]))
+        log = np.empty(len(grams))
+        log[logs["place"].to_numpy()] = logs["log"].to_numpy()
+        parts = []
+        rare: list[np.ndarray] = []
+        for words, bounds, own, back in slices:
+            found = log[np.searchsorted(grams, own)][back]
+            n = np.diff(words.first)
+            keys, back = np.unique(words.hash | WORD_KEY, return_inverse=True)
+            count = known.of(keys)[back]
+            common = np.concatenate([[0.0], np.cumsum(
+                np.where(count > 0, np.log10(count + 0.1), 0.0))])
+            held = np.concatenate([[0], np.cumsum(count > 0)])
+            first = words.first
+            parts.append((
+                n + 1, held[first[1:]] - held[first[:-1]] + (end > 0),
+                common[first[1:]] - common[first[:-1]] + math.log10(end + 0.1),
+                np.add.reduceat(found, bounds[:-1]) / math.log(10), np.diff(bounds)))
+            keys = (words.hash | WORD_KEY).view(np.int64)
+            rare += [keys[a:b][count[a:b] == 0] for a, b in zip(first, first[1:])]
+        columns = [np.concatenate(c) for c in zip(*parts)]
+        return pa.Table.from_arrays(
+            [texts["doc_id"], texts["held_out"], texts["row_id"],
+             *[pa.array(c, t) for c, t in zip(columns, (
+                 pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64()))],
+             pa.array(rare, pa.list_(pa.int64()))],
+            names=["doc_id", "held_out", "row_id", "n_tokens", "n_common", "common",
+                   "score", "n_bytes", "rare"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = (docs.select("doc_id", "held_out", F.xxhash64("doc_id", "text").alias("row_id"),
-                          "text")
-              .mapInArrow(score, f"doc_id {kind}, held_out boolean, row_id bigint, "
-                                 "n_tokens bigint, n_common bigint, common double, score double, "
-                                 "n_bytes bigint, rare array<bigint>").checkpoint())
+    scored = (runs.drop("grams").groupBy("run").cogroup(logs.groupBy("asked_by"))
+              .applyInArrow(score, f"doc_id {kind}, held_out boolean, row_id bigint, "
+                                   "n_tokens bigint, n_common bigint, common double, "
+                                   "score double, n_bytes bigint, rare array<bigint>")
+              .checkpoint())
     # Words that are not held: their counts are joined, and summed per text.
     rare = (scored.select("row_id", "rare").filter(F.size("rare") > 0)
             .dropDuplicates(["row_id"]).select("row_id", F.explode("rare").alias("key"))
