@@ -42,6 +42,17 @@ def test_shared_passages_are_found_and_clean_documents_left_alone(spark):
     assert all(r.n_words == 55 for r in rows if r.doc_id < 10)
 
 
+def test_a_passage_is_found_though_many_documents_hold_excerpts(spark):
+    passage = prose(90, 60).split()
+    texts = [f"{prose(i, 60)} {' '.join(passage)} {prose(50 + i, 60)}" for i in range(2)]
+    for i in range(150):
+        start = i % 20
+        excerpt = " ".join(passage[start:start + 40])
+        texts.append(f"{prose(1000 + i, 30)} {excerpt} {prose(2000 + i, 30)}")
+    rows = repeated_passages(documents(spark, texts)).collect()
+    assert [({r.doc_id, r.other_id}, r.n_words) for r in rows] == [({0, 1}, 60)]
+
+
 def test_cutting_leaves_each_passage_once(spark):
     passage = prose(90, 60)
     texts = [f"{prose(i, 20)} {passage}\n{prose(50 + i, 20)}" for i in range(6)] + [passage]

@@ -10,6 +10,10 @@ them without building the tree.
 The words beside each node, on either side, make up its signature.  Documents with
 a signature in common are joined with the first of them, and the pair's texts are
 compared to find the passages and verify their similarity.
+
+That first document may hold only an excerpt of what later ones share.  So around
+shared signatures, each run of words as long as a passage is a key as well, and its
+documents are joined with the first that holds the whole run.
 """
 
 from __future__ import annotations
@@ -56,8 +60,8 @@ def wide_nodes(values: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(most == values)
 
 
-def signatures(words: Words, min_words: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Row and distinct signatures of each text of at least ``min_words`` words."""
+def signatures(words: Words, min_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Row, signatures and their nodes' places of each text of at least ``min_words`` words."""
     shingles, at = words.ngrams(SHINGLE)
     runs, run_at = words.ngrams(SIGNATURE_WORDS)
     back = SIGNATURE_WORDS - SHINGLE
@@ -65,11 +69,28 @@ def signatures(words: Words, min_words: int) -> Iterator[tuple[int, np.ndarray]]
     for row in np.flatnonzero(np.diff(words.first) >= min_words):
         own = shingles[first[row]:first[row + 1]]
         beside = runs[run_first[row]:run_first[row + 1]]
-        found = []
+        found, places = [], []
         for seed in _SEEDS:
             nodes = wide_nodes(mix(own ^ seed), min_words - SHINGLE + 1)
-            found += [beside[nodes[nodes < len(beside)]], beside[nodes[nodes >= back] - back]]
-        yield int(row), np.unique(np.concatenate(found))
+            after, before = nodes[nodes < len(beside)], nodes[nodes >= back]
+            found += [beside[after], beside[before - back]]
+            places += [after, before]
+        yield int(row), np.concatenate(found), np.concatenate(places)
+
+
+def whole_runs(words: np.ndarray, places: np.ndarray, min_words: int) -> np.ndarray:
+    """Distinct hashes of the runs of ``min_words`` words that hold a shingle at ``places``.
+
+    ``words`` are word codes.
+    """
+    n = len(words) - min_words + 1
+    near = np.zeros(n + 1, dtype=np.int64)
+    np.add.at(near, np.maximum(places - (min_words - SHINGLE), 0), 1)
+    np.add.at(near, np.minimum(places + 1, n), -1)
+    h = np.zeros(n, dtype=np.uint64)
+    for i in range(min_words):
+        h = h * np.uint64(0x9E3779B97F4A7C15) + words[i:i + n] + np.uint64(1)
+    return np.unique(mix(h[np.cumsum(near[:-1]) > 0]))
 
 
 def shingle_codes(words: np.ndarray) -> np.ndarray:
@@ -132,16 +153,15 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, percent: int
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("row_id").to_numpy()
-            keys, rows = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            found = [(np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64))]
             for row, words in text_words(batch.column("text")):
-                for i, found in signatures(words, min_words):
-                    keys.append(found)
-                    rows.append(np.full(len(found), ids[row + i]))
-            keys, rows = np.concatenate(keys), np.concatenate(rows)
+                for i, keys, places in signatures(words, min_words):
+                    found.append((keys, np.full(len(keys), ids[row + i]), places))
+            keys, rows, places = map(np.concatenate, zip(*found))
             for i in range(0, len(keys), 100_000):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[i:i + 100_000].view(np.int64)), pa.array(rows[i:i + 100_000])],
-                    names=["a", "b"])
+                    [pa.array(keys[i:i + 100_000].view(np.int64)), pa.array(rows[i:i + 100_000]),
+                     pa.array(places[i:i + 100_000], pa.int32())], names=["a", "b", "place"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,16 +173,35 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, percent: int
                 [batch.column("row_id"), batch.column("doc_id"), pa.array(codes, pa.binary())],
                 names=["row_id", "doc_id", "codes"])
 
-    signed = docs.select("row_id", "text").mapInArrow(sign, "a bigint, b bigint")
-    pairs = (with_least(signed, shared_only=True).filter("b <> least")
-             .select(F.col("b").alias("row_id"), F.col("least").alias("other")).distinct())
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, codes, places in zip(batch.column("row_id"), batch.column("codes"),
+                                          batch.column("places")):
+                keys = whole_runs(np.frombuffer(codes.as_buffer(), np.uint16),
+                                  places.values.to_numpy(), min_words).view(np.int64)
+                for i in range(0, len(keys), 100_000):
+                    part = pa.array(keys[i:i + 100_000])
+                    yield pa.RecordBatch.from_arrays(
+                        [part, pa.array(np.full(len(part), row.as_py()))], names=["a", "b"])
+
+    def with_first(keys: DataFrame) -> DataFrame:
+        return (keys.filter("b <> least")
+                .select(F.col("b").alias("row_id"), F.col("least").alias("other")))
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    coded = (docs.mapInArrow(encode, f"row_id bigint, doc_id {kind}, codes binary")
+             .dropDuplicates(["row_id"]))
+    signed = docs.select("row_id", "text").mapInArrow(sign, "a bigint, b bigint, place int")
+    shared = with_least(signed, shared_only=True).select("b", "least", "place").checkpoint()
+    places = (shared.groupBy(F.col("b").alias("row_id"))
+              .agg(F.collect_set("place").alias("places")))
+    runs = (coded.select("row_id", "codes").join(places, "row_id")
+            .mapInArrow(list_runs, "a bigint, b bigint"))
+    pairs = with_first(shared).union(with_first(with_least(runs, shared_only=True))).distinct()
     # A document that many are compared with is copied, so that they share out.
     copies = F.ceil(F.count("*").over(Window.partitionBy("other")) / MAX_PARTNERS).cast("int")
     pairs = (pairs.withColumn("copies", copies)
              .withColumn("copy", F.pmod(F.hash("row_id"), F.col("copies"))).checkpoint())
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    coded = (docs.mapInArrow(encode, f"row_id bigint, doc_id {kind}, codes binary")
-             .dropDuplicates(["row_id"]))
     others = (coded.join(pairs.select(F.col("other").alias("row_id"), "copies").distinct(), "row_id")
               .select(F.col("row_id").alias("other"), F.col("doc_id").alias("other_id"),
                       F.col("codes").alias("other_codes"),
