@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.literals import ntz
 from tidemark.operators.joins import left_join_nullable_key
-from tidemark.sources.sinks import publish_table
+from tidemark.sources.sinks import publish_partitioned, publish_table, replace_partitions
 from tidemark.sources.tables import Tables
 
 ORDERS_MART_COLUMNS = [
@@ -114,6 +115,33 @@ def run_orders_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return publish_table(build_orders_mart(Tables(spark, tables_dir)), "orders_mart")
 
 
+def store_orders_mart_by_day(mart: DataFrame, table: str) -> DataFrame:
+    """Store the order mart with one partition for each order date."""
+    return publish_partitioned(mart.withColumn("order_date", F.to_date("order_ts")), table,
+                               "order_date")
+
+
+def refresh_orders_mart(t: Tables, delivered: DataFrame, table: str) -> DataFrame:
+    """Rebuild the days of ``table`` that ``delivered`` order headers fall on.
+
+    The mart's rows of those days are made anew from all current orders of the days;
+    other days keep their stored files.  Returns the refreshed mart with ``rebuilt``,
+    true on rebuilt days.  Repeating a delivery changes nothing.
+    """
+    day = F.to_date("order_ts")
+    days = sorted(row[0] for row in delivered.select(day).distinct().collect())
+    if not days:
+        return t.spark.table(table).select(*ORDERS_MART_COLUMNS, F.lit(False).alias("rebuilt"))
+    # The outer bounds reach the scan, the single days are told apart behind it.
+    orders = t.order_header.filter(
+        (F.col("order_ts") >= ntz(days[0])) & (F.col("order_ts") < ntz(days[-1]) +
+                                               F.expr("INTERVAL 1 DAY")) & day.isin(days))
+    mart = orders_mart(t.order_detail, orders, t.truck, t.menu, t.franchise, t.pos_location,
+                       t.customer_loyalty)
+    refreshed = replace_partitions(mart.withColumn("order_date", day), table, "order_date", days)
+    return refreshed.select(*ORDERS_MART_COLUMNS, F.col("order_date").isin(days).alias("rebuilt"))
+
+
 def run_customer_loyalty_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return publish_table(customer_loyalty_metrics(t.customer_loyalty, t.order_header),

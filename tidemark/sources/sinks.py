@@ -57,6 +57,44 @@ def publish_table(df: DataFrame, name: str, run_id: str | None = None,
     return written
 
 
+def publish_partitioned(df: DataFrame, name: str, column: str) -> DataFrame:
+    """Write ``df`` as table ``name`` with one partition for each value of ``column``.
+
+    Rows are brought together by value first, a large one in several tasks, so that a
+    partition has few files.
+    """
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    (df.hint("rebalance", column).write.partitionBy(column).format("parquet")
+     .option("path", f"{warehouse_root(spark)}/{name}/{new_run_id()}").saveAsTable(name))
+    return spark.table(name)
+
+
+def replace_partitions(df: DataFrame, name: str, column: str, values: list) -> DataFrame:
+    """Put the rows of ``df`` in place of the partitions ``values`` of table ``name``.
+
+    All rows must belong to ``values``; a value without rows loses its partition.  The
+    new partitions are written to a folder of their own, then the catalog moves to them
+    one by one, so readers see each either old or new.  Files of other partitions stay
+    as they are.  A run that stopped half way is finished by running it again.
+    """
+    spark = df.sparkSession
+    path = f"{warehouse_root(spark)}/{name}/{new_run_id()}"
+    df.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    filled = {row[0] for row in spark.read.schema(df.schema).parquet(path)
+              .select(column).distinct().collect()}
+    for value in values:
+        part = f"{_quote(name)} {{}} PARTITION ({_quote(column)} = '{value}')"
+        if value in filled:
+            place = f"LOCATION '{path}/{column}={value}'"
+            spark.sql(f"ALTER TABLE {part.format('ADD IF NOT EXISTS')} {place}")
+            spark.sql(f"ALTER TABLE {part.format('')} SET {place}")
+        else:
+            spark.sql(f"ALTER TABLE {part.format('DROP IF EXISTS')}")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 def history_path(spark: SparkSession, name: str) -> str:
     return f"{warehouse_root(spark)}/{name}"
 
