@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows, duck
-from tidemark.plans import (exports, features, governance, marts, monitoring, quality,
-                            reshaping, run_history, runs, sales)
+from tidemark.plans import (customer_value, exports, feature_drift, features, governance, marts,
+                            monitoring, quality, reshaping, run_history, runs, sales, service)
 from tidemark.sources import staging
 from tidemark.streaming import ingest
 
@@ -28,6 +28,12 @@ CASES = [
     ("card_amount_vs_median", features.run_card_amount_vs_median,
      features.CARD_AMOUNT_VS_MEDIAN_SQL),
     ("fraud_feature_table", features.run_fraud_feature_table, features.FRAUD_FEATURE_TABLE_SQL),
+    ("fraud_feature_drift", feature_drift.run_fraud_feature_drift,
+     feature_drift.FRAUD_FEATURE_DRIFT_SQL),
+    ("customer_value_scores", customer_value.run_customer_value_scores,
+     customer_value.CUSTOMER_VALUE_SCORES_SQL),
+    ("concurrent_truck_orders", service.run_concurrent_truck_orders,
+     service.CONCURRENT_TRUCK_ORDERS_SQL),
 ]
 CASES += [(name, fn, sql) for name, fn, sql in quality.ORACLE_CASES]
 CASES += [(name, fn, sql) for name, fn, sql in reshaping.ORACLE_CASES]

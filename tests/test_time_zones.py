@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tidemark.plans import features, monitoring, quality, reshaping
+from tidemark.plans import features, monitoring, quality, reshaping, service
 from tidemark.sources import staging
 from tidemark.sources.tables import read_table
 from tests.oracle import normalized
@@ -18,6 +18,7 @@ JOBS = [
         read_table(s, d, "card_transactions"))),
     ("customer_spending_features", lambda s, d: features.add_customer_spending_features(
         read_table(s, d, "card_transactions"))),
+    ("concurrent_truck_orders", service.run_concurrent_truck_orders),
     ("future_order_rows", quality.run_future_order_rows),
     ("recent_data_check", quality.run_recent_data_check),
     ("row_count_reconciliation", quality.run_row_count_reconciliation),

@@ -1,16 +1,20 @@
-"""Previous-row lookups along a global order without a single-task sort.
+"""Lookups, running totals and quantiles along a global order without a single-task sort.
 
 An unpartitioned window (``lag`` over the whole table) pulls every row into
 one task.  Instead boundaries are drawn once from a bounded sample of the sort
-keys, each row gets the number of its range from them, and ``lag`` runs inside
-each range.  The first row of a range takes its previous value from the last row
-of the nearest range before it.  Rows and range ends use the same boundaries,
-whatever columns are read and however the stages are scheduled.
+keys, each row gets the number of its range from them, and windows run inside
+each range.  What a range needs from those before it, such as the last row or the
+total, comes from a table of one row per range.  All readers use the same
+boundaries, whatever columns are read and however the stages are scheduled.
 """
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import math
+from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,15 +31,22 @@ SAMPLE_PER_RANGE = 20
 def range_number(df: DataFrame, order_cols: list[str], n_ranges: int) -> Column:
     """Number of each row's range, from boundaries between sampled keys of ``df``.
 
-    Keys are drawn by hash, so the draw is the same in every run.  Keys that repeat
-    often may leave fewer ranges, never wrong ones.  The
-    boundaries lie in blocks, and a row is compared with the first of each block
-    and then with one block.
+    Keys are drawn by hash, so the draw is the same in every run.  Where repeats crowd
+    the draw, it is made again among distinct keys, which are then few enough to
+    bring together.  The boundaries lie in blocks, and a row is compared with the first
+    of each block and then with one block.
     """
     key = F.struct(*[F.col(c).alias(c) for c in order_cols])
-    drawn = (df.select(key.alias("key")).orderBy(F.xxhash64("key"))
-             .limit(n_ranges * SAMPLE_PER_RANGE))
-    sample = drawn.distinct().orderBy("key").toArrow().column("key")
+    keys, wanted = df.select(key.alias("key")), n_ranges * SAMPLE_PER_RANGE
+
+    def draw(keys: DataFrame) -> tuple[list, int]:
+        drawn = keys.orderBy(F.xxhash64("key")).limit(wanted)
+        found = drawn.groupBy("key").count().orderBy("key").toArrow()
+        return found.column("key"), sum(found.column("count").to_pylist())
+
+    sample, rows = draw(keys)
+    if rows == wanted and len(sample) < wanted // 4:
+        sample, _ = draw(keys.distinct())
     step = max(1, math.ceil(len(sample) / n_ranges))
     bounds = [key.as_py() for key in sample[step::step]] if len(sample) > step else []
     if not bounds:
@@ -87,3 +98,58 @@ def with_previous_in_order(df: DataFrame, order_cols: list[str], value_cols: lis
         out = out.withColumn(prefix + c, F.when(F.col(_POS) == 1, F.col("_edge_prev")[c])
                              .otherwise(F.col(prefix + c)))
     return out.drop(_PART, _POS, "_edge_prev")
+
+
+def running_total(df: DataFrame, order_cols: list[str], column: str, name: str,
+                  num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``column`` from the first row in the global order to this one.
+
+    NULL sorts first.  Rows tied on all of ``order_cols`` are added up in any order.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.withColumn(_PART, range_number(df, order_cols, n))
+    before = (ranged.groupBy(_PART).agg(F.sum(column).alias("_total")).select(
+        _PART, F.coalesce(F.sum("_total").over(Window.orderBy(_PART).rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_before")))
+    within = (Window.partitionBy(_PART).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (ranged.withColumn(name, F.sum(column).over(within)).join(before, _PART)
+            .withColumn(name, F.col(name) + F.col("_before")).drop(_PART, "_before"))
+
+
+def values_at_ranks(df: DataFrame, columns: list[str], ranks: Callable[[int], list[int]],
+                    num_partitions: int | None = None) -> dict[str, list[float]]:
+    """Exact values of numeric columns at chosen ranks, counted from 1 in rising order.
+
+    ``ranks`` gets the number of non-NULL values of a column and names the wanted
+    ranks.  Values are counted per range first; only ranges that hold a wanted rank are
+    sorted, so neither all values nor a frequent one end up in one task.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = df.select(*[F.col(c).cast("double").alias(str(i)) for i, c in enumerate(columns)])
+    values = values.unpivot([], values.columns, "_of", "_value").filter("_value IS NOT NULL")
+    values = values.withColumn(_PART, range_number(values, ["_of", "_value"], n * len(columns)))
+    sizes = defaultdict(list)
+    for row in values.groupBy("_of", _PART).count().orderBy("_of", _PART).collect():
+        sizes[int(row["_of"])].append((row[_PART], row["count"]))
+    wanted, places = set(), {}
+    for i in range(len(columns)):
+        upto = list(itertools.accumulate(size for _, size in sizes[i]))
+        places[i] = []
+        for rank in ranks(upto[-1]) if upto else []:
+            at = bisect.bisect_left(upto, rank)
+            part = sizes[i][at][0]
+            places[i].append((part, rank - (upto[at - 1] if at else 0)))
+            wanted.add((str(i), part))
+    if not wanted:
+        return {c: [] for c in columns}
+    asked = [f"{of} {part}" for of, part in sorted(wanted)]
+    counts = values.filter(F.concat_ws(" ", "_of", _PART).isin(asked)).groupBy(
+        "_of", _PART, "_value").agg(F.count("*").alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy("_of", _PART).orderBy("_value"))
+    ranked = counts.withColumn("_upto", upto)
+    found = ranked.groupBy("_of", _PART).agg(*[
+        F.min(F.when(F.col("_upto") >= rank, F.col("_value"))).alias(str(rank))
+        for rank in sorted({rank for own in places.values() for _, rank in own})]).collect()
+    at = {(int(row["_of"]), row[_PART]): row for row in found}
+    return {c: [at[i, part][str(rank)] for part, rank in places[i]] for i, c in enumerate(columns)}

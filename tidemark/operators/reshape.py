@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import fnmatch
+import math
 import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DoubleType, NumericType, StringType, StructField, StructType
 
+from tidemark.operators.ordering import values_at_ranks
 from tidemark.operators.row_checks import _where
 
 # Text that stands in for a NULL field inside surrogate keys; fixed so keys
@@ -196,8 +198,12 @@ def percentiles(df: DataFrame, field: str, quantiles: list[float],
 
     Rows are counted per group and distinct value, and running totals over the
     sorted values find each rank, so the values of a large group can spill to disk.
+    Without groups the values are found at once, from the few value ranges that hold
+    the ranks.
     """
     names, by = names or [f"p{int(q * 100)}" for q in quantiles], partition_by or []
+    if not by:
+        return _whole_column_percentiles(df, field, quantiles, names)
     value = F.col("_value")
     counts = df.groupBy(*by, F.col(field).cast("double").alias("_value")).agg(
         F.count(field).alias("_n"))
@@ -214,6 +220,21 @@ def percentiles(df: DataFrame, field: str, quantiles: list[float],
     return ranked.groupBy(*by).agg(*found)
 
 
+def _whole_column_percentiles(df: DataFrame, field: str, quantiles: list[float],
+                              names: list[str]) -> DataFrame:
+    places: list[float] = []
+
+    def ranks(count: int) -> list[int]:
+        places.extend(q * (count - 1) for q in quantiles)
+        return [rank for p in places for rank in (math.floor(p) + 1, math.ceil(p) + 1)]
+
+    found = values_at_ranks(df, [field], ranks)[field]
+    pairs = zip(found[::2], found[1::2], places)
+    row = [low + (p - math.floor(p)) * (high - low) for low, high, p in pairs]
+    return df.sparkSession.createDataFrame(
+        [row or [None] * len(names)], StructType([StructField(n, DoubleType()) for n in names]))
+
+
 def with_percentiles(df: DataFrame, field: str, quantiles: list[float],
                      partition_by: list[str], names: list[str] | None = None) -> DataFrame:
     """``df`` with its group's quantiles beside each row."""

@@ -1,4 +1,4 @@
-"""Sales by retail week, items bought together and loyalty accounts of one person."""
+"""Sales by retail week and place, items bought together and loyalty accounts of one person."""
 
 from __future__ import annotations
 
@@ -132,8 +132,49 @@ reach AS (SELECT DISTINCT customer_id AS c, customer_id AS r FROM customer_loyal
           UNION SELECT reach.c, e.b FROM reach JOIN e ON e.a = reach.r)
 SELECT c, MIN(r), COUNT(*) FROM reach GROUP BY 1"""
 
+
+def sales_subtotals(orders: DataFrame, trucks: DataFrame) -> DataFrame:
+    """Orders, sales and distinct customers per truck, city, region, country and in all.
+
+    ``level`` is 4 for trucks down to 0 for the grand total; finer columns are NULL.
+    Copies of an order count once, NULL totals as 0.  Orders are summed up per truck and
+    customer first, so that all levels come from one small table.
+    """
+    place = ["country", "region", "primary_city", "truck_id"]
+    per_customer = orders.dropDuplicates(["order_id"]).groupBy("truck_id", "customer_id").agg(
+        F.count("*").alias("n"), F.sum("order_total").alias("s"))
+    return (per_customer.join(trucks.select(*place), "truck_id").rollup(*place).agg(
+        (4 - F.bit_count(F.grouping_id())).cast("int").alias("level"),
+        F.sum("n").alias("orders"),
+        F.coalesce(F.sum("s"), F.lit(0)).cast("decimal(38,4)").alias("sales"),
+        F.count_distinct("customer_id").alias("customers"))
+        .select("level", *place, "orders", "sales", "customers"))
+
+
+def run_sales_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    orders = read_table(spark, tables_dir, "order_header").select(
+        "order_id", "truck_id", "customer_id", "order_total")
+    return sales_subtotals(orders, read_table(spark, tables_dir, "truck"))
+
+
+SALES_SUBTOTALS_SQL = """
+WITH o AS (
+  SELECT t.country, t.region, t.primary_city, t.truck_id, h.customer_id,
+         COALESCE(h.order_total, 0) AS total
+  FROM (SELECT DISTINCT ON (order_id) * FROM order_header) h JOIN truck t USING (truck_id)),
+levels AS (
+  SELECT 4 AS level, country, region, primary_city, truck_id, customer_id, total FROM o
+  UNION ALL SELECT 3, country, region, primary_city, NULL, customer_id, total FROM o
+  UNION ALL SELECT 2, country, region, NULL, NULL, customer_id, total FROM o
+  UNION ALL SELECT 1, country, NULL, NULL, NULL, customer_id, total FROM o
+  UNION ALL SELECT 0, NULL, NULL, NULL, NULL, customer_id, total FROM o)
+SELECT level, country, region, primary_city, truck_id, COUNT(*), SUM(total),
+       COUNT(DISTINCT customer_id)
+FROM levels GROUP BY 1, 2, 3, 4, 5"""
+
 ORACLE_CASES = [
     ("menu_item_pairs", run_menu_item_pairs, MENU_ITEM_PAIRS_SQL),
     ("fiscal_week_sales", run_fiscal_week_sales, FISCAL_WEEK_SALES_SQL),
     ("loyalty_account_groups", run_loyalty_account_groups, LOYALTY_ACCOUNT_GROUPS_SQL),
+    ("sales_subtotals", run_sales_subtotals, SALES_SUBTOTALS_SQL),
 ]
