@@ -8,7 +8,7 @@ from tests.oracle import assert_same_rows, duck
 from tidemark.plans import (customer_value, exports, feature_drift, features, governance, marts,
                             monitoring, quality, reshaping, run_history, runs, sales, service)
 from tidemark.sources import staging
-from tidemark.streaming import ingest
+from tidemark.streaming import deliveries, ingest, sessions
 
 CASES = [
     ("orders_mart", marts.run_orders_mart, marts.ORDERS_MART_SQL),
@@ -32,6 +32,10 @@ CASES = [
      feature_drift.FRAUD_FEATURE_DRIFT_SQL),
     ("customer_value_scores", customer_value.run_customer_value_scores,
      customer_value.CUSTOMER_VALUE_SCORES_SQL),
+    ("stream_card_sessions", sessions.run_stream_card_sessions,
+     sessions.STREAM_CARD_SESSIONS_SQL),
+    ("stream_staging_run_loads", deliveries.run_stream_staging_run_loads,
+     deliveries.STREAM_STAGING_RUN_LOADS_SQL),
     ("concurrent_truck_orders", service.run_concurrent_truck_orders,
      service.CONCURRENT_TRUCK_ORDERS_SQL),
 ]

@@ -156,6 +156,13 @@ def from_epoch(value, unit: str = "s") -> Column:
                            ntz(EPOCH))
 
 
+def epoch_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 of a zone-less timestamp read in UTC."""
+    c = _c(ts)
+    seconds = F.unix_date(F.to_date(c)).cast("bigint") * 86_400 + F.hour(c) * 3_600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("bigint")
+
+
 def round_to_day(ts) -> Column:
     """Round a timestamp to the nearest midnight: add 12 hours, keep the date."""
     return F.to_date(F.timestamp_add("HOUR", F.lit(12), _c(ts)))

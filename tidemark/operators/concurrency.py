@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.enrich import epoch_micros
+
 # Pieces that one call sweeps, about; a (group, bin) stays together.
 PIECES_PER_SWEEP = 100_000
 _SWEPT = "id bigint, others bigint, peak bigint"
@@ -56,13 +58,6 @@ def sweep(group: np.ndarray, start: np.ndarray, end: np.ndarray, carried: np.nda
     return np.where(carried, later, here), range_maxima(open_now, from_, to - 1)
 
 
-def _micros(ts: str) -> Column:
-    """Microseconds since 1970 of a timestamp without a zone."""
-    seconds = (F.unix_date(F.to_date(ts)).cast("bigint") * 86_400 + F.hour(ts) * 3_600
-               + F.minute(ts) * 60)
-    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), F.col(ts)) * 1_000_000).cast("bigint")
-
-
 def add_concurrency(intervals: DataFrame, key: str, group: str, start: str, end: str,
                     others: str, peak: str, bin_minutes: int = 60) -> DataFrame:
     """Add the number of ``others`` that each interval meets and the ``peak`` during it.
@@ -74,7 +69,7 @@ def add_concurrency(intervals: DataFrame, key: str, group: str, start: str, end:
     """
     width = bin_minutes * 60_000_000
     rows = intervals.select(F.col(key).alias("id"), F.xxhash64(group).alias("group"),
-                            _micros(start).alias("start"), _micros(end).alias("end"))
+                            epoch_micros(start).alias("start"), epoch_micros(end).alias("end"))
     first = F.floor(F.col("start") / width)
     pieces = rows.withColumn("first", first).withColumn("bin", F.explode(F.sequence(
         first, F.floor((F.col("end") - 1) / width))))

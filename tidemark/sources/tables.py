@@ -61,6 +61,11 @@ DECLARED_SCHEMAS = {
     "column_snapshots": "column_state_id STRING, full_column_name STRING, "
                         "full_table_name STRING, column_name STRING, data_type STRING, "
                         "is_new BOOLEAN, detected_at TIMESTAMP_NTZ, created_at TIMESTAMP_NTZ",
+    "run_log": "model_run_id BIGINT, run_id BIGINT, project_id BIGINT, model_name STRING, "
+               "status STRING, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, "
+               "message STRING, owners ARRAY<STRING>, tags ARRAY<STRING>",
+    "source_loads": "load_id BIGINT, project_id BIGINT, table_name STRING, "
+                    "loaded_at TIMESTAMP_NTZ, status STRING, row_count BIGINT",
     "pages": "page_id BIGINT, url STRING, html STRING",
 }
 

@@ -19,9 +19,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.enrich import epoch_micros, from_epoch
 from tidemark.session import checkpoint_root, new_run_id, warehouse_root
 from tidemark.sources.tables import declared_schema, table_path
 
@@ -112,15 +113,32 @@ def latest_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
             .drop("_rn", "_batch_id"))
 
 
+def with_watermark(rows: DataFrame, ts: str, delay: str, event: str = "_event") -> DataFrame:
+    """Let state go that lies more than ``delay`` behind the newest ``ts``.
+
+    Watermarks need timestamps with a zone, so ``event`` repeats ``ts`` as one.  State is
+    only dropped where operators use ``event`` itself.
+    """
+    return rows.withColumn(event, F.timestamp_micros(epoch_micros(ts))).withWatermark(event, delay)
+
+
+def tumbling(ts: str, duration: str, watermark: str | None) -> tuple[Column, Column, Column]:
+    """A tumbling window to group by, and its zone-less start and end afterwards."""
+    if not watermark:
+        return F.window(ts, duration).alias("w"), F.col("w.start"), F.col("w.end")
+    return (F.window("_event", duration).alias("w"), from_epoch(F.unix_micros("w.start"), "us"),
+            from_epoch(F.unix_micros("w.end"), "us"))
+
+
 def hourly_truck_orders(orders: DataFrame, watermark: str | None = None) -> DataFrame:
     """Orders and sales per truck and tumbling hour ``[h, h + 1 hour)``."""
     rows = orders.filter(F.col("order_ts").isNotNull())
     if watermark:
-        rows = rows.withWatermark("order_ts", watermark)
-    return (rows.groupBy("truck_id", F.window("order_ts", "1 hour").alias("w"))
+        rows = with_watermark(rows, "order_ts", watermark)
+    hour, start, end = tumbling("order_ts", "1 hour", watermark)
+    return (rows.groupBy("truck_id", hour)
             .agg(F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("sales"))
-            .select("truck_id", F.col("w.start").alias("window_start"),
-                    F.col("w.end").alias("window_end"), "orders",
+            .select("truck_id", start.alias("window_start"), end.alias("window_end"), "orders",
                     F.col("sales").cast("decimal(38,4)").alias("sales")))
 
 
@@ -128,10 +146,12 @@ def terminal_daily_fraud(transactions: DataFrame, watermark: str | None = None)
     """Daily transaction and confirmed-fraud counts per terminal."""
     rows = transactions
     if watermark:
-        rows = rows.withWatermark("tx_datetime", watermark)
-    return (rows.groupBy("terminal_id", F.to_date("tx_datetime").alias("tx_date"))
-            .agg(F.count(F.lit(1)).alias("tx_count"),
-                 F.sum("tx_fraud").cast("bigint").alias("fraud_count")))
+        rows = with_watermark(rows, "tx_datetime", watermark)
+    day, start, _ = tumbling("tx_datetime", "1 day", watermark)
+    return (rows.groupBy("terminal_id", day)
+            .agg(F.count(F.lit(1)).alias("tx_count"), F.sum("tx_fraud").cast("bigint")
+                 .alias("fraud_count"))
+            .select("terminal_id", F.to_date(start).alias("tx_date"), "tx_count", "fraud_count"))
 
 
 def run_stream_hourly_truck_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,16 +165,23 @@ def run_stream_terminal_daily_fraud(spark: SparkSession, tables_dir: str) -> Dat
     return run_aggregation(agg, "terminal_daily_fraud", tables_dir, ["terminal_id", "tx_date"])
 
 
+def run_append(rows: DataFrame, query: str, source: str) -> DataFrame:
+    """Append a stream's rows to an output table up to the end of the available input,
+    and return the whole table."""
+    spark = rows.sparkSession
+    checkpoint, output = _locations(spark, query, source)
+    stream = (rows.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+              .start(output))
+    stream.awaitTermination()
+    return spark.read.schema(rows.schema).parquet(output)
+
+
 def run_stream_dedup_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest card transactions once per transaction id into an append-only table."""
-    checkpoint, output = _locations(spark, "dedup_transactions", tables_dir)
     unique = stream_table(spark, tables_dir, "card_transactions").dropDuplicates(
         ["transaction_id"])
-    stream = (unique.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-              .start(output))
-    stream.awaitTermination()
-    return spark.read.schema(declared_schema("card_transactions")).parquet(output)
+    return run_append(unique, "dedup_transactions", tables_dir)
 
 
 # Reference SQL (DuckDB dialect) of each stream's final result over the whole input.
