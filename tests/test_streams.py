@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 from tidemark.streaming import deliveries, ingest, sessions
 
@@ -18,7 +19,7 @@ def deliver(spark, folder: str, table: str, rows: list, schema: str) -> None:
 
 def use(number: int, minutes: float, terminal: int = 1) -> tuple:
     at = MORNING + dt.timedelta(minutes=minutes)
-    return number, 7, terminal, at, 10, 0, 0, 0, 0
+    return number, 7, terminal, at, Decimal(10), 0, 0, 0, 0
 
 
 def test_a_late_transaction_joins_two_sessions(spark, tmp_path):

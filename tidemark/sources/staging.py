@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.literals import parse_ntz
-from tidemark.session import new_run_id
+from tidemark.session import new_run_id, warehouse_root
 from tidemark.sources.sinks import append_history, publish_table
-from tidemark.sources.tables import POS_SOURCES, read_table, verify_schema
+from tidemark.sources.tables import POS_SOURCES, read_csv_delivery, read_table, verify_schema
 
 SERVED_TS_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
 
@@ -49,6 +49,22 @@ def stage_order_header(header: DataFrame) -> DataFrame:
     return staged.withColumn("is_valid", valid)
 
 
+def load_csv_delivery(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Store a delivery of CSV files for table ``name``: typed rows and malformed records.
+
+    Every record is parsed once and stored on one side or the other, under
+    ``<warehouse>/<name>_deliveries/<run id>``.  Malformed records keep their full text in
+    column ``malformed``.
+    """
+    folder = f"{warehouse_root(spark)}/{name}_deliveries/{new_run_id()}"
+    records = read_csv_delivery(spark, path, name)
+    (records.withColumn("is_malformed", F.col("malformed").isNotNull())
+     .write.partitionBy("is_malformed").parquet(folder))
+    stored = spark.read.schema(records.schema.add("is_malformed", "boolean")).parquet(folder)
+    return (stored.filter("NOT is_malformed").drop("malformed", "is_malformed"),
+            stored.filter("is_malformed").select("malformed"))
+
+
 def run_stage_pos_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verify, stage and publish the eight sources; report rows read and written.
 

@@ -144,3 +144,18 @@ def load_csv(spark: SparkSession, path: str, name: str, header: bool = False) ->
         df = df.withColumn("menu_item_health_metrics_obj",
                            F.try_parse_json("menu_item_health_metrics_obj"))
     return df
+
+
+def read_csv_delivery(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Records of CSV files without a header, parsed to the declared schema.
+
+    Column ``malformed`` holds a record's full text if it has too few or too many fields
+    or a value that does not fit its column, and is NULL otherwise.  An empty field is
+    NULL, a quoted empty one is the empty string.  Quoted text may hold line breaks, so
+    each file is read by one task.
+    """
+    schema = declared_schema(name).add("malformed", "string")
+    return spark.read.schema(schema).options(
+        mode="PERMISSIVE", columnNameOfCorruptRecord="malformed", multiLine=True, escape='"',
+        nullValue="\0", emptyValue="", columnPruning=False, maxCharsPerColumn=-1,
+        timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]").csv(path)
