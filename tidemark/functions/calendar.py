@@ -14,48 +14,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.literals import ntz
 
-# Full weekday names, Monday to Sunday, and month names, January to December.
-DAY_NAMES = {
-    "en": "Monday Tuesday Wednesday Thursday Friday Saturday Sunday",
-    "nl": "maandag dinsdag woensdag donderdag vrijdag zaterdag zondag",
-    "de": "Montag Dienstag Mittwoch Donnerstag Freitag Samstag Sonntag",
-    "fr": "lundi mardi mercredi jeudi vendredi samedi dimanche",
-    "es": "lunes martes miércoles jueves viernes sábado domingo",
-    "it": "lunedì martedì mercoledì giovedì venerdì sabato domenica",
-    "pt": "segunda-feira terça-feira quarta-feira quinta-feira sexta-feira sábado domingo",
-    "pl": "poniedziałek wtorek środa czwartek piątek sobota niedziela",
-    "da": "mandag tirsdag onsdag torsdag fredag lørdag søndag",
-    "sv": "måndag tisdag onsdag torsdag fredag lördag söndag",
-    "tr": "Pazartesi Salı Çarşamba Perşembe Cuma Cumartesi Pazar",
-    "cs": "pondělí úterý středa čtvrtek pátek sobota neděle",
-    "fi": "maanantai tiistai keskiviikko torstai perjantai lauantai sunnuntai",
-}
-MONTH_NAMES = {
-    "en": "January February March April May June July August September October November "
-          "December",
-    "nl": "januari februari maart april mei juni juli augustus september oktober november "
-          "december",
-    "de": "Januar Februar März April Mai Juni Juli August September Oktober November Dezember",
-    "fr": "janvier février mars avril mai juin juillet août septembre octobre novembre "
-          "décembre",
-    "es": "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre "
-          "diciembre",
-    "it": "gennaio febbraio marzo aprile maggio giugno luglio agosto settembre ottobre "
-          "novembre dicembre",
-    "pt": "janeiro fevereiro março abril maio junho julho agosto setembro outubro novembro "
-          "dezembro",
-    "pl": "styczeń luty marzec kwiecień maj czerwiec lipiec sierpień wrzesień październik "
-          "listopad grudzień",
-    "da": "januar februar marts april maj juni juli august september oktober november "
-          "december",
-    "sv": "januari februari mars april maj juni juli augusti september oktober november "
-          "december",
-    "tr": "Ocak Şubat Mart Nisan Mayıs Haziran Temmuz Ağustos Eylül Ekim Kasım Aralık",
-    "cs": "leden únor březen duben květen červen červenec srpen září říjen listopad prosinec",
-    "fi": "tammikuu helmikuu maaliskuu huhtikuu toukokuu kesäkuu heinäkuu elokuu syyskuu "
-          "lokakuu marraskuu joulukuu",
-}
-
 
 def _d(x) -> Column:
     return F.to_date(F.col(x) if isinstance(x, str) else x)
@@ -136,16 +94,23 @@ def month_name(d, short: bool = False) -> Column:
     return F.date_format(_d(d), "MMM" if short else "MMMM")
 
 
-def localized_day_name(d, language: str) -> Column:
-    """Full weekday name in ``language`` (one of :data:`DAY_NAMES`)."""
-    names = F.array(*[F.lit(n) for n in DAY_NAMES[language].split(" ")])
-    return F.element_at(names, iso_day_of_week(d))
+def _localized(d, language: str, pattern: str) -> Column:
+    """A date written by ``pattern`` with the names that Java's locale data has for ``language``."""
+    date = _d(d)
+    text = F.to_csv(F.struct(date), {"locale": language, "dateFormat": pattern})
+    return F.when(date.isNotNull(), F.rtrim(text, F.lit(".")))
+
+
+def localized_day_name(d, language: str, short: bool = False) -> Column:
+    """Weekday name in ``language``, a tag such as `nl`; ``short`` without its full stop."""
+    name = _localized(d, language, "EEE" if short else "EEEE")
+    # Finnish dates say "on Monday"; the ending goes.
+    return F.regexp_replace(name, "na$", "") if language == "fi" else name
 
 
-def localized_month_name(d, language: str) -> Column:
-    """Full month name in ``language`` (all twelve months)."""
-    names = F.array(*[F.lit(n) for n in MONTH_NAMES[language].split(" ")])
-    return F.element_at(names, F.month(_d(d)))
+def localized_month_name(d, language: str, short: bool = False) -> Column:
+    """Month name in ``language``, in the form that stands alone."""
+    return _localized(d, language, "LLL" if short else "LLLL")
 
 
 def add_calendar(df: DataFrame, column: str) -> DataFrame:

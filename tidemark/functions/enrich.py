@@ -151,7 +151,7 @@ def to_epoch_seconds(ts, source_tz: str = "UTC") -> Column:
 def from_epoch(value, unit: str = "s") -> Column:
     """Zone-less UTC timestamp from an epoch number in seconds, ms or microseconds."""
     v = _c(value)
-    micros = {"s": v * 1_000_000, "ms": v * 1000, "us": v}[unit]
+    micros = v * F.lit({"s": 1_000_000, "ms": 1000, "us": 1}[unit]).cast("bigint")
     return F.timestamp_add("MICROSECOND", micros.cast("bigint"),
                            ntz(EPOCH))
 

@@ -87,7 +87,8 @@ def flag_anomalies(scores: DataFrame, sensitivity: float = 3.0, direction: str =
                    spike_failure_percent_threshold: float | None = None,
                    drop_failure_percent_threshold: float | None = None,
                    spike_only: list[str] | None = None,
-                   window_end: Column | None = None) -> DataFrame:
+                   window_end: Column | None = None,
+                   result_filter: Column | str | None = None) -> DataFrame:
     """Points of the detection period with ``is_anomalous``.
 
     The period is the last ``backfill_days`` before ``window_end``, which may
@@ -96,7 +97,8 @@ def flag_anomalies(scores: DataFrame, sensitivity: float = 3.0, direction: str =
     A point is anomalous when scored and beyond ``sensitivity`` in the
     monitored direction (spike-only metrics never flag drops), or when it is
     0 with ``fail_on_zero``.  Percentage thresholds additionally require the
-    change from the baseline mean to exceed them.
+    change from the baseline mean to exceed them.  Points that fail ``result_filter`` are
+    left out at the end; they still count in the baselines.
     """
     spike_only = SPIKE_ONLY_METRICS if spike_only is None else spike_only
     start = (detection_start(scores, backfill_days) if window_end is None
@@ -115,22 +117,58 @@ def flag_anomalies(scores: DataFrame, sensitivity: float = 3.0, direction: str =
     flag = z.isNotNull() & (spike | drop)
     if fail_on_zero:
         flag = flag | (v == 0)
-    return recent.withColumn("is_anomalous", F.coalesce(flag, F.lit(False)))
+    flagged = recent.withColumn("is_anomalous", F.coalesce(flag, F.lit(False)))
+    return flagged if result_filter is None else flagged.filter(result_filter)
 
 
 def expected_ranges(scores: DataFrame, sensitivity: float = 3.0,
-                    signed_metrics: list[str] | None = None) -> DataFrame:
+                    signed_metrics: list[str] | None = None,
+                    spike_failure_percent_threshold: float | None = None,
+                    drop_failure_percent_threshold: float | None = None) -> DataFrame:
     """``min_metric_value`` and ``max_metric_value``: mean -/+ sensitivity x deviation;
-    the lower bound is floored at 0 except for signed metrics."""
+    the lower bound is floored at 0 except for signed metrics.
+
+    Changes within the percentage thresholds are no anomalies, so the range reaches at
+    least that far from the mean.
+    """
     signed = SIGNED_METRICS if signed_metrics is None else signed_metrics
     avg, sd = F.col("training_avg"), F.col("training_stddev")
-    low = avg - sensitivity * sd
+    low, high = avg - sensitivity * sd, avg + sensitivity * sd
+    if drop_failure_percent_threshold is not None:
+        low = F.least(low, avg - F.abs(avg) * (drop_failure_percent_threshold / 100))
+    if spike_failure_percent_threshold is not None:
+        high = F.greatest(high, avg + F.abs(avg) * (spike_failure_percent_threshold / 100))
     lower = F.when(sd.isNull(), F.lit(None).cast("double")).when(
         (low > 0) | F.col("metric_name").isin(signed), low).otherwise(F.lit(0.0))
-    upper = F.when(sd.isNull(), F.lit(None).cast("double")).otherwise(avg + sensitivity * sd)
+    upper = F.when(sd.isNull(), F.lit(None).cast("double")).otherwise(high)
     return scores.withColumn("min_metric_value", lower).withColumn("max_metric_value", upper)
 
 
+def displayed_ranges(ranges: DataFrame, flagged: DataFrame, direction: str = "both",
+                     key: str = "id") -> DataFrame:
+    """``min_value`` and ``max_value`` to draw around each point of a metric's chart.
+
+    The side that ``direction`` does not judge follows the value itself.  An anomalous
+    point, by ``flagged``, takes the range of the point before it in its series, since
+    its own was widened by the anomaly.  ``ranges`` comes from :func:`expected_ranges`.
+    """
+    odd = flagged.filter("is_anomalous").select(F.col(key).alias("_odd")).distinct()
+    value = F.col("metric_value")
+    low = value if direction == "spike" else F.col("min_metric_value")
+    high = value if direction == "drop" else F.col("max_metric_value")
+    series = [c for c in [*SERIES, "bucket_seasonality"] if c in ranges.columns]
+    before = Window.partitionBy(*series).orderBy("bucket_end")
+    drawn = ranges.withColumns({"min_value": low, "max_value": high})
+    drawn = drawn.withColumns({"_low": F.lag("min_value").over(before),
+                               "_high": F.lag("max_value").over(before)})
+    drawn = drawn.join(odd, F.col(key) == F.col("_odd"), "left")
+    is_odd = F.col("_odd").isNotNull()
+    return drawn.withColumns({
+        "min_value": F.when(is_odd, F.col("_low")).otherwise(F.col("min_value")),
+        "max_value": F.when(is_odd, F.col("_high")).otherwise(F.col("max_value")),
+        "is_anomalous": is_odd}).drop("_low", "_high", "_odd")
+
+
 SENSITIVITY_STEPS = [1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5]
 
 

@@ -87,6 +87,20 @@ def schema_audit(expected: DataFrame, actual: DataFrame, fail_on_added: bool = T
     return per_column.unionByName(wrong)
 
 
+def column_order_violations(df: DataFrame, expected: list[str]) -> DataFrame:
+    """Columns that ``df`` and the ``expected`` list do not have at the same place.
+
+    One row per name and place, counted from 1, of either side; the other side's place is
+    NULL.  Letter case does not matter.
+    """
+    actual = [(c.lower(), i) for i, c in enumerate(df.columns, 1)]
+    wanted = [(c.lower(), i) for i, c in enumerate(expected, 1)]
+    rows = [(c, None, i) for c, i in actual if (c, i) not in wanted]
+    rows += [(c, i, None) for c, i in wanted if (c, i) not in actual]
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, expected_position int, actual_position int")
+
+
 def schema_baseline_audit(snapshots: DataFrame, fail_on_added: bool = True) -> DataFrame:
     """Audit each table's latest snapshot against its earliest (the baseline).
 

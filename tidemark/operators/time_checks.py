@@ -88,21 +88,20 @@ def range_violations(df: DataFrame, lower: str, upper: str, partition_by: list[s
     (upper = next lower) or ``required`` (upper < next lower).  Adds ``problem``.
     """
     lo, hi = F.col(lower), F.col(upper)
-    nulls = df.filter(lo.isNull() | hi.isNull()).withColumn("problem", F.lit("null_bound"))
-    bounded = df.filter(lo.isNotNull() & hi.isNotNull())
-    inverted = bounded.filter((lo >= hi) if not zero_length_range_allowed else (lo > hi))
-    order = [lower, upper] + (["id"] if "id" in df.columns else [])
-    w = Window.partitionBy(*partition_by).orderBy(*order)
-    nxt = F.lead(lower).over(w)
-    with_next = bounded.withColumn("_next_lower", nxt)
+    whole = lo.isNotNull() & hi.isNotNull()
+    # Ranges with a missing bound come last, where they are nobody's next range.
+    order = [~whole, lo, hi] + ([F.col("id")] if "id" in df.columns else [])
+    following = F.lead(F.when(whole, lo)).over(Window.partitionBy(*partition_by).orderBy(*order))
     n = F.col("_next_lower")
     clash = {"allowed": hi > n, "not_allowed": hi != n, "required": hi >= n}[gaps]
     label = {"allowed": "overlaps_next", "not_allowed": "not_adjacent_to_next",
              "required": "touches_next"}[gaps]
-    clashes = with_next.filter(n.isNotNull() & clash).drop("_next_lower").withColumn(
-        "problem", F.lit(label))
-    return (nulls.unionByName(inverted.withColumn("problem", F.lit("lower_above_upper")))
-            .unionByName(clashes))
+    inverted = (lo > hi) if zero_length_range_allowed else (lo >= hi)
+    problems = F.array_compact(F.array(F.when(~whole, "null_bound"),
+                                       F.when(inverted, "lower_above_upper"),
+                                       F.when(whole & clash, label)))
+    return (df.withColumn("_next_lower", following).withColumn("problem", F.explode(problems))
+            .drop("_next_lower"))
 
 
 def _cutoff(as_of: _dt.datetime, datepart: str, interval: int) -> Column:

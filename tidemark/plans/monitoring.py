@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.literals import ntz, parse_ntz
@@ -214,12 +214,12 @@ def _series(long: DataFrame, table: str, metric: str, value: str) -> DataFrame:
 
 
 def _detect(series: DataFrame, as_of: _dt.datetime, sensitivity: float = 3.0,
-            direction: str = "both") -> DataFrame:
+            direction: str = "both", result_filter: Column | str | None = None) -> DataFrame:
     """Score the series and flag the last days before ``as_of``."""
     scores = an.anomaly_scores(series, series=["full_table_name", "column_name", "metric_name",
                                                "dimension_value"])
     return an.flag_anomalies(scores, sensitivity, direction, DETECTION_DAYS,
-                             window_end=ntz(as_of))
+                             window_end=ntz(as_of), result_filter=result_filter)
 
 
 def run_volume_anomalies(spark: SparkSession, tables_dir: str, as_of=METRICS_AS_OF,
@@ -382,7 +382,8 @@ TABLE_METRICS = ("row_count", "freshness")
 
 def table_anomalies(df: DataFrame, table_name: str, ts: str, as_of: _dt.datetime,
                     days_back: int = DAYS_BACK, metrics: tuple[str, ...] = TABLE_METRICS,
-                    sensitivity: float = 3.0, direction: str = "both") -> DataFrame:
+                    sensitivity: float = 3.0, direction: str = "both",
+                    result_filter: Column | str | None = None) -> DataFrame:
     """Anomalies of table-level metrics (row count, freshness) in the detection period."""
     grid = mx.bucket_grid(as_of, days_back)
     parts = []
@@ -395,17 +396,18 @@ def table_anomalies(df: DataFrame, table_name: str, ts: str, as_of: _dt.datetime
     series = parts[0]
     for p in parts[1:]:
         series = series.unionByName(p)
-    return _detect(series, as_of, sensitivity, direction)
+    return _detect(series, as_of, sensitivity, direction, result_filter)
 
 
 def column_anomalies(df: DataFrame, table_name: str, column: str, ts: str, as_of: _dt.datetime,
                      metrics: list[str] | None = None, dimensions: list[str] | None = None,
-                     days_back: int = DAYS_BACK, sensitivity: float = 3.0) -> DataFrame:
+                     days_back: int = DAYS_BACK, sensitivity: float = 3.0,
+                     result_filter: Column | str | None = None) -> DataFrame:
     """Anomalies of one column's metrics, optionally per dimension value."""
     chosen = {column: metrics or mx.default_metrics(df.schema[column].dataType)}
     long = mx.collect_metrics(df, table_name, ts, mx.bucket_grid(as_of, days_back),
                               metrics=chosen, dimensions=dimensions)
-    return _detect(long, as_of, sensitivity)
+    return _detect(long, as_of, sensitivity, result_filter=result_filter)
 
 
 _BUCKETS = """b AS (SELECT i, TIMESTAMP '2023-12-18 00:00:00' + INTERVAL (i) DAY AS bucket_start,

@@ -2,9 +2,10 @@
 
 Plain Parquet has no MERGE and no atomic replace, so a table is published as a
 new immutable version folder ``<warehouse>/<table>/<run id>`` and the catalog
-entry is repointed to it (or made anew when the columns or buckets change).  Nothing is ever deleted or written over its own
-input: a job stopped half way leaves an unreferenced folder behind, and the
-rerun publishes a complete new version.
+entry is repointed to it (or made anew when the columns or buckets change).
+Nothing is ever deleted or written over its own input: a job stopped half way
+leaves an unreferenced folder behind, and the rerun publishes a complete new
+version.
 """
 
 from __future__ import annotations
@@ -23,6 +24,13 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _layout(spark: SparkSession, name: str) -> list:
+    """Columns and buckets of a table."""
+    described = spark.sql(f"DESCRIBE EXTENDED {_quote(name)}").filter(
+        "col_name IN ('Num Buckets', 'Bucket Columns', 'Sort Columns')")
+    return [spark.table(name).schema, *sorted(map(tuple, described.collect()))]
+
+
 def publish_table(df: DataFrame, name: str, run_id: str | None = None,
                   bucket_by: list[str] | None = None, buckets: int | None = None) -> DataFrame:
     """Write ``df`` as the new version of table ``name`` and return it read back.
@@ -43,8 +51,13 @@ def publish_table(df: DataFrame, name: str, run_id: str | None = None,
         staging_name = f"{name}__{version.replace('-', '_')}"
         (df.write.mode("errorifexists").bucketBy(n, *bucket_by).sortBy(*bucket_by)
          .option("path", path).format("parquet").saveAsTable(staging_name))
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-        spark.sql(f"ALTER TABLE {_quote(staging_name)} RENAME TO {_quote(name)}")
+        if spark.catalog.tableExists(name) and _layout(spark, name) == _layout(spark, staging_name):
+            # The table exists at every moment: its entry moves in one step.
+            spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
+            spark.sql(f"DROP TABLE {_quote(staging_name)}")
+        else:
+            spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+            spark.sql(f"ALTER TABLE {_quote(staging_name)} RENAME TO {_quote(name)}")
         return spark.table(name)
     df.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
