@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import documents, odd_documents, prose
 from tidemark.llm.near_duplicates import row_identity
-from tidemark.llm.passages import cut_passages, repeated_passages, wide_nodes
+from tidemark.llm.passages import (cut_passages, repeated_passages, shared_passages,
+                                   wide_nodes)
 
 
 def test_wide_nodes_are_those_of_the_cartesian_tree():
@@ -53,6 +54,23 @@ def test_a_passage_is_found_though_many_documents_hold_excerpts(spark):
     assert [({r.doc_id, r.other_id}, r.n_words) for r in rows] == [({0, 1}, 60)]
 
 
+def test_a_phrase_that_also_stands_elsewhere_does_not_hide_a_near_copy(spark):
+    passage = prose(90, 100).split()
+    near = passage[:30] + ["edited"] + passage[31:70] + ["twice"] + passage[71:]
+    for phrase in (passage[40:45], passage[29:34]):  # one that both hold, one that was edited
+        texts = [f"{prose(1, 300)} {' '.join(phrase)} {prose(2, 300)} {' '.join(passage)}",
+                 f"{' '.join(near)} {prose(3, 80)}"]
+        (row,) = repeated_passages(documents(spark, texts)).collect()
+        assert row.n_words == 100 and row.similarity > 0.75
+
+
+def test_repetitive_texts_are_compared_in_bounded_time():
+    words = np.tile(np.arange(3, dtype=np.uint16), 30_000)
+    ((first, n, _, similarity),) = shared_passages(words, words[1:], 50, 75)
+    assert (first, similarity) == (0, 1) and n >= 89_990
+    assert shared_passages(words, np.arange(200, dtype=np.uint16) + 7, 50, 75) == []
+
+
 def test_cutting_leaves_each_passage_once(spark):
     passage = prose(90, 60)
     texts = [f"{prose(i, 20)} {passage}\n{prose(50 + i, 20)}" for i in range(6)] + [passage]

@@ -11,9 +11,10 @@ The words beside each node, on either side, make up its signature.  Documents wi
 a signature in common are joined with the first of them, and the pair's texts are
 compared to find the passages and verify their similarity.
 
-That first document may hold only an excerpt of what later ones share.  So around
-shared signatures, each run of words as long as a passage is a key as well, and its
-documents are joined with the first that holds the whole run.
+That first document may hold only an excerpt of what later ones share.  So where a
+signature led to no passage for some document, each run of words around it that is as
+long as a passage is a key as well, and its documents are joined with the first that
+holds the whole run.
 """
 
 from __future__ import annotations
@@ -104,6 +105,35 @@ def shingle_codes(words: np.ndarray) -> np.ndarray:
     return mix(h)
 
 
+def counterparts(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of shingles of ``a`` that ``b`` holds too, and the place of each in ``b``.
+
+    A shingle that ``b`` holds once fixes how far the texts are shifted there.  One that
+    it repeats goes to the place that fits the shift of the nearest such shingle.
+    """
+    order = np.argsort(b, kind="stable")
+    ranked = b[order]
+    low, high = np.searchsorted(ranked, a), np.searchsorted(ranked, a, side="right")
+    hits = np.flatnonzero(high > low)
+    low, high = low[hits], high[hits]
+    place = order[low]
+    single = np.flatnonzero(high - low == 1)
+    many = np.flatnonzero(high - low > 1)
+    if len(single) and len(many):
+        after = np.minimum(np.searchsorted(single, many), len(single) - 1)
+        before = np.maximum(after - 1, 0)
+        nearer = hits[many] - hits[single[before]] < hits[single[after]] - hits[many]
+        fixed = single[np.where(nearer, before, after)]
+        wanted = np.clip(hits[many] + place[fixed] - hits[fixed], 0, len(b) - 1)
+        # Equal shingles stand together in ``order``, by place.
+        group = np.cumsum(np.concatenate([[False], ranked[1:] != ranked[:-1]]))
+        at = np.searchsorted(group * len(b) + order, group[low[many]] * len(b) + wanted)
+        right = order[np.minimum(at, high[many] - 1)]
+        left = order[np.maximum(at - 1, low[many])]
+        place[many] = np.where(np.abs(left - wanted) <= np.abs(right - wanted), left, right)
+    return hits, place
+
+
 def shared_passages(a: np.ndarray, b: np.ndarray, min_words: int, percent: int
                     ) -> list[tuple[int, int, int, float]]:
     """Passages of ``a`` that ``b`` holds too: first word, words, first word in b, similarity.
@@ -115,25 +145,33 @@ def shared_passages(a: np.ndarray, b: np.ndarray, min_words: int, percent: int
     width = min_words - SHINGLE + 1
     if len(a) < width or len(b) < width:
         return []
-    order = np.argsort(b, kind="stable")
-    place = np.searchsorted(b[order], a)
-    place[place == len(b)] = 0
-    place = order[place]
-    hits = np.flatnonzero(b[place] == a)
+    hits, place = counterparts(a, b)
+    if len(hits) < width // 2:
+        return []
+    # Matches with about the same shift belong together, wherever others lie between them.
+    shift = place - hits
+    by_shift = np.argsort(shift, kind="stable")
+    band = np.empty(len(hits), dtype=np.int64)
+    band[by_shift] = np.cumsum(np.concatenate([[False], np.diff(shift[by_shift]) > MAX_GAP]))
+    order = np.lexsort((hits, band))
+    hits, place, band = hits[order], place[order], band[order]
     found = []
-    for run in np.split(hits, np.flatnonzero(np.diff(hits) > MAX_GAP) + 1):
-        if not len(run) or run[-1] - run[0] + 1 < width:
+    for run in np.split(np.arange(len(hits)), np.flatnonzero(
+            (np.diff(hits) > MAX_GAP) | (np.diff(band) > 0)) + 1):
+        mine_at, theirs_at = hits[run], place[run]
+        if mine_at[-1] - mine_at[0] + 1 < width:
             continue
-        low, high = place[run].min(), place[run].max()
-        mine, theirs = np.unique(a[run[0]:run[-1] + 1]), np.unique(b[low:high + 1])
+        low, high = theirs_at.min(), theirs_at.max()
+        mine, theirs = np.unique(a[mine_at[0]:mine_at[-1] + 1]), np.unique(b[low:high + 1])
         both = len(np.intersect1d(mine, theirs, assume_unique=True))
         similarity = both / (len(mine) + len(theirs) - both)
         if 100 * similarity >= percent:
-            found.append((run[0], run[-1] - run[0] + SHINGLE, low, similarity))
+            found.append((mine_at[0], mine_at[-1] - mine_at[0] + SHINGLE, low, similarity))
             continue
-        for exact in np.split(run, np.flatnonzero(np.diff(run) > 1) + 1):
+        for exact in np.split(run, np.flatnonzero(
+                (np.diff(mine_at) != 1) | (np.diff(theirs_at) != 1)) + 1):
             if len(exact) >= width:
-                found.append((exact[0], len(exact) + SHINGLE - 1, place[exact[0]], 1.0))
+                found.append((hits[exact[0]], len(exact) + SHINGLE - 1, place[exact[0]], 1.0))
     return [(int(x), int(n), int(y), float(s)) for x, n, y, s in found]
 
 
@@ -188,25 +226,6 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, percent: int
         return (keys.filter("b <> least")
                 .select(F.col("b").alias("row_id"), F.col("least").alias("other")))
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    coded = (docs.mapInArrow(encode, f"row_id bigint, doc_id {kind}, codes binary")
-             .dropDuplicates(["row_id"]))
-    signed = docs.select("row_id", "text").mapInArrow(sign, "a bigint, b bigint, place int")
-    shared = with_least(signed, shared_only=True).select("b", "least", "place").checkpoint()
-    places = (shared.groupBy(F.col("b").alias("row_id"))
-              .agg(F.collect_set("place").alias("places")))
-    runs = (coded.select("row_id", "codes").join(places, "row_id")
-            .mapInArrow(list_runs, "a bigint, b bigint"))
-    pairs = with_first(shared).union(with_first(with_least(runs, shared_only=True))).distinct()
-    # A document that many are compared with is copied, so that they share out.
-    copies = F.ceil(F.count("*").over(Window.partitionBy("other")) / MAX_PARTNERS).cast("int")
-    pairs = (pairs.withColumn("copies", copies)
-             .withColumn("copy", F.pmod(F.hash("row_id"), F.col("copies"))).checkpoint())
-    others = (coded.join(pairs.select(F.col("other").alias("row_id"), "copies").distinct(), "row_id")
-              .select(F.col("row_id").alias("other"), F.col("doc_id").alias("other_id"),
-                      F.col("codes").alias("other_codes"),
-                      F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")))
-    both = pairs.drop("copies").join(others, ["other", "copy"]).join(coded, "row_id")
     found = "first_word int, n_words int, other_first_word int, similarity double"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,15 +239,51 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, percent: int
                 rows += [i] * len(own)
                 passages += own
             columns = list(zip(*passages)) if passages else [()] * 4
-            ids = batch.select(["row_id", "doc_id", "other_id"]).take(pa.array(rows, pa.int64()))
+            ids = batch.select(["row_id", "other", "doc_id", "other_id"]).take(
+                pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
                 [*ids.columns, *[pa.array(c, pa.int32()) for c in columns[:3]],
                  pa.array(columns[3], pa.float64())],
-                names=["row_id", "doc_id", "other_id", "first_word", "n_words",
+                names=["row_id", "other", "doc_id", "other_id", "first_word", "n_words",
                        "other_first_word", "similarity"])
 
-    return both.select("row_id", "doc_id", "other_id", "codes", "other_codes").mapInArrow(
-        compare, f"row_id bigint, doc_id {kind}, other_id {kind}, {found}")
+    def passages_of(pairs: DataFrame) -> DataFrame:
+        """Compare the texts of each pair of rows (row_id, other)."""
+        # A document that many are compared with is copied, so that they share out.
+        copies = F.ceil(F.count("*").over(Window.partitionBy("other")) / MAX_PARTNERS).cast("int")
+        pairs = (pairs.withColumn("copies", copies)
+                 .withColumn("copy", F.pmod(F.hash("row_id"), F.col("copies"))).checkpoint())
+        others = (coded.join(pairs.select(F.col("other").alias("row_id"), "copies").distinct(),
+                             "row_id")
+                  .select(F.col("row_id").alias("other"), F.col("doc_id").alias("other_id"),
+                          F.col("codes").alias("other_codes"),
+                          F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")))
+        both = pairs.drop("copies").join(others, ["other", "copy"]).join(coded, "row_id")
+        return both.select("row_id", "other", "doc_id", "other_id", "codes", "other_codes").mapInArrow(
+            compare, f"row_id bigint, other bigint, doc_id {kind}, other_id {kind}, {found}")
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    coded = (docs.mapInArrow(encode, f"row_id bigint, doc_id {kind}, codes binary")
+             .dropDuplicates(["row_id"]))
+    signed = docs.select("row_id", "text").mapInArrow(sign, "a bigint, b bigint, place int")
+    shared = with_least(signed, shared_only=True).select("a", "b", "least", "place").checkpoint()
+    near_first = with_first(shared).distinct()
+    passages = passages_of(near_first).checkpoint()
+
+    # Signatures whose first document shares no whole passage there with some other one.
+    spans = passages.groupBy(F.col("row_id").alias("b"), F.col("other").alias("least")).agg(
+        F.collect_list(F.struct("first_word", "n_words")).alias("spans"))
+    explained = F.exists("spans", lambda s: (F.col("place") >= s["first_word"]) & (
+        F.col("place") + SHINGLE <= s["first_word"] + s["n_words"]))
+    excerpts = (shared.filter("b <> least").join(spans, ["b", "least"], "left")
+                .filter(~F.coalesce(explained, F.lit(False))).select("a").distinct())
+    places = (shared.join(excerpts, "a", "left_semi").groupBy(F.col("b").alias("row_id"))
+              .agg(F.collect_set("place").alias("places")))
+    runs = (coded.select("row_id", "codes").join(places, "row_id")
+            .mapInArrow(list_runs, "a bigint, b bigint"))
+    more = with_first(with_least(runs, shared_only=True)).distinct().join(
+        near_first, ["row_id", "other"], "left_anti")
+    return passages.unionByName(passages_of(more)).drop("other")
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
