@@ -42,6 +42,8 @@ WORD_KEY = np.uint64(1 << 63)
 END_KEY = WORD_KEY
 # Counts that a task holds before it passes them on.
 HELD_COUNTS = 2_500_000
+# New keys that wait before they are merged with the held ones.
+MERGED_COUNTS = 300_000
 
 
 def byte_stream(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -232,9 +234,47 @@ class ContextTree:
         return out[back]
 
 
-def merge_counts(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(at, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
+class Tally:
+    """Keys in order and how often each was counted.
+
+    Counts of known keys grow in place; new keys wait until they are worth a merge.
+    """
+
+    def __init__(self):
+        self.keys, self.counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        self.size = self.n_waiting = 0
+
+    def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        """Count distinct keys, given in order."""
+        at = np.searchsorted(self.keys, keys)
+        known = np.zeros(len(keys), dtype=bool)
+        inside = at < len(self.keys)
+        known[inside] = self.keys[at[inside]] == keys[inside]
+        self.counts[at[known]] += counts[known]
+        self.waiting.append((keys[~known], counts[~known]))
+        self.n_waiting += len(keys) - int(known.sum())
+        self.size = len(self.keys) + self.n_waiting
+        if self.n_waiting > MERGED_COUNTS:
+            self.merge()
+
+    def merge(self) -> None:
+        """Bring the waiting keys into the order."""
+        keys, at = np.unique(np.concatenate([np.empty(0, np.uint64), *[k for k, _ in self.waiting]]),
+                             return_inverse=True)
+        counts = np.zeros(len(keys), dtype=np.int64)
+        np.add.at(counts, at, np.concatenate([np.empty(0, np.int64), *[n for _, n in self.waiting]]))
+        place = np.searchsorted(self.keys, keys)
+        self.keys = np.insert(self.keys, place, keys)
+        self.counts = np.insert(self.counts, place, counts)
+        self.waiting, self.n_waiting, self.size = [], 0, len(self.keys)
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        self.merge()
+        for i in range(0, len(self.keys), 100_000):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(self.keys[i:i + 100_000].view(np.int64)),
+                 pa.array(self.counts[i:i + 100_000])], names=["key", "n"])
 
 
 def corpus_counts(docs: DataFrame, depth: int) -> DataFrame:
@@ -243,36 +283,22 @@ def corpus_counts(docs: DataFrame, depth: int) -> DataFrame:
     The end of a text counts as the word END_KEY.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: list[tuple[np.ndarray, np.ndarray]] = []
-        size = 0
+        tally = Tally()
         for batch in batches:
             for _, words in text_words(batch.column("text")):
                 stream, bounds = byte_stream(words)
-                parts += [np.unique(byte_grams(stream, bounds, depth), return_counts=True),
-                          np.unique(words.hash | WORD_KEY, return_counts=True),
-                          (np.array([END_KEY]), np.array([len(bounds) - 1]))]
-                size += len(parts[-3][0]) + len(parts[-2][0])
-                if size > HELD_COUNTS:
-                    parts = [merge_counts(parts)]
-                    size = len(parts[0][0])
-                    if size > 0.8 * HELD_COUNTS:
-                        yield from _count_batches(parts)
-                        parts, size = [], 0
-        yield from _count_batches(parts)
+                tally.add(*np.unique(byte_grams(stream, bounds, depth), return_counts=True))
+                tally.add(*np.unique(words.hash | WORD_KEY, return_counts=True))
+                tally.add(np.array([END_KEY]), np.array([len(bounds) - 1]))
+                if tally.size > HELD_COUNTS:
+                    yield from tally.batches()
+                    tally = Tally()
+        yield from tally.batches()
 
     return (docs.select("text").mapInArrow(count, "key bigint, n bigint")
             .groupBy("key").agg(F.sum("n").alias("n")))
 
 
-def _count_batches(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-    if parts:
-        keys, n = merge_counts(parts)
-        for i in range(0, len(keys), 100_000):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[i:i + 100_000].view(np.int64)), pa.array(n[i:i + 100_000])],
-                names=["key", "n"])
-
-
 def _part(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """All keys and counts of a task."""
     keys, n = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
@@ -417,27 +443,26 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH,
         slices = []
         for _, words in text_words(texts["text"]):
             stream, bounds = byte_stream(words)
-            slices.append((words, bounds, *np.unique(byte_grams(stream, bounds, depth),
-                                                     return_inverse=True)))
-        grams = np.unique(np.concatenate([own for _, _, own, _ in slices]))
+            own, back = np.unique(byte_grams(stream, bounds, depth), return_inverse=True)
+            slices.append((words.hash | WORD_KEY, words.first, bounds, own, back.astype(np.int32)))
+        grams = np.unique(np.concatenate([own for _, _, _, own, _ in slices]))
         log = np.empty(len(grams))
         log[logs["place"].to_numpy()] = logs["log"].to_numpy()
         parts = []
         rare: list[np.ndarray] = []
-        for words, bounds, own, back in slices:
+        for hashes, first, bounds, own, back in slices:
             found = log[np.searchsorted(grams, own)][back]
-            n = np.diff(words.first)
-            keys, back = np.unique(words.hash | WORD_KEY, return_inverse=True)
+            n = np.diff(first)
+            keys, back = np.unique(hashes, return_inverse=True)
             count = known.of(keys)[back]
             common = np.concatenate([[0.0], np.cumsum(
                 np.where(count > 0, np.log10(count + 0.1), 0.0))])
             held = np.concatenate([[0], np.cumsum(count > 0)])
-            first = words.first
             parts.append((
                 n + 1, held[first[1:]] - held[first[:-1]] + (end > 0),
                 common[first[1:]] - common[first[:-1]] + math.log10(end + 0.1),
                 np.add.reduceat(found, bounds[:-1]) / math.log(10), np.diff(bounds)))
-            keys = (words.hash | WORD_KEY).view(np.int64)
+            keys = hashes.view(np.int64)
             rare += [keys[a:b][count[a:b] == 0] for a, b in zip(first, first[1:])]
         columns = [np.concatenate(c) for c in zip(*parts)]
         return pa.Table.from_arrays(
