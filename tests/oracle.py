@@ -12,7 +12,7 @@ import duckdb
 TABLES = ["country", "franchise", "pos_location", "menu", "truck", "order_header",
           "order_detail", "customer_loyalty", "card_transactions", "recon_rules",
           "data_metrics", "column_snapshots", "pages", "run_log", "source_loads",
-          "check_history"]
+          "check_history", "location_coordinates"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,7 +6,8 @@ import pytest
 
 from tests.oracle import assert_same_rows, duck
 from tidemark.plans import (customer_value, exports, feature_drift, features, governance, marts,
-                            monitoring, quality, reshaping, run_history, runs, sales, service)
+                            monitoring, neighbours, quality, reshaping, run_history, runs, sales,
+                            service)
 from tidemark.sources import staging
 from tidemark.streaming import deliveries, ingest, sessions
 
@@ -36,6 +37,8 @@ CASES = [
      sessions.STREAM_CARD_SESSIONS_SQL),
     ("stream_staging_run_loads", deliveries.run_stream_staging_run_loads,
      deliveries.STREAM_STAGING_RUN_LOADS_SQL),
+    ("nearby_location_sales", neighbours.run_nearby_location_sales,
+     neighbours.NEARBY_LOCATION_SALES_SQL),
     ("concurrent_truck_orders", service.run_concurrent_truck_orders,
      service.CONCURRENT_TRUCK_ORDERS_SQL),
 ]

@@ -21,6 +21,7 @@ DECLARED_SCHEMAS = {
                  "country STRING, e_mail STRING, phone_number STRING",
     "pos_location": "location_id BIGINT, placekey STRING, location STRING, city STRING, "
                     "region STRING, iso_country_code STRING, country STRING",
+    "location_coordinates": "location_id BIGINT, latitude DOUBLE, longitude DOUBLE",
     "menu": "menu_id BIGINT, menu_type_id BIGINT, menu_type STRING, truck_brand_name STRING, "
             "menu_item_id BIGINT, menu_item_name STRING, item_category STRING, "
             "item_subcategory STRING, cost_of_goods_usd DECIMAL(38,4), "
