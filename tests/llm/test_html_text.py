@@ -16,6 +16,17 @@ PAGES = [
      LONG.strip()),
     ("<article><ul><li class='promo'>buy<li>kept</ul></article>", "kept"),
     ("<article><p>a < b &lt;i&gt; &#233;&nbsp;c", "a < b <i> é c"),
+    # A reader's reply inside the post; text of `main` around an article; two articles.
+    (f"<article><p>Short post.</p><article><p>{LONG}</p></article><p>End.</article>",
+     "Short post.\nEnd."),
+    (f"<main><p>{LONG}{LONG}</p><article><p>{LONG}</article></main>",
+     f"{LONG}{LONG}".strip() + f"\n{LONG.strip()}"),
+    (f"<article><h2>One</h2><p>{LONG}</article><article><h2>Two</h2><p>{LONG[:120]}</article>",
+     f"One\n{LONG.strip()}\nTwo\n{LONG[:120].strip()}"),
+    ("<article><p class='notice-period'>30 days<p class='cookie-notice'>ok?</article>",
+     "30 days"),
+    (f"<div>{LONG}</div><article><p>Short.</p>" + "<p>Shorter." * 60 + "</article>",
+     "Short." + "\nShorter." * 60),
     ("", ""), (None, ""), ("<html><body></body></html>", ""), ("plain text", "plain text")]
 
 
@@ -37,3 +48,16 @@ def test_table_keeps_its_rows_and_columns(spark):
     got = {r.page_id: r.text for r in extract_main_text(pages).collect()}
     assert got == {i: text for i, (_, text) in enumerate(PAGES)}
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_ratios_choose_between_regions():
+    """An article that only lists links is left out, and dense text outside it is kept."""
+    links = "".join(f"<li><a href='/{i}'>link {i}</a></li>" for i in range(12))
+    listing = f"<article><ul>{links}</ul></article>"
+    assert main_text(f"{listing}<article><p>{LONG}</article>") == LONG.strip()
+    assert main_text(f"{listing}<div><p>{LONG}</p><p>{LONG}</p></div>") == "\n".join(
+        [LONG.strip()] * 2)
+
+
+def test_long_pages_are_read_whole():
+    assert main_text("<article>" + f"<p>{LONG}</p>" * 20_000).count("\n") == 19_999

@@ -70,3 +70,16 @@ def test_odd_rows_all_have_a_place(spark):
     assert all(r.size == 0 for r in rows if not (r.text or "").strip())
     assert len({r.copies for r in rows if r.doc_id == 7}) == 1
     assert mix_sources(docs.limit(0), [1]).count() == 0
+
+
+def test_repeated_rows_are_drawn_one_by_one(spark):
+    """Of fifty rows of one document, only as many are drawn as the budget has room for."""
+    same = documents(spark, [prose(1, 80)] * 50, source="a")
+    docs = same.withColumn("doc_id", same.doc_id * 0).unionByName(
+        documents(spark, [prose(i, 100) for i in range(2, 42)], source="b"))
+    for rows in (mix_sources(docs, [1, 2]).collect(),
+                 mix_sources(docs.repartition(5), [1, 2]).collect()):
+        assert len(rows) == 90
+        own = [r for r in rows if r.source == "a"]
+        assert abs(sum(r.size * r.copies for r in own) - own[0].target) <= 40
+        assert {r.copies for r in own} == {0, 1}

@@ -1,4 +1,5 @@
 import random
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -62,3 +63,11 @@ def test_odd_rows_and_missing_classes(spark):
         rows = score_toxicity(docs, fit_toxicity(docs, some)).collect()
         assert len(rows) == docs.count() and all(0 <= r.score <= 1 for r in rows)
     assert score_toxicity(docs.limit(0), fit_toxicity(docs, labels)).count() == 0
+
+
+def test_scattered_words_take_linear_time():
+    """Single words far apart never join; comparing each with all before takes minutes."""
+    at = np.arange(80_000, dtype=np.int64) * 30
+    start = time.perf_counter()
+    assert len(best_segments(at, np.ones(len(at)), -0.1)) == len(at)
+    assert time.perf_counter() - start < 10

@@ -3,9 +3,9 @@
 The standard library's parser streams through a page and cuts it into lines, one
 for each block of text.  Marked boilerplate (menus, forms, adverts, comments) is
 left out on the way.  Each line's ratio of characters to tags is smoothed with a
-Gaussian, and the part of the page whose lines stand out is its main text: a whole
-`article` or `main` element where the page has them, or else the lines above a
-threshold that splits the ratios into two clusters.
+Gaussian, and a threshold splits the ratios into two clusters.  The parts of the page
+that reach the upper one are its main text: outermost `article` and `main` elements,
+with all their lines, and single lines where most text stands outside such elements.
 """
 
 from __future__ import annotations
@@ -31,18 +31,44 @@ LEFT_OUT = {"aside", "audio", "button", "canvas", "dialog", "footer", "form", "h
             "menu", "nav", "noscript", "object", "script", "select", "style", "svg", "template",
             "textarea", "title", "video"}
 SELF_CLOSING = {"dd", "dt", "li", "option", "p", "td", "th", "tr"}
-# Words in a class, id or role that mark boilerplate.
+# Names in a class, id or role that mark boilerplate.
 MARKED = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment",
           "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu",
           "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
           "promo", "related", "replies", "respond", "search", "share", "sharing", "sidebar",
           "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Words after such a name that say nothing about the content.
+PLAIN = {"area", "bar", "block", "bottom", "box", "button", "buttons", "container", "content",
+         "form", "inner", "item", "items", "left", "link", "links", "list", "outer", "right",
+         "section", "slot", "thread", "top", "unit", "wrap", "wrapper"}
 REGIONS = {"article", "main"}
 SPREAD = 1.0
+# Clusters count as different only below this share of the page's highest ratio.
+THIN = 0.25
+
+
+def is_marked(names: str) -> bool:
+    """Whether one of the names in a class, id or role marks boilerplate.
+
+    The last word that says something decides: `cookie-notice` and `comment-list` are
+    marked, `notice-period` is not.
+    """
+    for name in names.split():
+        words = [w for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
+                 if w]
+        while len(words) > 1 and words[-1] in PLAIN:
+            words.pop()
+        if words and words[-1] in MARKED:
+            return True
+    return False
 
 
 class Lines(HTMLParser):
-    """Collects (text, tags, region) of each line; region 0 is outside all regions."""
+    """Collects (text, tags, region) of each line; region 0 is outside all regions.
+
+    Only outermost regions count.  An `article` inside another is a reader's reply to it,
+    as the HTML standard has it, and left out.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -50,24 +76,25 @@ class Lines(HTMLParser):
         self.parts: list[str] = []
         self.tags = 0
         self.skipped: list[str] = []
-        self.regions: list[int] = []
+        self.regions: list[str] = []
         self.n_regions = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, self.regions[-1] if self.regions else 0))
+            self.lines.append((text, self.tags, self.n_regions if self.regions else 0))
             self.tags = 0
         self.parts.clear()
 
     def left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in LEFT_OUT or (tag == "header" and not self.regions):
             return True
-        if tag in REGIONS or tag in ("html", "body"):
+        if tag == "article" and "article" in self.regions:
+            return True
+        if tag in ("main", "html", "body") or (tag == "article" and not self.regions):
             return False
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        return ("hidden" in dict(attrs)
-                or not MARKED.isdisjoint(re.split(r"[^a-z]+", names.lower())))
+        return "hidden" in dict(attrs) or is_marked(
+            " ".join(v for k, v in attrs if k in ("class", "id", "role") and v))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
@@ -82,11 +109,11 @@ class Lines(HTMLParser):
             self.parts.append(" ")
         if tag not in INLINE:
             self.flush()
-        if tag in REGIONS:
-            self.n_regions += 1
-            self.regions.append(self.n_regions)
-        elif tag not in VOID and self.left_out(tag, attrs):
+        if tag not in VOID and self.left_out(tag, attrs):
             self.skipped.append(tag)
+        elif tag in REGIONS:
+            self.n_regions += not self.regions
+            self.regions.append(tag)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -104,8 +131,9 @@ class Lines(HTMLParser):
             self.skipped.clear()  # an element around the skipped one ends
         if tag not in INLINE:
             self.flush()
-        if tag in REGIONS and self.regions:
-            self.regions.pop()
+        if tag in self.regions:
+            while self.regions.pop() != tag:
+                pass
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
@@ -135,6 +163,13 @@ def split_threshold(values: np.ndarray) -> float:
     return threshold
 
 
+def spans(values: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """Value, first place and last place + 1 of each stretch of equal values."""
+    cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1).tolist(), len(values)]
+    for first, last in zip(cuts, cuts[1:]):
+        yield int(values[first]), first, last
+
+
 def main_text(html: str | None) -> str:
     """Lines of a page's main text, joined by a line break; empty if it has none."""
     parser = Lines()
@@ -144,19 +179,26 @@ def main_text(html: str | None) -> str:
     if not parser.lines:
         return ""
     texts, tags, regions = zip(*parser.lines)
-    ratios = smooth(np.array([len(t) for t in texts]) / np.maximum(tags, 1))
     region = np.array(regions)
-    best = int(np.argmax(np.bincount(region, ratios)))
-    keep = region == best
-    if best == 0:
-        keep &= ratios >= split_threshold(ratios[keep])
+    ratios = np.array([len(t) for t in texts]) / np.maximum(tags, 1)
+    peaks = np.zeros(parser.n_regions + 1)
+    for r, first, last in spans(region):
+        ratios[first:last] = smooth(ratios[first:last])
+        peaks[r] = max(peaks[r], ratios[first:last].max())
+    # Lines outside all regions are main text only where they outweigh those inside.
+    weight = np.bincount(region, ratios)
+    if weight[0] <= weight[1:].sum():
+        peaks[0] = 0
+    least = min(split_threshold(ratios), THIN * peaks.max())
+    keep = np.where(region == 0, (peaks[0] > 0) & (ratios >= least), peaks[region] >= least)
     return "\n".join(t for t, k in zip(texts, keep) if k)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the main text of ``html``, to each page.
 
-    A null or empty page has an empty text.  A column ``text`` is replaced.
+    A null or empty page has an empty text.  Pages of any length are read whole, and
+    repeated rows each get their text.  A column ``text`` is replaced.
     """
     pages = pages.drop("text")
 

@@ -66,10 +66,11 @@ def mix_sources(docs: DataFrame, weights: list[float], max_epochs: int = 3,
     """Add ``size``, ``source_size``, ``target`` and ``copies`` to each document.
 
     ``copies`` says how often the mix holds the document, at most ``max_epochs``.
-    Keys depend on doc_id, text and seed only, so a rerun draws the same mix;
-    repeated rows are drawn together.  The last document drawn is the one whose
-    size fits best what the budget has left.  Null and empty texts have size 0.
-    Columns of these names in ``docs`` are replaced.
+    Keys depend on doc_id, text and seed only, so a rerun draws the same mix.  The
+    last document drawn is the one whose size fits best what the budget has left.
+    Repeated rows share a key and are drawn together, but of the last document only
+    as many as fit.  Null and empty texts have size 0.  Columns of these names in
+    ``docs`` are replaced.
     """
     added = ["size", "source_size", "target", "copies"]
     docs = docs.drop(*added)
@@ -78,25 +79,52 @@ def mix_sources(docs: DataFrame, weights: list[float], max_epochs: int = 3,
         (1 - F.pow(uniform("doc_id", F.xxhash64("text"), F.lit(seed)), 1 / weight)).alias("key"),
         F.xxhash64("doc_id", "text", F.lit(seed)).alias("id"))
     sized = (docs.select("source", rank.alias("rank"), word_count(F.col("text")).alias("size"))
-             .groupBy("source", "rank").agg(F.sum("size").alias("size"))
+             .groupBy("source", "rank").agg(F.sum("size").alias("size"),
+                                            F.count("*").alias("n_rows"))
              .withColumn("slice", F.floor(F.col("rank.key") * SLICES)).checkpoint())
     cuts = budget_cuts(sized, weights, max_epochs).checkpoint()
+    some_split = not cuts.filter("fitting.rows < fitting.n_rows").isEmpty()
     if cuts.count() <= MAX_SENT_SOURCES:
         cuts = F.broadcast(cuts)
-    drawn = F.coalesce(F.col("_rank") <= F.col("last"), F.lit(False)) | F.coalesce(
-        F.col("_rank.id") == F.col("fitting"), F.lit(False))
-    return (docs.withColumns({"size": word_count(F.col("text")), "_rank": rank})
-            .join(cuts, F.col("source").eqNullSafe(F.col("of")))
-            .withColumn("copies", (F.col("epochs") + drawn.cast("int")).cast("int"))
-            .drop("of", "epochs", "last", "fitting", "_rank"))
+    is_last = F.coalesce(F.col("_rank.id") == F.col("fitting.id"), F.lit(False))
+    drawn = F.coalesce(F.col("_rank") <= F.col("last"), F.lit(False)) | is_last
+    placed = (docs.withColumns({"size": word_count(F.col("text")), "_rank": rank})
+              .join(cuts, F.col("source").eqNullSafe(F.col("of"))))
+    if some_split:
+        split = is_last & (F.col("fitting.rows") < F.col("fitting.n_rows"))
+        numbered = number_repeats(placed.filter(split), F.col("_rank.id"))
+        placed = placed.filter(~split).withColumn("_number", F.lit(0).cast("long")).unionByName(
+            numbered)
+        drawn = drawn & ((F.col("_number") == 0) | (F.col("_number") <= F.col("fitting.rows")))
+    return (placed.withColumn("copies", (F.col("epochs") + drawn.cast("int")).cast("int"))
+            .drop("of", "epochs", "last", "fitting", "_rank", "_number"))
+
+
+def number_repeats(rows: DataFrame, key: Column) -> DataFrame:
+    """Add ``_number``, which counts the rows of each ``key`` from 1.
+
+    Rows are counted where they lie, and each partition starts after the rows of those
+    before it, so a key with very many rows is never brought to one task.
+    """
+    placed = rows.withColumns({"_key": key, "_part": F.spark_partition_id(),
+                               "_at": F.monotonically_increasing_id()}).checkpoint()
+    before = Window.partitionBy("_key").orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = (placed.groupBy("_key", "_part").agg(F.count("*").alias("_rows"))
+              .withColumn("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0))))
+    within = Window.partitionBy("_key", "_part").orderBy("_at")
+    return (placed.withColumn("_number", F.row_number().over(within))
+            .join(starts, ["_key", "_part"])
+            .withColumn("_number", F.col("_number") + F.col("_start"))
+            .drop("_key", "_part", "_at", "_rows", "_start"))
 
 
 def budget_cuts(sized: DataFrame, weights: list[float], max_epochs: int) -> DataFrame:
     """Per source its budget, whole epochs and the rank at which the draw ends.
 
-    ``sized`` holds source, rank, slice and size.  ``last`` is the highest rank
-    drawn; ``fitting`` names one more document, if one brings the words drawn
-    nearer to the budget.
+    ``sized`` holds source, rank, slice, size and n_rows.  ``last`` is the highest
+    rank drawn; ``fitting`` names one more document, if one brings the words drawn
+    nearer to the budget, and how many of its ``n_rows`` repeated rows to draw.
     """
     slices = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(
@@ -128,12 +156,15 @@ def budget_cuts(sized: DataFrame, weights: list[float], max_epochs: int) -> Data
             .withColumn("last", F.coalesce("last", start))
             .withColumn("gap", F.col("rest") - F.coalesce("words", "below"))
             .select("of", "source_size", "target", "epochs", "last", "gap"))
-    off = F.abs(F.col("size") - F.col("gap"))
+    each = F.col("size") / F.col("n_rows")
+    fitting_rows = F.least(F.col("n_rows"), F.round(F.col("gap") / each).cast("long"))
+    off = F.abs(F.col("rows") * each - F.col("gap"))
     fitting = (sized.join(cuts, mine)
-               .filter((F.col("rank") > F.col("last")) & (off < F.col("gap")))
+               .filter((F.col("rank") > F.col("last")) & (F.col("size") > 0))
+               .withColumn("rows", fitting_rows).filter(off < F.col("gap"))
                .groupBy(F.col("of").alias("fitting_of"))
-               .agg(F.min(F.struct(off.alias("off"), F.col("rank.id").alias("id")))["id"]
-                    .alias("fitting")))
+               .agg(F.min(F.struct(off.alias("off"), F.col("rank.id").alias("id"), "rows",
+                                   "n_rows")).alias("fitting")))
     whole = budgets.filter(F.col("source_size") == 0)
     return (cuts.join(fitting, F.col("of").eqNullSafe(F.col("fitting_of")), "left")
             .select("of", "source_size", "target", "epochs", "last", "fitting")

@@ -76,24 +76,30 @@ def best_segments(at: np.ndarray, weights: np.ndarray, other: float
 
     ``at`` and ``weights`` hold the words with positive weight; all other words
     weigh ``other``.  Candidates stand in a list with their running totals, and a
-    new one joins the nearest earlier one that begins lower and ends no higher.
+    new one joins the nearest earlier one that begins lower, unless that ends as high.
+    Each remembers which one that is, so the search skips all between them and the
+    whole scan takes linear time.
     """
-    found: list[list[float]] = []  # first, last, total before, total after
+    # First and last word, totals before and after, nearest earlier one that begins lower.
+    found: list[tuple[int, int, float, float, int]] = []
     total, place = 0.0, 0
     for word, weight in zip(at.tolist(), weights.tolist()):
         total += other * (word - place)
-        now = [word, word + 1, total, total + weight]
-        total, place = now[3], word + 1
-        while True:
-            j = len(found) - 1
-            while j >= 0 and found[j][2] >= now[2]:
-                j -= 1
-            if j < 0 or found[j][3] >= now[3]:
-                found.append(now)
-                break
-            now = [found[j][0], now[1], found[j][2], now[3]]
-            del found[j:]
-    return [(int(a), int(b), high - low) for a, b, low, high in found]
+        first, low = word, total
+        total, place = total + weight, word + 1
+        j = len(found) - 1
+        while j >= 0:
+            if found[j][2] < low:
+                if found[j][3] >= total:
+                    break
+                first, low = found[j][0], found[j][2]
+                earlier = found[j][4]
+                del found[j:]
+                j = earlier
+            else:
+                j = found[j][4]
+        found.append((first, place, low, total, j))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 def evidence(segments: list[tuple[int, int, float]], n_words: int, scale: float
