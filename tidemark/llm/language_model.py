@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import LOWER, Words, text_slices, text_words
+from tidemark.session import checkpoint_root, new_run_id
 from tidemark.sources.tables import read_table
 
 DEPTH = 5
@@ -277,6 +278,18 @@ class Tally:
                  pa.array(self.counts[i:i + 100_000])], names=["key", "n"])
 
 
+def stored(table: DataFrame, name: str) -> DataFrame:
+    """Write ``table`` to the shared checkpoint folder and return it read back.
+
+    This cuts the lineage as a checkpoint does, but compresses long tables of numbers to
+    a fraction of their size.
+    """
+    spark = table.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/{name}/{new_run_id()}"
+    table.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def corpus_counts(docs: DataFrame, depth: int) -> DataFrame:
     """Key and n of all byte n-grams (key >= 0) and words (key < 0) of ``docs``.
 
@@ -314,7 +327,7 @@ def gram_logs(grams: DataFrame, depth: int, max_grams: int = MAX_GRAMS) -> DataF
     ``grams`` has distinct keys and their counts n; those with n = 0 are looked up
     in the tree of the others.
     """
-    grams = grams.checkpoint()
+    grams = stored(grams, "language_model_grams")
     upper = min(UPPER_DEPTH, depth - 1)
     n_parts = max(grams.sparkSession.sparkContext.defaultParallelism,
                   -(-grams.count() // max_grams))
@@ -424,7 +437,7 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH,
     with additive smoothing; ``bits_per_byte`` is the tree's code length.  Both
     learn from all of ``training``.  A null or empty text is its end mark alone.
     """
-    counts = corpus_counts(training, depth).checkpoint()
+    counts = stored(corpus_counts(training, depth), "language_model_counts")
     words = counts.filter("key < 0")
     known = WordCounts(words, max_words)
     shared = docs.sparkSession.sparkContext.broadcast(known)
