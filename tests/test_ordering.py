@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tidemark.operators import ordering
 from tidemark.operators.ordering import range_number, running_total, values_at_ranks
 from tidemark.operators.ranks import ntile, row_numbers, value_ranks
 from tidemark.operators.reshape import percentiles
@@ -64,3 +65,16 @@ def test_quantiles_of_a_whole_column(mixed):
     found = percentiles(mixed, "v", shares, names=list("abcde")).first()
     assert list(found) == pytest.approx(np.quantile(values, shares).tolist())
     assert percentiles(mixed.limit(0), "v", [0.5]).first()[0] is None
+
+
+def test_quantiles_are_exact_among_repeats_and_odd_numbers(spark, monkeypatch):
+    """Few fences do, however many ranges a whole order would be cut into."""
+    monkeypatch.setattr(ordering, "range_number", None)
+    odd = [float("nan")] * 3 + [float("inf"), float("-inf")] + [0.5] * 5000
+    values = [(i * 7919 % 10007) / 8 for i in range(10007)] + odd
+    rows = spark.createDataFrame([(v, None) for v in values], "v double, nothing int")
+    wanted = [1, 2, 5000, 5001, 9000, len(values) - 3, len(values) - 2]
+    got = values_at_ranks(rows, ["v", "nothing"], lambda n: wanted)
+    expected = sorted(values, key=lambda v: (v != v, v))
+    assert got["nothing"] == []
+    assert str(got["v"]) == str([expected[rank - 1] for rank in wanted])

@@ -90,3 +90,10 @@ def test_bucketed_order_tables_join_without_shuffling_lines(spark, sf001):
     assert len(re.findall(on_order, plain)) == 2
     # Only the header side is shuffled to the buckets of the line table.
     assert len(re.findall(on_order, bucketed)) == 1
+
+
+def test_trailing_sums_read_each_row_once(spark, sf001):
+    """No frame slides: its rows would be added up anew for each row of a busy entity."""
+    text = plan_text(features.fraud_feature_table(Tables(spark, sf001).card_transactions))
+    frames = re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", text)
+    assert frames and set(frames) == {"unboundedpreceding$()"}

@@ -15,6 +15,7 @@ import itertools
 import math
 from collections import defaultdict
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ _PART = "_range_part"
 _POS = "_range_pos"
 # Sampled keys per range.
 SAMPLE_PER_RANGE = 20
+# Approximate quantiles that may fence in a wanted rank, at least.
+LEAST_STEPS = 1000
 
 
 def range_number(df: DataFrame, order_cols: list[str], n_ranges: int) -> Column:
@@ -122,34 +125,47 @@ def values_at_ranks(df: DataFrame, columns: list[str], ranks: Callable[[int], li
     """Exact values of numeric columns at chosen ranks, counted from 1 in rising order.
 
     ``ranks`` gets the number of non-NULL values of a column and names the wanted
-    ranks.  Values are counted per range first; only ranges that hold a wanted rank are
-    sorted, so neither all values nor a frequent one end up in one task.
+    ranks.  Approximate quantiles fence in each wanted rank, then values are counted
+    between the fences, and only ranges that hold a wanted rank are sorted.  So neither all
+    values nor a frequent one end up in one task, and the result is exact however
+    rough the fences are.  ``df`` is read several times, so it should be stored.
     """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    values = df.select(*[F.col(c).cast("double").alias(str(i)) for i, c in enumerate(columns)])
-    values = values.unpivot([], values.columns, "_of", "_value").filter("_value IS NOT NULL")
-    values = values.withColumn(_PART, range_number(values, ["_of", "_value"], n * len(columns)))
+    steps = max(n, LEAST_STEPS)
+    grid = [i / steps for i in range(steps + 1)]
+    numbers = [F.col(c).cast("double") for c in columns]
+    sketch = df.agg(*[F.struct(F.count(x), F.percentile_approx(x, grid, 10 * steps))
+                      for x in numbers]).first()
+    wanted = [ranks(count) if count else [] for count, _ in sketch]
+    ranges = []
+    for i, (count, quantiles) in enumerate(sketch):
+        near = {min(max(rank * steps // count + side, 0), steps)
+                for rank in wanted[i] for side in (-1, 2)}
+        fences = sorted({quantiles[at] for at in near if not math.isnan(quantiles[at])})
+        ranges.append(df.select(F.lit(i).alias("_of"), numbers[i].alias("_value")).filter(
+            "_value IS NOT NULL").withColumn(_PART, sum(
+                ((F.col("_value") > fence).cast("int") for fence in fences), F.lit(0))))
+    values = reduce(DataFrame.union, ranges)
     sizes = defaultdict(list)
     for row in values.groupBy("_of", _PART).count().orderBy("_of", _PART).collect():
-        sizes[int(row["_of"])].append((row[_PART], row["count"]))
-    wanted, places = set(), {}
+        sizes[row["_of"]].append((row[_PART], row["count"]))
+    places = {}
     for i in range(len(columns)):
         upto = list(itertools.accumulate(size for _, size in sizes[i]))
         places[i] = []
-        for rank in ranks(upto[-1]) if upto else []:
+        for rank in wanted[i]:
             at = bisect.bisect_left(upto, rank)
-            part = sizes[i][at][0]
-            places[i].append((part, rank - (upto[at - 1] if at else 0)))
-            wanted.add((str(i), part))
-    if not wanted:
+            places[i].append((sizes[i][at][0], rank - (upto[at - 1] if at else 0)))
+    asked = sorted({(i, part) for i, own in places.items() for part, _ in own})
+    if not asked:
         return {c: [] for c in columns}
-    asked = [f"{of} {part}" for of, part in sorted(wanted)]
-    counts = values.filter(F.concat_ws(" ", "_of", _PART).isin(asked)).groupBy(
-        "_of", _PART, "_value").agg(F.count("*").alias("_n"))
+    held = reduce(DataFrame.union, [ranges[i].filter(F.col(_PART).isin(
+        [part for of, part in asked if of == i])) for i in sorted({i for i, _ in asked})])
+    counts = held.groupBy("_of", _PART, "_value").agg(F.count("*").alias("_n"))
     upto = F.sum("_n").over(Window.partitionBy("_of", _PART).orderBy("_value"))
     ranked = counts.withColumn("_upto", upto)
     found = ranked.groupBy("_of", _PART).agg(*[
         F.min(F.when(F.col("_upto") >= rank, F.col("_value"))).alias(str(rank))
         for rank in sorted({rank for own in places.values() for _, rank in own})]).collect()
-    at = {(int(row["_of"]), row[_PART]): row for row in found}
+    at = {(row["_of"], row[_PART]): row for row in found}
     return {c: [at[i, part][str(rank)] for part, rank in places[i]] for i, c in enumerate(columns)}

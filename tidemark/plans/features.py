@@ -1,6 +1,6 @@
 """Card-fraud features: transaction flags, customer spending and terminal risk.
 
-Trailing-window features are computed on a per-entity daily aggregate with
+Trailing-window features are computed on aggregates per entity and time with
 ``rangeBetween`` frames over a day number, so idle days need no dense
 entity x day grid: a missing day is simply absent from the frame.  Each
 ``add_*`` function attaches its columns to every transaction row, which
@@ -26,6 +26,20 @@ def _day_number(ts: str) -> F.Column:
     return F.unix_date(F.to_date(F.col(ts)))
 
 
+def _sum_over_days(column: str, entity: str, first: int, last: int) -> F.Column:
+    """Sum of ``column`` over the entity's rows from ``first`` to ``last`` days ago.
+
+    It is the difference of two running totals, which read each row once.  A frame that
+    slides would be added up anew for every row.
+    """
+    def until(days_ago: int) -> F.Column:
+        return F.coalesce(F.sum(column).over(
+            Window.partitionBy(entity).orderBy(_DAY).rangeBetween(
+                Window.unboundedPreceding, -days_ago)), F.lit(0))
+
+    return until(last) - until(first + 1)
+
+
 def transaction_features(tx: DataFrame, as_of: _dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Event timestamp, load time, and weekend (Sat/Sun) and night (<06h, >20h) flags."""
     hour = F.hour("tx_datetime")
@@ -65,10 +79,11 @@ def add_customer_spending_features(tx: DataFrame, windows: tuple[int, ...] = (1,
              .rowsBetween(Window.unboundedPreceding, -1))
     earlier = [F.sum("_n").over(today).alias("_cnt_0"), F.sum("_a").over(today).alias("_amt_0")]
     for n in windows:
-        days = Window.partitionBy(entity).orderBy(_DAY).rangeBetween(-n, -1)
-        earlier += [F.sum("_pos").over(days).alias(f"_cnt_{n}"),
-                    F.sum("_a").over(days).alias(f"_amt_{n}")]
-    minutes = minutes.select(*keys, *earlier)
+        earlier += [_sum_over_days("_pos", entity, n, 1).alias(f"_cnt_{n}"),
+                    _sum_over_days("_a", entity, n, 1).alias(f"_amt_{n}")]
+    # All windows read the minutes in this one order.
+    minutes = (minutes.repartition(entity).sortWithinPartitions(*keys)
+               .select(*keys, *earlier))
     within = Window.partitionBy(*keys).orderBy(ts).rangeBetween(
         Window.unboundedPreceding, Window.currentRow)
     out = rows.withColumns({"_cnt": F.count(F.lit(1)).over(within),
@@ -107,10 +122,8 @@ def add_terminal_risk_features(tx: DataFrame, delay: int = 7,
     cols = [daily[entity], daily[_DAY]]
     for n in windows:
         frame_n = 1 if (seven_day_uses_one_day_frame and n == 7) else n
-        w = Window.partitionBy(entity).orderBy(_DAY).rangeBetween(-(delay + frame_n),
-                                                                   -(delay + 1))
-        nb = F.coalesce(F.sum("_n").over(w), F.lit(0))
-        fraud = F.coalesce(F.sum("_f").over(w), F.lit(0))
+        nb = _sum_over_days("_n", entity, delay + frame_n, delay + 1)
+        fraud = _sum_over_days("_f", entity, delay + frame_n, delay + 1)
         cols += [F.when(F.col(_DAY) == first_day, F.lit(None)).otherwise(nb).cast("bigint")
                  .alias(f"nb_tx_window_{n}"),
                  F.when(fraud > 0, fraud.cast("double") / nb.cast("double"))
@@ -128,7 +141,7 @@ TERMINAL_FEATURES = [f"{m}_{n}" for n in (1, 7, 30) for m in ("nb_tx_window", "t
 
 def fraud_feature_table(tx: DataFrame, as_of: _dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Transaction, customer and terminal features side by side, one row per transaction."""
-    wide = add_terminal_risk_features(add_customer_spending_features(
+    wide = add_customer_spending_features(add_terminal_risk_features(
         transaction_features(tx, as_of)))
     return wide.select("transaction_id", "customer_id", "terminal_id", "tx_datetime",
                        "tx_amount", "tx_fraud", "tx_during_weekend", "tx_during_night",
