@@ -47,6 +47,10 @@ def forget_customers(spark: SparkSession, requests: DataFrame, customer_tables:
     replace the old ones in the catalog; files of old versions still hold the customers
     until the storage's lifecycle rule removes them.
     """
+    # Spark knows the size of cached rows, so few requests are sent to the stored tables.
+    # A size estimated from the tables they come from would have those shuffled instead.
+    requests = requests.select(CUSTOMER_KEY).distinct().persist()
+    requests.count()
     report = []
     for name in [*customer_tables, *order_tables]:
         stored = spark.table(name)
@@ -55,6 +59,7 @@ def forget_customers(spark: SparkSession, requests: DataFrame, customer_tables:
         after = _sizes(publish_table(erase(stored, requests), name))
         report.append((name, after[0], before[0] - after[0], after[1] - before[1]
                        if name in order_tables else 0))
+    requests.unpersist()
     return spark.createDataFrame(report, "table_name string, row_count bigint, "
                                          "removed_rows bigint, blanked_rows bigint")
 
