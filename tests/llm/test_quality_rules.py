@@ -42,6 +42,19 @@ def test_documents_made_of_frequent_lines_are_rejected(spark):
     assert not any(rows[i].kept for i in range(20, 23))
 
 
+def test_frequent_lines_are_taken_out_of_the_text(spark):
+    """Wherever they stand; blank lines and all others stay in order."""
+    notice = "Every made-up page of this host says so."
+    own = [prose(i, 30) for i in range(8)]
+    frames = ["{n}\n{t}", "{t}\n{n}", "{n}\n\n{n}\n{t}\n ", "{t}\n{n}\n{n}\nlast {i}\n", "{n}",
+              "{t}", "\n{t}\n\n{n}\nnext {i}", "{n}\n{n}"]
+    texts = [f.format(n=notice, t=t, i="i" * i) for i, (f, t) in enumerate(zip(frames, own))]
+    docs = documents(spark, [*texts, None])
+    rows = {r.doc_id: r.clean_text for r in quality_rules(docs, min_documents=4).collect()}
+    assert rows == {8: None} | {i: "\n".join(
+        line for line in text.split("\n") if line != notice) for i, text in enumerate(texts)}
+
+
 def test_a_line_is_counted_within_its_host(spark):
     line = "The same words begin every one of these made-up documents here."
     one = documents(spark, [f"{line}\n{prose(i, 5)}" + " a b c d e f" for i in range(12)])

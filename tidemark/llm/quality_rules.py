@@ -2,8 +2,8 @@
 
 Boilerplate (menus, notices, slogans) repeats from document to document of one
 host.  Normalised lines are hashed, the documents of a host that hold a line
-are counted, lines above the limit are taken out, and a document that keeps too
-little of its text is rejected.  Everything runs as built-in expressions.
+are counted, lines above the limit are taken out of the texts, and a document that
+keeps too little of its text is rejected.  Everything runs as built-in expressions.
 """
 
 from __future__ import annotations
@@ -71,22 +71,38 @@ def frequent_lines(docs: DataFrame, min_documents: int) -> DataFrame:
             .filter(F.col("n_docs") > min_documents).select("line"))
 
 
-def removed_characters(docs: DataFrame, min_documents: int) -> DataFrame:
-    """Characters in frequent lines of each document that has any (row_id, removed_chars).
+def removed_lines(docs: DataFrame, min_documents: int) -> DataFrame:
+    """Frequent lines of each document that has any: row_id, removed_chars and removed, the
+    sorted places of these lines among all lines of the text.
 
     A line that very many documents hold spans several tasks.
     """
-    own = docs.select(row_hash().alias("row_id"), F.posexplode(F.transform(
-        lines(F.col("text")), lambda line: F.struct(
-            line_hash(line).alias("line"), F.length(line).alias("chars")))).alias("place", "of"))
-    own = own.select("row_id", "place", "of.*",
-                     F.pmod(F.hash("row_id"), F.lit(SALTS)).alias("salt"))
+    placed = F.transform(F.split("text", "\n"), lambda line, i: F.struct(
+        line.alias("text"), i.alias("place")))
+    own = docs.select(row_hash().alias("row_id"), F.explode(F.transform(
+        F.filter(placed, lambda x: x["text"].rlike(WORD)), lambda x: F.struct(
+            line_hash(x["text"]).alias("line"), F.length(x["text"]).alias("chars"),
+            x["place"].alias("place")))).alias("of"))
+    own = own.select("row_id", "of.*", F.pmod(F.hash("row_id"), F.lit(SALTS)).alias("salt"))
     frequent = frequent_lines(docs, min_documents).withColumn(
         "salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     # Repeated rows have the same lines in the same places, which count once.
     return (own.join(frequent, ["line", "salt"])
             .groupBy("row_id", "place").agg(F.max("chars").alias("chars"))
-            .groupBy("row_id").agg(F.sum("chars").alias("removed_chars")))
+            .groupBy("row_id").agg(F.sum("chars").alias("removed_chars"),
+                                   F.sort_array(F.collect_list("place")).alias("removed")))
+
+
+def without_lines(text: Column, removed: Column) -> Column:
+    """``text`` without the lines at the sorted places ``removed``."""
+    def stretches(rows: Column) -> Column:
+        """Lines between one removed line and the next."""
+        edges = F.concat(F.array(F.lit(-1)), removed, F.array(F.size(rows)))
+        return let(edges, lambda e: F.transform(
+            F.slice(e, 2, F.size(removed) + 1),
+            lambda end, i: F.slice(rows, F.get(e, i) + 2, end - F.get(e, i) - 1)))
+
+    return let(F.split(text, "\n"), lambda rows: F.array_join(F.flatten(stretches(rows)), "\n"))
 
 
 def row_hash() -> Column:
@@ -100,9 +116,9 @@ def quality_rules(docs: DataFrame, min_documents: int = 10,
     A line is taken out when more than ``min_documents`` documents of its
     source hold it, however many the source has.  A document is kept if it
     passes the base rules and still has ``min_kept_share`` of its characters in
-    the lines that stay.
+    the lines that stay.  ``clean_text`` is the text without the lines taken out.
 
-    A null text has no words and fails.  Rows with a null source form a source
+    A null text has no words, fails and stays null.  Rows with a null source form a source
     of their own.  Repeated rows (equal doc_id, source and text) each get a result
     but count as one document.  An empty table gives an empty result.  Other columns
     of ``docs`` are ignored.
@@ -111,7 +127,7 @@ def quality_rules(docs: DataFrame, min_documents: int = 10,
     words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
     solid = F.translate(text, WHITE_SPACE, "")
     measured = docs.select(
-        "doc_id", row_hash().alias("row_id"),
+        "doc_id", "text", row_hash().alias("row_id"),
         let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
                                       repeated_words(w).alias("n_repeat_words"))).alias("w"),
         let(solid, lambda s: F.struct(
@@ -125,10 +141,13 @@ def quality_rules(docs: DataFrame, min_documents: int = 10,
     base_failed = (F.col("n_words") < 20) | (
         100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (measured
-            .join(removed_characters(docs, min_documents), "row_id", "left")
+            .join(removed_lines(docs, min_documents), "row_id", "left")
             .select("doc_id", "w.n_words", "c.word_chars", "c.n_symbols", "l.n_dup_lines",
                     "w.n_repeat_words", "l.line_chars",
-                    F.coalesce("removed_chars", F.lit(0).cast("long")).alias("removed_chars"))
+                    F.coalesce("removed_chars", F.lit(0).cast("long")).alias("removed_chars"),
+                    F.when(F.col("removed").isNull(), F.col("text"))
+                    .otherwise(without_lines(F.col("text"), F.col("removed")))
+                    .alias("clean_text"))
             .withColumn("base_failed", base_failed)
             .withColumn("kept", ~F.col("base_failed") & (
                 F.col("removed_chars") <= (1 - min_kept_share) * F.col("line_chars"))))
