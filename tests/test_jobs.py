@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+import threading
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import duck
-from tidemark.plans import fraud_model, quality, reshaping
+from tidemark.plans import fraud_model, quality, reshaping, runs
 from tidemark.streaming import ingest
 
 
@@ -100,3 +101,29 @@ def test_stream_dedup_keeps_first_copy_once(spark, sf001):
                           ).fetchall()[0][0]
     assert ingest.run_stream_dedup_transactions(spark, sf001).count() == distinct
     assert ingest.run_stream_dedup_transactions(spark, sf001).count() == distinct
+
+
+def test_the_nightly_run_writes_tables_side_by_side(spark, sf001, monkeypatch):
+    """Two tables wait for each other before they are written."""
+    together, publish = threading.Barrier(2), runs.publish_table
+
+    def meet(df, name, *args, **kwargs):
+        if name in ("staged_truck", "staged_menu", "orders_mart", "transaction_features"):
+            together.wait(timeout=120)
+        return publish(df, name, *args, **kwargs)
+
+    monkeypatch.setattr(runs, "publish_table", meet)
+    assert runs.run_nightly_mart_refresh(spark, sf001).count() == 6
+
+
+def test_a_failure_beside_other_jobs_is_raised(spark):
+    done = []
+
+    def job(name):
+        if name == "bad":
+            raise ValueError(name)
+        done.append(name)
+
+    with pytest.raises(ValueError, match="bad"):
+        runs.side_by_side(spark, job, ["a", "bad", "b"])
+    assert sorted(done) == ["a", "b"]

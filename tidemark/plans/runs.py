@@ -8,7 +8,10 @@ and a rerun after a stop publishes complete new versions of every table.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,23 @@ from tidemark.sources.sinks import append_history, publish_table
 from tidemark.sources.tables import POS_SOURCES, read_table, verify_schema
 
 
+# Tables that are written at the same time.
+WRITERS = 4
+
+
+def side_by_side(spark: SparkSession, job: Callable, names: list[str]) -> dict:
+    """Result of ``job`` for each name.
+
+    Jobs that don't need each other run together, so that one fills the cores which the
+    last tasks of another leave idle.  The first failure is raised once all have ended.
+    """
+    with ThreadPoolExecutor(WRITERS) as pool:
+        # Each job gets its own copy of the caller's local properties.
+        started = {name: pool.submit(inheritable_thread_target(spark)(job), name)
+                   for name in names}
+    return {name: one.result() for name, one in started.items()}
+
+
 def run_nightly_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage sources, run source checks and rule 101, rebuild the marts and the
     feature tables, and report the rows of each output table.  Failing checks
@@ -33,9 +53,9 @@ def run_nightly_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Order headers and lines are bucketed on the order id, so the largest join of
     # the marts reads both sides co-partitioned instead of shuffling the lines.
     by_order = {"order_header": ["order_id"], "order_detail": ["order_id"]}
-    staged = {name: publish_table(staging.stage_source(name, read_table(spark, tables_dir, name)),
-                                  f"staged_{name}", run_id, bucket_by=by_order.get(name))
-              for name in POS_SOURCES}
+    staged = side_by_side(spark, lambda name: publish_table(
+        staging.stage_source(name, read_table(spark, tables_dir, name)),
+        f"staged_{name}", run_id, bucket_by=by_order.get(name)), list(POS_SOURCES))
     checks = quality.source_check_results(spark, tables_dir)
     append_history(checks, "check_results", run_id)
     quality.run_reconcile_rule(spark, tables_dir, 101)
@@ -56,10 +76,9 @@ def run_nightly_mart_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     outputs["terminal_risk_features"] = features.add_terminal_risk_features(tx).select(
         "terminal_id", F.col("tx_datetime").alias("event_timestamp"),
         *features.TERMINAL_FEATURES)
-    counts = []
-    for name, df in outputs.items():
-        counts.append((name, publish_table(df, name, run_id).count()))
-    report = spark.createDataFrame(counts, "table_name string, row_count bigint")
+    counts = side_by_side(
+        spark, lambda name: publish_table(outputs[name], name, run_id).count(), list(outputs))
+    report = spark.createDataFrame(list(counts.items()), "table_name string, row_count bigint")
     return append_history(report, "refresh_reports", run_id)
 
 
