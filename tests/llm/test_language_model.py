@@ -2,14 +2,17 @@ import math
 import re
 from collections import Counter
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.samples import documents, odd_documents, prose
-from tidemark.llm.language_model import ContextTree, byte_grams, byte_stream, score_texts
+from tidemark.llm.language_model import (DEPTH, ContextTree, byte_grams, byte_stream, score_texts,
+                                         text_runs)
 from tidemark.llm.words import text_words
+from tidemark.session import checkpoint_root
 
 
 def tree_of(text: str, depth: int) -> tuple[ContextTree, bytes, np.ndarray]:
@@ -125,3 +128,18 @@ def test_nothing_to_learn_from(spark):
     rows = score_texts(docs, docs.limit(0)).collect()
     assert [r.n_known for r in rows] == [0, 0] and all(r.score < 0 for r in rows)
     assert score_texts(docs.limit(0), docs).count() == 0
+
+
+def test_the_texts_ngrams_are_kept_compressed(spark):
+    """The packed texts and their n-grams take less than the plain n-grams alone."""
+    docs = documents(spark, [prose(i, 200) for i in range(100)]).selectExpr(
+        "doc_id", "false AS held_out", "text")
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+
+    def files() -> set[Path]:
+        return {f for f in root.rglob("*") if f.is_file()}
+
+    before = files()
+    score_texts(docs, docs)
+    kept = sum(f.stat().st_size for f in files() - before if "language_model_runs" in f.parts)
+    assert 0 < kept < text_runs(docs, DEPTH).selectExpr("sum(8 * size(grams))").head()[0]

@@ -442,8 +442,9 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH,
     known = WordCounts(words, max_words)
     shared = docs.sparkSession.sparkContext.broadcast(known)
     total = math.log10(known.tokens + 0.1 * (known.distinct + 1)) if known.tokens else -1.0
-    runs = text_runs(docs.select("doc_id", "held_out", F.xxhash64("doc_id", "text").alias("row_id"),
-                                 "text"), depth).checkpoint()
+    runs = stored(text_runs(docs.select(
+        "doc_id", "held_out", F.xxhash64("doc_id", "text").alias("row_id"), "text"), depth),
+        "language_model_runs")
     asked = runs.select(F.col("run").alias("asked_by"), F.posexplode("grams").alias("place", "key"))
     grams = (counts.filter("key >= 0").unionByName(asked.select("key", F.lit(0).alias("n")))
              .groupBy("key").agg(F.sum("n").alias("n")))
