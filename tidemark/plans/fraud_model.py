@@ -1,24 +1,22 @@
 """Fraud classifier trained on the transaction, customer and terminal features.
 
-The feature table is checkpointed first, so model training (many passes
-over the data) reads the checkpoint instead of recomputing the windowed
-features; gradient-boosted trees train distributed in Spark ML.
+The feature table is stored first, so that training and scoring read it instead of
+recomputing the windowed features.  Gradient-boosted trees are trained on all executors
+(``operators.boosting``).
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.literals import ntz
+from tidemark.operators.boosting import BoostedTrees, train_boosted_trees
 from tidemark.plans.features import CUSTOMER_FEATURES, TERMINAL_FEATURES, fraud_feature_table
-from tidemark.session import new_run_id, warehouse_root
+from tidemark.session import checkpoint_root, new_run_id, warehouse_root
 from tidemark.sources.tables import read_table
 
 TRAIN_BEFORE = _dt.datetime(2024, 8, 25)
@@ -42,17 +40,13 @@ def model_inputs(features: DataFrame) -> DataFrame:
 FEATURES = BASE_FEATURES + CUSTOMER_FEATURES + TERMINAL_FEATURES
 
 
-def train(rows: DataFrame, seed: int = 7) -> GBTClassificationModel:
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=60, maxDepth=5,
-                        stepSize=0.1, subsamplingRate=0.8, seed=seed)
-    return gbt.fit(assembled.withColumn("label", F.col("tx_fraud").cast("double")))
+def train(rows: DataFrame, seed: int = 7) -> BoostedTrees:
+    return train_boosted_trees(rows, FEATURES, "tx_fraud", rounds=60, depth=5, step=0.1,
+                               share=0.8, seed=seed)
 
 
-def score(model: GBTClassificationModel, rows: DataFrame) -> DataFrame:
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-    return model.transform(assembled).withColumn(
-        "fraud_score", vector_to_array("probability")[1])
+def score(model: BoostedTrees, rows: DataFrame) -> DataFrame:
+    return model.score(rows, "fraud_score")
 
 
 def area_under_roc(scored: DataFrame, label: str = "tx_fraud") -> float:
@@ -67,13 +61,15 @@ def run_fraud_classifier(spark: SparkSession, tables_dir: str,
     """Train on labelled transactions before ``train_before``, keep the model,
     and score one row per transaction id from ``score_from`` on."""
     run_id = new_run_id()
-    # Training makes many passes; a reliable checkpoint (in the cluster's shared
-    # checkpoint folder) keeps them from recomputing the windowed features.
-    table = model_inputs(fraud_feature_table(
-        read_table(spark, tables_dir, "card_transactions"))).checkpoint(eager=True)
+    # Training and scoring read the windowed features from the shared checkpoint folder.
+    # Parquet takes a fraction of a checkpoint's space and time.
+    path = f"{checkpoint_root(spark).rstrip('/')}/fraud-model-inputs-{run_id}"
+    inputs = model_inputs(fraud_feature_table(read_table(spark, tables_dir, "card_transactions")))
+    inputs.write.parquet(path)
+    table = spark.read.schema(inputs.schema).parquet(path)
     cut = ntz(train_before)
     model = train(table.filter((F.col("tx_datetime") < cut) & F.col("tx_fraud").isNotNull()))
-    model.write().save(f"{warehouse_root(spark)}/models/fraud_classifier/{run_id}")
+    model.save(spark, f"{warehouse_root(spark)}/models/fraud_classifier/{run_id}")
     later = (table.filter(F.col("tx_datetime") >= ntz(score_from))
              .dropDuplicates(["transaction_id"]))
     return score(model, later).select("transaction_id", "fraud_score")
