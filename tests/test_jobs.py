@@ -75,6 +75,16 @@ def test_fraud_classifier_separates_fraud(spark, sf001):
     assert fraud_model.area_under_roc(joined) >= 0.85
 
 
+def test_fraud_alerts_are_mostly_frauds_and_find_most(spark, sf001):
+    alerts = fraud_model.run_fraud_alerts(spark, sf001).select("transaction_id").collect()
+    frauds = {i for (i,) in duckdb.sql(
+        f"SELECT transaction_id FROM read_parquet('{sf001}/card_transactions.parquet') "
+        "WHERE tx_fraud = 1 AND tx_datetime >= '2024-09-01'").fetchall()}
+    found = sum(r.transaction_id in frauds for r in alerts)
+    assert len(frauds) >= 20
+    assert 2 * found >= len(alerts) and 2 * found >= len(frauds)
+
+
 def test_streams_resume_without_double_counting(spark, sf001):
     # Part files of card transactions arrive in a folder: the second run
     # sees only the new file and adds it to the stored totals.
