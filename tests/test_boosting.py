@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators.boosting import BoostedTrees, _blocks, train_boosted_trees
+from tidemark.operators.boosting import BoostedTrees, _bin_sums, _blocks, train_boosted_trees
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,29 @@ def test_a_row_takes_a_byte_per_feature_while_trees_are_grown(rows):
     assert sum(bins.nbytes for _, bins, _, _ in blocks) == 3 * 4000
 
 
+def test_small_batches_are_put_together_into_one_block_per_task(spark, rows):
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "100")
+    try:
+        blocks = _blocks(rows, ["a", "b", "c"], "y", [np.arange(19.0)] * 3).collect()
+    finally:
+        spark.conf.set(size, before)
+    assert len(blocks) == 3
+    assert sum(len(signs) for _, _, signs, _ in blocks) == 4000
+
+
+def test_counts_and_gradients_of_bins_are_told_apart():
+    drawn = np.random.default_rng(1)
+    columns, start = drawn.integers(0, 32, (3, 50_000), np.uint8), drawn.integers(0, 4, 50_000) * 32
+    for gradient in (drawn.uniform(-4, 4, 50_000), np.full(50_000, -4.0), np.full(50_000, 4.0)):
+        sums = _bin_sums(columns, start, gradient, 128)
+        for column, (count, total) in zip(columns, sums, strict=True):
+            assert (count == np.bincount(start + column, minlength=128)).all()
+            assert np.allclose(total, np.bincount(start + column, gradient, 128), atol=1e-3)
+    assert (_bin_sums(columns[:, :0], start[:0], gradient[:0], 128) == 0).all()
+
+
 def test_training_needs_rows_and_labels_of_0_and_1(rows):
     with pytest.raises(ValueError, match="no rows"):
         train_boosted_trees(rows.filter("id < 0"), ["a"], "y", rounds=1)

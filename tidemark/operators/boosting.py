@@ -24,6 +24,8 @@ Block = tuple[tuple[int, int], np.ndarray, np.ndarray, np.ndarray]
 
 #: Rows that the edges of the bins are taken from.
 EDGE_ROWS = 200_000
+#: Rows of a block: enough that a call's own cost is small, few enough for a core's cache.
+BLOCK_ROWS = 32_768
 
 
 def _leaves(columns: np.ndarray, feature: np.ndarray, limit: np.ndarray) -> np.ndarray:
@@ -83,13 +85,40 @@ class BoostedTrees:
                    np.array([t.limits for t in trees]), np.array([t.leaf_values for t in trees]))
 
 
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches put together until they have ``BLOCK_ROWS`` rows."""
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= BLOCK_ROWS:
+            yield pa.Table.from_batches(held)
+            held, count = [], 0
+    if count:
+        yield pa.Table.from_batches(held)
+
+
+def _bin_sums(columns: np.ndarray, start: np.ndarray | int, gradient: np.ndarray,
+              size: int) -> np.ndarray:
+    """Count and gradient per feature and bin, a row's bins being numbered from ``start`` on.
+
+    Each row adds one number, a large unit plus its gradient.  Gradients lie between -4 and
+    4, so together they stay below half a unit and the nearest multiple is the count.
+    """
+    unit = 16.0 * max(1, len(gradient))
+    weight = unit + gradient
+    both = np.stack([np.bincount(start + column, weight, size) for column in columns])
+    count = np.rint(both / unit)
+    return np.stack([count, both - count * unit], axis=1)
+
+
 def _blocks(rows: DataFrame, features: list[str], label: str, cuts: list[np.ndarray]) -> RDD:
     """The rows as blocks, dealt evenly over the cores."""
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bins = [np.searchsorted(c, batch.column(f).to_numpy(zero_copy_only=False))
+        for batch in _gathered(batches):
+            bins = [np.searchsorted(c, batch.column(f).to_numpy())
                     .astype(np.uint8).tobytes() for f, c in zip(features, cuts, strict=True)]
-            labels = batch.column(label).to_numpy(zero_copy_only=False)
+            labels = batch.column(label).to_numpy()
             if not np.isin(labels, (0, 1)).all():
                 raise ValueError(f"{label} holds other values than 0 and 1")
             yield pa.RecordBatch.from_pydict(
@@ -103,7 +132,7 @@ def _blocks(rows: DataFrame, features: list[str], label: str, cuts: list[np.ndar
 
     packed = rows.select(label, *features).mapInArrow(pack, "bins binary, signs binary").rdd
     return (packed.mapPartitionsWithIndex(number)
-            .partitionBy(2 * packed.context.defaultParallelism, int).values())
+            .partitionBy(packed.context.defaultParallelism, int).values())
 
 
 def _add_tree(blocks: RDD, feature: np.ndarray, last: np.ndarray, value: np.ndarray) -> RDD:
@@ -158,18 +187,15 @@ def train_boosted_trees(rows: DataFrame, features: list[str], label: str, rounds
             for name, columns, signs, margin in part:
                 drawn = np.random.default_rng([seed, tree, *name]).integers(
                     0, 2 ** 16, len(signs), np.uint16) < round(share * 2 ** 16)
+                start = 0
                 if len(feature):
                     slot = slots[_leaves(columns, feature, last)]
-                    chosen = np.flatnonzero(drawn & (slot >= 0))
-                    columns, signs, margin = columns[:, chosen], signs[chosen], margin[chosen]
-                    start, weight = slot[chosen] * max_bins, np.ones(len(chosen))
-                else:  # most rows count, so a weight of 0 is cheaper than picking the others
-                    start, weight = 0, drawn.astype(float)
-                gradient = weight * 4 * signs / (1 + np.exp(2 * signs * margin))
-                for column, total in zip(columns, sums, strict=True):
-                    at = start + column.astype(np.intp)
-                    total[0] += np.bincount(at, weight, size)
-                    total[1] += np.bincount(at, gradient, size)
+                    drawn &= slot >= 0
+                    start = slot[drawn] * max_bins
+                chosen = np.flatnonzero(drawn)
+                signs, margin = signs[chosen], margin[chosen]
+                gradient = 4 * signs / (1 + np.exp(2 * signs * margin))
+                sums += _bin_sums(columns.take(chosen, axis=1), start, gradient, size)
             yield sums
 
         sums = blocks.mapPartitions(add).reduce(np.add)

@@ -65,9 +65,10 @@ def run_fraud_classifier(spark: SparkSession, tables_dir: str,
     # Parquet takes a fraction of a checkpoint's space and time.
     path = f"{checkpoint_root(spark).rstrip('/')}/fraud-model-inputs-{run_id}"
     inputs = model_inputs(fraud_feature_table(read_table(spark, tables_dir, "card_transactions")))
-    inputs.write.parquet(path)
-    table = spark.read.schema(inputs.schema).parquet(path)
     cut = ntz(train_before)
+    used = (F.col("tx_datetime") < cut) | (F.col("tx_datetime") >= ntz(score_from))
+    inputs.filter(used).write.parquet(path)
+    table = spark.read.schema(inputs.schema).parquet(path)
     model = train(table.filter((F.col("tx_datetime") < cut) & F.col("tx_fraud").isNotNull()))
     model.save(spark, f"{warehouse_root(spark)}/models/fraud_classifier/{run_id}")
     later = (table.filter(F.col("tx_datetime") >= ntz(score_from))
@@ -88,5 +89,6 @@ def alert_queues(scored: DataFrame, transactions: DataFrame, min_score: float =
 
 
 def run_fraud_alerts(spark: SparkSession, tables_dir: str, min_score: float = 0.5) -> DataFrame:
-    return alert_queues(run_fraud_classifier(spark, tables_dir),
-                        read_table(spark, tables_dir, "card_transactions"), min_score)
+    scored_days = read_table(spark, tables_dir, "card_transactions").filter(
+        F.col("tx_datetime") >= ntz(SCORE_FROM))
+    return alert_queues(run_fraud_classifier(spark, tables_dir), scored_days, min_score)
